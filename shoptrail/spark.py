@@ -1,0 +1,66 @@
+"""Session set-up and small helpers for running Spark actions."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+# No result depends on these settings; the jobs run on any session.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Leave `master` out under spark-submit."""
+    builder = SparkSession.builder.appName("shoptrail").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether every executor sees this machine's file system."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a block. A lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same columns."""
+    return reduce(DataFrame.unionByName, frames)
