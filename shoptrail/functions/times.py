@@ -11,14 +11,14 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-# yyyy-MM-dd HH:mm:ss, where the hour may have one digit. The calendar has no year 0.
-_TIME_LAYOUT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}\z"
+# yyyy-MM-dd HH:mm:ss in ASCII digits, where the hour may have one. The calendar has no year 0.
+_TIME_LAYOUT = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d?:\d\d:\d\d\z"
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 
 def parse_time(text: Column) -> Column:
     """The second that a text names; null for any other layout or an impossible date."""
-    return F.when(text.rlike(_TIME_LAYOUT), (text.try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint"))
+    return F.when(text.rlike(_TIME_LAYOUT), F.unix_timestamp(text.try_cast("timestamp_ntz")))
 
 
 def exact_seconds(timestamp: Column) -> Column:

@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         records.session_archive_set_field,
         records.session_record_export,
         robots.suspect_robot_sessions,
+        robots.robot_rank_distortion,
         rollups.session_rollup,
         rollups.session_with_user,
         rollups.session_profile_as_of,
@@ -59,8 +60,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         purchases.session_funnel,
         purchases.category_conversion,
         purchases.order_payment_delay,
+        purchases.category_repeat_orders,
         searches.search_term_report,
         searches.order_keyword_attribution,
+        searches.search_refinements,
         activity.user_activity_summary,
         activity.user_visits_by_gap,
         directory.user_info_page,

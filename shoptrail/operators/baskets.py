@@ -15,7 +15,7 @@ from shoptrail.operators.ranking import top_per_group
 from shoptrail.sources.scratch import materialize
 
 # The most items in a narrow basket, and the most that one task takes of a wide one.
-NARROW_ITEMS = 64
+NARROW_ITEMS = 256
 
 
 def clicked_baskets(actions: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_second, has_session
 from shoptrail.functions.times import MINUTE, floor_to
+from shoptrail.sources.scratch import materialize
 
 SLICE_SECONDS = 30 * MINUTE
 
@@ -88,23 +89,20 @@ def fill_as_of(events: DataFrame, keys: Sequence[str], value: str, *, look_ahead
     This is an as-of join: put both sides in `events`, with `value` null on the asking side.
     """
     clock = -F.col("second") if look_ahead else F.col("second")
-    marked = events.withColumns(
-        {
-            "_clock": clock,
-            "_slice": floor_to(clock, SLICE_SECONDS),
-            "_mark": F.when(F.col(value).isNotNull(), F.struct(clock.alias("clock"), F.col(value).alias("value"))),
-        }
-    )
+    mark = F.when(F.col(value).isNotNull(), F.struct(clock.alias("clock"), F.col(value).alias("value")))
+    marked = materialize(events).withColumns({"_clock": clock, "_slice": floor_to(clock, SLICE_SECONDS), "_mark": mark})
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # What a slice inherits from earlier ones enters it as a row without a clock, which sorts first.
     inherited = (
         marked.groupBy(*keys, "_slice")
         .agg(F.max("_mark").alias("_mark"))
-        .select(*keys, "_slice", F.max("_mark").over(earlier_slices).alias("_inherited"))
-        .where("_inherited is not null")
+        .withColumn("_mark", F.max("_mark").over(earlier_slices))
+        .where("_mark is not null")
     )
-    own = F.max("_mark").over(Window.partitionBy(*keys, "_slice").orderBy("_clock"))
+    latest = F.max("_mark").over(Window.partitionBy(*keys, "_slice").orderBy("_clock"))
     return (
-        marked.join(inherited.hint("shuffle_hash"), [*keys, "_slice"], "left")
-        .withColumn(value, F.coalesce(own, F.col("_inherited"))["value"])
+        marked.unionByName(inherited, allowMissingColumns=True)
+        .withColumn(value, latest["value"])
+        .where("_clock is not null")
         .select(*events.columns)
     )

@@ -66,14 +66,8 @@ def roll_up_sessions(
         .groupBy(*keys, keyword().alias("keyword"))
         .agg(*action_measures(), *[F.collect_set(column).alias(name) for name, column in sets.items()])
     )
-    return parts.groupBy(*keys).agg(
-        *part_measures(), F.collect_list("keyword").alias("keywords"), *[set_union(name) for name in sets]
-    )
-
-
-def set_union(arrays: str) -> Column:
-    """An aggregate of the distinct elements in a column of arrays."""
-    return F.array_distinct(F.flatten(F.collect_set(arrays))).alias(arrays)
+    unions = [F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in sets]
+    return parts.groupBy(*keys).agg(*part_measures(), F.collect_list("keyword").alias("keywords"), *unions)
 
 
 def session_report_columns() -> list[Column]:
@@ -90,6 +84,13 @@ def session_report_columns() -> list[Column]:
     ]
 
 
-def length_counts() -> list[Column]:
-    """Aggregates that count sessions: `session_count` in all, then one column per length bucket."""
-    return [F.count("step_length").alias("session_count"), *[bucket.session_count() for bucket in BUCKETS]]
+def length_tallies(sessions: DataFrame, *keep: str) -> DataFrame:
+    """Each session as a 1 in `session_count` and in the count column of each bucket that holds it."""
+    buckets = [f"if({bucket.condition}, 1, 0) as {bucket.count_column}" for bucket in BUCKETS]
+    return sessions.selectExpr(*keep, "1 as session_count", *buckets)
+
+
+def sum_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Add up `length_tallies` by the given keys."""
+    names = ["session_count", *[bucket.count_column for bucket in BUCKETS]]
+    return tallies.groupBy(*keys).agg(*[F.expr(f"coalesce(sum({name}), 0) as {name}") for name in names])

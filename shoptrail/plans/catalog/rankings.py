@@ -65,10 +65,9 @@ def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_per_group(products, ["category_id"], leading_first("product_id"), BOARD_SIZE, "product_rank")
 
 
-def category_today_vs_yesterday(spark: SparkSession, data_dir: str, *, day: str = "2024-03-01") -> DataFrame:
-    """Each category's clicks on a reporting day against the day before. `day` may be `today`."""
-    reporting_day = None if day == "today" else datetime.date.fromisoformat(day)
-    return compare_with_day_before(read_actions(spark, data_dir), reporting_day)
+def category_today_vs_yesterday(spark: SparkSession, data_dir: str, *, day: str | None = "2024-03-01") -> DataFrame:
+    """Each category's clicks on a reporting day against the day before. No `day` means the current one."""
+    return compare_with_day_before(read_actions(spark, data_dir), datetime.date.fromisoformat(day) if day else None)
 
 
 def compare_with_day_before(actions: DataFrame, day: datetime.date | None = None) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import has_session, is_click, is_order, is_payment, is_search
-from shoptrail.functions.times import day_text, time_text
+from shoptrail.functions.actions import has_session, is_click, is_order, is_payment, is_search, is_signed_in
+from shoptrail.functions.times import day_of, day_text, time_text
 from shoptrail.operators.categories import category_counts, mentions, sum_counts
 from shoptrail.operators.sequences import fill_as_of, sliced, timed
 from shoptrail.sources.tables import read_actions
@@ -73,3 +73,23 @@ def order_payment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("paid_second - second as delay_seconds"),
         )
     )
+
+
+def category_repeat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category, how many of its buyers order it again on another day, and after how many days."""
+    orders = timed(read_actions(spark, data_dir).where(is_order() & is_signed_in()))
+    return (
+        mentions(orders, "category", ["user_id", "second"], clicks=False)
+        .where("order_count > 0")
+        .select("category_id", "user_id", day_of(F.col("second")).alias("day"))
+        .distinct()
+        .groupBy("category_id", "user_id")
+        .agg(F.expr("count(*) - 1 as repeats"), F.datediff(F.max("day"), F.min("day")).alias("days"))
+        .groupBy("category_id")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.expr("count_if(repeats > 0) as repeat_buyers"),
+            F.expr("count_if(repeats > 0) / count(*) as repeat_rate"),
+            F.try_divide(F.sum("days"), F.sum("repeats")).alias("mean_days_between"),
+        )
+    )

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import has_session, is_order, is_search, keyword
 from shoptrail.functions.numbers import list_ids
+from shoptrail.functions.times import MINUTE
+from shoptrail.operators.categories import BOARD_SIZE
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.sequences import fill_as_of, timed
+from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.sequences import fill_as_of, session_steps, timed, with_next_step
 from shoptrail.sources.tables import read_actions
 
 
@@ -57,3 +60,19 @@ def order_keyword_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("session_id").alias("session_count"),
         )
     )
+
+
+def search_refinements(spark: SparkSession, data_dir: str, *, within_seconds: int = 5 * MINUTE) -> DataFrame:
+    """For each keyword, the ten others that sessions most often search for next, within a short time.
+
+    They point to missing synonyms and poor results. Searches in one second are ordered by keyword.
+    """
+    searches = session_steps(timed(read_actions(spark, data_dir).where(is_search())), "search_keyword")
+    refinements = (
+        with_next_step(searches.drop("copies"))
+        .where((F.col("item") != F.col("next_item")) & (F.expr("next_second - second") <= within_seconds))
+        .groupBy(F.col("item").alias("search_keyword"), F.col("next_item").alias("next_keyword"))
+        .agg(F.count_distinct("session_id").alias("session_count"))
+    )
+    commonest_first = [F.desc("session_count"), "next_keyword"]
+    return top_per_group(refinements, ["search_keyword"], commonest_first, BOARD_SIZE, "refinement_rank")

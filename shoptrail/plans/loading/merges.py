@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.categories import COUNTS
 from shoptrail.operators.ranking import top_per_group, with_position
-from shoptrail.operators.sessions import part_measures, roll_up_sessions, session_report_columns, set_union
+from shoptrail.operators.sessions import roll_up_sessions, session_report_columns
 from shoptrail.operators.uploads import accepted_rows, unpack_uploads
 from shoptrail.plans.catalog.rankings import daily_category_counts
 from shoptrail.plans.loading.uploads import read_payloads
@@ -22,6 +22,15 @@ from shoptrail.sources.tables import (
     replace_partitions,
     replace_table,
 )
+from shoptrail.spark import cached
+
+_MERGED_SESSION = (
+    "coalesce(least(nullif(new.user_id, 0), nullif(old.user_id, 0)), 0) as user_id",
+    "least(new.start_second, old.start_second) as start_second",
+    "greatest(new.end_second, old.end_second) as end_second",
+    "new.step_length + coalesce(old.step_length, 0) as step_length",
+    *(f"coalesce(array_union(new.{name}, old.{name}), new.{name}) as {name}" for name in ("keywords", "categories", "dates")),
+)
 
 
 def merge_user_changes(table: KeyedTable, name: str, changes: DataFrame) -> None:
@@ -61,11 +70,13 @@ def merge_sessions(table: KeyedTable, name: str, actions: DataFrame) -> None:
     """Merge one load of actions into a stored table of `session_states`, unless its name is known."""
     if name in table.loads:
         return
-    sessions = session_states(actions)
-    if table.loads:
-        both = sessions.unionByName(table.read(matching=actions.select("session_id").distinct()))
-        sessions = both.groupBy("session_id").agg(*part_measures(), *map(set_union, ("keywords", "categories", "dates")))
-    table.upsert(name, sessions)
+    if not table.loads:
+        table.upsert(name, session_states(actions))
+        return
+    with cached(session_states(actions)) as arrived:
+        known = table.read(matching=arrived.select("session_id"))
+        merged = arrived.alias("new").join(known.alias("old"), "session_id", "left")
+        table.upsert(name, merged.selectExpr("session_id", *_MERGED_SESSION))
 
 
 def session_incremental_merge(

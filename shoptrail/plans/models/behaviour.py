@@ -36,7 +36,9 @@ def session_behaviour_clusters(spark: SparkSession, data_dir: str, *, clusters:
         return sessions.withColumn("cluster_id", F.lit(0))
     axes = [f"(log1p({name}) - {moments[f'mean_{name}']:.9f}D) / {max(moments[f'spread_{name}'], 1e-6):.9f}D" for name in _SIZES]
     points = sessions.groupBy(*_SIZES).count().withColumn("features", array_to_vector(F.array(*map(F.expr, axes))))
-    model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=0.01).fit(points.sortWithinPartitions(*_SIZES))
+    # The row solver, unlike the default one, copes with fewer distinct points than clusters.
+    learner = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=0.02, solver="row")
+    model = learner.fit(points.sortWithinPartitions(*_SIZES))
     distances = F.array(
         *[
             F.expr(" + ".join(f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(axes, centre)))

@@ -72,7 +72,8 @@ def user_category_recommendations(
     tastes, found = materialize_and_measure(user_tastes(history).sortWithinPartitions("user_id"), users=F.count("*"))
     if found["users"]:
         vectors = _taste_vectors(tastes, tastes)
-        segmented = KMeans(k=segments, seed=seed, maxIter=10, predictionCol="segment").fit(vectors).transform(vectors)
+        learner = KMeans(k=segments, seed=seed, maxIter=10, solver="row", predictionCol="segment")
+        segmented = learner.fit(vectors).transform(vectors)
     else:
         segmented = tastes.withColumn("segment", F.lit(0))
     users = materialize(segmented.select("user_id", "segment", "categories"))

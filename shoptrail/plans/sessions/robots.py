@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import has_session
 from shoptrail.functions.times import DAY, MINUTE, floor_to
+from shoptrail.operators.categories import BOARD_SIZE, leading_first, mentions, sum_counts
 from shoptrail.operators.joins import lookup
+from shoptrail.operators.ranking import top_overall
 from shoptrail.operators.sequences import SLICE_SECONDS, timed
 from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.sources.scratch import materialize
@@ -61,3 +63,20 @@ def suspect_robot_sessions(
         )
         .where("too_many or too_long or too_fast")
     )
+
+
+def robot_rank_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading categories once suspect robots are left out, and how much robots add to each.
+
+    `rank_with_robots` is the category's place on the unfiltered board, or null if it is not on it.
+    """
+    robots = suspect_robot_sessions(spark, data_dir).select("session_id", F.lit(True).alias("robot"))
+    named = mentions(read_actions(spark, data_dir), "category", ["session_id"])
+    counts = materialize(sum_counts(lookup(named, robots, "session_id", "left", stored=True), "category_id", "robot"))
+    everyone = top_overall(sum_counts(counts, "category_id"), leading_first(), BOARD_SIZE, "rank_with_robots")
+    people = top_overall(counts.where("robot is null").drop("robot"), leading_first(), BOARD_SIZE, "category_rank")
+    return (
+        people.join(counts.where("robot").selectExpr("category_id", "click_count as robot_clicks"), "category_id", "left")
+        .fillna(0, "robot_clicks")
+        .join(everyone.select("category_id", "rank_with_robots"), "category_id", "left")
+    )

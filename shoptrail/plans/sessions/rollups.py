@@ -9,7 +9,6 @@ from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import fill_as_of
 from shoptrail.operators.sessions import roll_up_sessions, session_report_columns, summarize_sessions
 from shoptrail.sources.schemas import DEMOGRAPHICS
-from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_actions, read_table, read_users
 
 
@@ -36,7 +35,7 @@ def session_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         F.ceil(exact_seconds(F.col("changed_at"))).cast("bigint").alias("second"),
         F.struct("changed_at", "change_id", "op", *DEMOGRAPHICS).alias("change"),
     )
-    starts = materialize(sessions.selectExpr("session_id", "user_id", "start_second as second"))
+    starts = sessions.selectExpr("session_id", "user_id", "start_second as second")
     events = starts.unionByName(changes, allowMissingColumns=True)
     changed = fill_as_of(events, ["user_id"], "change").where(has_session())
     profiles = read_users(spark, data_dir, *DEMOGRAPHICS).withColumn("listed", F.lit(True))

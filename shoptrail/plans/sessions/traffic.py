@@ -7,7 +7,7 @@ from shoptrail.functions.actions import has_session, is_order
 from shoptrail.functions.buckets import BUCKETS
 from shoptrail.functions.times import HOUR, date_hour_text, day_text, floor_to, time_text
 from shoptrail.operators.sequences import timed
-from shoptrail.operators.sessions import length_counts, summarize_sessions
+from shoptrail.operators.sessions import length_tallies, sum_tallies, summarize_sessions
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_actions, read_users
 
@@ -16,8 +16,7 @@ def session_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sessions counted by visit-length and step-length bucket, empty buckets included."""
     buckets = ", ".join(f"'{bucket.measure}', '{bucket.label}', {bucket.count_column}" for bucket in BUCKETS)
     return (
-        summarize_sessions(read_actions(spark, data_dir))
-        .agg(*length_counts())
+        sum_tallies(length_tallies(summarize_sessions(read_actions(spark, data_dir))))
         .withColumnRenamed("session_count", "total_sessions")
         .selectExpr(f"stack({len(BUCKETS)}, {buckets}) as (measure, bucket, session_count)", "total_sessions")
     )

@@ -4,10 +4,9 @@ Each task of a group owns one bit of a 64-bit mask. A row carries the mask of th
 counts for, and is copied per task only after it has been aggregated.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,19 +34,20 @@ class TaskGroup:
 
     @property
     def has_one_date_range(self) -> bool:
-        return len({(task.start_date, task.end_date) for task in self.tasks}) <= 1
+        return len({task.date_filter() for task in self.tasks}) <= 1
 
-    def mask(self, condition: Callable[[Task], Column | None]) -> Column:
-        """The bits of the tasks whose condition holds for a row, or is not set."""
-        conditions = {1 << place: condition(task) for place, task in enumerate(self.tasks)}
-        always = sum(bit for bit, holds in conditions.items() if holds is None)
-        tested = [F.when(holds, bit).otherwise(0) for bit, holds in conditions.items() if holds is not None]
-        return reduce(add, tested, F.expr(f"{always}L"))
+    def mask(self, condition: Callable[[Task], str]) -> Column:
+        """The bits of the tasks whose SQL condition holds for a row. Equal conditions are tested once."""
+        bits = Counter()
+        for place, task in enumerate(self.tasks):
+            bits[condition(task)] += 1 << place
+        return F.expr(" + ".join(f"if({holds}, {value}L, 0L)" for holds, value in bits.items()) or "0L")
 
     def in_range(self, actions: DataFrame) -> DataFrame:
         """The rows whose `date` lies in some task's range, with those tasks' bits as `tasks`."""
-        selected, mask = self._date_columns
-        return actions.where(selected).withColumn("tasks", mask)
+        ranges = sorted({task.date_filter() for task in self.tasks})
+        tasks = self.mask((lambda task: "true") if self.has_one_date_range else Task.date_filter)
+        return actions.where(" or ".join(ranges) or "false").withColumn("tasks", tasks)
 
     def per_task(self, rows: DataFrame) -> DataFrame:
         """One copy of each row, with `task_id` and `task_bit`, for every bit in its `tasks`."""
@@ -57,24 +57,15 @@ class TaskGroup:
         """One row per task, with `task_id` and `task_bit`."""
         return spark.range(1, numPartitions=1).selectExpr(self._id_rows)
 
-    def restrict(self, actions: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
-        """Each task's actions in range whose `key` it has `chosen`, with the columns of `chosen`.
+    def chosen_by_task(self, rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+        """Join `rows` on `key` to what each of their `tasks` has `chosen`.
 
         `chosen` is broadcast, so it must hold a fixed number of rows per task, as a sample or a
-        leader board does. The actions are not shuffled.
+        leader board does. The rows are not shuffled.
         """
         bits = ", ".join(f"{task_id}L, {1 << place}L" for place, task_id in enumerate(self.ids)) or "0L, 0L"
         chosen = chosen.withColumn("task_bit", F.expr(f"map({bits})[task_id]"))
-        joined = self.in_range(actions).join(F.broadcast(chosen), key)
-        return joined.where("tasks & task_bit <> 0").drop("tasks", "task_bit")
-
-    @cached_property
-    def _date_columns(self) -> tuple[Column, Column]:
-        ranges = {(task.start_date, task.end_date): task.date_filter() for task in self.tasks}
-        selected = F.lit(True) if (None, None) in ranges else reduce(or_, ranges.values(), F.lit(False))
-        if self.has_one_date_range:
-            return selected, self.mask(lambda task: None)
-        return selected, self.mask(lambda task: ranges[task.start_date, task.end_date])
+        return rows.join(F.broadcast(chosen), key).where("tasks & task_bit <> 0").drop("tasks", "task_bit")
 
     @property
     def _id_rows(self) -> str:
@@ -100,7 +91,7 @@ def task_groups(tasks: DataFrame, size: int = GROUP_SIZE) -> Iterator[TaskGroup]
     """The runnable tasks in one or more groups, fetched a page at a time."""
     remaining = tasks
     while True:
-        rows = parse_tasks(remaining.orderBy("task_id").limit(size)).collect()
+        rows = parse_tasks(remaining).orderBy("task_id").take(size)
         yield TaskGroup(tuple(Task.from_row(row) for row in rows if row.runnable))
         if len(rows) < size:
             return

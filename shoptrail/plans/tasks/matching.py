@@ -1,9 +1,6 @@
 """Which sessions and actions a task's filters let through."""
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import has_session
@@ -48,26 +45,23 @@ def sessions_in_range(actions: DataFrame, group: TaskGroup) -> DataFrame:
     return copies.groupBy("session_id", "task_id", "task_bit").agg(*part_measures(), *masks)
 
 
-def keep_matching(sessions: DataFrame, users: DataFrame, group: TaskGroup) -> DataFrame:
-    """Those `sessions_in_range` whose user is listed and that pass all of their task's filters."""
-    wanted = users.select("user_id", group.mask(_user_filter).alias("passes_user")).where("passes_user <> 0").distinct()
-    candidates = sessions.where("passes_keywords & passes_categories & task_bit <> 0").select(
-        "task_id", "task_bit", "session_id", "user_id", "start_second", visit_length().alias("visit_length"), "step_length"
-    )
-    return lookup(candidates, wanted, "user_id").where("passes_user & task_bit <> 0").select(*candidates.columns)
+def passing_sessions(sessions: DataFrame) -> DataFrame:
+    """Those `sessions_in_range` that pass their task's keyword and category filters."""
+    passing = sessions.where("passes_keywords & passes_categories & task_bit <> 0")
+    return passing.withColumn("visit_length", visit_length()).drop("passes_keywords", "passes_categories", "end_second")
 
 
-def matching_sessions(spark: SparkSession, data_dir: str, group: TaskGroup) -> DataFrame:
-    """One row per task of the group and session that matches it."""
-    sessions = sessions_in_range(read_actions(spark, data_dir), group)
-    return keep_matching(sessions, read_table(spark, data_dir, "user_info"), group)
+def passing_users(users: DataFrame, group: TaskGroup) -> DataFrame:
+    """One row per user who passes some task's user filters, with those tasks' bits as `passes_user`."""
+    passes = group.mask(lambda task: " and ".join(test(task) for test in _USER_FILTERS.values()))
+    return users.select("user_id", passes.alias("passes_user")).distinct().where("passes_user <> 0")
 
 
-def of_matching_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Narrow the `tasks` of rows scanned from the log to those that the row's session matches."""
-    matched = sessions.groupBy("session_id").agg(F.bit_or("task_bit").alias("matched"))
-    joined = lookup(rows.where(has_session()), matched, "session_id", stored=True)
-    return joined.withColumn("tasks", F.expr("tasks & matched")).where("tasks <> 0").drop("matched")
+def matching_sessions(spark: SparkSession, data_dir: str, group: TaskGroup) -> DataFrame:
+    """One row per task of the group and session of a listed user that passes all of its filters."""
+    sessions = passing_sessions(sessions_in_range(read_actions(spark, data_dir), group))
+    users = passing_users(read_table(spark, data_dir, "user_info"), group)
+    return lookup(sessions, users, "user_id").where("passes_user & task_bit <> 0").drop("passes_user")
 
 
 def action_date_range(spark: SparkSession, data_dir: str, *, task_id: str | int | None = DEFAULT_TASK_ID) -> DataFrame:
@@ -94,8 +88,9 @@ def filtered_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def filtered_actions(spark: SparkSession, data_dir: str, *, task_id: str | int | None = DEFAULT_TASK_ID) -> DataFrame:
     """Every action, within one task's range, of the sessions that match that task."""
     group = read_task(spark, data_dir, task_id)
-    actions = group.in_range(read_actions(spark, data_dir))
-    return of_matching_sessions(actions, matching_sessions(spark, data_dir, group)).select(*ACTION)
+    actions = group.in_range(read_actions(spark, data_dir)).where(has_session())
+    sessions = matching_sessions(spark, data_dir, group).select("session_id")
+    return lookup(actions, sessions, "session_id", "left_semi", stored=True).select(*ACTION)
 
 
 def task_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +120,3 @@ def task_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         return group.frame(spark).select("task_id").join(F.broadcast(counts), "task_id", "left").fillna(0)
 
     return for_every_task(spark, data_dir, attrition)
-
-
-def _user_filter(task: Task) -> Column | None:
-    conditions = [condition for test in _USER_FILTERS.values() if (condition := test(task)) is not None]
-    return reduce(and_, conditions) if conditions else None

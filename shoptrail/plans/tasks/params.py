@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass, fields
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.json_text import document_value, parse_document
@@ -26,7 +26,7 @@ PARAMETERS = {
 
 @dataclass(frozen=True)
 class Task:
-    """A runnable task. Each filter method gives its condition, or None if the filter is not set."""
+    """A runnable task. Each filter method gives a SQL condition, which is `true` if the filter is not set."""
 
     task_id: int
     start_date: str | None = None
@@ -43,46 +43,43 @@ class Task:
     def from_row(cls, row: Row) -> "Task":
         return cls(**{field.name: row[field.name] for field in fields(cls)})
 
-    def date_filter(self) -> Column | None:
+    def date_filter(self) -> str:
         """On an action. Dates compare as text, so the condition reaches the scan."""
-        if self.start_date is None:
-            return None if self.end_date is None else F.col("date") <= self.end_date
-        if self.end_date is None:
-            return F.col("date") >= self.start_date
-        return F.col("date").between(self.start_date, self.end_date)
+        bounds = [(">=", self.start_date), ("<=", self.end_date)]
+        return " and ".join(f"date {sign} {_literal(day)}" for sign, day in bounds if day is not None) or "true"
 
-    def keyword_filter(self) -> Column | None:
+    def keyword_filter(self) -> str:
         """On an action. A session passes if any of its actions does."""
-        return None if self.keywords is None else F.col("search_keyword").isin(_entries(self.keywords))
+        return _listed("search_keyword", self.keywords)
 
-    def category_filter(self) -> Column | None:
+    def category_filter(self) -> str:
         """On an action. An entry matches only as an id's plain decimal text, so ' 7' and '07' do not."""
         if self.category_ids is None:
-            return None
-        ids = [entry for entry in _entries(self.category_ids) if str(parse_id(entry) or 0) == entry]
-        return F.expr(f"click_category_id in ({', '.join(ids)})") if ids else F.lit(False)
+            return "true"
+        entries = self.category_ids.split(",")
+        return _one_of("click_category_id", [entry for entry in entries if entry == str(parse_id(entry) or 0)])
 
-    def age_filter(self) -> Column | None:
+    def age_filter(self) -> str:
         """On a user. It takes both bounds, and a user of unknown age passes."""
         if self.start_age is None or self.end_age is None:
-            return None
-        return F.expr(f"age is null or age between {self.start_age:d} and {self.end_age:d}")
+            return "true"
+        return f"(age is null or age between {self.start_age:d} and {self.end_age:d})"
 
-    def professional_filter(self) -> Column | None:
+    def professional_filter(self) -> str:
         return _listed("professional", self.professionals)
 
-    def city_filter(self) -> Column | None:
+    def city_filter(self) -> str:
         return _listed("city", self.cities)
 
-    def sex_filter(self) -> Column | None:
-        return None if self.sex is None else F.col("sex") == self.sex
+    def sex_filter(self) -> str:
+        return "true" if self.sex is None else f"sex = {_literal(self.sex)}"
 
 
 def parse_id(text: str | int | None) -> int | None:
     """The 64-bit integer that a command-line argument or list entry names, if any."""
-    if text is None or not re.fullmatch(r" *[+-]?0*[0-9]{1,19} *", str(text)):
-        return None
-    return int(text) if -(2**63) <= int(text) < 2**63 else None
+    match = re.fullmatch(r" *([+-]?)0*([0-9]{1,19}) *", str(text))
+    number = int(match[1] + match[2]) if match else None
+    return number if match and -(2**63) <= number < 2**63 else None
 
 
 def parse_tasks(tasks: DataFrame) -> DataFrame:
@@ -117,9 +114,16 @@ def task_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_tasks(read_table(spark, data_dir, "analysis_task")).drop("reason")
 
 
-def _entries(comma_list: str) -> list[str]:
-    return [entry for entry in comma_list.split(",") if entry]
+def _listed(column: str, comma_list: str | None) -> str:
+    if comma_list is None:
+        return "true"
+    return _one_of(column, [_literal(entry) for entry in comma_list.split(",") if entry])
 
 
-def _listed(attribute: str, comma_list: str | None) -> Column | None:
-    return None if comma_list is None else F.col(attribute).isin(_entries(comma_list))
+def _one_of(column: str, literals: list[str]) -> str:
+    return f"{column} in ({', '.join(literals)})" if literals else "false"
+
+
+def _literal(text: str) -> str:
+    """An analyst's text as a SQL constant. In hexadecimal, no character of it can act as syntax."""
+    return f"string(x'{text.encode().hex()}')"

@@ -55,7 +55,7 @@ def session_random_extract(
     store = FolderResults(spark, output_folder(spark, output_dir))
 
     def extract(group: TaskGroup) -> DataFrame:
-        analysis = Analysis(spark, data_dir, group)
+        analysis = Analysis.of(spark, data_dir, group).stored()
         sample = materialize(analysis.describe(analysis.sample(seed)))
         store.replace("session_random_extract", group.ids, sample)
         return sample
@@ -70,7 +70,7 @@ def session_detail_extract(
     store = FolderResults(spark, output_folder(spark, output_dir))
 
     def extract(group: TaskGroup) -> DataFrame:
-        analysis = Analysis(spark, data_dir, group)
+        analysis = Analysis.of(spark, data_dir, group).stored()
         sample = materialize(analysis.sample(seed))
         store.replace("session_detail", group.ids, analysis.detail(sample))
         return (
@@ -89,7 +89,7 @@ def _publish(
     store = FolderResults(spark, output_folder(spark, output_dir))
 
     def publish(group: TaskGroup) -> DataFrame:
-        store.replace(table, group.ids, result(Analysis(spark, data_dir, group)))
+        store.replace(table, group.ids, result(Analysis.of(spark, data_dir, group)))
         return store.read(table, group.ids)
 
     return for_every_task(spark, data_dir, publish)

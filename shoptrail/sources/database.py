@@ -1,7 +1,7 @@
 """Tasks and their results in a relational database, over JDBC.
 
 Settings, all under `spark.shoptrail.jdbc.`: `url`, `user`, `password`, `batchSize` (rows per
-insert batch) and `connections` (the most that write one table at once).
+insert batch) and `connections` (the most that work on one table at once).
 """
 
 import uuid
@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.sources.results import RESULT_TABLES
 from shoptrail.sources.schemas import TASK, ddl
@@ -26,7 +27,7 @@ class Database:
 
     Executors insert in parallel batches into a staging table, and one transaction then swaps the
     tasks' rows. Readers see the old rows or the new ones, never a part. Values travel as bound
-    parameters; only names from the schemas and integer task ids are written into a statement.
+    parameters; only names from the schemas and integers are written into a statement.
     """
 
     def __init__(self, spark: SparkSession):
@@ -34,9 +35,10 @@ class Database:
         self._url = spark.conf.get(_PREFIX + "url", None) or _embedded_url(spark)
         login = {key: spark.conf.get(_PREFIX + key, None) for key in ("user", "password")}
         self._login = {key: value for key, value in login.items() if value is not None}
-        self._batch_size = spark.conf.get(_PREFIX + "batchSize", "1000")
-        self._connections = int(spark.conf.get(_PREFIX + "connections", "3"))
-        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url)
+        batch_size = spark.conf.get(_PREFIX + "batchSize", "1000")
+        self._properties = {**self._login, "batchsize": batch_size, "fetchsize": batch_size}
+        self._connections = int(spark.conf.get(_PREFIX + "connections", "8"))
+        self._quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._url).quoteIdentifier
 
     def replace(self, table: str, task_ids: Sequence[int], rows: DataFrame) -> None:
         if task_ids:
@@ -45,57 +47,67 @@ class Database:
 
     def upsert_tasks(self, tasks: DataFrame) -> None:
         """Insert or update rows of `analysis_task`. Tasks that only the database knows stay."""
-        key = self._dialect.quoteIdentifier("task_id")
+        key = self._quote("task_id")
         with self._staged("analysis_task", tasks) as staging:
             self._swap("analysis_task", staging, f"{key} IN (SELECT {key} FROM {staging})")
 
     def read(self, table: str, task_ids: Sequence[int]) -> DataFrame:
         if not task_ids:
             return self._spark.createDataFrame([], ddl(_TABLES[table]))
-        query = f"SELECT * FROM {table} WHERE {self._of_tasks(task_ids)}"
-        reader = self._spark.read.format("jdbc").options(url=self._url, fetchsize=self._batch_size, **self._login)
-        return reader.option("query", query).load().select(*_TABLES[table])
+        parts = [self._of_tasks(task_ids)]
+        if table == "session_detail":
+            # The only table without a fixed number of rows per task is read over all connections.
+            part = f"COALESCE(ABS(MOD({self._quote('page_id')}, {self._connections})), 0)"
+            parts = [f"{parts[0]} AND {part} = {number}" for number in range(self._connections)]
+        rows = self._spark.read.jdbc(self._url, table, predicates=parts, properties=self._properties)
+        return rows.select(*_TABLES[table])
 
     def _of_tasks(self, task_ids: Sequence[int]) -> str:
-        return f"{self._dialect.quoteIdentifier('task_id')} IN ({', '.join(f'{task_id:d}' for task_id in task_ids)})"
+        return f"{self._quote('task_id')} IN ({', '.join(f'{task_id:d}' for task_id in task_ids)})"
 
     @contextmanager
     def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
         """A new table that holds `rows` for the length of the block. Creates `table` if it is missing."""
         rows = rows.select(*_TABLES[table])
+        numbered = rows.repartition(self._connections).withColumn("row_id", F.monotonically_increasing_id())
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        self._writer(rows.limit(0), table).mode("ignore").save()
-        self._writer(rows.limit(0), staging).mode("error").save()
+        self._write(rows.limit(0), table, "ignore")
+        self._write(numbered.limit(0), staging, "error")
         try:
-            self._writer(rows.repartition(self._connections), staging).mode("append").save()
+            self._write(numbered, staging, "append")
+            # An executor that is lost just after its commit has its part inserted a second time.
+            while self._has_repeats(staging):
+                self._write(numbered, staging, "overwrite")
             yield staging
         finally:
-            self._transact(f"DROP TABLE {staging}")
+            with self._transaction() as cursor:
+                cursor.executeUpdate(f"DROP TABLE {staging}")
 
-    def _swap(self, table: str, staging: str, outdated: str) -> None:
-        columns = ", ".join(self._dialect.quoteIdentifier(name) for name in _TABLES[table])
-        self._transact(
-            f"DELETE FROM {table} WHERE {outdated}",
-            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
-        )
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.jdbc(self._url, table, mode, self._properties)
 
-    def _writer(self, rows: DataFrame, table: str):
-        return rows.write.format("jdbc").options(url=self._url, dbtable=table, batchsize=self._batch_size, **self._login)
+    def _has_repeats(self, staging: str) -> bool:
+        with self._transaction() as cursor:
+            result = cursor.executeQuery(f"SELECT COUNT(*) - COUNT(DISTINCT {self._quote('row_id')}) FROM {staging}")
+            return result.next() and result.getLong(1) > 0
 
-    def _transact(self, *statements: str) -> None:
-        with self._transaction() as connection, closing(connection.createStatement()) as cursor:
-            for statement in statements:
-                cursor.executeUpdate(statement)
+    def _swap(self, table: str, staging: str, outdated: str) -> None:
+        columns = ", ".join(map(self._quote, _TABLES[table]))
+        with self._transaction() as cursor:
+            cursor.executeUpdate(f"DELETE FROM {table} WHERE {outdated}")
+            cursor.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
 
     @contextmanager
     def _transaction(self) -> Iterator:
+        """A JDBC statement whose work is committed at the end of the block, or undone on an error."""
         java = self._spark._jvm.java
         login = java.util.Properties()
         login.putAll(self._login)
         with closing(java.sql.DriverManager.getConnection(self._url, login)) as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection
+                with closing(connection.createStatement()) as cursor:
+                    yield cursor
                 connection.commit()
             except BaseException:
                 connection.rollback()

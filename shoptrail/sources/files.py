@@ -1,6 +1,6 @@
 """Folder listings through Hadoop's file system API, so that any path Spark can write will do."""
 
-from typing import NamedTuple
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -8,11 +8,6 @@ from pyspark.sql import SparkSession
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-class Extent(NamedTuple):
-    files: int
-    bytes: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -36,20 +31,18 @@ def names_in(spark: SparkSession, path: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(location)}
 
 
-def extent(spark: SparkSession, path: str) -> Extent:
-    """How many files and bytes lie at or under a path."""
+def file_size(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return Extent(summary.getFileCount(), summary.getLength())
+    return file_system.getFileStatus(location).getLen()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends. It must not exist yet."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+def make_transient_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name under `parent`. That folder alone goes when the application ends."""
+    path = f"{parent}/shoptrail-{uuid.uuid4().hex}"
+    file_system, created = _locate(spark, path)
+    file_system.mkdirs(created)
+    file_system.deleteOnExit(created)
+    return path
 
 
 def _locate(spark: SparkSession, path: str):

@@ -5,7 +5,6 @@ its true size. Every folder here is new, and is removed when the application end
 """
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -28,9 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that every executor can reach."""
-    folder = f"{shared_folder(spark)}/shoptrail-{uuid.uuid4().hex}"
-    make_transient_folder(spark, folder)
-    return folder
+    return make_transient_folder(spark, shared_folder(spark))
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -39,8 +39,10 @@ def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
 
 
 def read_stored(path: str, like: DataFrame) -> DataFrame:
-    """The Parquet table at `path`, which was written with the columns of `like`."""
-    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+    """The Parquet table at `path`, with the columns of `like`; no rows if it was never written."""
+    spark = like.sparkSession
+    paths = [path] if files.exists(spark, path) else []
+    return spark.read.schema(like.schema).parquet(*paths).select(*like.columns)
 
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -79,7 +79,7 @@ def stream_hourly_city_traffic(
         with cached(city_traffic(actions, cities)) as added:
             table.upsert(name, _sum_by(added.unionByName(table.read(matching=added.select(*key))), key))
 
-    job.run_batches(job.read(data_dir, "user_visit_action"), store, "append")
+    job.run_batches(job.read(data_dir, "user_visit_action"), store)
     return table.read()
 
 

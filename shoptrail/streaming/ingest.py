@@ -18,8 +18,10 @@ def stream_upload_ingest(
     it writes, so a replayed batch overwrites itself. Returns the stored rows per day and status.
     """
     job = StreamJob(spark, "stream_upload_ingest", output_dir, every)
-    uploads = job.read(data_dir, "action_upload").drop("sent_time").dropDuplicates(["upload_id"])
-    rows = unpack_uploads(uploads)
+    # Each reader's own repeats go first, so a flood of copies reaches the upload's state as a trickle.
+    uploads = job.read(data_dir, "action_upload").withColumn("reader", F.spark_partition_id())
+    uploads = uploads.dropDuplicates(["upload_id", "reader"]).dropDuplicates(["upload_id"])
+    rows = unpack_uploads(uploads.select("upload_id", "received_at", "payload"))
     action_path, quarantine_path = f"{job.folder}/uploaded_action", f"{job.folder}/upload_quarantine"
 
     def store(batch: DataFrame, name: str) -> None:
@@ -30,7 +32,7 @@ def stream_upload_ingest(
                 lambda: replace_partitions(rejected_rows(load).hint("rebalance"), quarantine_path, "load"),
             )
 
-    job.run_batches(rows, store, "append")
+    job.run_batches(rows, store)
     return (
         read_stored(action_path, accepted_rows(rows))
         .unionByName(read_stored(quarantine_path, rejected_rows(rows)), allowMissingColumns=True)
@@ -44,11 +46,19 @@ def stream_action_dedup(
 ) -> DataFrame:
     """Append each distinct action to `distinct_action` once, however much later the log repeats it.
 
-    The state holds a 256-bit digest per row rather than the row, and each batch's repeats are
-    dropped before the shuffle.
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle. It notes the first and
+    last batch that held a row, by the time stamp that a batch keeps when it is replayed, and a row
+    is new while the two are the same.
     """
     job = StreamJob(spark, "stream_action_dedup", output_dir, every)
     actions = job.read(data_dir, "user_visit_action")
+    new = (
+        actions.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*actions.columns)
+        .agg(F.expr("min(batch_time) = max(batch_time) as is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
     path = f"{job.folder}/distinct_action"
-    job.run(actions.dropDuplicates().writeStream.format("parquet").option("path", path))
+    job.run_batches(new, lambda rows, name: rows.write.mode("overwrite").parquet(f"{path}/load={name}"))
     return read_stored(path, actions)

@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.sources import files
 from shoptrail.sources.keyed import KeyedTable
@@ -28,6 +27,7 @@ class StreamJob:
     def __init__(self, spark: SparkSession, name: str, output_dir: str | None, every: str | None = None):
         self._spark = spark
         self._every = every
+        self._tables: list[KeyedTable] = []
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
 
     def read(self, data_dir: str, table: str) -> DataFrame:
@@ -37,35 +37,41 @@ class StreamJob:
             path = self._split_file(data_dir, table)
         schema = ddl(INPUT_TABLES[table])
         backlog = len(self._spark.read.schema(schema).parquet(path).inputFiles())
-        per_batch = min(max(backlog // BACKLOG_BATCHES, self._files_per_batch(backlog)), _MAX_FILES_PER_BATCH)
-        stream = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
+        per_batch = _MAX_FILES_PER_BATCH if self._every else min(backlog // BACKLOG_BATCHES, _MAX_FILES_PER_BATCH)
+        stream = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", max(per_batch, 1)).parquet(path)
         return stream.selectExpr(*INPUT_TABLES[table])
 
     def table(self, name: str, keys: list[str], like: DataFrame) -> KeyedTable:
         """A stored table of this job, with the columns of `like`."""
-        return KeyedTable(self._spark, f"{self.folder}/{name}", keys, like.schema)
+        self._tables.append(KeyedTable(self._spark, f"{self.folder}/{name}", keys, like.schema))
+        return self._tables[-1]
 
-    def run_batches(self, stream: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "update") -> None:
-        """Hand each batch's new or changed rows to `store`, with a name that a replayed batch keeps."""
-        self.run(stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: store(rows, f"batch-{number}")))
+    def run_batches(self, stream: DataFrame, store: Callable[[DataFrame, str], None]) -> None:
+        """Hand each batch's new or changed rows to `store`, with a name that a replayed batch keeps.
+
+        Runs until the backlog is done or, with `every`, until the query is stopped.
+        """
+
+        def handle(rows: DataFrame, number: int) -> None:
+            name = f"batch-{number}"
+            if any(name in table.loads for table in self._tables):
+                # The table will skip this replay, but Spark's state advances only if the rows are computed.
+                rows.write.format("noop").mode("overwrite").save()
+            store(rows, name)
 
-    def run(self, writer: DataStreamWriter) -> None:
-        """Run until the backlog is done or, with `every`, until the query is stopped."""
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
         with overridden(self._spark, self._state_settings()):
-            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _files_per_batch(self, backlog: int) -> int:
-        return _MAX_FILES_PER_BATCH if self._every else 1
-
     def _split_file(self, data_dir: str, table: str) -> str:
         landing = f"{self.folder}/landing"
         if not files.is_complete(self._spark, landing):
-            size = files.extent(self._spark, table_path(data_dir, table)).bytes
+            size = files.file_size(self._spark, table_path(data_dir, table))
             pieces = BACKLOG_BATCHES * max(2, math.ceil(size / BACKLOG_BATCHES / _BYTES_PER_FILE))
             replace_table(read_table(self._spark, data_dir, table).repartition(pieces), landing)
         return landing

@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import keyword
 from shoptrail.functions.times import MINUTE, floor_to, time_text
-from shoptrail.operators.sessions import action_measures, session_actions, session_report_columns
+from shoptrail.operators.sessions import (
+    action_measures,
+    length_tallies,
+    session_actions,
+    session_report_columns,
+    sum_tallies,
+)
 from shoptrail.plans.journeys.purchases import product_sales
 from shoptrail.plans.tasks.groups import read_task
-from shoptrail.plans.tasks.lengths import count_lengths, length_shares
-from shoptrail.plans.tasks.matching import DEFAULT_TASK_ID, keep_matching, session_parts
+from shoptrail.plans.tasks.lengths import length_shares
+from shoptrail.plans.tasks.matching import DEFAULT_TASK_ID, passing_sessions, passing_users, session_parts
 from shoptrail.sources.results import FolderResults
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.runner import StreamJob
@@ -52,14 +58,16 @@ def stream_session_aggr_stat(
     job = StreamJob(spark, "_".join(["stream_session_aggr_stat", *map(str, group.ids)]), output_dir, every)
     results = FolderResults(spark, job.folder)
     if group.tasks:
-        users = read_table(spark, data_dir, "user_info")
+        users = passing_users(read_table(spark, data_dir, "user_info"), group)
         sessions = session_parts(job.read(data_dir, "user_visit_action"), group)
         table = job.table("session_in_range", ["session_id"], sessions)
 
         def store(changed: DataFrame, name: str) -> None:
             table.upsert(name, changed)
-            matching = keep_matching(group.per_task(table.read()), users, group)
-            results.replace("session_aggr_stat", group.ids, length_shares(count_lengths(matching, group)))
+            tallies = length_tallies(passing_sessions(group.per_task(table.read())), "task_id", "user_id")
+            # Summing per user first evens out the join.
+            matching = sum_tallies(tallies, "task_id", "user_id").join(users, "user_id", "left_semi")
+            results.replace("session_aggr_stat", group.ids, length_shares(matching, group))
 
         job.run_batches(sessions, store)
     return results.read("session_aggr_stat", group.ids)
