@@ -16,10 +16,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data-dir", required=True, help="folder of the input tables")
         command.add_argument("--master", help="Spark master; leave it out under spark-submit")
-        command.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
+        command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows to a new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print without --save")
         _add_job_options(command, job)

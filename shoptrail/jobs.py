@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shoptrail.plans.catalog import affinity, rankings
 from shoptrail.plans.graphs import accounts, navigation, products
 from shoptrail.plans.journeys import pages, purchases, searches
-from shoptrail.plans.loading import merges, quality, uploads, values
+from shoptrail.plans.loading import backfill, merges, quality, uploads, values
 from shoptrail.plans.models import behaviour, embeddings, keywords, propensity, tastes
 from shoptrail.plans.sessions import records, robots, rollups, traffic
 from shoptrail.plans.sketches import audiences, distributions
@@ -69,9 +69,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         directory.user_info_page,
         retention.user_retention_cohorts,
         retention.rolling_active_users,
+        backfill.daily_category_backfill,
         merges.user_info_merge,
         merges.session_incremental_merge,
-        merges.daily_category_backfill,
         quality.action_cleanse,
         quality.action_quality_report,
         uploads.upload_ingest,

@@ -13,6 +13,7 @@ from shoptrail.functions.actions import has_session, is_click
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.sources.scratch import materialize
+from shoptrail.spark import shuffle_partitions
 
 # The most items in a narrow basket, and the most that one task takes of a wide one.
 NARROW_ITEMS = 256
@@ -21,7 +22,8 @@ NARROW_ITEMS = 256
 def clicked_baskets(actions: DataFrame) -> DataFrame:
     """Each session's clicked categories as `items`. A session's task gets each category only once."""
     clicked = actions.where(has_session() & is_click()).select("session_id", "click_category_id").distinct()
-    return clicked.groupBy("session_id").agg(F.collect_list("click_category_id").alias("items")).select("items")
+    sessions = clicked.repartition("session_id").groupBy("session_id")
+    return sessions.agg(F.collect_list("click_category_id").alias("items")).select("items")
 
 
 def distinct_baskets(baskets: DataFrame) -> DataFrame:
@@ -45,26 +47,7 @@ def shared_baskets(baskets: DataFrame, *, best: int | None = None, narrow_items:
     members = wide.select("basket", "weight", F.explode("items").alias("item"))
     classes = materialize(_interchangeable_items(members))
     overlaps = materialize(_delegate_overlaps(members, classes, narrow_items))
-    item_classes = classes.select("item", "delegate")
-    partner_classes = classes.selectExpr("item as partner", "delegate as partner_delegate", "place")
-
-    # One more than `best` is kept, because an item is found among its own partners.
-    candidates = overlaps.join(
-        partner_classes if best is None else partner_classes.where(F.col("place") <= best + 1), "partner_delegate"
-    )
-    if best is not None:
-        candidates = top_per_group(candidates, ["delegate"], [F.desc("overlap"), "partner"], best + 1, "rank")
-    wide_only = item_classes.join(candidates, "delegate").selectExpr("item", "partner", "overlap as together")
-
-    with_classes = lookup(lookup(narrow_counts, item_classes, "item", "left"), partner_classes, "partner", "left")
-    # An item outside every wide basket is its own class, which keeps null keys out of the shuffle.
-    narrow_and_wide = (
-        with_classes.withColumn("delegate", F.coalesce("delegate", "item"))
-        .withColumn("partner_delegate", F.coalesce("partner_delegate", "partner"))
-        .join(overlaps, ["delegate", "partner_delegate"], "left")
-        .selectExpr("item", "partner", "together + coalesce(overlap, 0) as together")
-    )
-    both = narrow_and_wide.unionByName(wide_only.where("item <> partner"))
+    both = _add_overlaps(narrow_counts, classes, overlaps).unionByName(_wide_partners(classes, overlaps, best))
     return both.groupBy("item", "partner").agg(F.max("together").alias("together"))
 
 
@@ -99,7 +82,31 @@ def _delegate_overlaps(members: DataFrame, classes: DataFrame, tile_items: int)
     )
     tiles = (
         shrunk.withColumn("first", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(tile_items))))
-        .repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "basket", "first")
+        .repartition(shuffle_partitions(members.sparkSession), "basket", "first")
         .withColumn("owners", F.slice("items", F.col("first"), tile_items))
     )
     return _partner_counts(tiles).toDF("delegate", "partner_delegate", "overlap")
+
+
+def _add_overlaps(counts: DataFrame, classes: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Raise the counts from narrow baskets by the wide baskets that the same two items share."""
+    counts = lookup(counts, classes.select("item", "delegate"), "item", "left")
+    counts = lookup(counts, classes.selectExpr("item as partner", "delegate as partner_delegate"), "partner", "left")
+    delegates = F.expr("string(delegate) || ':' || string(partner_delegate) as delegates")
+    counts = lookup(counts.select("*", delegates), overlaps.select(delegates, "overlap"), "delegates", "left")
+    return counts.selectExpr("item", "partner", "together + coalesce(overlap, 0) as together")
+
+
+def _wide_partners(classes: DataFrame, overlaps: DataFrame, best: int | None) -> DataFrame:
+    """Each item's partners by wide baskets alone: all of them, or enough to hold the `best`."""
+    partners = classes.selectExpr("item as partner", "delegate as partner_delegate", "place")
+    if best is None:
+        candidates = lookup(overlaps, partners, "partner_delegate")
+    else:
+        # One more than `best` is kept, because an item is found among its own partners.
+        candidates = lookup(overlaps, partners.where(F.col("place") <= best + 1), "partner_delegate")
+        candidates = top_per_group(candidates, ["delegate"], [F.desc("overlap"), "partner"], best + 1, "rank")
+    # The join multiplies rows, so its few input rows are spread over all tasks first.
+    items = classes.select("item", "delegate").repartition(shuffle_partitions(classes.sparkSession), "item")
+    found = lookup(items, materialize(candidates), "delegate").where("item <> partner")
+    return found.selectExpr("item", "partner", "overlap as together")

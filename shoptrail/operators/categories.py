@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import numeric_entries
+from shoptrail.functions.times import day_of
+from shoptrail.operators.sequences import timed
 
 COUNTS = ("click_count", "order_count", "pay_count")
 
@@ -52,6 +54,11 @@ def category_counts(actions: DataFrame, *keys: str) -> DataFrame:
     return sum_counts(mentions(actions, "category", keys), *keys, "category_id")
 
 
+def daily_category_counts(actions: DataFrame, *keys: str) -> DataFrame:
+    """`category_counts` per `action_day`, the date of a row's valid time, within any further keys."""
+    return category_counts(timed(actions).withColumn("action_day", day_of(F.col("second"))), *keys, "action_day")
+
+
 def leading_first(tie_break: str = "category_id") -> list[Column]:
     """The order of every leader board: most clicks, then orders, then payments, then smallest id."""
     return [*[F.desc(name) for name in COUNTS], F.asc(tie_break)]

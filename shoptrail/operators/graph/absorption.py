@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup, repeated_lookup
+from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import with_position
 from shoptrail.sources.scratch import materialize, materialize_and_measure
 
@@ -26,8 +26,9 @@ def success_chances(moves: DataFrame, tolerance: float = 0.001, block_nodes: int
     """
     moves = materialize(moves)
     weights = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
-    nodes, graph = materialize_and_measure(with_position(weights, [F.desc("weight"), "node"], "place"), nodes=F.count("*"))
-    placed = lookup(moves, nodes.selectExpr("node as source", "weight as total", "place - 1 as row"), "source", stored=True)
+    busiest_first = with_position(weights, [F.desc("weight"), "node"], "place")
+    nodes, graph = materialize_and_measure(busiest_first, nodes=F.count("*"))
+    placed = lookup(moves, nodes.selectExpr("node as source", "weight as total", "place - 1 as row"), "source")
     cells = materialize(
         lookup(placed, nodes.selectExpr("node as target", "place - 1 as column"), "target", "left").selectExpr(
             f"row div {block_nodes} as block", "row", "column", "weight / total as share", "success"
@@ -35,28 +36,28 @@ def success_chances(moves: DataFrame, tolerance: float = 0.001, block_nodes: int
     )
     inner = cells.where(f"column div {block_nodes} = block").selectExpr("block", "row", "column", "share", "0D", "0D")
     crossing = cells.where(f"column div {block_nodes} <> block")
-    ending = cells.where("column is null").selectExpr("block", "row", "share", "double(success) as chance", "0D as open")
+    ending = cells.where("column is null")
+    ending = ending.selectExpr("block", "row", "share", "double(success) as chance", "0D as open")
 
     # `chance` only rises towards its true value, and is short of it by at most `open`.
     values = nodes.selectExpr("place - 1 as row", "0D as chance", "1D as open")
     reached = None
-    with repeated_lookup(crossing, "column", sized_like=nodes) as cross_borders:
-        while True:
-            leaving = cross_borders(values.withColumnRenamed("row", "column")).select(*ending.columns).union(ending)
-            borders = leaving.groupBy("block", "row").agg(
-                F.expr("row as column"),
-                F.expr("0D as share"),
-                F.expr("sum(share * chance) as chance"),
-                F.expr("sum(share * open) as open"),
-            )
-            values, step = materialize_and_measure(
-                _solve_blocks(borders.union(inner)),
-                reached=F.expr("count_if(chance > 0)"),
-                loose=F.expr(f"count_if(chance > 0 and open > {tolerance} * chance)"),
-            )
-            if graph["nodes"] <= block_nodes or (step["reached"] == reached and not step["loose"]):
-                return nodes.join(values, F.expr("place - 1 = row")).select("node", "weight", "chance")
-            reached = step["reached"]
+    while True:
+        beyond = lookup(crossing, values.withColumnRenamed("row", "column"), "column")
+        borders = (
+            ending.union(beyond.select(*ending.columns))
+            .groupBy("block", "row")
+            .agg(F.expr("sum(share * chance) as chance"), F.expr("sum(share * open) as open"))
+            .selectExpr("block", "row", "row as column", "0D as share", "chance", "open")
+        )
+        values, step = materialize_and_measure(
+            _solve_blocks(borders.union(inner)),
+            reached=F.expr("count_if(chance > 0)"),
+            loose=F.expr(f"count_if(chance > 0 and open > {tolerance} * chance)"),
+        )
+        if graph["nodes"] <= block_nodes or (step["reached"] == reached and not step["loose"]):
+            return nodes.join(values, F.expr("place - 1 = row")).select("node", "weight", "chance")
+        reached = step["reached"]
 
 
 def _solve_blocks(cells: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 In a pass every community picks the neighbour whose merger would gain most, and joins it if that
 neighbour is the heavier of the two, so that no two can swap places. The graph is then contracted,
-which makes each pass cheaper than the last. All sums are of integers, so the result is repeatable.
+which makes each pass cheaper than the last. All sums are exact, so the result is repeatable.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,11 @@ from shoptrail.operators.joins import lookup
 from shoptrail.sources.scratch import materialize, materialize_and_measure
 
 
-def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each `node` with its `degree` and its `community`, named after the smallest node in it.
 
     `edges` has `source`, a different `target` and an integer `weight`; direction is ignored.
-    Merging stops with the first pass that adds less than `min_gain` to the modularity.
+    Merging stops when a pass would lower the modularity, or raise it by less than the share `min_gain`.
     """
     both_ways = edges.selectExpr("stack(2, source, target, target, source) as (source, target)", "weight")
     graph, whole = materialize_and_measure(_sum_parallel_edges(both_ways), weight=F.sum("weight"))
@@ -24,18 +24,19 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     volumes, modularity = _volumes(graph, total)
     members = volumes.selectExpr("node", "volume as degree", "node as community")
 
-    gain = min_gain
-    while gain >= min_gain:
-        mergers = _choose_mergers(graph, volumes, total)
+    while True:
+        mergers, promised = _choose_mergers(graph, volumes, total)
+        if promised <= min_gain * max(modularity, 0):
+            break
         graph = materialize(_sum_parallel_edges(_rename(_rename(graph, mergers, "source"), mergers, "target")))
         volumes, merged_modularity = _volumes(graph, total)
-        gain, modularity = merged_modularity - modularity, merged_modularity
-        if gain > 0:
-            members = _rename(members, mergers, "community")
+        if merged_modularity <= modularity:
+            break
+        members, modularity = _rename(members, mergers, "community"), merged_modularity
 
     members = materialize(members)
     names = members.groupBy("community").agg(F.min("node").alias("name"))
-    return lookup(members, names, "community", stored=True).selectExpr("node", "degree", "name as community")
+    return lookup(members, names, "community").selectExpr("node", "degree", "name as community")
 
 
 def _sum_parallel_edges(edges: DataFrame) -> DataFrame:
@@ -53,21 +54,22 @@ def _volumes(graph: DataFrame, total: float) -> tuple[DataFrame, float]:
     return volumes, float(measured["modularity"] or 0)
 
 
-def _choose_mergers(graph: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
-    """The communities that join another, as `node` and `into`."""
+def _choose_mergers(graph: DataFrame, volumes: DataFrame, total: float) -> tuple[DataFrame, float]:
+    """The communities that join another, as `node` and `into`, and the modularity that this promises."""
     borders = graph.where("source <> target")
     for end in ("source", "target"):
         borders = lookup(borders, volumes.selectExpr(f"node as {end}", f"volume as {end}_volume"), end)
-    choices = materialize(
-        borders.withColumn("gain", F.expr(f"weight - source_volume * (target_volume / {total}D)"))
+    choices, measured = materialize_and_measure(
+        borders.withColumn("gain", F.expr(f"2 * (weight - source_volume * (target_volume / {total}D)) / {total}D"))
         .where("gain > 0")
         .groupBy("source", "source_volume")
         .agg(F.expr("max(struct(gain, target, target_volume)) as best"))
         .where("best.target_volume > source_volume or (best.target_volume = source_volume and best.target > source)")
-        .selectExpr("source as node", "best.target as into")
+        .selectExpr("source as node", "best.target as into", "best.gain"),
+        gain=F.expr("sum(cast(gain as decimal(20, 18)))"),
     )
     # Follow a chosen community that moves on in the same pass.
-    return _rename(choices, choices, "into")
+    return _rename(choices, choices, "into"), float(measured["gain"] or 0)
 
 
 def _rename(rows: DataFrame, mergers: DataFrame, column: str) -> DataFrame:

@@ -31,12 +31,12 @@ def _only_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node in its neighbourhood."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = lookup(links, smallest, "root", "left", stored=True)
+    moved = lookup(links, smallest, "root", "left")
     return moved.selectExpr("node", "coalesce(smallest, root) as root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = lookup(links, smallest, "node", stored=True)
+    moved = lookup(links, smallest, "node")
     return moved.selectExpr("if(root = smallest, node, root) as node", "smallest as root").distinct()

@@ -15,9 +15,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     """Each `node` with its `in_weight`, `out_weight` and `score`; the scores sum to 1.
 
     `edges` has one row per `source` and different `target`, with a `weight`. A node without
-    outgoing edges gives its score to all nodes evenly. That only raises the `base` that every node
-    gets anyway, and any base gives the same scores once they are scaled to 1, so the base is merely
-    tuned at each check to hold the total steady.
+    outgoing edges gives its score to all nodes evenly. That only raises the share that every node
+    gets anyway, which scales all scores alike, so it is left out and the scores are scaled at the end.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) as (node, in_weight, out_weight)")
@@ -29,23 +28,23 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     if not graph["nodes"]:
         return nodes.withColumn("score", F.lit(0.0))
 
-    shares = lookup(edges, nodes.selectExpr("node as source", "out_weight"), "source", stored=True)
+    weighed = lookup(edges, nodes.selectExpr("node as source", "out_weight"), "source")
     # A loop that carries nothing keeps every node in the result and hands it its previous score.
-    links = materialize(
-        shares.selectExpr("source", "target", "weight / out_weight as share").union(nodes.selectExpr("node", "node", "0D"))
-    )
+    loops = nodes.selectExpr("node as source", "node as target", "0D as share")
+    links = weighed.selectExpr("source", "target", "weight / out_weight as share").union(loops)
     # A change echoes through later steps, but adds up to no more than this many times its size.
     echo = math.log((1 - damping) / graph["nodes"], damping) + 2 / (1 - damping)
-    base = 1 - damping
-    scores = nodes.withColumn("score", base + F.col("in_weight") * (damping * graph["nodes"] / graph["weight"]))
-    with repeated_lookup(links, "source", sized_like=nodes) as follow_links:
+    scores = nodes.selectExpr("node", "double(in_weight) as score")
+    scale = graph["nodes"] / (1 - damping) / graph["weight"]
+    with repeated_lookup(links, "source") as follow_links:
         while True:
+            scores = scores.withColumn("score", F.col("score") * scale)
             for _ in range(_STEPS_PER_CHECK):
                 scores = (
                     follow_links(scores.selectExpr("node as source", "score"))
                     .groupBy(F.expr("target as node"))
                     .agg(
-                        F.expr(f"{base!r}D + {damping!r}D * sum(score * share) as score"),
+                        F.expr(f"1 + {damping!r}D * sum(score * share) as score"),
                         F.expr("max(if(source = target, score, null)) as previous"),
                     )
                 )
@@ -54,4 +53,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
             )
             if step["change"] * echo <= tolerance:
                 return nodes.join(scores.select("node", (F.col("score") / step["total"]).alias("score")), "node")
-            base += (step["before"] - step["total"]) / graph["nodes"]
+            # Jump to the total at which what a step adds equals what it loses.
+            scale = graph["nodes"] / (graph["nodes"] + step["before"] - step["total"])

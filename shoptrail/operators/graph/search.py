@@ -1,12 +1,10 @@
 """Breadth-first search."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import repeated_lookup
-from shoptrail.sources.scratch import materialize, materialize_and_measure
+from shoptrail.operators.joins import lookup
+from shoptrail.sources.scratch import materialize_and_measure
 
 
 def breadth_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -15,20 +13,19 @@ def breadth_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `nodes` has `node` and `is_root`; `edges` is a stored table of `source` and `target`. Depth and
     parent are null for a node that cannot be reached.
     """
-    tree = materialize(nodes.selectExpr("node", "if(is_root, 0, null) as depth", "if(false, node, null) as parent"))
-    with repeated_lookup(edges, "source", sized_like=tree) as follow_edges:
-        for depth in count(1):
-            frontier = tree.where(f"depth = {depth - 1}").selectExpr("node as source")
-            offers = follow_edges(frontier).selectExpr("target as node", f"{depth} as depth", "source as parent")
-            tree, level = materialize_and_measure(
-                tree.union(offers)
-                .groupBy("node")
-                .agg(
-                    F.expr("min(depth) as depth"),
-                    F.expr(f"if(min(depth) < {depth}, min(if(depth < {depth}, parent, null)), min(parent)) as parent"),
-                ),
-                found=F.expr(f"count_if(depth = {depth})"),
-                missing=F.expr("count_if(depth is null)"),
+    tree = nodes.selectExpr("node", "if(is_root, 0, null) as depth", "bigint(null) as parent", "is_root as is_new")
+    while True:
+        tree, level = materialize_and_measure(tree, found=F.count_if("is_new"), missing=F.count_if(F.isnull("depth")))
+        if not (level["found"] and level["missing"]):
+            return tree.drop("is_new")
+        frontier = tree.where("is_new").selectExpr("node as source", "depth + 1 as offered")
+        offers = lookup(edges, frontier, "source").withColumnRenamed("target", "node")
+        tree = (
+            tree.unionByName(offers, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.expr("coalesce(min(depth), min(offered)) as depth"),
+                F.expr("if(min(depth) is null, min(source), min(parent)) as parent"),
+                F.expr("min(depth) is null and min(offered) is not null as is_new"),
             )
-            if not (level["found"] and level["missing"]):
-                return tree
+        )

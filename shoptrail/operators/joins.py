@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import rereadable
+from shoptrail.spark import broadcast_limit, cached, input_bytes, shuffle_partitions
 
 # Share of the facts that is counted to find hot keys. It decides the balance, never the result.
 _PROBE_FRACTION = 0.02
@@ -20,66 +21,64 @@ _PROBE_FRACTION = 0.02
 _PIECES_PER_PARTITION = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all the files that a frame is computed from are within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size())) <= limit
-
-
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", *, stored: bool = False) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join facts, in which a key may be hot, to a dimension with few rows per key.
 
-    `how` is inner, left, left_semi or left_anti. The dimension is broadcast if its inputs, or
-    else its own written size, are within the broadcast limit. Beyond that the facts are read
-    twice, first to find their hot keys; they are materialized for it unless `stored` says that
-    they come from files without a shuffle.
+    `how` is inner, left, left_semi or left_anti. The dimension is broadcast if the files it is
+    computed from, or else its own written files, are within the session's broadcast limit.
+    Beyond that both sides are shuffled, with the hot keys of the facts salted.
     """
-    if fits_broadcast(dimension) or fits_broadcast(dimension := materialize(dimension)):
+    limit = broadcast_limit(facts.sparkSession)
+    if 0 < limit < input_bytes(dimension):
+        dimension = rereadable(dimension)
+    if input_bytes(dimension) <= limit:
         return facts.join(F.broadcast(dimension), key, how)
-    facts = facts if stored else materialize(facts)
-    hot = _hot_keys(facts, key)
-    return _salt_facts(facts, hot, key).join(_salt_dimension(dimension, hot, key), [key, "_salt"], how).drop("_salt")
+    salted = _SaltedFacts(facts, key)
+    return salted.facts.join(salted.spread(dimension), salted.keys, how).drop("_salt")
 
 
 @contextmanager
-def repeated_lookup(facts: DataFrame, key: str, *, sized_like: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that inner-joins stored facts to one dimension after another, as iterations do.
+def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins facts to one dimension after another, as iterations do.
 
-    Every dimension must be about as large as `sized_like`. Beyond the broadcast limit the facts
-    are salted, shuffled and cached once, so that each join moves only its dimension.
+    The facts are salted, shuffled, sorted and cached once, so that each join moves only its dimension.
     """
-    if fits_broadcast(sized_like):
-        yield lambda dimension: facts.join(F.broadcast(dimension), key)
-        return
-    hot = _hot_keys(facts, key)
-    placed = _salt_facts(facts, hot, key).repartition(key, "_salt").sortWithinPartitions(key, "_salt").persist()
-    try:
-        yield lambda dimension: placed.join(_salt_dimension(dimension, hot, key), [key, "_salt"]).drop("_salt")
-    finally:
-        placed.unpersist()
-
-
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    salted = _SaltedFacts(facts, key)
+    with cached(salted.facts.repartition(*salted.keys).sortWithinPartitions(*salted.keys)) as placed:
+        yield lambda dimension: placed.join(salted.spread(dimension).hint("merge"), salted.keys).drop("_salt")
+
+
+class _SaltedFacts:
+    """Facts whose hot keys are cut into pieces, and the `keys` on which to join them."""
+
+    def __init__(self, facts: DataFrame, key: str):
+        facts = rereadable(facts)
+        self.facts, self.keys, self._hot = facts, [key], None
+        pieces = _pieces_of_hot_keys(facts, key)
+        if pieces:
+            schema = f"{key} {facts.schema[key].dataType.simpleString()}, _pieces int"
+            table = pa.table({key: list(pieces), "_pieces": list(pieces.values())})
+            self._hot = F.broadcast(facts.sparkSession.createDataFrame(table, schema))
+            # A row's place in its file spreads even exact copies, and is the same when a task is
+            # retried. Null keys match nothing, so they may go anywhere.
+            salt = F.expr(f"if({key} is null, _place, _place % coalesce(_pieces, 1))")
+            placed = facts.withColumn("_place", F.monotonically_increasing_id()).join(self._hot, key, "left")
+            self.facts, self.keys = placed.withColumn("_salt", salt).drop("_place", "_pieces"), [key, "_salt"]
+
+    def spread(self, dimension: DataFrame) -> DataFrame:
+        """The dimension with a hot key's rows repeated for each of its pieces."""
+        if self._hot is None:
+            return dimension
+        every_salt = F.explode(F.expr("sequence(0L, coalesce(_pieces, 1) - 1L)"))
+        return dimension.join(self._hot, self.keys[0], "left").withColumn("_salt", every_salt).drop("_pieces")
+
+
+def _pieces_of_hot_keys(facts: DataFrame, key: str) -> dict:
     """The keys too large for one piece, with their numbers of pieces: a few per partition at most."""
-    spark = facts.sparkSession
-    pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    probe = facts.select(key).where(F.col(key).isNotNull()).sample(_PROBE_FRACTION, seed=0)
-    largest = dict(probe.rollup(key).count().orderBy(F.desc("count")).limit(pieces + 1).collect())
-    total = largest.pop(None, 0)
-    salts = {value: math.ceil(pieces * rows / total) for value, rows in largest.items() if pieces * rows > total}
-    schema = f"{key} {facts.schema[key].dataType.simpleString()}, _salts int"
-    return F.broadcast(spark.createDataFrame(pa.table({key: list(salts), "_salts": list(salts.values())}), schema))
-
-
-def _salt_facts(facts: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    # A row's place in its file spreads even exact copies, and is the same when a task is retried.
-    # Null keys match nothing, so they may go anywhere.
-    salt = F.expr(f"if({key} is null, _place, _place % coalesce(_salts, 1))")
-    placed = facts.withColumn("_place", F.monotonically_increasing_id())
-    return placed.join(hot, key, "left").withColumn("_salt", salt).drop("_place", "_salts")
-
-
-def _salt_dimension(dimension: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    every_salt = F.explode(F.expr("sequence(0L, coalesce(_salts, 1) - 1L)"))
-    return dimension.join(hot, key, "left").withColumn("_salt", every_salt).drop("_salts")
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    probe = facts.select(key).sample(_PROBE_FRACTION, seed=0)
+    counts = probe.rollup(key).agg(F.grouping(key), F.count("*").alias("rows"))
+    largest = counts.orderBy(F.desc("rows")).take(pieces + 1)
+    total = max((rows for *_, rows in largest), default=0)
+    needed = {value: math.ceil(pieces * rows / total) for value, is_total, rows in largest if not is_total}
+    return {value: count for value, count in needed.items() if count > 1}

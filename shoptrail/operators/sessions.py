@@ -56,18 +56,16 @@ def roll_up_sessions(
 ) -> DataFrame:
     """One row per session with its measures and the arrays `keywords` and `categories`.
 
-    Keywords are free text, so they are made distinct in a shuffle of their own, which spreads a
-    hot session over all tasks; the task that finishes a session gets each keyword once. `sets`
-    adds further arrays of distinct values, by name, for columns that have few.
+    Values are made distinct in a shuffle of their own, which spreads a hot session over all tasks,
+    so the task that finishes a session gets its values and not its rows. `sets` names further
+    arrays and the columns whose distinct values they hold.
     """
-    sets = {"categories": "click_category_id", **(sets or {})}
-    parts = (
-        session_actions(actions)
-        .groupBy(*keys, keyword().alias("keyword"))
-        .agg(*action_measures(), *[F.collect_set(column).alias(name) for name, column in sets.items()])
-    )
-    unions = [F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in sets]
-    return parts.groupBy(*keys).agg(*part_measures(), F.collect_list("keyword").alias("keywords"), *unions)
+    sets = {"keywords": "keyword", "categories": "click_category_id", **(sets or {})}
+    rows = session_actions(actions).withColumn("keyword", keyword())
+    parts = rows.groupBy(*keys, *sets.values()).agg(*action_measures())
+    arrays = [F.collect_set(column).alias(name) for name, column in sets.items()]
+    # Shuffling before the aggregation spares Spark building and sending a tiny set for every part.
+    return parts.repartition(*keys).groupBy(*keys).agg(*part_measures(), *arrays)
 
 
 def session_report_columns() -> list[Column]:

@@ -3,7 +3,8 @@ WITH ranked AS (
     SELECT moment::DATE AS happened, category_id,
            sum(clicked)::BIGINT AS click_count, sum(ordered)::BIGINT AS order_count, sum(paid)::BIGINT AS pay_count,
            row_number() OVER (PARTITION BY happened
-                              ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id)::INT AS category_rank
+                              ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id)::INT
+                                  AS category_rank
     FROM category_mention WHERE moment IS NOT NULL GROUP BY happened, category_id
 )
 SELECT today.happened::VARCHAR AS action_day, today.* EXCLUDE (happened), yesterday.category_rank AS previous_rank

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import has_session, is_click
-from shoptrail.functions.times import day_of
-from shoptrail.operators.categories import BOARD_SIZE, COUNTS, category_counts, leading_first, mentions, sum_counts
+from shoptrail.operators.categories import (
+    BOARD_SIZE,
+    COUNTS,
+    category_counts,
+    daily_category_counts,
+    leading_first,
+    mentions,
+    sum_counts,
+)
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_per_group, with_position
-from shoptrail.operators.sequences import timed
 from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.sources.tables import read_actions, read_users
 
 
-def daily_category_counts(actions: DataFrame, *keys: str) -> DataFrame:
-    """Category counts per `action_day`, the date of a row's valid time, within any further keys."""
-    return category_counts(timed(actions).withColumn("action_day", day_of(F.col("second"))), *keys, "action_day")
-
-
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every category that anyone clicked, ordered or paid for, with its counts and its rank."""
     return with_position(category_counts(read_actions(spark, data_dir)), leading_first(), "category_rank")
@@ -44,7 +45,8 @@ def city_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = read_users(spark, data_dir, "city").where("city <> ''")
     session_cities = lookup(summarize_sessions(actions).select("session_id", "user_id"), cities, "user_id")
     # Counting first leaves a hot session with one row per category in the join.
-    counts = sum_counts(category_counts(actions, "session_id").join(session_cities, "session_id"), "city", "category_id")
+    placed = category_counts(actions, "session_id").join(session_cities, "session_id")
+    counts = sum_counts(placed, "city", "category_id")
     return top_per_group(counts, ["city"], leading_first(), BOARD_SIZE, "category_rank")
 
 

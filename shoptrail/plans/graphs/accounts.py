@@ -16,14 +16,15 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     A group is named after its smallest account. Each account of a session is linked to the
     session's smallest one only, which connects the same accounts as linking every two would.
     """
-    sign_ins = materialize(read_actions(spark, data_dir).where(is_signed_in()).select("session_id", "user_id").distinct())
+    signed_in = read_actions(spark, data_dir).where(is_signed_in())
+    sign_ins = materialize(signed_in.select("session_id", "user_id").distinct())
     shared = (
         sign_ins.where(has_session())
         .groupBy("session_id")
         .agg(F.min("user_id").alias("target"), F.count("*").alias("accounts"))
         .where("accounts > 1")
     )
-    roots = component_roots(lookup(sign_ins, shared, "session_id", stored=True).withColumnRenamed("user_id", "source"))
+    roots = component_roots(lookup(sign_ins, shared, "session_id").withColumnRenamed("user_id", "source"))
     users = (
         sign_ins.select("user_id")
         .distinct()
@@ -31,4 +32,5 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("user_id", "coalesce(root, user_id) as group_id")
     )
     others = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
-    return lookup(users, others, "group_id", "left").selectExpr("user_id", "group_id", "1 + coalesce(others, 0) as group_size")
+    sized = lookup(users, others, "group_id", "left")
+    return sized.selectExpr("user_id", "group_id", "1 + coalesce(others, 0) as group_size")

@@ -25,7 +25,8 @@ def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     root = [page.node for page in pages.orderBy(F.desc("entries"), "node").take(1)]
     links = moves.where("from_page <> to_page").selectExpr("from_page as source", "to_page as target")
-    return breadth_first(pages.withColumn("is_root", F.col("node").isin(root)), links).toDF("page_id", "depth", "parent_page")
+    tree = breadth_first(pages.withColumn("is_root", F.col("node").isin(root)), links)
+    return tree.toDF("page_id", "depth", "parent_page")
 
 
 def page_order_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +38,10 @@ def page_order_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     actions = timed(read_actions(spark, data_dir).where(has_session()))
     first_orders = actions.where(is_order()).groupBy("session_id").agg(F.min("second").alias("first_order"))
     views = (
-        lookup(actions.select("session_id", "second", "page_id"), first_orders, "session_id", "left", stored=True)
+        lookup(actions.select("session_id", "second", "page_id"), first_orders, "session_id", "left")
         .where("first_order is null or second < first_order")
         .withColumn("success", F.col("first_order").isNotNull())
     )
     moves = page_moves(session_steps(views, "page_id", "success"), "success")
-    chances = success_chances(moves.selectExpr("from_page as source", "to_page as target", "move_count as weight", "success"))
-    return chances.toDF("page_id", "move_count", "order_probability")
+    edges = moves.selectExpr("from_page as source", "to_page as target", "move_count as weight", "success")
+    return success_chances(edges).toDF("page_id", "move_count", "order_probability")

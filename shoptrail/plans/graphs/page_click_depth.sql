@@ -2,7 +2,8 @@
 WITH RECURSIVE links AS (
     SELECT DISTINCT page_id, next_page FROM page_view
 ), tree (page_id, depth, parent_page) USING KEY (page_id) AS (
-    (SELECT page_id, 0, NULL::BIGINT FROM page_view WHERE place = 1 GROUP BY page_id ORDER BY count(*) DESC, page_id LIMIT 1)
+    (SELECT page_id, 0, NULL::BIGINT FROM page_view WHERE place = 1
+     GROUP BY page_id ORDER BY count(*) DESC, page_id LIMIT 1)
     UNION ALL
     SELECT next_page, min(depth) + 1, min(page_id)
     FROM tree JOIN links USING (page_id)

@@ -23,7 +23,7 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = actions.where(is_search()).select("session_id", term.alias("term"))
     ordering = actions.where(has_session() & is_order()).select("session_id", F.lit(True).alias("ordered")).distinct()
     return (
-        lookup(searches, ordering, "session_id", "left", stored=True)
+        lookup(searches, ordering, "session_id", "left")
         .groupBy("term", "session_id", "ordered")
         .count()
         .groupBy("term")

@@ -11,7 +11,8 @@ WITH searching AS (
               OVER (PARTITION BY session_id) AS ordered
     FROM clicking
 ), sessions AS (
-    SELECT started, searched, clicked, ordered, min(moment) FILTER (pay_category_ids IS NOT NULL AND moment >= ordered) AS paid
+    SELECT started, searched, clicked, ordered,
+           min(moment) FILTER (pay_category_ids IS NOT NULL AND moment >= ordered) AS paid
     FROM ordering GROUP BY session_id, started, searched, clicked, ordered
 )
 SELECT started::DATE::VARCHAR AS start_day, count(*) AS session_count,

@@ -5,7 +5,8 @@ WITH uploaded AS (
                  unnest([click_category_id::VARCHAR, order_category_ids, pay_category_ids]) AS list
           FROM upload_ingest WHERE status = 'ok')
 ), both_sources AS (
-    SELECT moment::DATE::VARCHAR AS action_day, category_id, clicked, ordered, paid, 0 AS from_upload FROM category_mention
+    SELECT moment::DATE::VARCHAR AS action_day, category_id, clicked, ordered, paid, 0 AS from_upload
+    FROM category_mention
     UNION ALL
     SELECT action_day, try_cast(entry AS BIGINT), (kind = 'click')::INT, (kind = 'order')::INT, (kind = 'pay')::INT, 1
     FROM uploaded WHERE regexp_full_match(entry, ' *[+-]?\d+ *')

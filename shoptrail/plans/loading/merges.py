@@ -1,36 +1,29 @@
 """Stored tables that are kept current load by load. Any of these jobs may be stopped and rerun."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.categories import COUNTS
 from shoptrail.operators.ranking import top_per_group, with_position
 from shoptrail.operators.sessions import roll_up_sessions, session_report_columns
-from shoptrail.operators.uploads import accepted_rows, unpack_uploads
-from shoptrail.plans.catalog.rankings import daily_category_counts
-from shoptrail.plans.loading.uploads import read_payloads
-from shoptrail.sources import files
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.schemas import PROFILE
-from shoptrail.sources.scratch import materialize, output_folder
-from shoptrail.sources.tables import (
-    append_new_rows,
-    read_actions,
-    read_stored,
-    read_table,
-    read_users,
-    replace_partitions,
-    replace_table,
-)
+from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.tables import read_actions, read_table, read_users
 from shoptrail.spark import cached
 
-_MERGED_SESSION = (
-    "coalesce(least(nullif(new.user_id, 0), nullif(old.user_id, 0)), 0) as user_id",
-    "least(new.start_second, old.start_second) as start_second",
-    "greatest(new.end_second, old.end_second) as end_second",
-    "new.step_length + coalesce(old.step_length, 0) as step_length",
-    *(f"coalesce(array_union(new.{name}, old.{name}), new.{name}) as {name}" for name in ("keywords", "categories", "dates")),
-)
+_MAX_DAYS_PER_LOAD = 1000
+
+_MERGED_SESSION = {
+    "user_id": "coalesce(least(nullif(new.user_id, 0), nullif(old.user_id, 0)), 0)",
+    "start_second": "least(new.start_second, old.start_second)",
+    "end_second": "greatest(new.end_second, old.end_second)",
+    "step_length": "new.step_length + coalesce(old.step_length, 0)",
+    "keywords": "coalesce(array_union(new.keywords, old.keywords), new.keywords)",
+    "categories": "coalesce(array_union(new.categories, old.categories), new.categories)",
+    "dates": "coalesce(array_union(new.dates, old.dates), new.dates)",
+}
 
 
 def merge_user_changes(table: KeyedTable, name: str, changes: DataFrame) -> None:
@@ -51,14 +44,17 @@ def user_info_merge(spark: SparkSession, data_dir: str, *, loads: int = 2, outpu
     """
     changes = read_table(spark, data_dir, "user_info_change")
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_user", ["user_id"], changes.schema)
-    table.upsert("export", changes.limit(0).unionByName(read_users(spark, data_dir, *PROFILE), allowMissingColumns=True))
+    exported = read_users(spark, data_dir, *PROFILE)
+    table.replace("export", exported.unionByName(changes.limit(0), allowMissingColumns=True))
+
     first, last = changes.agg(F.min("change_id"), F.max("change_id")).first()
     if first is not None:
         width = (last - first) // loads + 1
         for start in range(first, last + 1, width):
             load = changes.where(F.col("change_id").between(start, min(start + width - 1, last)))
             merge_user_changes(table, f"changes-{len(table.loads)}", load)
-    return table.read().where("op is distinct from 'delete'").selectExpr("user_id", *PROFILE, "change_id as last_change_id")
+    users = table.read().where("op is distinct from 'delete'")
+    return users.selectExpr("user_id", *PROFILE, "change_id as last_change_id")
 
 
 def session_states(actions: DataFrame) -> DataFrame:
@@ -68,15 +64,14 @@ def session_states(actions: DataFrame) -> DataFrame:
 
 def merge_sessions(table: KeyedTable, name: str, actions: DataFrame) -> None:
     """Merge one load of actions into a stored table of `session_states`, unless its name is known."""
-    if name in table.loads:
-        return
     if not table.loads:
-        table.upsert(name, session_states(actions))
+        table.replace(name, session_states(actions))
         return
     with cached(session_states(actions)) as arrived:
         known = table.read(matching=arrived.select("session_id"))
-        merged = arrived.alias("new").join(known.alias("old"), "session_id", "left")
-        table.upsert(name, merged.selectExpr("session_id", *_MERGED_SESSION))
+        both = arrived.alias("new").join(known.alias("old"), "session_id", "left")
+        merged = [F.expr(sql).alias(column) for column, sql in _MERGED_SESSION.items()]
+        table.upsert(name, both.select("session_id", *merged))
 
 
 def session_incremental_merge(
@@ -92,60 +87,26 @@ def session_incremental_merge(
     actions = read_actions(spark, data_dir)
     table = KeyedTable(spark, f"{folder}/current_session", ["session_id"], session_states(actions).schema)
     schedule = _schedule_new_days(actions, f"{folder}/session_load", loads)
-    pending = (
-        schedule.where(F.col("load") >= len(table.loads))
-        .groupBy("load")
-        .agg(F.min("date"), F.max("date"), F.expr("any(date is null)"))
-    )
-    for load, first, last, undated in sorted(pending.collect()):
-        days = schedule.where(F.col("load") == load).selectExpr("date as day")
-        near = actions.where(F.col("date").between(first, last) | (F.col("date").isNull() & F.lit(undated)))
-        merge_sessions(table, f"days-{load}", near.join(days, F.expr("date <=> day"), "left_semi"))
+    while days := [row.date for row in schedule.where(F.col("load") == len(table.loads)).collect()]:
+        in_load = F.col("date").isin(days) | (F.col("date").isNull() & F.lit(None in days))
+        merge_sessions(table, f"days-{len(table.loads)}", actions.where(in_load))
     return table.read().select(*session_report_columns(), F.size("dates").cast("bigint").alias("filed_days"))
 
 
-def daily_category_backfill(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Correct the stored table `daily_category`, one folder per day, with the app's uploads.
-
-    The log's counts are stored once. What each upload adds is kept by upload id, and the days that
-    uploads touch are rewritten from those two tables, so no upload can count twice.
-    """
-    folder = output_folder(spark, output_dir)
-    key = ["action_day", "category_id"]
-    as_text = {"action_day": F.col("action_day").cast("string")}
-
-    logged = daily_category_counts(read_actions(spark, data_dir)).withColumns({**as_text, "uploaded_count": F.expr("0L")})
-    logged = _store_once(logged, f"{folder}/daily_category_logged")
-    _store_once(logged, f"{folder}/daily_category")
-
-    uploaded_actions = accepted_rows(unpack_uploads(read_payloads(spark, data_dir)))
-    offered = materialize(daily_category_counts(uploaded_actions, "upload_id").withColumns(as_text))
-    uploaded = append_new_rows(offered, f"{folder}/daily_category_uploaded", ["upload_id", *key])
-    corrected = (
-        logged.unionByName(uploaded.withColumn("uploaded_count", F.expr(" + ".join(COUNTS))).drop("upload_id"))
-        .groupBy(*key)
-        .agg(*[F.sum(name).alias(name) for name in (*COUNTS, "uploaded_count")])
-        .join(offered.select("action_day").distinct(), "action_day", "left_semi")
-    )
-    replace_partitions(corrected.hint("rebalance", "action_day"), f"{folder}/daily_category", "action_day")
-    return read_stored(f"{folder}/daily_category", logged)
-
-
-def _store_once(counts: DataFrame, path: str) -> DataFrame:
-    if files.is_complete(counts.sparkSession, path):
-        return read_stored(path, counts)
-    return replace_table(counts.hint("rebalance", "action_day"), path, "action_day")
-
-
 def _schedule_new_days(actions: DataFrame, path: str, loads: int) -> DataFrame:
-    """Give each filing day that has none yet a `load` number. Rows without a date go last."""
+    """Give each filing day that has none yet a `load` number. Rows without a date go with the last."""
     dates = actions.select("date").distinct()
     table = KeyedTable(actions.sparkSession, path, ["date"], dates.withColumn("load", F.expr("0L")).schema)
-    known = table.read().withColumnRenamed("date", "day")
-    new = with_position(dates.join(known, F.expr("date <=> day"), "left_anti"), [F.asc_nulls_last("date")], "place")
+    first_load = 0
+    if table.loads:
+        known = table.read().withColumnRenamed("date", "day")
+        dates = dates.join(known, F.expr("date <=> day"), "left_anti")
+        first_load = known.agg(F.max("load")).first()[0] + 1
+
+    new = with_position(dates, [F.asc_nulls_last("date")], "place")
     values, days = new.agg(F.count("*"), F.greatest(F.count("date"), F.lit(1))).first()
     if values:
-        scheduled = known.select("load").distinct().count() if table.loads else 0
-        number = F.expr(f"{scheduled} + (least(place, {days}) - 1) * {min(loads, days)} div {days}")
-        table.upsert(f"from-{scheduled}", new.withColumn("load", number))
+        loads = max(min(loads, days), math.ceil(days / _MAX_DAYS_PER_LOAD))
+        number = F.expr(f"{first_load} + (least(place, {days}) - 1) * {loads} div {days}")
+        table.upsert(f"from-{first_load}", new.withColumn("load", number))
     return table.read()

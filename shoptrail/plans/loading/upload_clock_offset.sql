@@ -5,5 +5,6 @@ WITH clocks AS (
     FROM action_upload
 )
 SELECT upload_id, received::VARCHAR AS received_time, sent IS NOT NULL AS sent_valid,
-       coalesce(date_diff('second', received, sent), 0) AS offset_seconds, coalesce(sent > received, false) AS sent_after
+       coalesce(date_diff('second', received, sent), 0) AS offset_seconds,
+       coalesce(sent > received, false) AS sent_after
 FROM clocks

@@ -34,7 +34,8 @@ def session_behaviour_clusters(spark: SparkSession, data_dir: str, *, clusters:
     )
     if not moments["sessions"]:
         return sessions.withColumn("cluster_id", F.lit(0))
-    axes = [f"(log1p({name}) - {moments[f'mean_{name}']:.9f}D) / {max(moments[f'spread_{name}'], 1e-6):.9f}D" for name in _SIZES]
+    scales = {name: (moments[f"mean_{name}"], max(moments[f"spread_{name}"], 1e-6)) for name in _SIZES}
+    axes = [f"(log1p({name}) - {mean:.9f}D) / {spread:.9f}D" for name, (mean, spread) in scales.items()]
     points = sessions.groupBy(*_SIZES).count().withColumn("features", array_to_vector(F.array(*map(F.expr, axes))))
     # The row solver, unlike the default one, copes with fewer distinct points than clusters.
     learner = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=0.02, solver="row")

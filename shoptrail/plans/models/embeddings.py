@@ -28,7 +28,7 @@ def product_embeddings(
     if not found["products"]:
         return products.drop("id").withColumn("embedding", F.array().cast("array<float>"))
 
-    numbered = lookup(contexts, products.selectExpr("product_id", "id as user"), "product_id", stored=True)
+    numbered = lookup(contexts, products.selectExpr("product_id", "id as user"), "product_id")
     numbered = lookup(numbered, products.selectExpr("product_id as context", "id as item"), "context")
     ratings = numbered.groupBy("user", "item").agg(F.log1p(F.sum("weight")).alias("rating"))
     blocks = spark.sparkContext.defaultParallelism

@@ -15,6 +15,8 @@ from shoptrail.sources.tables import read_actions
 _TOKEN_PATTERNS = (r"([\p{L}\p{M}]+|\p{N}+)", r"([a-z]+)", r"(?=(\p{IsHan}{2}))")
 # A token is trusted as if it had this many further examples that led nowhere.
 _DOUBT = 2
+# A token says nothing about a category that follows it less often than this.
+_TELLING_SHARE = 0.05
 
 
 def labelled_searches(actions: DataFrame) -> DataFrame:
@@ -29,7 +31,8 @@ def labelled_searches(actions: DataFrame) -> DataFrame:
     )
     # The greatest value wins a tie, so the category travels with its bits inverted.
     followed = fill_as_of(events, ["session_id"], "inverted", look_ahead=True)
-    return followed.dropna(subset=["keyword", "inverted"]).selectExpr("keyword", "second", "examples", "~inverted as label")
+    searches = followed.dropna(subset=["keyword", "inverted"])
+    return searches.selectExpr("keyword", "second", "examples", "~inverted as label")
 
 
 def keyword_category_classifier(spark: SparkSession, data_dir: str, *, test_from: str = DEFAULT_TEST_FROM) -> DataFrame:
@@ -50,12 +53,13 @@ def keyword_category_classifier(spark: SparkSession, data_dir: str, *, test_from
         .withColumn("text", F.lower(F.trim("keyword")))
     )
     training = examples.where("train_examples > 0")
-    share = F.col("seen") / (F.sum("seen").over(Window.partitionBy("token")) + _DOUBT)
     votes = (
         training.withColumn("token", _each_token())
         .groupBy("token", "label")
         .agg(F.sum("train_examples").alias("seen"))
-        .select("token", "label", (F.pow(share, 2) * 1e9).cast("bigint").alias("vote"))
+        .withColumn("share", F.col("seen") / (F.sum("seen").over(Window.partitionBy("token")) + _DOUBT))
+        .where(F.col("share") >= _TELLING_SHARE)
+        .selectExpr("token", "label", "bigint(1e9 * share * share) as vote")
     )
     predictions = (
         lookup(examples.select("text").distinct().withColumn("token", _each_token()), votes, "token")
@@ -64,7 +68,8 @@ def keyword_category_classifier(spark: SparkSession, data_dir: str, *, test_from
         .groupBy("text")
         .agg(F.expr("min_by(label, (-vote, label)) as prediction"))
     )
-    commonest = training.groupBy("label").agg(F.sum("train_examples").alias("seen")).orderBy(F.desc("seen"), "label").first()
+    labels = training.groupBy("label").agg(F.sum("train_examples").alias("seen"))
+    commonest = labels.orderBy(F.desc("seen"), "label").first()
     keywords = examples.groupBy("keyword", "text").agg(
         F.sum("train_examples").alias("train_examples"), F.sum("test_examples").alias("test_examples")
     )

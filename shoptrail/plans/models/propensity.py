@@ -65,7 +65,7 @@ def session_order_propensity(
     sessions = summarize_sessions(actions, F.max(is_order()).alias("has_order")).where("start_second is not null")
     sessions = materialize(sessions.select("session_id", "start_second", "has_order"))
     openings = (
-        lookup(timed(actions.where(~is_order() & ~is_payment())), sessions.drop("has_order"), "session_id", stored=True)
+        lookup(timed(actions.where(~is_order() & ~is_payment())), sessions.drop("has_order"), "session_id")
         .where(F.col("second") <= F.col("start_second") + opening_seconds)
         .groupBy("session_id")
         .agg(
@@ -75,7 +75,8 @@ def session_order_propensity(
             *kind_counts(),
         )
     )
-    examples = sessions.join(lookup(openings, read_users(spark, data_dir, "age", "sex"), "user_id", "left"), "session_id", "left")
+    profiled = lookup(openings, read_users(spark, data_dir, "age", "sex"), "user_id", "left")
+    examples = sessions.join(profiled, "session_id", "left")
     features = {
         "browsed": "steps > 0",
         "stayed": "steps > 1",

@@ -26,7 +26,7 @@ def user_tastes(actions: DataFrame) -> DataFrame:
     Clicks weigh by their logarithm, so a robot's row is hardly longer than the catalogue.
     """
     clicks = actions.where(is_click() & is_signed_in()).groupBy("user_id", "click_category_id").count()
-    return clicks.groupBy("user_id").agg(
+    return clicks.repartition("user_id").groupBy("user_id").agg(
         F.collect_list("click_category_id").alias("categories"),
         F.expr("flatten(collect_list(array_repeat(string(click_category_id), 1 + int(log2(count))))) as terms"),
     )
@@ -38,11 +38,12 @@ def user_age_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     A missing age passes every age filter, so an estimate is better than none. Ages outside 0 to 100
     count as missing.
     """
+    tastes = user_tastes(read_actions(spark, data_dir)).drop("categories")
     ages = read_users(spark, data_dir, "age").selectExpr("user_id", "if(age between 0 and 100, age, null) as known_age")
     split = F.when(F.isnull("known_age"), "missing").otherwise(user_split())
     training_age = F.expr("if(data_split = 'train', known_age, null)")
     users, known = materialize_and_measure(
-        user_tastes(read_actions(spark, data_dir)).drop("categories").join(ages, "user_id").withColumn("data_split", split),
+        tastes.join(ages, "user_id").withColumn("data_split", split),
         users=F.count(training_age),
         mean=F.coalesce(F.avg(training_age), F.lit(50.0)),
         spread=F.stddev_pop(training_age),
@@ -56,11 +57,18 @@ def user_age_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         estimates = learner.fit(vectors.where("data_split = 'train'")).transform(vectors)
     else:
         estimates = users.withColumn("prediction", F.lit(known["mean"]))
-    return estimates.selectExpr("user_id", "data_split", "known_age", "greatest(0D, least(100D, prediction)) as estimated_age")
+    plausible = "greatest(0D, least(100D, prediction)) as estimated_age"
+    return estimates.selectExpr("user_id", "data_split", "known_age", plausible)
 
 
 def user_category_recommendations(
-    spark: SparkSession, data_dir: str, *, test_from: str = DEFAULT_TEST_FROM, slots: int = 10, segments: int = 20, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    test_from: str = DEFAULT_TEST_FROM,
+    slots: int = 10,
+    segments: int = 20,
+    seed: int = 0,
 ) -> DataFrame:
     """Recommend to each user the unclicked categories that users of like taste click most.
 
@@ -79,12 +87,14 @@ def user_category_recommendations(
     users = materialize(segmented.select("user_id", "segment", "categories"))
     clicked = users.select("user_id", "segment", F.explode("categories").alias("category_id"))
 
+    # A shelf is one place in one segment's ranking, as a single join key.
     shelf = F.col("place") * segments + F.col("segment")
     shelves = _segment_rankings(users, clicked).select(shelf.alias("shelf"), "category_id", "score")
     reach = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("categories") + slots)))
-    offers = lookup(reach.select("user_id", shelf.alias("shelf")), shelves, "shelf", stored=True)
+    offers = lookup(reach.select("user_id", shelf.alias("shelf")), shelves, "shelf")
     unseen = offers.join(clicked, ["user_id", "category_id"], "left_anti")
-    return top_per_group(unseen, ["user_id"], ["shelf"], slots, "slot").select("user_id", "slot", "category_id", "score")
+    best = top_per_group(unseen, ["user_id"], ["shelf"], slots, "slot")
+    return best.select("user_id", "slot", "category_id", "score")
 
 
 def _taste_vectors(tastes: DataFrame, training: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def _segment_rankings(users: DataFrame, clicked: DataFrame) -> DataFrame:
     """
     sizes = dict(users.groupBy("segment").count().collect()) or {0: 1}
     popularity = f"count(*) / {sum(sizes.values())}"
-    scores = [f"{segment}, (count_if(segment = {segment}) + {popularity}) / {size + 1}" for segment, size in sizes.items()]
+    scores = [f"{key}, (count_if(segment = {key}) + {popularity}) / {size + 1}" for key, size in sizes.items()]
     return (
         clicked.groupBy("category_id")
         .agg(F.expr(f"map({', '.join(scores)}) as scores"))

@@ -9,7 +9,8 @@ WITH hours AS (
     UNION ALL
     SELECT hour_start, 0 FROM hours
 ), levels AS (
-    SELECT moment, date_trunc('hour', moment) AS hour_start, sum(change) OVER (ORDER BY moment) AS open_sessions FROM changes
+    SELECT moment, date_trunc('hour', moment) AS hour_start, sum(change) OVER (ORDER BY moment) AS open_sessions
+    FROM changes
 )
 SELECT strftime(hour_start, '%Y-%m-%d_%H') AS date_hour, max(open_sessions)::BIGINT AS peak_sessions,
        first(moment ORDER BY open_sessions DESC, moment)::VARCHAR AS peak_time

@@ -49,7 +49,7 @@ def suspect_robot_sessions(
         .where((F.col("step_length") > min(max_steps, max_per_minute)) | (F.col("visit_length") > max_seconds))
     )
     their_actions = lookup(
-        actions.select("session_id", "action_time"), suspects.select("session_id"), "session_id", "left_semi", stored=True
+        actions.select("session_id", "action_time"), suspects.select("session_id"), "session_id", "left_semi"
     )
     return (
         suspects.join(busiest_minutes(their_actions), "session_id", "left")
@@ -72,11 +72,12 @@ def robot_rank_distortion(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     robots = suspect_robot_sessions(spark, data_dir).select("session_id", F.lit(True).alias("robot"))
     named = mentions(read_actions(spark, data_dir), "category", ["session_id"])
-    counts = materialize(sum_counts(lookup(named, robots, "session_id", "left", stored=True), "category_id", "robot"))
+    counts = materialize(sum_counts(lookup(named, robots, "session_id", "left"), "category_id", "robot"))
     everyone = top_overall(sum_counts(counts, "category_id"), leading_first(), BOARD_SIZE, "rank_with_robots")
     people = top_overall(counts.where("robot is null").drop("robot"), leading_first(), BOARD_SIZE, "category_rank")
+    robot_clicks = counts.where("robot").selectExpr("category_id", "click_count as robot_clicks")
     return (
-        people.join(counts.where("robot").selectExpr("category_id", "click_count as robot_clicks"), "category_id", "left")
+        people.join(robot_clicks, "category_id", "left")
         .fillna(0, "robot_clicks")
         .join(everyone.select("category_id", "rank_with_robots"), "category_id", "left")
     )

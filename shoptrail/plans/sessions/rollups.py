@@ -20,7 +20,8 @@ def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_with_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with its user's age, profession, city and sex. Sessions of unlisted users drop out."""
     sessions = session_rollup(spark, data_dir)
-    return lookup(sessions, read_users(spark, data_dir, *DEMOGRAPHICS), "user_id").select(*sessions.columns, *DEMOGRAPHICS)
+    users = read_users(spark, data_dir, *DEMOGRAPHICS)
+    return lookup(sessions, users, "user_id").select(*sessions.columns, *DEMOGRAPHICS)
 
 
 def session_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +62,5 @@ def session_category_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("click_count"))
     )
     # The window sees one row per category, however many clicks the session made.
-    return clicks.withColumn("click_share", F.col("click_count") / F.sum("click_count").over(Window.partitionBy("session_id")))
+    session_clicks = F.sum("click_count").over(Window.partitionBy("session_id"))
+    return clicks.withColumn("click_share", F.col("click_count") / session_clicks)

@@ -4,6 +4,7 @@ WITH records AS (
     FROM session_archive
 )
 SELECT record_id,
-       array_to_string([CASE WHEN place = found THEN 'city=withheld' ELSE piece END FOR piece, place IN pieces], '|') AS aggr_info,
+       array_to_string([CASE WHEN place = found THEN 'city=withheld' ELSE piece END FOR piece, place IN pieces], '|')
+           AS aggr_info,
        found IS NOT NULL AS replaced
 FROM records

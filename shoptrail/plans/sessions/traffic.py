@@ -29,7 +29,8 @@ def hourly_session_count(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("start_second is not null")
         .groupBy(floor_to(F.col("start_second"), HOUR).alias("hour"))
         .agg(F.count("*").alias("hour_sessions"))
-        .select(date_hour_text(F.col("hour")).alias("date_hour"), day_text(F.col("hour")).alias("start_day"), "hour_sessions")
+        .withColumns({"date_hour": date_hour_text(F.col("hour")), "start_day": day_text(F.col("hour"))})
+        .select("date_hour", "start_day", "hour_sessions")
     )
     days = hours.withColumn("day_sessions", F.sum("hour_sessions").over(Window.partitionBy("start_day")))
     return days.withColumn("day_share", F.expr("hour_sessions / day_sessions"))
@@ -73,7 +74,8 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         hours.withColumn("peak_sessions", opening_level + F.col("rise"))
         .where("active")
-        .select(date_hour_text(F.col("hour")).alias("date_hour"), "peak_sessions", time_text(F.col("peak_second")).alias("peak_time"))
+        .withColumns({"date_hour": date_hour_text(F.col("hour")), "peak_time": time_text(F.col("peak_second"))})
+        .select("date_hour", "peak_sessions", "peak_time")
     )
 
 

@@ -49,5 +49,6 @@ def approx_heavy_keywords(spark: SparkSession, data_dir: str, *, one_search_in:
         .groupBy(F.col("candidate").alias("search_keyword"))
         .agg(F.count("*").alias("count_estimate"))
         .withColumn("total_searches", F.sum("count_estimate").over(Window.partitionBy()))
-        .where(F.col("search_keyword").isNotNull() & (F.col("count_estimate") * one_search_in >= F.col("total_searches")))
+        .where(F.col("count_estimate") * one_search_in >= F.col("total_searches"))
+        .where("search_keyword is not null")
     )

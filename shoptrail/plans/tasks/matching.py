@@ -90,7 +90,7 @@ def filtered_actions(spark: SparkSession, data_dir: str, *, task_id: str | int |
     group = read_task(spark, data_dir, task_id)
     actions = group.in_range(read_actions(spark, data_dir)).where(has_session())
     sessions = matching_sessions(spark, data_dir, group).select("session_id")
-    return lookup(actions, sessions, "session_id", "left_semi", stored=True).select(*ACTION)
+    return lookup(actions, sessions, "session_id", "left_semi").select(*ACTION)
 
 
 def task_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def top_sessions(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 def top_session_detail(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Every action in range of each task's leading sessions, once however many categories they lead."""
-    return _publish(spark, data_dir, output_dir, "session_detail", lambda analysis: analysis.detail(analysis.top_sessions()))
+    return _publish(spark, data_dir, output_dir, "session_detail", Analysis.top_session_detail)
 
 
 def extract_quota(spark: SparkSession, data_dir: str) -> DataFrame:

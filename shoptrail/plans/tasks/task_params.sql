@@ -12,8 +12,10 @@ WITH documents AS (
     FROM documents
 ), checked AS (
     SELECT *,
-           CASE WHEN high IS NOT NULL AND regexp_full_match(low, ' *[+-]?\d+ *') THEN try_cast(low AS INT) END AS start_age,
-           CASE WHEN low IS NOT NULL AND regexp_full_match(high, ' *[+-]?\d+ *') THEN try_cast(high AS INT) END AS end_age,
+           CASE WHEN high IS NOT NULL AND regexp_full_match(low, ' *[+-]?\d+ *') THEN try_cast(low AS INT) END
+               AS start_age,
+           CASE WHEN low IS NOT NULL AND regexp_full_match(high, ' *[+-]?\d+ *') THEN try_cast(high AS INT) END
+               AS end_age,
            is_object AND (low IS NULL OR high IS NULL OR (start_age IS NOT NULL AND end_age IS NOT NULL)) AS runnable
     FROM texts
 )

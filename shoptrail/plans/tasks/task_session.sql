@@ -11,7 +11,8 @@ SELECT s.*,
        has_user AND (start_age IS NULL OR age IS NULL OR age BETWEEN start_age AND end_age) AS past_age,
        past_age AND (professionals IS NULL
                      OR list_contains(string_split(professionals, ','), nullif(professional, ''))) AS past_professional,
-       past_professional AND (cities IS NULL OR list_contains(string_split(cities, ','), nullif(city, ''))) AS past_city,
+       past_professional AND (cities IS NULL OR list_contains(string_split(cities, ','), nullif(city, '')))
+           AS past_city,
        past_city AND (t.sex IS NULL OR t.sex = u.sex) AS past_sex,
        past_sex AND (keywords IS NULL OR list_has_any(string_split(keywords, ','), searched)) AS past_keywords,
        past_keywords AND (category_ids IS NULL OR list_has_any(string_split(category_ids, ','), clicked)) AS passes

@@ -6,7 +6,8 @@ WITH favourites AS (
 )
 SELECT u.user_id, count(a.user_id) AS action_count, count(DISTINCT session_id) AS session_count,
        count(order_category_ids) AS order_rows, count(pay_category_ids) AS pay_rows,
-       count(DISTINCT moment::DATE) AS active_days, min(moment)::VARCHAR AS first_time, max(moment)::VARCHAR AS last_time,
+       count(DISTINCT moment::DATE) AS active_days, min(moment)::VARCHAR AS first_time,
+       max(moment)::VARCHAR AS last_time,
        top_category_id
 FROM (SELECT DISTINCT user_id FROM user_info) u
 LEFT JOIN parsed_action a ON a.user_id = u.user_id

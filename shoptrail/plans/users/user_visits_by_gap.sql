@@ -1,7 +1,8 @@
 -- uses: parsed_action
 WITH marked AS (
     SELECT user_id, session_id, moment,
-           coalesce(date_diff('second', lag(moment) OVER (PARTITION BY user_id ORDER BY moment), moment) > 1800, true) AS opens
+           coalesce(date_diff('second', lag(moment) OVER (PARTITION BY user_id ORDER BY moment), moment) > 1800, true)
+               AS opens
     FROM parsed_action WHERE user_id <> 0 AND moment IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY moment) AS visit_number FROM marked

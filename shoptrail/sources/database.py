@@ -45,11 +45,12 @@ class Database:
             with self._staged(table, rows) as staging:
                 self._swap(table, staging, self._of_tasks(task_ids))
 
-    def upsert_tasks(self, tasks: DataFrame) -> None:
-        """Insert or update rows of `analysis_task`. Tasks that only the database knows stay."""
+    def store_tasks(self, tasks: DataFrame) -> None:
+        """Insert or update rows of `analysis_task`. A configured database keeps its other tasks."""
         key = self._quote("task_id")
         with self._staged("analysis_task", tasks) as staging:
-            self._swap("analysis_task", staging, f"{key} IN (SELECT {key} FROM {staging})")
+            outdated = "1 = 1" if self._url == _EMBEDDED_URL else f"{key} IN (SELECT {key} FROM {staging})"
+            self._swap("analysis_task", staging, outdated)
 
     def read(self, table: str, task_ids: Sequence[int]) -> DataFrame:
         if not task_ids:

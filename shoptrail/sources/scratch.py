@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shoptrail.sources.files import make_transient_folder
-from shoptrail.spark import runs_on_one_machine
+from shoptrail.spark import is_plain_scan, runs_on_one_machine
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,6 +43,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """A frame that is cheap to read again and keeps its row order: a plain scan as it is, or else materialized."""
+    return rows if is_plain_scan(rows) else materialize(rows)
+
+
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, which also takes aggregates over all rows in the same pass."""
     observation = Observation()

@@ -60,7 +60,8 @@ def stream_trending_keywords(
             board.upsert(name, leaders(current))
 
     job.run_batches(counts, store)
-    return board.read().select(time_text(F.col("start")).alias("window_start"), "search_keyword", "search_count", "keyword_rank")
+    window_start = time_text(F.col("start")).alias("window_start")
+    return board.read().select(window_start, "search_keyword", "search_count", "keyword_rank")
 
 
 def stream_hourly_city_traffic(
@@ -91,7 +92,8 @@ def city_traffic(actions: DataFrame, cities: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("action_rows"), *kind_counts())
     )
     placed = user_hours.join(cities, "user_id", "left").fillna("unknown", "city").drop("user_id")
-    return _sum_by(placed, ["hour", "city"]).withColumn("hour", date_hour_text(F.col("hour"))).withColumnRenamed("hour", "date_hour")
+    hours = _sum_by(placed, ["hour", "city"]).withColumnRenamed("hour", "date_hour")
+    return hours.withColumn("date_hour", date_hour_text(F.col("date_hour")))
 
 
 def _sum_by(counts: DataFrame, key: list[str]) -> DataFrame:

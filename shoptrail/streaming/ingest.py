@@ -26,9 +26,10 @@ def stream_upload_ingest(
 
     def store(batch: DataFrame, name: str) -> None:
         with cached(batch.withColumn("load", F.lit(name))) as load:
+            accepted = file_by_date(accepted_rows(load)).hint("rebalance", "date")
             in_parallel(
                 spark,
-                lambda: replace_partitions(file_by_date(accepted_rows(load)).hint("rebalance", "date"), action_path, "date", "load"),
+                lambda: replace_partitions(accepted, action_path, "date", "load"),
                 lambda: replace_partitions(rejected_rows(load).hint("rebalance"), quarantine_path, "load"),
             )
 

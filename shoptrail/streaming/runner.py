@@ -1,4 +1,4 @@
-"""Reading a table as a stream, and running a stream into a stored table."""
+"""Reading a table as a stream, and running a stream into stored tables."""
 
 import math
 from collections.abc import Callable
@@ -9,14 +9,14 @@ from shoptrail.sources import files
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.schemas import INPUT_TABLES, ddl
 from shoptrail.sources.scratch import output_folder
-from shoptrail.sources.tables import read_table, replace_table, table_path
-from shoptrail.spark import overridden, runs_on_one_machine
+from shoptrail.sources.tables import table_path
+from shoptrail.spark import overridden, runs_on_one_machine, shuffle_partitions
 
 # A backlog is worked off in at least this many batches, so that a stop costs only a part of the work.
 BACKLOG_BATCHES = 3
 
 _MAX_FILES_PER_BATCH = 10_000
-_BYTES_PER_FILE = 128 * 2**20
+_MAX_ROWS_PER_PIECE = 250_000
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -32,13 +32,12 @@ class StreamJob:
 
     def read(self, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream. A folder is watched in place; a lone file is replayed in pieces."""
-        path = table_path(data_dir, table)
+        path, schema = table_path(data_dir, table), ddl(INPUT_TABLES[table])
+        reader = self._spark.read.schema(schema)
         if not files.is_folder(self._spark, path):
-            path = self._split_file(data_dir, table)
-        schema = ddl(INPUT_TABLES[table])
-        backlog = len(self._spark.read.schema(schema).parquet(path).inputFiles())
-        per_batch = _MAX_FILES_PER_BATCH if self._every else min(backlog // BACKLOG_BATCHES, _MAX_FILES_PER_BATCH)
-        stream = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", max(per_batch, 1)).parquet(path)
+            path = self._cut_into_pieces(reader.parquet(path))
+        limit = self._files_per_batch(len(reader.parquet(path).inputFiles()))
+        stream = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
         return stream.selectExpr(*INPUT_TABLES[table])
 
     def table(self, name: str, keys: list[str], like: DataFrame) -> KeyedTable:
@@ -68,18 +67,25 @@ class StreamJob:
         finally:
             query.stop()
 
-    def _split_file(self, data_dir: str, table: str) -> str:
-        landing = f"{self.folder}/landing"
-        if not files.is_complete(self._spark, landing):
-            size = files.file_size(self._spark, table_path(data_dir, table))
-            pieces = BACKLOG_BATCHES * max(2, math.ceil(size / BACKLOG_BATCHES / _BYTES_PER_FILE))
-            replace_table(read_table(self._spark, data_dir, table).repartition(pieces), landing)
-        return landing
+    def _files_per_batch(self, backlog: int) -> int:
+        if self._every:
+            return _MAX_FILES_PER_BATCH
+        even_share = math.ceil(backlog / BACKLOG_BATCHES)
+        leaving_a_last_batch = (backlog - 1) // (BACKLOG_BATCHES - 1)
+        return max(1, min(even_share, leaving_a_last_batch, _MAX_FILES_PER_BATCH))
+
+    def _cut_into_pieces(self, rows: DataFrame) -> str:
+        """Copy a file's rows, unchanged and in their order, to several files. Done once per job folder."""
+        pieces = f"{self.folder}/replay"
+        if not files.is_complete(self._spark, pieces):
+            size = max(1, min(math.ceil(rows.count() / (2 * BACKLOG_BATCHES)), _MAX_ROWS_PER_PIECE))
+            rows.write.mode("overwrite").options(maxRecordsPerFile=size, **files.MARK_COMPLETE).parquet(pieces)
+        return pieces
 
     def _state_settings(self) -> dict[str, str]:
         """State never expires here, so a cluster keeps it on disk. One machine needs one store per core."""
         spark = self._spark
         if not runs_on_one_machine(spark):
             return {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
-        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         return {"spark.sql.shuffle.partitions": str(partitions)}

@@ -92,7 +92,8 @@ def stream_unpaid_orders(
     spans = (
         product_sales(job.read(data_dir, "user_visit_action"))
         .withColumn("own_span", floor_to(F.col("second"), width))
-        .withColumn("span", F.explode(F.expr(f"if(pay_count > 0, array(own_span, own_span - {width:d}), array(own_span))")))
+        .withColumn("span", F.explode(F.array("own_span", F.col("own_span") - width)))
+        .where("span = own_span or pay_count > 0")
         .groupBy("session_id", "product_id", "span")
         .agg(
             F.expr("collect_set(if(order_count > 0, second, null)) as orders"),

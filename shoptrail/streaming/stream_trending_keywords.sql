@@ -1,6 +1,7 @@
 -- uses: parsed_action
 WITH searches AS (
-    SELECT (time_bucket(INTERVAL 15 MINUTE, moment) - to_minutes(unnest([0, 15, 30, 45])))::VARCHAR AS window_start, search_keyword
+    SELECT (time_bucket(INTERVAL 15 MINUTE, moment) - to_minutes(unnest([0, 15, 30, 45])))::VARCHAR AS window_start,
+           search_keyword
     FROM parsed_action WHERE search_keyword <> '' AND moment IS NOT NULL
 )
 SELECT window_start, search_keyword, count(*) AS search_count,

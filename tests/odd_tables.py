@@ -19,7 +19,7 @@ _BAD_TIMES += ["2024-03-01T10:00:00", " 2024-03-01 10:00:00", "2024-03-01 10:00:
 _FAR_TIMES = ["1969-12-31 23:59:59", "1582-10-10 1:00:00", "2999-01-01 00:00:00"]
 _ODD_DATES = [None, "", "soon", "2024/03/01", "2024-03-01 ", "__HIVE_DEFAULT_PARTITION__", "x" * 300]
 _BAD_ENTRIES = ["", " 3 ", "+4", "007", "x", "1.0", "\t5", "2 2", "٣", "9223372036854775808", "6\n"]
-_STARTS = [datetime(2024, 2, 28, 23, 50), datetime(2024, 3, 1, 9), datetime(2024, 3, 5, 7), datetime(2024, 3, 10, 1, 55)]
+_STARTS = [datetime(2024, *rest) for rest in [(2, 28, 23, 50), (3, 1, 9), (3, 5, 7), (3, 10, 1, 55)]]
 _PAUSES = [0, 0, 1, 2, 5, 30, 59, 60, 300, 1799, 1800, 1801, 7200]
 
 
@@ -111,23 +111,27 @@ def _changes(dice):
         op = dice.choice(["insert", "update", "update", "delete", "DELETE"])
         when = dice.choice(_STARTS) + timedelta(seconds=dice.choice([0, 0.5, 1, 300]))
         profile = {} if op == "delete" else _profile(dice)
-        changes.append({"change_id": change_id, "changed_at": when, "op": op, "user_id": dice.choice(_USERS[1:]), **profile})
+        user = dice.choice(_USERS[1:])
+        changes.append({"change_id": change_id, "changed_at": when, "op": op, "user_id": user, **profile})
     return changes
 
 
 def _uploads(dice, actions):
     def element():
-        fields = {name: value for name, value in dice.choice(actions).items() if value is not None or dice.random() < 0.2}
+        row = dice.choice(actions)
+        fields = {name: value for name, value in row.items() if value is not None or dice.random() < 0.2}
         odd_ids = [{"page_id": value} for value in ("7", " +7 ", "", "seven", 1.5, 2**63, True, [1], {"id": 1})]
         return {**fields, **_sometimes(dice, 0.3, [*odd_ids, {"device": {"os": [1, {"session_id": "no"}]}}], {})}
 
-    payloads = [None, "", " ", "[]", " [ ] ", "[{}]", "[null]", "[1]", "[[{}]]", '["x"]', '[""]', "[{}, 2]", "null", "oops"]
+    payloads = [None, "", " ", "[]", " [ ] ", "[{}]", "[null]", "[1]", "[[{}]]", '["x"]', '[""]', "[{}, 2]"]
+    payloads += ["null", "oops"]
     payloads += [json.dumps(element()), json.dumps([element()])[:-1], json.dumps([element()]) + "]", "[{}],[{}]"]
     payloads += [json.dumps([element() for _ in range(dice.randrange(1, 7))]) for _ in range(50)]
+    receipts = [*_STARTS, datetime(1969, 7, 1)]
     return [
         {
             "upload_id": number,
-            "received_at": dice.choice([*_STARTS, datetime(1969, 7, 1)]) + timedelta(seconds=dice.choice([0, 600.999999])),
+            "received_at": dice.choice(receipts) + timedelta(seconds=dice.choice([0, 600.999999])),
             "sent_time": dice.choice([*_BAD_TIMES, *_FAR_TIMES, *map(str, _STARTS), "2024-03-10 2:05:00"]),
             "payload": payload,
         }

@@ -13,6 +13,7 @@ from shoptrail.sources.schemas import INPUT_TABLES
 from shoptrail.statements import statement
 
 NOON = datetime(2024, 3, 1, 12)
+PRODUCT_CATEGORIES = "SELECT click_product_id, min(click_category_id) FROM user_visit_action GROUP BY ALL"
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}

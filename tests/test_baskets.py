@@ -48,7 +48,8 @@ def test_best_partners_are_exact_although_others_are_left_out(spark, baskets):
 
 def test_orders_of_the_whole_catalogue_take_linear_work(spark, shop):
     orders = [",".join(map(str, range(size))) for size in (100_000, 99_999)] + ["500,99999"] * 2
-    partners = products_ordered_together(spark, shop(user_visit_action=[action("s", order_product_ids=ids) for ids in orders]))
+    data_dir = shop(user_visit_action=[action("s", order_product_ids=ids) for ids in orders])
+    partners = products_ordered_together(spark, data_dir)
     assert partners.count() == 1_000_000
     found = rows(partners.where("product_id = 500"), "partner_rank", "partner_id", "basket_count")
     assert found == [(1, 99_999, 3), *[(partner + 2, partner, 2) for partner in range(9)]]

@@ -13,7 +13,8 @@ def test_help_lists_every_job():
 
 
 def test_a_task_runs_by_its_id_and_not_without_one(spark, shop, output_dir, capsys):
-    data_dir = shop(user_visit_action=[action("a", click_category_id=5)], user_info=[{"user_id": 1}], analysis_task=[task(2)])
+    log = [action("a", click_category_id=5)]
+    data_dir = shop(user_visit_action=log, user_info=[{"user_id": 1}], analysis_task=[task(2)])
     folders = ["--data-dir", data_dir, "--output-dir", output_dir]
     main(["run_task", *folders])
     assert not Path(output_dir).exists()

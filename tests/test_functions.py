@@ -57,7 +57,8 @@ def test_shares_round_exact_halves_up(spark):
 
 def test_reading_a_field(spark):
     found = {"a=b": "b", "a=b==": "b", "x=1|a=|a=c|a=d": "c", "a=b=c|a= ": " ", "a=b\n": "b\n"}
-    check(spark, lambda record: get_field(record, "a"), found | dict.fromkeys(["a=", "a==b", "A=b", "ba=c", "a", "", None]))
+    missing = dict.fromkeys(["a=", "a==b", "A=b", "ba=c", "a", "", None])
+    check(spark, lambda record: get_field(record, "a"), found | missing)
     check(spark, lambda record: get_field(record, "a.b (c)"), {"axb (c)=1": None, "a.b (c)=2": "2"})
 
 
@@ -69,7 +70,8 @@ def test_writing_a_field(spark):
 
 
 def test_building_a_record(spark):
-    check(spark, lambda text: build_record({"a": text, "n": F.lit(3)}), {"x": "a=x|n=3", "": "a=|n=3", None: "a=null|n=3"})
+    cases = {"x": "a=x|n=3", "": "a=|n=3", None: "a=null|n=3"}
+    check(spark, lambda text: build_record({"a": text, "n": F.lit(3)}), cases)
 
 
 def test_json_is_taken_whole_or_not_at_all(spark):

@@ -11,7 +11,7 @@ from shoptrail.operators.graph.communities import communities
 from shoptrail.operators.graph.components import component_roots
 from shoptrail.plans.graphs.navigation import page_click_depth, page_order_probability
 from shoptrail.plans.graphs.products import product_click_rank, product_communities
-from tests.support import action, query, rows
+from tests.support import PRODUCT_CATEGORIES, action, query, rows
 
 CLICK_EDGES = """
     SELECT source, target, count(*) FROM (
@@ -26,7 +26,8 @@ MOVES_BEFORE_ORDER = """
         FROM actions WHERE session_id IS NOT NULL AND moment IS NOT NULL
         QUALIFY (ordered IS NULL OR moment < ordered) AND page_id IS NOT NULL
     )
-    SELECT page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY moment, page_id), 1, ordered IS NOT NULL FROM kept
+    SELECT page_id, lead(page_id) OVER (PARTITION BY session_id ORDER BY moment, page_id), 1, ordered IS NOT NULL
+    FROM kept
 """
 MOVE_COLUMNS = "source bigint, target bigint, weight bigint, success boolean"
 
@@ -66,7 +67,8 @@ def test_components_of_long_chains(spark):
     shuffled = random.Random(2).sample(range(1000, 1300), 300)
     edges = [pair for chain in (range(-50, 150), shuffled) for pair in zip(chain, chain[1:])] + [(5000, 5000)]
     expected = [(node, -50) for node in range(-49, 150)] + [(node, 1000) for node in range(1001, 1300)]
-    assert rows(component_roots(spark.createDataFrame(edges, "source bigint, target bigint")), "node", "root") == expected
+    roots = component_roots(spark.createDataFrame(edges, "source bigint, target bigint"))
+    assert rows(roots, "node", "root") == expected
 
 
 def test_click_rank_is_within_one_percent(spark, small_dir):
@@ -76,7 +78,8 @@ def test_click_rank_is_within_one_percent(spark, small_dir):
 
 
 def test_click_rank_on_odd_rows_without_broadcasts(spark, odd_dir, no_broadcast):
-    assert rows(product_click_rank(spark, odd_dir)) == exact_pagerank(query(odd_dir, CLICK_EDGES, actions="parsed_action"))
+    edges = query(odd_dir, CLICK_EDGES, actions="parsed_action")
+    assert rows(product_click_rank(spark, odd_dir)) == exact_pagerank(edges)
 
 
 def test_click_rank_with_a_trap_and_a_dead_end(spark, shop):
@@ -102,21 +105,24 @@ def test_order_probability(spark, request, tables):
 @pytest.mark.parametrize("block_nodes", [2, 100])
 def test_chances_survive_a_robots_loop_and_keep_exact_zeros(spark, block_nodes):
     loop = [(1, 2, 10**7, False), (2, 1, 10**7, False), (2, 3, 1, False), (1, None, 1, False)]
-    rest = [(3, None, 5, True), (3, None, 20, False), (3, 4, 2, False), (4, 1, 1, False), (4, 5, 9, False), (7, 4, 1, False)]
+    rest = [(3, None, 5, True), (3, None, 20, False), (3, 4, 2, False)]
+    rest += [(4, 1, 1, False), (4, 5, 9, False), (7, 4, 1, False)]
     hopeless = [(5, 6, 3, False), (6, 5, 1, False), (6, None, 9, False)]
     moves = loop + rest + hopeless
-    assert rows(success_chances(spark.createDataFrame(moves, MOVE_COLUMNS), block_nodes=block_nodes)) == exact_chances(moves)
+    chances = success_chances(spark.createDataFrame(moves, MOVE_COLUMNS), block_nodes=block_nodes)
+    assert rows(chances) == exact_chances(moves)
 
 
 def test_communities_of_loosely_linked_cliques(spark, no_broadcast):
-    edges = [(base + a, base + b, 3) for base in (0, 10, 20) for a in range(5) for b in range(a)] + [(4, 10, 1), (14, 20, 1)]
+    cliques = [(base + a, base + b, 3) for base in (0, 10, 20) for a in range(5) for b in range(a)]
+    edges = [*cliques, (4, 10, 1), (14, 20, 1)]
     found = communities(spark.createDataFrame(edges, "source bigint, target bigint, weight bigint"))
     assert rows(found, "node", "community") == [(base + node, base) for base in (0, 10, 20) for node in range(5)]
 
 
 def test_product_communities_beat_the_categories_and_repeat(spark, medium_dir):
     edges = query(medium_dir, CLICK_EDGES, actions="parsed_action")
-    categories = query(medium_dir, "SELECT click_product_id, min(click_category_id) FROM user_visit_action GROUP BY ALL")
+    categories = query(medium_dir, PRODUCT_CATEGORIES)
     found = rows(product_communities(spark, medium_dir))
     group = {product: community for product, _, community in found}
     degrees = Counter(node for source, target, weight in edges for node in [source, target] * weight)

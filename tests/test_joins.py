@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import fits_broadcast, lookup, repeated_lookup
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.joins import lookup, repeated_lookup
+from shoptrail.sources.scratch import materialize, rereadable
 from shoptrail.spark import overridden
 from tests.support import rows
 
@@ -26,19 +26,26 @@ def test_salted_join_equals_a_plain_join(facts, dimension, no_broadcast, how):
 
 def test_hot_and_null_keys_are_spread_over_all_tasks(spark, facts, dimension, no_broadcast):
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = lookup(facts, dimension, "key", "left", stored=True)
+        joined = lookup(facts, dimension, "key", "left")
         sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert len(sizes) == 8
     assert max(sizes) < 0.25 * sum(sizes)
 
 
-def test_broadcast_depends_on_the_size_of_the_files(spark, facts, dimension):
-    assert fits_broadcast(dimension)
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
-        assert not fits_broadcast(dimension)
+@pytest.mark.parametrize("limit, join", [("10m", "BroadcastHashJoin Inner"), ("1k", "SortMergeJoin Inner")])
+def test_a_dimension_is_broadcast_only_within_the_limit(spark, facts, dimension, capsys, limit, join):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        lookup(facts, dimension, "key").explain("formatted")
+    assert join in capsys.readouterr().out
+
+
+def test_only_shuffled_frames_are_written_out_to_be_read_twice(facts):
+    scan, shuffled = facts.where("key > 1").select("key"), facts.distinct()
+    assert rereadable(scan) is scan
+    assert set(rereadable(shuffled).inputFiles()).isdisjoint(facts.inputFiles())
 
 
 def test_repeated_lookup_equals_a_plain_join_each_time(facts, dimension, no_broadcast):
-    with repeated_lookup(facts, "key", sized_like=dimension) as join:
+    with repeated_lookup(facts, "key") as join:
         for part in (dimension.where("key < 10"), dimension.where("key > 500")):
             assert rows(join(part)) == rows(facts.join(part, "key"))

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shoptrail.plans.loading import merges
+from shoptrail.plans.loading.backfill import daily_category_backfill
 from shoptrail.plans.loading.quality import action_cleanse, clean_actions
 from shoptrail.plans.loading.uploads import upload_ingest
 from shoptrail.plans.sessions.records import session_archive_import, session_record_export
@@ -24,7 +25,8 @@ def test_cleansing_loses_no_row_and_is_final(spark, odd_dir, small_dir, output_d
     action_cleanse(spark, small_dir, output_dir=output_dir)
     clean = action_cleanse(spark, odd_dir, output_dir=output_dir)
     quarantine = spark.read.parquet(f"{output_dir}/action_quarantine")
-    assert sum(copies for (copies,) in rows(clean, "copies")) + quarantine.count() == read_actions(spark, odd_dir).count()
+    kept = sum(copies for (copies,) in rows(clean, "copies"))
+    assert kept + quarantine.count() == read_actions(spark, odd_dir).count()
     assert set(rows(quarantine, "reason")) == {("bad_time",), ("no_session",)}
     assert folders(f"{output_dir}/clean_action") == sorted({f"date={date}" for (date,) in rows(clean, "date")})
     assert rows(clean_actions(clean).drop("copies")) == rows(clean.drop("copies"))
@@ -83,7 +85,7 @@ def test_backfill_counts_an_upload_once_and_leaves_other_days_alone(spark, shop,
 
     def backfill(*upload_ids):
         data_dir = shop(user_visit_action=logged, action_upload=[upload(number, late) for number in upload_ids])
-        return rows(merges.daily_category_backfill(spark, data_dir, output_dir=output_dir))
+        return rows(daily_category_backfill(spark, data_dir, output_dir=output_dir))
 
     assert backfill(1, 1) == [("2024-03-01", 5, 1, 0, 0, 0), ("2024-03-02", 5, 2, 0, 2, 3)]
     quiet_day = file_names(f"{output_dir}/daily_category/action_day=2024-03-01")

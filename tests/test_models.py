@@ -13,7 +13,7 @@ from shoptrail.plans.models.embeddings import product_embeddings
 from shoptrail.plans.models.keywords import keyword_category_classifier
 from shoptrail.plans.models.propensity import session_order_propensity, user_return_prediction
 from shoptrail.plans.models.tastes import user_age_estimate, user_category_recommendations
-from tests.support import action, query, rows
+from tests.support import PRODUCT_CATEGORIES, action, query, rows
 
 MODELS = [
     session_order_propensity,
@@ -66,14 +66,16 @@ def test_order_propensity_sees_neither_orders_nor_late_rows(spark, small_dir, sh
     twins = [action(name, start + at, click_category_id=1) for name in ("twin 1", "twin 2") for at in (0, 300)]
     twins += [action("twin 2", start + 9, order_category_ids="1"), action("twin 2", start + 9, pay_category_ids="1")]
     twins += [action("twin 2", start + 301, search_keyword="tea")]
-    scored = session_order_propensity(spark, shop(user_visit_action=stored_rows(small_dir, "user_visit_action") + twins))
+    log = stored_rows(small_dir, "user_visit_action") + twins
+    scored = session_order_propensity(spark, shop(user_visit_action=log))
     first, second = rows(scored.where("session_id like 'twin%'"), "has_order", "order_score")
     assert (first, second) == ((False, first[1]), (True, first[1]))
 
 
 def test_return_prediction(spark, data_dir, learnable):
     labels = """
-        SELECT user_id, if(user_id % 5 = 0, 'test', 'train'), bool_or(moment::DATE BETWEEN '2024-03-04' AND '2024-03-10')
+        SELECT user_id, if(user_id % 5 = 0, 'test', 'train'),
+               bool_or(moment::DATE BETWEEN '2024-03-04' AND '2024-03-10')
         FROM actions WHERE user_id <> 0 GROUP BY user_id HAVING min(moment) < '2024-03-04'
     """
     found = rows(user_return_prediction(spark, data_dir))
@@ -183,8 +185,9 @@ def test_anomaly_scores_catch_a_robot_within_all_fixed_limits(spark, medium_dir,
 
 def test_nearest_products_share_a_category_that_the_model_never_saw(spark, medium_dir):
     found = rows(product_embeddings(spark, medium_dir), "product_id", "embedding")
-    category = dict(query(medium_dir, "SELECT click_product_id, min(click_category_id) FROM user_visit_action GROUP BY ALL"))
-    labels, vectors = np.array([str(category[product]) for product, _ in found]), np.array([vector for _, vector in found])
+    category = dict(query(medium_dir, PRODUCT_CATEGORIES))
+    labels = np.array([str(category[product]) for product, _ in found])
+    vectors = np.array([vector for _, vector in found])
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-4)
     nearest = (vectors @ vectors.T - 2 * np.eye(len(found))).argmax(axis=1)
     chance = sum((count / len(found)) ** 2 for count in Counter(labels).values())

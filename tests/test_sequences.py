@@ -58,7 +58,8 @@ def test_fill_as_of(spark, events, look_ahead):
     sign = -1 if look_ahead else 1
 
     def known(session, second):
-        marks = [(sign * at, mark) for key, at, mark in marked if key == session and mark and sign * at <= sign * second]
+        marks = [(sign * at, mark) for key, at, mark in marked if key == session and mark]
+        marks = [mark for mark in marks if mark[0] <= sign * second]
         return max(marks, default=(None, None))[1]
 
     frame = spark.createDataFrame(marked, "session_id string, second bigint, mark bigint")

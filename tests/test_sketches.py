@@ -15,7 +15,8 @@ from tests.support import action, query, rows, task, write_tables
 def crowded_dir(tmp_path_factory):
     """More distinct values than a sketch has room for, and a leader that nobody clicks."""
     actions = [
-        action(f"s{n // 2}", n * n % 9973, user_id=n // 2, click_category_id=n % 3, click_product_id=n, search_keyword=word)
+        action(f"s{n // 2}", n * n % 9973, user_id=n // 2, search_keyword=word)
+        | {"click_category_id": n % 3, "click_product_id": n}
         for n in range(150_000)
         for word in [f"common {n % 400}" if n % 400 < 2 else "just enough" if n % 200 == 7 else f"rare {n}"]
     ]
@@ -34,7 +35,8 @@ def near(count):
 
 def test_daily_audience(spark, data_dir):
     exact = """
-        SELECT date, count(*), count(DISTINCT session_id), count(DISTINCT nullif(user_id, 0)), count(DISTINCT click_product_id)
+        SELECT date, count(*), count(DISTINCT session_id), count(DISTINCT nullif(user_id, 0)),
+               count(DISTINCT click_product_id)
         FROM user_visit_action WHERE date IS NOT NULL GROUP BY date ORDER BY date
     """
     expected = [(*row[:2], *map(near, row[2:])) for row in query(data_dir, exact)]
@@ -59,7 +61,8 @@ def test_category_reach(spark, data_dir):
 def test_category_overlap(spark, data_dir):
     leaders = query(data_dir, "SELECT category_id FROM ranking WHERE category_rank <= 10", ranking="category_ranking")
     audience = defaultdict(set)
-    for category, user in query(data_dir, "SELECT click_category_id, user_id FROM user_visit_action WHERE user_id <> 0"):
+    clicks = query(data_dir, "SELECT click_category_id, user_id FROM user_visit_action WHERE user_id <> 0")
+    for category, user in clicks:
         audience[category].add(user)
     expected = []
     for (a,), (b,) in combinations(sorted(leaders), 2):

@@ -32,7 +32,7 @@ def wait_for(condition):
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_a_batch_stored_just_before_a_stop_is_not_counted_again(spark, odd_dir, tmp_path, output_dir, monkeypatch, name):
+def test_a_batch_stored_just_before_a_stop_counts_once(spark, odd_dir, tmp_path, output_dir, monkeypatch, name):
     tables, data_dir = odd_tables(), str(tmp_path / "live")
     for table in tables.keys() - STREAMED_TABLES:
         write_file(f"{data_dir}/{table}.parquet", table, tables[table])
@@ -77,7 +77,7 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path, output_dir):
     land(tmp_path, "first", [action("s", click_category_id=1)])
     boards = []
     job = threading.Thread(
-        target=lambda: boards.append(stream_top_categories(spark, str(tmp_path), output_dir=output_dir, every="1 second"))
+        target=lambda: boards.append(stream_top_categories(spark, tmp_path, output_dir=output_dir, every="1 second"))
     )
     job.start()
     try:

@@ -45,7 +45,8 @@ def test_each_filter(spark, shop):
     ]
     tasks = [task(number, **parameters) for number, (parameters, _) in enumerate(cases)]
     found = filtered_sessions(spark, shop(user_visit_action=actions, user_info=USERS * 2, analysis_task=tasks))
-    assert rows(found, "task_id", "session_id") == [(number, name) for number, case in enumerate(cases) for name in case[1]]
+    expected = [(number, session) for number, (_, sessions) in enumerate(cases) for session in sessions]
+    assert rows(found, "task_id", "session_id") == expected
 
 
 def test_both_edges_of_every_bucket(spark, shop):
@@ -77,7 +78,7 @@ def test_inputs_are_registered_for_sql(spark, shop):
 def test_the_sample_fills_every_quota_with_true_sessions(spark, request, output_dir, tables):
     data_dir = request.getfixturevalue(tables)
     sample = rows(session_random_extract(spark, data_dir, seed=5, output_dir=output_dir))
-    slots = query(data_dir, "SELECT task_id, date_hour, unnest(range(1, quota + 1)) FROM quotas", quotas="extract_quota")
+    slots = query(data_dir, "SELECT task_id, date_hour, unnest(range(1, quota + 1)) FROM hours", hours="extract_quota")
     described = """
         SELECT task_id, session_id, start_time,
                coalesce(array_to_string(list_sort(list_distinct(list(nullif(search_keyword, '')))), ','), ''),
@@ -85,7 +86,8 @@ def test_the_sample_fills_every_quota_with_true_sessions(spark, request, output_
                count(*), count(click_category_id)
         FROM actions JOIN sessions USING (task_id, session_id) GROUP BY ALL
     """
-    sessions = {row[:2]: row[2:] for row in query(data_dir, described, actions="task_action", sessions="filtered_sessions")}
+    matching = query(data_dir, described, actions="task_action", sessions="filtered_sessions")
+    sessions = {row[:2]: row[2:] for row in matching}
     assert [row[:3] for row in sample] == sorted(slots)
     assert len({(row[0], row[3]) for row in sample}) == len(sample)
     assert all(row[4:] == sessions[row[0], row[3]][:3] and row[4][:13] == row[1].replace("_", " ") for row in sample)
@@ -157,7 +159,8 @@ def test_a_restart_skips_done_tasks_and_replaces_half_written_ones(spark, shop,
 
 
 def test_the_database_run_repeats_and_ignores_unknown_tasks(spark, shop):
-    data_dir = shop(user_visit_action=[action("a'", click_category_id=5)] * 2, user_info=USERS, analysis_task=[task(77)])
+    clicks = [action("a'", click_category_id=5)] * 2
+    data_dir = shop(user_visit_action=clicks, user_info=USERS, analysis_task=[task(77)])
     for _ in range(2):
         assert rows(task_results_to_database(spark, data_dir, task_id=77)) == [(77, 5, "a'", 2, 2, 2, 1)]
     assert rows(task_results_to_database(spark, data_dir, task_id=404)) == []
