@@ -25,58 +25,64 @@ def success_chances(moves: DataFrame, tolerance: float = 0.001, block_nodes: int
     Every walk must be able to end. The chance is exactly 0 where success cannot be reached.
     """
     moves = materialize(moves)
-    weights = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
-    busiest_first = with_position(weights, [F.desc("weight"), "node"], "place")
-    nodes, graph = materialize_and_measure(busiest_first, nodes=F.count("*"))
-    placed = lookup(moves, nodes.selectExpr("node as source", "weight as total", "place - 1 as row"), "source")
-    cells = materialize(
-        lookup(placed, nodes.selectExpr("node as target", "place - 1 as column"), "target", "left").selectExpr(
-            f"row div {block_nodes} as block", "row", "column", "weight / total as share", "success"
-        )
+    nodes = _nodes_in_blocks(moves, block_nodes)
+    cells = lookup(moves, nodes.selectExpr("node as source", "weight as total", "block"), "source")
+    cells = lookup(cells, nodes.selectExpr("node as target", "block as target_block"), "target", "left")
+    cells, graph = materialize_and_measure(
+        cells.withColumn("share", F.expr("weight / total")), borders=F.expr("count_if(target_block <> block)")
     )
-    inner = cells.where(f"column div {block_nodes} = block").selectExpr("block", "row", "column", "share", "0D", "0D")
-    crossing = cells.where(f"column div {block_nodes} <> block")
-    ending = cells.where("column is null")
-    ending = ending.selectExpr("block", "row", "share", "double(success) as chance", "0D as open")
+    inner = cells.where("target_block = block").select("block", "source", "target", "share")
+    crossing = cells.where("target_block <> block")
+    ending = cells.where("target is null").withColumns({"chance": F.expr("double(success)"), "open": F.lit(0.0)})
 
     # `chance` only rises towards its true value, and is short of it by at most `open`.
-    values = nodes.selectExpr("place - 1 as row", "0D as chance", "1D as open")
+    values = nodes.selectExpr("node", "0D as chance", "1D as open")
     reached = None
     while True:
-        beyond = lookup(crossing, values.withColumnRenamed("row", "column"), "column")
-        borders = (
-            ending.union(beyond.select(*ending.columns))
-            .groupBy("block", "row")
+        leaving = (
+            ending.unionByName(lookup(crossing, values.withColumnRenamed("node", "target"), "target"))
+            .groupBy("block", "source")
             .agg(F.expr("sum(share * chance) as chance"), F.expr("sum(share * open) as open"))
-            .selectExpr("block", "row", "row as column", "0D as share", "chance", "open")
+            .toDF("block", "node", "chance", "open")
         )
         values, step = materialize_and_measure(
-            _solve_blocks(borders.union(inner)),
+            _solve_blocks(inner, leaving),
             reached=F.expr("count_if(chance > 0)"),
             loose=F.expr(f"count_if(chance > 0 and open > {tolerance} * chance)"),
         )
-        if graph["nodes"] <= block_nodes or (step["reached"] == reached and not step["loose"]):
-            return nodes.join(values, F.expr("place - 1 = row")).select("node", "weight", "chance")
+        if not graph["borders"] or (step["reached"] == reached and not step["loose"]):
+            return nodes.join(values, "node").select("node", "weight", "chance")
         reached = step["reached"]
 
 
-def _solve_blocks(cells: DataFrame) -> DataFrame:
+def _nodes_in_blocks(moves: DataFrame, block_nodes: int) -> DataFrame:
+    weights = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
+    nodes, graph = materialize_and_measure(weights, nodes=F.count("*"))
+    if graph["nodes"] <= block_nodes:
+        return nodes.withColumn("block", F.expr("0L"))
+    placed = with_position(nodes, [F.desc("weight"), "node"], "place")
+    return materialize(placed.selectExpr("node", "weight", f"(place - 1) div {block_nodes} as block"))
+
+
+def _solve_blocks(inner: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Solve each block, given the moves within it and what each node gains from moves that leave it."""
+
     # Nested, so that it is sent to the executors by value and they need not have this package.
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        ids, rows = np.unique(block["row"], return_inverse=True)
-        shares = np.zeros((len(ids), len(ids)))
-        np.add.at(shares, (rows, np.searchsorted(ids, block["column"])), block["share"])
-        result = {"row": ids}
-        for name in ("chance", "open"):
-            direct = np.bincount(rows, block[name])
-            # Solving only where the value can be reached leaves exact zeros everywhere else.
-            live = frontier = direct > 0
-            while frontier.any():
-                frontier = shares[:, frontier].any(axis=1) & ~live
-                live = live | frontier
-            solution = np.linalg.solve(np.eye(live.sum()) - shares[np.ix_(live, live)], direct[live])
-            direct[live] = solution.clip(0, 1)
-            result[name] = direct
-        return pd.DataFrame(result)
+    def solve(moves: pd.DataFrame, gains: pd.DataFrame) -> pd.DataFrame:
+        nodes = np.union1d(moves["source"], gains["node"])
+        shares = np.zeros((len(nodes), len(nodes)))
+        np.add.at(shares, (nodes.searchsorted(moves["source"]), nodes.searchsorted(moves["target"])), moves["share"])
+        direct = np.zeros((len(nodes), 2))
+        direct[nodes.searchsorted(gains["node"])] = gains[["chance", "open"]]
+        # Where no gain can be reached the value is an exact zero, not the solver's near one.
+        live = frontier = direct > 0
+        while frontier.any():
+            frontier = (shares @ frontier > 0) & ~live
+            live = live | frontier
+        values = np.linalg.solve(np.eye(len(nodes)) - shares, direct).clip(0, 1)
+        return pd.DataFrame(np.where(live, values, 0.0), columns=["chance", "open"]).assign(node=nodes)
 
-    return cells.groupBy("block").applyInPandas(solve, "row bigint, chance double, open double")
+    # A block is small to move but slow to solve, so Spark must not merge these partitions.
+    tasks = inner.sparkSession.sparkContext.defaultParallelism
+    inner, leaving = (rows.repartition(tasks, "block").groupBy("block") for rows in (inner, leaving))
+    return inner.cogroup(leaving).applyInPandas(solve, "node bigint, chance double, open double")

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.sources.scratch import rereadable
-from shoptrail.spark import broadcast_limit, cached, input_bytes, shuffle_partitions
+from shoptrail.spark import broadcast_limit, cached, input_bytes, overridden, shuffle_partitions
 
 # Share of the facts that is counted to find hot keys. It decides the balance, never the result.
 _PROBE_FRACTION = 0.02
 # A hot key is cut into pieces of which this many fill an average shuffle partition.
 _PIECES_PER_PARTITION = 4
+_BYTES_PER_CACHED_PARTITION = 32 * 2**20
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -42,10 +43,14 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     """A function that inner-joins facts to one dimension after another, as iterations do.
 
     The facts are salted, shuffled, sorted and cached once, so that each join moves only its dimension.
+    Spark cannot merge the partitions of a cached table, so within the block shuffles are sized to it.
     """
-    salted = _SaltedFacts(facts, key)
-    with cached(salted.facts.repartition(*salted.keys).sortWithinPartitions(*salted.keys)) as placed:
-        yield lambda dimension: placed.join(salted.spread(dimension).hint("merge"), salted.keys).drop("_salt")
+    spark, facts = facts.sparkSession, rereadable(facts)
+    needed = max(spark.sparkContext.defaultParallelism, input_bytes(facts) // _BYTES_PER_CACHED_PARTITION)
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}):
+        salted = _SaltedFacts(facts, key)
+        with cached(salted.facts.repartition(*salted.keys).sortWithinPartitions(*salted.keys)) as placed:
+            yield lambda dimension: placed.join(salted.spread(dimension).hint("merge"), salted.keys).drop("_salt")
 
 
 class _SaltedFacts:

@@ -82,10 +82,10 @@ def session_report_columns() -> list[Column]:
     ]
 
 
-def length_tallies(sessions: DataFrame, *keep: str) -> DataFrame:
-    """Each session as a 1 in `session_count` and in the count column of each bucket that holds it."""
-    buckets = [f"if({bucket.condition}, 1, 0) as {bucket.count_column}" for bucket in BUCKETS]
-    return sessions.selectExpr(*keep, "1 as session_count", *buckets)
+def length_tallies(sessions: DataFrame, *keep: str, weight: int = 1) -> DataFrame:
+    """Each session as its `weight` in `session_count` and in the column of each bucket that holds it."""
+    buckets = [f"if({bucket.condition}, {weight}, 0) as {bucket.count_column}" for bucket in BUCKETS]
+    return sessions.selectExpr(*keep, f"{weight} as session_count", *buckets)
 
 
 def sum_tallies(tallies: DataFrame, *keys: str) -> DataFrame:

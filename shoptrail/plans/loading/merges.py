@@ -9,9 +9,8 @@ from shoptrail.operators.ranking import top_per_group, with_position
 from shoptrail.operators.sessions import roll_up_sessions, session_report_columns
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.schemas import PROFILE
-from shoptrail.sources.scratch import output_folder
+from shoptrail.sources.scratch import materialize, output_folder
 from shoptrail.sources.tables import read_actions, read_table, read_users
-from shoptrail.spark import cached
 
 _MAX_DAYS_PER_LOAD = 1000
 
@@ -66,8 +65,8 @@ def merge_sessions(table: KeyedTable, name: str, actions: DataFrame) -> None:
     """Merge one load of actions into a stored table of `session_states`, unless its name is known."""
     if not table.loads:
         table.replace(name, session_states(actions))
-        return
-    with cached(session_states(actions)) as arrived:
+    elif name not in table.loads:
+        arrived = materialize(session_states(actions))
         known = table.read(matching=arrived.select("session_id"))
         both = arrived.alias("new").join(known.alias("old"), "session_id", "left")
         merged = [F.expr(sql).alias(column) for column, sql in _MERGED_SESSION.items()]

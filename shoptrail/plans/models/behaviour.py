@@ -1,11 +1,12 @@
 """Usual and unusual kinds of session, learned without labels."""
 
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import kind_counts
@@ -13,9 +14,12 @@ from shoptrail.operators.sequences import session_steps, timed, with_next_step
 from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.sources.scratch import materialize, materialize_and_measure
 from shoptrail.sources.tables import read_actions
+from shoptrail.spark import in_parallel
 
 _SIZES = ("visit_length", "step_length", "search_rows", "click_rows", "order_rows")
+_RHYTHMS = ("pause_length", "pause_spread", "page_repeats")
 
+_KMEANS_RUNS = 3
 # Sessions farther out than this in a first fit do not shape what counts as normal.
 _NORMAL_DISTANCE = 6.0
 
@@ -24,30 +28,29 @@ def session_behaviour_clusters(spark: SparkSession, data_dir: str, *, clusters:
     """Sort sessions into kinds by k-means on the standardised logarithms of their five sizes.
 
     Most sessions share their sizes with many others, so each distinct point is learned from once,
-    with its number of sessions as weight.
+    with its number of sessions as weight. Kinds are numbered from the least active to the most.
     """
     sessions, moments = materialize_and_measure(
-        summarize_sessions(read_actions(spark, data_dir), *kind_counts()).select("session_id", *_SIZES),
+        _session_sizes(read_actions(spark, data_dir)),
         sessions=F.count("*"),
-        **{f"mean_{name}": F.expr(f"avg(log1p({name}))") for name in _SIZES},
-        **{f"spread_{name}": F.expr(f"stddev_pop(log1p({name}))") for name in _SIZES},
+        means=F.array(*[F.avg(F.log1p(name)) for name in _SIZES]),
+        spreads=F.array(*[F.stddev_pop(F.log1p(name)) for name in _SIZES]),
     )
     if not moments["sessions"]:
         return sessions.withColumn("cluster_id", F.lit(0))
-    scales = {name: (moments[f"mean_{name}"], max(moments[f"spread_{name}"], 1e-6)) for name in _SIZES}
-    axes = [f"(log1p({name}) - {mean:.9f}D) / {spread:.9f}D" for name, (mean, spread) in scales.items()]
-    points = sessions.groupBy(*_SIZES).count().withColumn("features", array_to_vector(F.array(*map(F.expr, axes))))
-    # The row solver, unlike the default one, copes with fewer distinct points than clusters.
-    learner = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=0.02, solver="row")
-    model = learner.fit(points.sortWithinPartitions(*_SIZES))
-    distances = F.array(
-        *[
-            F.expr(" + ".join(f"pow({axis} - {float(value)!r}D, 2)" for axis, value in zip(axes, centre)))
-            for centre in sorted(model.clusterCenters(), key=sum)
-        ]
+    axes = {
+        f"{name}_axis": (F.log1p(name) - mean) / max(spread, 1e-6)
+        for name, mean, spread in zip(_SIZES, moments["means"], moments["spreads"])
+    }
+    points = sessions.groupBy(*_SIZES).count().withColumn("features", array_to_vector(F.array(*axes.values())))
+    centres = sorted(_best_centres(materialize(points.sortWithinPartitions(*_SIZES)), clusters, seed), key=sum)
+
+    distances = [_squared_length([f"{axis} - {at}D" for axis, at in zip(axes, centre)]) for centre in centres]
+    return (
+        sessions.withColumns(axes)
+        .withColumn("distances", F.array(*map(F.expr, distances)))
+        .selectExpr(*sessions.columns, "int(array_position(distances, array_min(distances)) - 1) as cluster_id")
     )
-    nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
-    return sessions.withColumn("distances", distances).withColumn("cluster_id", nearest).drop("distances")
 
 
 def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,47 +61,71 @@ def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Normal behaviour is fitted twice, the second time without the outliers of the first.
     """
     actions = read_actions(spark, data_dir)
-    pause = F.expr("log1p(next_second - second)")
     rhythms = (
         with_next_step(session_steps(timed(actions), "page_id"))
+        .withColumn("pause", F.expr("log1p(next_second - second)"))
         .groupBy("session_id")
         .agg(
-            F.avg(pause).alias("pause_length"),
-            F.stddev_pop(pause).alias("pause_spread"),
-            F.expr("count_if(item = next_item) / (count(*) + 5) as page_repeats"),
+            F.avg("pause").alias("pause_length"),
+            F.stddev_pop("pause").alias("pause_spread"),
+            F.expr("log1p(count_if(item = next_item)) as page_repeats"),
         )
     )
-    traits = {**{name: f"log1p({name})" for name in _SIZES}, **{name: name for name in rhythms.columns[1:]}}
-    sessions = summarize_sessions(actions, *kind_counts()).select("session_id", *_SIZES)
-    sessions = materialize(sessions.join(rhythms, "session_id", "left").fillna(0))
-
-    rough, _ = _fit_normal(sessions, traits)
-    distance, oddest = _fit_normal(sessions.where(rough <= _NORMAL_DISTANCE), traits)
-    return sessions.select(
-        "session_id", "step_length", "visit_length", distance.alias("anomaly_score"), oddest.alias("oddest_trait")
-    )
+    logs = {f"log_{name}": F.log1p(name) for name in _SIZES}
+    traits = [*logs, *_RHYTHMS]
+    sessions = materialize(_session_sizes(actions).withColumns(logs).join(rhythms, "session_id", "left").fillna(0))
 
+    normal = _scored_against(sessions, sessions, traits).where(F.col("anomaly_score") <= _NORMAL_DISTANCE)
+    scored = _scored_against(sessions, normal, traits)
+    return scored.select("session_id", "step_length", "visit_length", "anomaly_score", "oddest_trait")
 
-def _fit_normal(rows: DataFrame, traits: dict[str, str]) -> tuple[Column, Column]:
-    """Fit a Gaussian in one aggregation. Returns a row's distance from it and its most deviant trait."""
-    values = list(traits.values())
-    cells = list(combinations_with_replacement(range(len(values)), 2))
-    moments = rows.selectExpr(
-        *[f"coalesce(avg({value}), 0D)" for value in values],
-        *[f"coalesce(covar_pop({values[row]}, {values[column]}), 0D)" for row, column in cells],
-    ).first()
-    # A little variance on every trait keeps the matrix invertible when one of them is constant.
-    covariance = 1e-4 * np.eye(len(values))
-    for (row, column), moment in zip(cells, moments[len(values) :]):
-        covariance[row, column] = covariance[column, row] = covariance[row, column] + moment
-    centred = [f"({value} - {mean!r}D)" for value, mean in zip(values, moments)]
+
+def _best_centres(points: DataFrame, clusters: int, seed: int) -> list[np.ndarray]:
+    """The best of several k-means runs, since one can waste a centre on a lone robot."""
+    # The row solver, unlike the default one, copes with fewer distinct points than clusters.
+    learners = [
+        KMeans(k=clusters, seed=seed + run, weightCol="count", maxIter=100, tol=0.03, solver="row")
+        for run in range(_KMEANS_RUNS)
+    ]
+    models = in_parallel(points.sparkSession, *[partial(learner.fit, points) for learner in learners])
+    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+
+
+def _session_sizes(actions: DataFrame) -> DataFrame:
+    return summarize_sessions(actions, *kind_counts()).select("session_id", *_SIZES)
+
+
+def _scored_against(rows: DataFrame, normal: DataFrame, traits: list[str]) -> DataFrame:
+    """Add each row's distance from the `normal` rows, and the trait in which it deviates most."""
+    means, covariance = _mean_and_covariance(normal, traits)
+    offsets = [f"({name} - {mean}D)" for name, mean in zip(traits, means)]
     whitened = [
-        " + ".join(f"{float(weight)!r}D * {offset}" for weight, offset in zip(weights[: place + 1], centred))
+        " + ".join(f"{weight}D * {offset}" for weight, offset in zip(weights[: place + 1], offsets))
         for place, weights in enumerate(np.linalg.inv(np.linalg.cholesky(covariance)))
     ]
     deviations = [
-        f"(abs{offset} / {float(spread)!r}D, '{name}')"
-        for name, offset, spread in zip(traits, centred, np.sqrt(covariance.diagonal()))
+        f"named_struct('size', abs{offset} / {spread}D, 'trait', '{name.removeprefix('log_')}')"
+        for name, offset, spread in zip(traits, offsets, np.sqrt(covariance.diagonal()))
     ]
-    distance = F.expr(f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in whitened)})")
-    return distance, F.expr(f"array_max(array({', '.join(deviations)})).col2")
+    return rows.selectExpr(
+        "*",
+        f"sqrt({_squared_length(whitened)}) as anomaly_score",
+        f"greatest({', '.join(deviations)}).trait as oddest_trait",
+    )
+
+
+def _mean_and_covariance(rows: DataFrame, traits: list[str]) -> tuple[list[float], np.ndarray]:
+    cells = list(combinations_with_replacement(range(len(traits)), 2))
+    means, moments = rows.select(
+        F.array(*[F.expr(f"coalesce(avg({name}), 0D)") for name in traits]),
+        F.array(*[F.expr(f"coalesce(covar_pop({traits[row]}, {traits[column]}), 0D)") for row, column in cells]),
+    ).first()
+    covariance = np.zeros((len(traits), len(traits)))
+    for (row, column), moment in zip(cells, moments):
+        covariance[row, column] = covariance[column, row] = moment
+    # A little variance on every trait keeps the matrix invertible when one of them is constant.
+    return means, covariance + 1e-4 * np.eye(len(traits))
+
+
+def _squared_length(coordinates: list[str]) -> str:
+    return " + ".join(f"({coordinate}) * ({coordinate})" for coordinate in coordinates)

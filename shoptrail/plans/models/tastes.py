@@ -18,6 +18,8 @@ from shoptrail.sources.tables import read_actions, read_users
 
 # The ridge penalty, in users: a category needs about this many before it moves an estimate.
 _RIDGE_USERS = 2.0
+# The direct solution takes one pass, but its work grows with the cube of the number of categories.
+_MAX_DIRECT_CATEGORIES = 1000
 
 
 def user_tastes(actions: DataFrame) -> DataFrame:
@@ -51,9 +53,9 @@ def user_age_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     if known["spread"]:
         vectors = _taste_vectors(users, users.where("data_split = 'train'"))
         # Spark weighs the penalty against the mean error, on a label scaled by its spread.
-        learner = LinearRegression(
-            labelCol="known_age", regParam=_RIDGE_USERS * known["spread"] / known["users"], standardization=False
-        )
+        penalty = _RIDGE_USERS * known["spread"] / known["users"]
+        solver = "normal" if vectors.first().features.size <= _MAX_DIRECT_CATEGORIES else "l-bfgs"
+        learner = LinearRegression(labelCol="known_age", regParam=penalty, standardization=False, solver=solver)
         estimates = learner.fit(vectors.where("data_split = 'train'")).transform(vectors)
     else:
         estimates = users.withColumn("prediction", F.lit(known["mean"]))

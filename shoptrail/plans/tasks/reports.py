@@ -74,8 +74,7 @@ def session_detail_extract(
         sample = materialize(analysis.sample(seed))
         store.replace("session_detail", group.ids, analysis.detail(sample))
         return (
-            store.read("session_detail", group.ids)
-            .join(F.broadcast(sample), ["task_id", "session_id"])
+            analysis.stored_actions(store, sample)
             .groupBy(*sample.columns)
             .agg(F.count("*").alias("detail_rows"), F.count("click_category_id").alias("click_rows"))
         )

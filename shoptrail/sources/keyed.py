@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shoptrail.sources import files
 
-_LOAD_FOLDER = re.compile(r"(\d+)-(full|delta)-([\w.-]+)")
+_LOAD_FOLDER = re.compile(r"(\d+)-(delta|full)-([\w.-]+)")
 
 
 class _Load(NamedTuple):
@@ -47,46 +47,51 @@ class KeyedTable:
     @property
     def loads(self) -> list[str]:
         """The names of the stored loads, oldest first."""
-        return [load.name for load in self._loads]
+        return list(dict.fromkeys(load.name for load in self._loads))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with it in its key columns."""
-        live = self._live_loads()
-        schema = StructType([*self._schema, StructField("_version", IntegerType())])
-        rows = self._spark.read.schema(schema).parquet(*[f"{self._path}/{load.folder}" for load in live])
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._latest(rows) if len(live) > 1 else rows).select(*self._schema.names)
+        return self._rows_after(self._loads, matching)
+
+    def changes(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that the upsert of this name wrote, and the rows that they took the place of."""
+        place = [load.name for load in self._loads].index(name)
+        written = self._rows_after([self._loads[place]])
+        return written, self._rows_after(self._loads[:place], written.select(*self._keys))
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or update `rows`, one per key, unless a load of this name is already stored."""
-        if len(self._live_loads()) <= self._max_deltas:
-            self._store(name, "delta", rows)
-        else:
-            both = self.read().withColumn("_version", F.lit(0)).unionByName(self._versioned(rows, 1))
-            self._store(name, "full", self._latest(both))
+        if len(_since_last_full(self._loads)) > self._max_deltas:
+            self._write(self._loads[-1]._replace(kind="full"), self.read())
+        self._add(name, "delta", rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless a load of this name is already stored."""
-        self._store(name, "full", rows)
+        self._add(name, "full", rows)
 
-    def _store(self, name: str, kind: str, rows: DataFrame) -> None:
-        if name in self.loads:
-            return
+    def _add(self, name: str, kind: str, rows: DataFrame) -> None:
         load = _Load(self._loads[-1].version + 1 if self._loads else 0, kind, name)
         if not _LOAD_FOLDER.fullmatch(load.folder):
             raise ValueError(f"a load's name takes letters, digits, '_', '.' and '-' only: {name!r}")
-        writer = self._versioned(rows, load.version).write.mode("overwrite").options(**files.MARK_COMPLETE)
-        writer.parquet(f"{self._path}/{load.folder}")
+        if name not in self.loads:
+            self._write(load, rows)
+
+    def _write(self, load: _Load, rows: DataFrame) -> None:
+        versioned = rows.select(*self._schema.names, F.lit(load.version).alias("_version"))
+        versioned.write.mode("overwrite").options(**files.MARK_COMPLETE).parquet(f"{self._path}/{load.folder}")
         self._loads.append(load)
 
-    def _live_loads(self) -> list[_Load]:
-        last_full = max((place for place, load in enumerate(self._loads) if load.kind == "full"), default=0)
-        return self._loads[last_full:]
+    def _rows_after(self, loads: list[_Load], matching: DataFrame | None = None) -> DataFrame:
+        folders = [f"{self._path}/{load.folder}" for load in _since_last_full(loads)]
+        schema = StructType([*self._schema, StructField("_version", IntegerType())])
+        rows = self._spark.read.schema(schema).parquet(*folders)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(folders) > 1:
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.select(*self._schema.names)
 
-    def _versioned(self, rows: DataFrame, version: int) -> DataFrame:
-        return rows.select(*self._schema.names, F.lit(version).alias("_version"))
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1")
+def _since_last_full(loads: list[_Load]) -> list[_Load]:
+    return loads[max((place for place, load in enumerate(loads) if load.kind == "full"), default=0) :]

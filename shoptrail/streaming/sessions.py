@@ -51,25 +51,33 @@ def stream_session_aggr_stat(
 ) -> DataFrame:
     """Keep one task's row of `session_aggr_stat` current as actions arrive.
 
-    A new action can move a session to another bucket or another user, so the row is worked out
-    from each session's latest state and never from running totals of actions.
+    A new action can move a session to another bucket or another user. Each batch therefore takes
+    the earlier state of the sessions it changed out of the counts, and puts their new state in.
     """
     group = read_task(spark, data_dir, task_id)
     job = StreamJob(spark, "_".join(["stream_session_aggr_stat", *map(str, group.ids)]), output_dir, every)
     results = FolderResults(spark, job.folder)
-    if group.tasks:
-        users = passing_users(read_table(spark, data_dir, "user_info"), group)
-        sessions = session_parts(job.read(data_dir, "user_visit_action"), group)
-        table = job.table("session_in_range", ["session_id"], sessions)
+    if not group.tasks:
+        return results.read("session_aggr_stat", [])
 
-        def store(changed: DataFrame, name: str) -> None:
-            table.upsert(name, changed)
-            tallies = length_tallies(passing_sessions(group.per_task(table.read())), "task_id", "user_id")
-            # Summing per user first evens out the join.
-            matching = sum_tallies(tallies, "task_id", "user_id").join(users, "user_id", "left_semi")
-            results.replace("session_aggr_stat", group.ids, length_shares(matching, group))
+    def tallies(states: DataFrame, weight: int) -> DataFrame:
+        return length_tallies(passing_sessions(group.per_task(states)), "task_id", "user_id", weight=weight)
 
-        job.run_batches(sessions, store)
+    users = passing_users(read_table(spark, data_dir, "user_info"), group)
+    sessions = session_parts(job.read(data_dir, "user_visit_action"), group)
+    table = job.table("session_in_range", ["session_id"], sessions)
+    counts = job.table("length_count", ["task_id"], sum_tallies(tallies(table.read(), 1), "task_id"))
+
+    def store(changed: DataFrame, name: str) -> None:
+        table.upsert(name, changed)
+        new, old = table.changes(name)
+        # Summing per user first evens out the join.
+        by_user = sum_tallies(tallies(new, 1).unionByName(tallies(old, -1)), "task_id", "user_id")
+        difference = by_user.join(users, "user_id", "left_semi").drop("user_id")
+        counts.replace(name, sum_tallies(difference.unionByName(counts.read()), "task_id"))
+        results.replace("session_aggr_stat", group.ids, length_shares(counts.read(), group))
+
+    job.run_batches(sessions, store)
     return results.read("session_aggr_stat", group.ids)
 
 

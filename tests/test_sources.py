@@ -86,7 +86,8 @@ def test_keyed_table_takes_each_load_once_across_restarts_and_compactions(spark,
 
     reopened().upsert("last", load((0, "whole")))
     assert rows(reopened().read(matching=load((0, ""), (4, "")).select("id"))) == [(0, "whole"), (4, "own")]
-    assert len({Path(name).parent for name in reopened().read().inputFiles()}) == 3
+    assert len({Path(name).parent for name in reopened().read().inputFiles()}) <= 3
+    assert list(map(rows, reopened().changes("last"))) == [[(0, "whole")], [(0, "own")]]
     with pytest.raises(ValueError):
         reopened().upsert("../elsewhere", load())
 
