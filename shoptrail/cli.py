@@ -8,7 +8,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from shoptrail.jobs import JOBS
-from shoptrail.spark import build_session
+from shoptrail.runtime import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -49,6 +49,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, required=True, help="folder of the stored tables")
         elif name == "every":
             command.add_argument(flag, help="keep running and start a batch this often, e.g. '30 seconds'")
+        elif isinstance(default, bool):
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         else:
             command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
 

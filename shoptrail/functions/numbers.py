@@ -27,9 +27,14 @@ def list_ids(text: Column) -> Column:
     return F.array_compact(numeric_entries(text))
 
 
+def id_count(text: Column) -> Column:
+    """The size of `list_ids`. Joining the entries skips the nulls among them without a lambda."""
+    return F.regexp_count(comma_list(numeric_entries(text)), F.lit("[0-9]+"))
+
+
 def has_bad_entry(text: Column) -> Column:
     """Whether a comma list holds an entry that is no id. An empty entry is none; null is no list."""
-    return text.isNotNull() & (F.size(list_ids(text)) < F.size(F.split(text, ",")))
+    return text.isNotNull() & (id_count(text) < F.size(F.split(text, ",")))
 
 
 def strip_end_commas(text: Column) -> Column:

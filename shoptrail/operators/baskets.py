@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import has_session, is_click
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.runtime import shuffle_partitions
 from shoptrail.sources.scratch import materialize
-from shoptrail.spark import shuffle_partitions
 
 # The most items in a narrow basket, and the most that one task takes of a wide one.
 NARROW_ITEMS = 256

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.frames import cached, input_bytes
+from shoptrail.runtime import broadcast_limit, overridden, shuffle_partitions
 from shoptrail.sources.scratch import rereadable
-from shoptrail.spark import broadcast_limit, cached, input_bytes, overridden, shuffle_partitions
 
 # Share of the facts that is counted to find hot keys. It decides the balance, never the result.
 _PROBE_FRACTION = 0.02
@@ -29,10 +30,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     computed from, or else its own written files, are within the session's broadcast limit.
     Beyond that both sides are shuffled, with the hot keys of the facts salted.
     """
-    limit = broadcast_limit(facts.sparkSession)
-    if 0 < limit < input_bytes(dimension):
+    limit, size = broadcast_limit(facts.sparkSession), input_bytes(dimension)
+    if 0 < limit < size:
         dimension = rereadable(dimension)
-    if input_bytes(dimension) <= limit:
+        size = input_bytes(dimension)
+    if size <= limit:
         return facts.join(F.broadcast(dimension), key, how)
     salted = _SaltedFacts(facts, key)
     return salted.facts.join(salted.spread(dimension), salted.keys, how).drop("_salt")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.frames import with_column_once
 from shoptrail.functions.actions import action_second, has_session
 from shoptrail.functions.times import MINUTE, floor_to
 from shoptrail.sources.scratch import materialize
@@ -19,8 +20,7 @@ SLICE_SECONDS = 30 * MINUTE
 
 def timed(actions: DataFrame) -> DataFrame:
     """The actions with a valid time, which becomes the column `second`."""
-    # A filter cannot sink below a generator, so the text is parsed once and not again for the filter.
-    return actions.withColumn("second", F.explode(F.array(action_second()))).where("second is not null")
+    return with_column_once(actions, "second", action_second()).where("second is not null")
 
 
 def sliced(events: DataFrame) -> DataFrame:

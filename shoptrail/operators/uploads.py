@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.frames import with_column_once
 from shoptrail.functions.json_text import document_value, parse_document
 from shoptrail.functions.numbers import parse_integer
 from shoptrail.functions.times import parse_time
@@ -16,8 +17,7 @@ _ID_FIELDS = [name for name, data_type in ACTION.items() if data_type == "bigint
 def with_elements(uploads: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Add `elements`: the payload's objects with `fields` as text, or null if it is no array of objects."""
     data_type = f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>"
-    # The generator keeps the optimizer from copying the parse into every expression that uses it.
-    parsed = uploads.withColumn("document", F.explode(F.array(parse_document(F.col("payload"), data_type))))
+    parsed = with_column_once(uploads, "document", parse_document(F.col("payload"), data_type))
     elements = document_value(F.col("document"))
     return parsed.withColumn("elements", F.when(F.forall(elements, F.isnotnull), elements)).drop("document")
 
@@ -44,7 +44,7 @@ def unpack_uploads(uploads: DataFrame) -> DataFrame:
     for name in _ID_FIELDS:
         status = status.when(texts[name].isNotNull() & values[name].isNull(), "bad_id")
     accepted = F.col("status") == "ok"
-    return elements.withColumn("status", status.otherwise("ok")).select(
+    return with_column_once(elements, "status", status.otherwise("ok")).select(
         *[name for name in uploads.columns if name != "payload"],
         F.coalesce("place", F.lit(-1)).alias("element_index"),
         "status",

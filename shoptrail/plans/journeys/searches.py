@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.frames import with_column_once
 from shoptrail.functions.actions import has_session, is_order, is_search, keyword
-from shoptrail.functions.numbers import list_ids
+from shoptrail.functions.numbers import id_count
 from shoptrail.functions.times import MINUTE
 from shoptrail.operators.categories import BOARD_SIZE
 from shoptrail.operators.joins import lookup
@@ -20,10 +21,11 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     actions = read_actions(spark, data_dir)
     term = F.lower(F.trim(F.regexp_replace("search_keyword", r"[ \t]+", " ")))
-    searches = actions.where(is_search()).select("session_id", term.alias("term"))
     ordering = actions.where(has_session() & is_order()).select("session_id", F.lit(True).alias("ordered")).distinct()
+    searches = lookup(actions.where(is_search()).select("session_id", "search_keyword"), ordering, "session_id", "left")
     return (
-        lookup(searches, ordering, "session_id", "left")
+        with_column_once(searches, "term", term)
+        .where("term <> ''")
         .groupBy("term", "session_id", "ordered")
         .count()
         .groupBy("term")
@@ -32,7 +34,6 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("session_id").alias("session_count"),
             F.count("ordered").alias("ordering_sessions"),
         )
-        .where("term <> ''")
     )
 
 
@@ -47,7 +48,7 @@ def order_keyword_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.min(keyword()).alias("keyword"),
             F.count("order_category_ids").alias("order_rows"),
-            F.sum(F.array_size(list_ids(F.col("order_category_ids")))).alias("ordered_items"),
+            F.sum(id_count(F.col("order_category_ids"))).alias("ordered_items"),
         )
     )
     return (

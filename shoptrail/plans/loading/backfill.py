@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from shoptrail.operators.categories import COUNTS, daily_category_counts
 from shoptrail.operators.uploads import accepted_rows, unpack_uploads
 from shoptrail.plans.loading.uploads import read_payloads
+from shoptrail.runtime import in_parallel
 from shoptrail.sources import files
 from shoptrail.sources.scratch import materialize, output_folder
 from shoptrail.sources.tables import append_new_rows, read_actions, read_stored, replace_partitions, replace_table
-from shoptrail.spark import in_parallel
 
 _KEY = ["action_day", "category_id"]
 

@@ -10,10 +10,10 @@ from shoptrail.functions.actions import action_second, has_session
 from shoptrail.functions.numbers import has_bad_entry
 from shoptrail.functions.times import day_text, time_text
 from shoptrail.operators.sequences import timed
+from shoptrail.runtime import in_parallel
 from shoptrail.sources.schemas import ACTION, ID_LISTS
 from shoptrail.sources.scratch import output_folder
 from shoptrail.sources.tables import read_actions, read_users, replace_table
-from shoptrail.spark import in_parallel
 
 
 def clean_actions(actions: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import exact_seconds, parse_time, time_text
 from shoptrail.operators.uploads import accepted_rows, rejected_rows, unpack_uploads, with_elements
+from shoptrail.runtime import in_parallel
 from shoptrail.sources.schemas import ACTION
 from shoptrail.sources.scratch import materialize, output_folder
 from shoptrail.sources.tables import append_new_rows, file_by_date, read_table, restore_dates
-from shoptrail.spark import in_parallel
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

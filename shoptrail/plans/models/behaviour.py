@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import kind_counts
 from shoptrail.operators.sequences import session_steps, timed, with_next_step
 from shoptrail.operators.sessions import summarize_sessions
+from shoptrail.runtime import in_parallel
 from shoptrail.sources.scratch import materialize, materialize_and_measure
 from shoptrail.sources.tables import read_actions
-from shoptrail.spark import in_parallel
 
 _SIZES = ("visit_length", "step_length", "search_rows", "click_rows", "order_rows")
 _RHYTHMS = ("pause_length", "pause_spread", "page_repeats")

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.frames import union_all
 from shoptrail.plans.tasks.params import Task, parse_id, parse_tasks
 from shoptrail.sources.tables import read_table
-from shoptrail.spark import union_all
 
 GROUP_SIZE = 63
 

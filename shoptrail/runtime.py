@@ -1,12 +1,11 @@
-"""Session set-up and small helpers for running Spark actions."""
+"""The Spark session: building it, reading its settings and running actions on it."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # No result depends on these settings; the jobs run on any session.
 DEFAULT_SETTINGS = {
@@ -40,20 +39,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all the files that a frame is computed from. An input of unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))
-
-
-def is_plain_scan(rows: DataFrame) -> bool:
-    """Whether a frame reads one table and only selects, filters or explodes its rows."""
-    step = rows._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter", "Generate"):
-        step = step.child()
-    return step.nodeName() == "LogicalRelation"
-
-
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""
@@ -70,22 +55,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for the length of a block. A lost part is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def in_parallel(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)

@@ -11,12 +11,14 @@ from contextlib import closing, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.runtime import runs_on_one_machine
 from shoptrail.sources.results import RESULT_TABLES
 from shoptrail.sources.schemas import TASK, ddl
-from shoptrail.spark import runs_on_one_machine
 
 _PREFIX = "spark.shoptrail.jdbc."
 _TABLES = {**RESULT_TABLES, "analysis_task": TASK}
+# The only table without a fixed number of rows per task, and so the only one that needs many connections.
+_LARGE_TABLE = "session_detail"
 
 # Without a URL: the Derby that ships with Spark, in memory and visible to this process alone.
 _EMBEDDED_URL = "jdbc:derby:memory:shoptrail;create=true"
@@ -56,8 +58,7 @@ class Database:
         if not task_ids:
             return self._spark.createDataFrame([], ddl(_TABLES[table]))
         parts = [self._of_tasks(task_ids)]
-        if table == "session_detail":
-            # The only table without a fixed number of rows per task is read over all connections.
+        if table == _LARGE_TABLE:
             part = f"COALESCE(ABS(MOD({self._quote('page_id')}, {self._connections})), 0)"
             parts = [f"{parts[0]} AND {part} = {number}" for number in range(self._connections)]
         rows = self._spark.read.jdbc(self._url, table, predicates=parts, properties=self._properties)
@@ -70,7 +71,8 @@ class Database:
     def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
         """A new table that holds `rows` for the length of the block. Creates `table` if it is missing."""
         rows = rows.select(*_TABLES[table])
-        numbered = rows.repartition(self._connections).withColumn("row_id", F.monotonically_increasing_id())
+        connections = self._connections if table == _LARGE_TABLE else 1
+        numbered = rows.repartition(connections).withColumn("row_id", F.monotonically_increasing_id())
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
         self._write(rows.limit(0), table, "ignore")
         self._write(numbered.limit(0), staging, "error")

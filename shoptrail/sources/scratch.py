@@ -8,8 +8,9 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from shoptrail.frames import is_plain_scan
+from shoptrail.runtime import runs_on_one_machine
 from shoptrail.sources.files import make_transient_folder
-from shoptrail.spark import is_plain_scan, runs_on_one_machine
 
 
 def shared_folder(spark: SparkSession) -> str:

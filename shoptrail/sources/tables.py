@@ -1,6 +1,7 @@
 """Readers for the input tables, and the by-date layout in which actions are stored.
 
-A table is `<data_dir>/<name>.parquet`: one file, or a folder that may be partitioned.
+A table is `<data_dir>/<name>.parquet`: one file, or a folder that may be partitioned. For batch
+jobs, a `data_dir` of `catalog:<database>` names tables in Spark's catalog instead.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.sources import files
 from shoptrail.sources.schemas import INPUT_TABLES, ddl
 
+_CATALOG = "catalog:"
 _DAY_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -19,6 +21,9 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which spares Spark a pass over the file footers."""
     columns = INPUT_TABLES[name]
+    if str(data_dir).startswith(_CATALOG):
+        table = spark.table(f"{data_dir.removeprefix(_CATALOG)}.{name}")
+        return table.selectExpr(*[f"cast({column} as {kind}) as {column}" for column, kind in columns.items()])
     return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, name)).selectExpr(*columns)
 
 

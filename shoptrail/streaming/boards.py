@@ -7,13 +7,13 @@ A new board is therefore made from the old one and the batch's changed counts al
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.frames import cached
 from shoptrail.functions.actions import is_search, kind_counts
 from shoptrail.functions.times import HOUR, MINUTE, date_hour_text, floor_to, time_text
 from shoptrail.operators.categories import BOARD_SIZE, COUNTS, category_counts, leading_first
 from shoptrail.operators.ranking import top_overall, top_per_group
 from shoptrail.operators.sequences import timed
 from shoptrail.sources.tables import read_actions, read_users
-from shoptrail.spark import cached
 from shoptrail.streaming.runner import StreamJob
 
 _TREND_STEP = 15 * MINUTE

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.frames import cached
 from shoptrail.operators.uploads import accepted_rows, rejected_rows, unpack_uploads
+from shoptrail.runtime import in_parallel
 from shoptrail.sources.tables import file_by_date, read_stored, replace_partitions
-from shoptrail.spark import cached, in_parallel
 from shoptrail.streaming.runner import StreamJob
 
 

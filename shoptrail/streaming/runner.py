@@ -5,12 +5,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.runtime import overridden, runs_on_one_machine, shuffle_partitions
 from shoptrail.sources import files
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.schemas import INPUT_TABLES, ddl
 from shoptrail.sources.scratch import output_folder
 from shoptrail.sources.tables import table_path
-from shoptrail.spark import overridden, runs_on_one_machine, shuffle_partitions
 
 # A backlog is worked off in at least this many batches, so that a stop costs only a part of the work.
 BACKLOG_BATCHES = 3

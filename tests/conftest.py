@@ -3,7 +3,7 @@ from itertools import count
 
 import pytest
 
-from shoptrail.spark import build_session, overridden
+from shoptrail.runtime import build_session, overridden
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 

@@ -6,7 +6,14 @@ from math import floor
 from pyspark.sql import functions as F
 
 from shoptrail.functions.json_text import document_value, parse_document
-from shoptrail.functions.numbers import has_bad_entry, list_ids, parse_integer, share_in_hundredths, strip_end_commas
+from shoptrail.functions.numbers import (
+    has_bad_entry,
+    id_count,
+    list_ids,
+    parse_integer,
+    share_in_hundredths,
+    strip_end_commas,
+)
 from shoptrail.functions.records import build_record, get_field, has_field, set_field
 from shoptrail.functions.times import date_hour_text, day_text, parse_time, time_text
 from tests.support import values
@@ -44,6 +51,7 @@ def test_integers(spark):
 
 def test_id_lists(spark):
     check(spark, list_ids, {"3,1,3": [3, 1, 3], f",, 5 ,x,{2**63},-2,": [5, -2], "": [], "1 2": [], None: None})
+    check(spark, id_count, {"3,1,3": 3, f",, 5 ,x,{2**63},-2,": 2, "": 0, None: None})
     check(spark, has_bad_entry, {"1, 2": False, None: False, "": True, "1,": True, "1,,2": True, str(2**63): True})
     check(spark, strip_end_commas, {",,5,": ",5", ",": "", ",,": "", ",,,": ",", "5,\n": "5,\n"})
 

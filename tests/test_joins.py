@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup, repeated_lookup
+from shoptrail.runtime import overridden
 from shoptrail.sources.scratch import materialize, rereadable
-from shoptrail.spark import overridden
 from tests.support import rows
 
 

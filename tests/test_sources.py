@@ -4,12 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from shoptrail.runtime import overridden
 from shoptrail.sources import scratch
 from shoptrail.sources.database import Database
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.results import RESULT_TABLES, FolderResults
 from shoptrail.sources.schemas import ddl
-from shoptrail.spark import overridden
 from tests.support import rows
 
 TABLE = "session_random_extract"

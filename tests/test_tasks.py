@@ -7,12 +7,14 @@ import pytest
 
 from shoptrail.plans.sessions.traffic import session_length_histogram
 from shoptrail.plans.tasks.groups import GROUP_SIZE
-from shoptrail.plans.tasks.matching import action_date_range, filtered_sessions
+from shoptrail.plans.tasks.matching import action_date_range, filtered_actions, filtered_sessions
 from shoptrail.plans.tasks.reports import session_aggr_stat, session_detail_extract, session_random_extract
 from shoptrail.plans.tasks.runs import run_all_tasks, run_task, task_results_to_database
 from shoptrail.plans.tasks.sampling import draw_sessions, hour_quotas
+from shoptrail.sources.database import Database
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.results import FolderResults
+from shoptrail.sources.tables import read_table
 from tests.support import action, assert_as_stated, file_names, query, rows, task
 
 USERS = [
@@ -164,3 +166,15 @@ def test_the_database_run_repeats_and_ignores_unknown_tasks(spark, shop):
     for _ in range(2):
         assert rows(task_results_to_database(spark, data_dir, task_id=77)) == [(77, 5, "a'", 2, 2, 2, 1)]
     assert rows(task_results_to_database(spark, data_dir, task_id=404)) == []
+
+
+def test_a_task_filed_in_the_database_needs_no_task_table(spark, shop):
+    Database(spark).store_tasks(read_table(spark, shop(analysis_task=[task(78)]), "analysis_task"))
+    data_dir = shop(user_visit_action=[action("a", click_category_id=5)], user_info=USERS)
+    assert rows(task_results_to_database(spark, data_dir, task_id=78, copy_tasks=False)) == [(78, 5, "a", 1, 1, 1, 1)]
+
+
+def test_inputs_can_be_tables_of_a_catalog(spark, small_dir, no_broadcast):
+    for name in ("analysis_task", "user_visit_action", "user_info"):
+        read_table(spark, small_dir, name).createOrReplaceGlobalTempView(name)
+    assert_as_stated(filtered_actions(spark, "catalog:global_temp"), small_dir, "filtered_actions")
