@@ -16,7 +16,7 @@ from shoptrail.runtime import shuffle_partitions
 from shoptrail.sources.scratch import materialize
 
 # The most items in a narrow basket, and the most that one task takes of a wide one.
-NARROW_ITEMS = 256
+NARROW_ITEMS = 64
 
 
 def clicked_baskets(actions: DataFrame) -> DataFrame:
@@ -47,7 +47,12 @@ def shared_baskets(baskets: DataFrame, *, best: int | None = None, narrow_items:
     members = wide.select("basket", "weight", F.explode("items").alias("item"))
     classes = materialize(_interchangeable_items(members))
     overlaps = materialize(_delegate_overlaps(members, classes, narrow_items))
-    both = _add_overlaps(narrow_counts, classes, overlaps).unionByName(_wide_partners(classes, overlaps, best))
+    wide_counts = _wide_partners(classes, overlaps, best)
+    if best is None:
+        both = narrow_counts.unionByName(wide_counts)
+        return both.groupBy("item", "partner").agg(F.sum("together").alias("together"))
+    # A partner from a narrow basket may be missing among the best of the wide ones, so it is completed first.
+    both = _add_overlaps(narrow_counts, classes, overlaps).unionByName(wide_counts)
     return both.groupBy("item", "partner").agg(F.max("together").alias("together"))
 
 

@@ -28,7 +28,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 
     `how` is inner, left, left_semi or left_anti. The dimension is broadcast if the files it is
     computed from, or else its own written files, are within the session's broadcast limit.
-    Beyond that both sides are shuffled, with the hot keys of the facts salted.
+    Beyond that both sides are shuffled, with the hot keys of the facts salted. A dimension that
+    can outgrow its inputs must be materialized first, so that its own size is what is checked.
     """
     limit, size = broadcast_limit(facts.sparkSession), input_bytes(dimension)
     if 0 < limit < size:

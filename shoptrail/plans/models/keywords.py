@@ -53,7 +53,7 @@ def keyword_category_classifier(spark: SparkSession, data_dir: str, *, test_from
         .withColumn("text", F.lower(F.trim("keyword")))
     )
     training = examples.where("train_examples > 0")
-    votes = (
+    votes = materialize(
         training.withColumn("token", _each_token())
         .groupBy("token", "label")
         .agg(F.sum("train_examples").alias("seen"))

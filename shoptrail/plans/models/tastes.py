@@ -91,7 +91,7 @@ def user_category_recommendations(
 
     # A shelf is one place in one segment's ranking, as a single join key.
     shelf = F.col("place") * segments + F.col("segment")
-    shelves = _segment_rankings(users, clicked).select(shelf.alias("shelf"), "category_id", "score")
+    shelves = materialize(_segment_rankings(users, clicked).select(shelf.alias("shelf"), "category_id", "score"))
     reach = users.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("categories") + slots)))
     offers = lookup(reach.select("user_id", shelf.alias("shelf")), shelves, "shelf")
     unseen = offers.join(clicked, ["user_id", "category_id"], "left_anti")

@@ -13,6 +13,7 @@ from shoptrail.functions.times import HOUR, MINUTE, date_hour_text, floor_to, ti
 from shoptrail.operators.categories import BOARD_SIZE, COUNTS, category_counts, leading_first
 from shoptrail.operators.ranking import top_overall, top_per_group
 from shoptrail.operators.sequences import timed
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_actions, read_users
 from shoptrail.streaming.runner import StreamJob
 
@@ -72,7 +73,7 @@ def stream_hourly_city_traffic(
     The stored table is the job's only state: each batch's counts are added to it exactly once.
     """
     job = StreamJob(spark, "stream_hourly_city_traffic", output_dir, every)
-    cities = read_users(spark, data_dir, "city").where("city <> ''")
+    cities = materialize(read_users(spark, data_dir, "city").where("city <> ''"))
     key = ["date_hour", "city"]
     table = job.table("city_traffic", key, city_traffic(read_actions(spark, data_dir), cities))
 

@@ -17,6 +17,7 @@ from shoptrail.plans.tasks.groups import read_task
 from shoptrail.plans.tasks.lengths import length_shares
 from shoptrail.plans.tasks.matching import DEFAULT_TASK_ID, passing_sessions, passing_users, session_parts
 from shoptrail.sources.results import FolderResults
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.runner import StreamJob
 
@@ -63,7 +64,7 @@ def stream_session_aggr_stat(
     def tallies(states: DataFrame, weight: int) -> DataFrame:
         return length_tallies(passing_sessions(group.per_task(states)), "task_id", "user_id", weight=weight)
 
-    users = passing_users(read_table(spark, data_dir, "user_info"), group)
+    users = materialize(passing_users(read_table(spark, data_dir, "user_info"), group))
     sessions = session_parts(job.read(data_dir, "user_visit_action"), group)
     table = job.table("session_in_range", ["session_id"], sessions)
     counts = job.table("length_count", ["task_id"], sum_tallies(tallies(table.read(), 1), "task_id"))

@@ -17,6 +17,7 @@ from shoptrail.sources.results import FolderResults
 from shoptrail.sources.tables import read_table
 from tests.support import action, assert_as_stated, file_names, query, rows, task
 
+# Made up for the tests. The second city holds characters that would be syntax in SQL text.
 USERS = [
     {"user_id": 1, "age": 30, "professional": "cook", "city": "Aby", "sex": "male"},
     {"user_id": 2, "age": 31, "professional": "", "city": "O'Neil ${java.home}\\", "sex": "female"},
