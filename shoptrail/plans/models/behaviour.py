@@ -17,7 +17,9 @@ from shoptrail.sources.scratch import materialize, materialize_and_measure
 from shoptrail.sources.tables import read_actions
 
 _SIZES = ("visit_length", "step_length", "search_rows", "click_rows", "order_rows")
-_RHYTHMS = ("pause_length", "pause_spread", "page_repeats")
+_RHYTHMS = ("pause_length", "pause_spread", "instant_steps", "page_repeats")
+# Stands for a missing page, so that such an action still takes part in the rhythm.
+_NO_PAGE = -1
 
 _KMEANS_RUNS = 3
 # Sessions farther out than this in a first fit do not shape what counts as normal.
@@ -62,12 +64,13 @@ def session_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     actions = read_actions(spark, data_dir)
     rhythms = (
-        with_next_step(session_steps(timed(actions), "page_id"))
+        with_next_step(session_steps(timed(actions).fillna(_NO_PAGE, "page_id"), "page_id"))
         .withColumn("pause", F.expr("log1p(next_second - second)"))
         .groupBy("session_id")
         .agg(
             F.avg("pause").alias("pause_length"),
             F.stddev_pop("pause").alias("pause_spread"),
+            F.expr("log1p(count_if(next_second - second <= 1)) as instant_steps"),
             F.expr("log1p(count_if(item = next_item)) as page_repeats"),
         )
     )

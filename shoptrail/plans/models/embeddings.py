@@ -1,48 +1,49 @@
 """Vectors that place products near those that visitors click around them."""
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup
-from shoptrail.operators.ranking import with_position
+from shoptrail.operators.joins import repeated_lookup
 from shoptrail.plans.graphs.products import click_edges
-from shoptrail.sources.scratch import materialize, materialize_and_measure
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_actions
 
 
 def product_embeddings(
-    spark: SparkSession, data_dir: str, *, dimensions: int = 24, iterations: int = 5, seed: int = 0
+    spark: SparkSession, data_dir: str, *, dimensions: int = 32, steps: int = 3, seed: int = 0
 ) -> DataFrame:
-    """A unit vector for each product that some session clicks next to another product.
+    """A unit vector for each clicked product; the dot product of two says how alike the products are.
 
-    The dot product of two vectors says how alike the products are. The vectors factorise the matrix
-    of neighbouring clicks by alternating least squares, which keeps the model on the executors
-    however large the catalogue is. `neighbour_clicks` is the evidence behind a vector.
+    Each product starts in a random direction and then, step by step, turns to the mean of the
+    products clicked just before and after it (iterated random projection, Chen et al., 2019). A step
+    is one join and one sum, so the model is never held in one place. `neighbour_clicks` is the
+    evidence behind a vector: at 0 the product keeps its random direction and resembles no other.
     """
-    edges = materialize(click_edges(read_actions(spark, data_dir)))
-    contexts = edges.selectExpr("stack(2, source, target, target, source) as (product_id, context)", "weight")
-    evidence = contexts.groupBy("product_id").agg(F.sum("weight").alias("neighbour_clicks"))
-    # The factorisation takes 32-bit ids only.
-    products, found = materialize_and_measure(with_position(evidence, ["product_id"], "id"), products=F.count("*"))
-    if not found["products"]:
-        return products.drop("id").withColumn("embedding", F.array().cast("array<float>"))
-
-    numbered = lookup(contexts, products.selectExpr("product_id", "id as user"), "product_id")
-    numbered = lookup(numbered, products.selectExpr("product_id as context", "id as item"), "context")
-    ratings = numbered.groupBy("user", "item").agg(F.log1p(F.sum("weight")).alias("rating"))
-    blocks = spark.sparkContext.defaultParallelism
-    model = ALS(
-        rank=dimensions,
-        maxIter=iterations,
-        implicitPrefs=True,
-        alpha=40.0,
-        regParam=0.1,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=seed,
-    ).fit(ratings)
-    vectors = model.itemFactors.withColumn("length", F.expr("sqrt(aggregate(features, 0D, (sum, x) -> sum + x * x))"))
-    return products.join(vectors, "id").selectExpr(
-        "product_id", "neighbour_clicks", "transform(features, x -> float(x / greatest(length, 1e-30))) as embedding"
-    )
+    actions = read_actions(spark, data_dir)
+    products = actions.selectExpr("click_product_id as source").dropna().distinct()
+    both_ways = "stack(2, source, target, target, source) as (source, target)"
+    loops = products.selectExpr("source", "source as target", "1L as weight")
+    links = materialize(click_edges(actions).selectExpr(both_ways, "weight").union(loops))
+
+    axes = [f"axis_{number}" for number in range(dimensions)]
+    signs = [f"if(xxhash64({seed:d}, source, '{axis}') < 0, -1D, 1D) as {axis}" for axis in axes]
+    vectors = _unit_length(links.where("source = target").selectExpr("source", "0L as neighbour_clicks", *signs), axes)
+    with repeated_lookup(links, "source") as follow_links:
+        for _ in range(steps):
+            sums = (
+                follow_links(vectors)
+                .groupBy(F.expr("target as source"))
+                .agg(
+                    F.expr("sum(weight) - 1 as neighbour_clicks"),
+                    *[F.expr(f"sum(weight * {axis}) as {axis}") for axis in axes],
+                )
+            )
+            vectors = _unit_length(sums, axes)
+        embedding = F.array(*axes).cast("array<float>").alias("embedding")
+        return materialize(vectors.select(F.col("source").alias("product_id"), "neighbour_clicks", embedding))
+
+
+def _unit_length(vectors: DataFrame, axes: list[str]) -> DataFrame:
+    squares = " + ".join(f"{axis} * {axis}" for axis in axes)
+    measured = vectors.withColumn("length", F.expr(f"greatest(sqrt({squares}), 1e-30D)"))
+    return measured.selectExpr("source", "neighbour_clicks", *[f"{axis} / length as {axis}" for axis in axes])

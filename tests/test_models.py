@@ -186,12 +186,13 @@ def test_anomaly_scores_catch_a_robot_within_all_fixed_limits(spark, medium_dir,
 def test_nearest_products_share_a_category_that_the_model_never_saw(spark, medium_dir):
     found = rows(product_embeddings(spark, medium_dir), "product_id", "embedding")
     category = dict(query(medium_dir, PRODUCT_CATEGORIES))
+    assert [product for product, _ in found] == sorted(category.keys() - {None})
     labels = np.array([str(category[product]) for product, _ in found])
     vectors = np.array([vector for _, vector in found])
     assert np.linalg.norm(vectors, axis=1) == pytest.approx(1, abs=1e-4)
     nearest = (vectors @ vectors.T - 2 * np.eye(len(found))).argmax(axis=1)
     chance = sum((count / len(found)) ** 2 for count in Counter(labels).values())
-    assert np.mean(labels[nearest] == labels) >= 10 * chance
+    assert np.mean(labels[nearest] == labels) >= 30 * chance
 
 
 @pytest.mark.parametrize("model", [session_anomaly_scores, product_embeddings], ids=lambda model: model.__name__)
