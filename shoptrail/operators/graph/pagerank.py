@@ -1,6 +1,12 @@
-"""Weighted PageRank with a bound on every node's relative error."""
+"""Weighted PageRank with a bound on every node's relative error.
+
+Every node is given 1, plus the damped share of what flows in. A node without outgoing edges
+would give its score to all nodes evenly. That scales all scores alike, so it is left out, and
+the scores are scaled to a sum of 1 at the end.
+"""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +18,9 @@ _STEPS_PER_CHECK = 4
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Each `node` with its `in_weight`, `out_weight` and `score`; the scores sum to 1.
+    """Each `node` with its `in_weight`, `out_weight` and `score`, the last within a relative `tolerance`.
 
-    `edges` has one row per `source` and different `target`, with a `weight`. A node without
-    outgoing edges gives its score to all nodes evenly. That only raises the share that every node
-    gets anyway, which scales all scores alike, so it is left out and the scores are scaled at the end.
+    `edges` has one row per `source` and different `target`, with a `weight`.
     """
     edges = materialize(edges)
     ends = edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) as (node, in_weight, out_weight)")
@@ -24,6 +28,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
         ends.groupBy("node").agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight")),
         nodes=F.count("*"),
         weight=F.sum("in_weight"),
+        givers=F.expr("count_if(out_weight > 0)"),
+        weight_into_givers=F.expr("sum(if(out_weight > 0, in_weight, 0))"),
     )
     if not graph["nodes"]:
         return nodes.withColumn("score", F.lit(0.0))
@@ -32,26 +38,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     # A loop that carries nothing keeps every node in the result and hands it its previous score.
     loops = nodes.selectExpr("node as source", "node as target", "0D as share")
     links = weighed.selectExpr("source", "target", "weight / out_weight as share").union(loops)
+    # The first guess is the balance in which every unit of weight carries the same flow.
+    flow = damping * graph["givers"] / (graph["weight"] - damping * graph["weight_into_givers"])
+    scores = nodes.withColumn("score", 1 + F.col("in_weight") * flow)
     # A change echoes through later steps, but adds up to no more than this many times its size.
     echo = math.log((1 - damping) / graph["nodes"], damping) + 2 / (1 - damping)
-    scores = nodes.selectExpr("node", "double(in_weight) as score")
-    scale = graph["nodes"] / (1 - damping) / graph["weight"]
+
     with repeated_lookup(links, "source") as follow_links:
         while True:
-            scores = scores.withColumn("score", F.col("score") * scale)
             for _ in range(_STEPS_PER_CHECK):
-                scores = (
-                    follow_links(scores.selectExpr("node as source", "score"))
-                    .groupBy(F.expr("target as node"))
-                    .agg(
-                        F.expr(f"1 + {damping!r}D * sum(score * share) as score"),
-                        F.expr("max(if(source = target, score, null)) as previous"),
-                    )
-                )
-            scores, step = materialize_and_measure(
+                scores = _step(scores, follow_links, damping)
+            scores, last = materialize_and_measure(
                 scores, total=F.sum("score"), before=F.sum("previous"), change=F.expr("max(abs(1 - previous / score))")
             )
-            if step["change"] * echo <= tolerance:
-                return nodes.join(scores.select("node", (F.col("score") / step["total"]).alias("score")), "node")
+            if last["change"] * echo <= tolerance:
+                return nodes.join(scores.select("node", (F.col("score") / last["total"]).alias("score")), "node")
             # Jump to the total at which what a step adds equals what it loses.
-            scale = graph["nodes"] / (graph["nodes"] + step["before"] - step["total"])
+            balance = graph["nodes"] / (graph["nodes"] + last["before"] - last["total"])
+            scores = scores.withColumn("score", F.col("score") * balance)
+
+
+def _step(scores: DataFrame, follow_links: Callable[[DataFrame], DataFrame], damping: float) -> DataFrame:
+    return (
+        follow_links(scores.selectExpr("node as source", "score"))
+        .groupBy(F.expr("target as node"))
+        .agg(
+            F.expr(f"1 + {damping}D * sum(score * share) as score"),
+            F.expr("max(if(source = target, score, null)) as previous"),
+        )
+    )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.frames import cached
 from shoptrail.operators.uploads import accepted_rows, rejected_rows, unpack_uploads
-from shoptrail.runtime import in_parallel
 from shoptrail.sources.tables import file_by_date, read_stored, replace_partitions
 from shoptrail.streaming.runner import StreamJob
 
@@ -28,11 +27,8 @@ def stream_upload_ingest(
     def store(batch: DataFrame, name: str) -> None:
         with cached(batch.withColumn("load", F.lit(name))) as load:
             accepted = file_by_date(accepted_rows(load)).hint("rebalance", "date")
-            in_parallel(
-                spark,
-                lambda: replace_partitions(accepted, action_path, "date", "load"),
-                lambda: replace_partitions(rejected_rows(load).hint("rebalance"), quarantine_path, "load"),
-            )
+            replace_partitions(accepted, action_path, "date", "load")
+            replace_partitions(rejected_rows(load).hint("rebalance"), quarantine_path, "load")
 
     job.run_batches(rows, store)
     return (
