@@ -69,6 +69,9 @@ def stream_session_aggr_stat(
     table = job.table("session_in_range", ["session_id"], sessions)
     counts = job.table("length_count", ["task_id"], sum_tallies(tallies(table.read(), 1), "task_id"))
 
+    def publish() -> None:
+        results.replace("session_aggr_stat", group.ids, length_shares(counts.read(), group))
+
     def store(changed: DataFrame, name: str) -> None:
         table.upsert(name, changed)
         new, old = table.changes(name)
@@ -76,9 +79,12 @@ def stream_session_aggr_stat(
         by_user = sum_tallies(tallies(new, 1).unionByName(tallies(old, -1)), "task_id", "user_id")
         difference = by_user.join(users, "user_id", "left_semi").drop("user_id")
         counts.replace(name, sum_tallies(difference.unionByName(counts.read()), "task_id"))
-        results.replace("session_aggr_stat", group.ids, length_shares(counts.read(), group))
+        publish()
 
     job.run_batches(sessions, store)
+    if not counts.loads:
+        # No file has landed yet, so no batch has written the task's row of zeros.
+        publish()
     return results.read("session_aggr_stat", group.ids)
 
 

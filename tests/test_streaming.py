@@ -12,8 +12,9 @@ from shoptrail.streaming.boards import stream_top_categories
 from shoptrail.streaming.runner import BACKLOG_BATCHES, StreamJob
 from shoptrail.streaming.sessions import stream_unpaid_orders
 from tests.odd_tables import odd_tables
-from tests.support import action, assert_as_stated, rows, write_file
+from tests.support import action, assert_as_stated, rows, task, write_file
 
+STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_TABLES = ("user_visit_action", "action_upload")
 
 
@@ -31,7 +32,7 @@ def wait_for(condition):
         time.sleep(0.1)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+@pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_batch_stored_just_before_a_stop_counts_once(spark, odd_dir, tmp_path, output_dir, monkeypatch, name):
     tables, data_dir = odd_tables(), str(tmp_path / "live")
     for table in tables.keys() - STREAMED_TABLES:
@@ -60,6 +61,15 @@ def test_a_batch_stored_just_before_a_stop_counts_once(spark, odd_dir, tmp_path,
     assert_as_stated(JOBS[name](spark, data_dir, output_dir=output_dir), odd_dir, name)
 
 
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_job_can_start_before_any_file_has_landed(spark, empty_dir, tmp_path, name):
+    write_file(tmp_path / "analysis_task.parquet", "analysis_task", [task(2)])
+    write_file(tmp_path / "user_info.parquet", "user_info", [])
+    for table in STREAMED_TABLES:
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert_as_stated(JOBS[name](spark, str(tmp_path)), empty_dir, name, may_be_empty=True)
+
+
 def test_a_lone_file_is_replayed_in_several_batches_and_only_once(spark, small_dir, output_dir):
     boards = [rows(stream_top_categories(spark, small_dir, output_dir=output_dir)) for _ in range(2)]
     assert boards[0] == boards[1]
