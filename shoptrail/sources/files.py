@@ -1,6 +1,7 @@
 """Folder listings through Hadoop's file system API, so that any path Spark can write will do."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,13 @@ def file_size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def write_new(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name under `parent`. That folder alone goes when the application ends."""
     path = f"{parent}/shoptrail-{uuid.uuid4().hex}"
