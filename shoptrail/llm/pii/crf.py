@@ -57,8 +57,13 @@ def beliefs(graph: Graph, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
     return _softmax(gathered), joint / joint.sum(axis=(1, 2), keepdims=True)
 
 
-def fit(graph: Graph, truth: np.ndarray, start: Weights, *, steps: int = 60, penalty: float = 0.3) -> Weights:
-    """Climb the penalised likelihood of the true labels by AdaGrad, with beliefs in place of exact marginals."""
+def fit(
+    graph: Graph, truth: np.ndarray, start: Weights, agreeing: Sequence[int], *, steps: int = 60, penalty: float = 0.3
+) -> Weights:
+    """Climb the penalised likelihood of the true labels by AdaGrad, with beliefs in place of exact marginals.
+
+    The `agreeing` kinds of edge learn one weight for any two equal labels, so repetition alone favours none.
+    """
     weights = Weights(*(part.copy() for part in start))
     squares = [np.full(part.shape, 1e-8) for part in weights]
     observed = np.eye(weights.unary.shape[1])[truth]
@@ -71,6 +76,8 @@ def fit(graph: Graph, truth: np.ndarray, start: Weights, *, steps: int = 60, pen
             _sum_by(graph.features[:, 1], (observed - expected)[graph.features[:, 0]], len(weights.unary)),
             _sum_by(kind, pair_surprise, len(weights.pairwise)).reshape(weights.pairwise.shape),
         )
+        for tied in agreeing:
+            gradients[1][tied] = np.trace(gradients[1][tied]) * np.eye(observed.shape[1])
         for part, gradient, square in zip(weights, gradients, squares):
             gradient -= penalty * part
             square += gradient**2

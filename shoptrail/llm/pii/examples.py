@@ -17,18 +17,67 @@ from shoptrail.llm.pii.rules import Span, passes_luhn
 from shoptrail.llm.tasks import decoded
 
 # Sentences with slots. A slot that names a kind after the colon is personal data of that kind.
-_NAMING = ("{title} {last:name} agreed.", "We met {title} {first:name} {last:name} there.", "Dear {first:name},",
-           "My name is {first:name} {last:name}.", "Name: {first:name} {last:name}", "Write to {email:email} soon.")
-_CALLING = ("Call {local:phone} today.", "Phone: {local:phone}", "Tel. {local:phone}", "My mobile is {local:phone}.",
-            "Telefon {local:phone}", "Téléphone : {local:phone}", "Teléfono {local:phone}", "Fax {local:phone}",
-            "Please call me at {local:phone}.", "{phone:phone}", "It is {phone:phone} now.", "Use {phone:phone}.")
-_PAYING = ("Paid with {card:card}.", "{card:card}", "Card number: {mistyped:card}", "Visa {mistyped:card} was declined.")
-_IMPERSONAL = ("Order {number} has shipped.", "Invoice no. {number}", "ISBN {number}", "It cost {number} in all.",
-               "Since {year} it has grown.", "Updated on {date}.", "Dear Customer,", "Dear Sir or Madam,",
-               "Dear Friends,", "The file name is Report.")
+_NAMING = (
+    "{title} {last:name} agreed.",
+    "We met {title} {first:name} {last:name} there.",
+    "Dear {first:name},",
+    "My name is {first:name} {last:name}.",
+    "Name: {first:name} {last:name}",
+    "Write to {email:email} soon.",
+    "{email:email}",
+)
+_CALLING = (
+    "Call {local:phone} today.",
+    "Please call me at {local:phone}.",
+    "Phone: {local:phone}",
+    "Tel. {local:phone}",
+    "My mobile is {local:phone}.",
+    "Fax {local:phone}",
+    "Telefon {local:phone}",
+    "Téléphone : {local:phone}",
+    "Teléfono {local:phone}",
+    "It is {phone:phone} now.",
+    "Use {phone:phone}.",
+    "{phone:phone}",
+)
+_PAYING = (
+    "Paid with {card:card}.",
+    "{card:card}",
+    "Card number: {mistyped:card}",
+    "Visa {mistyped:card} was declined.",
+)
+_ADDRESSING_NOBODY = (
+    "Dear {role},",
+    "Dear {role} {unit},",
+    "The file name is {thing}.",
+    "The product name is {thing} {model}.",
+    "The host name is {thing}.",
+    "Product Name: {thing} {model}",
+    "Project Name: {thing}",
+    "For {topic} matters there is {desk:email}.",
+    "All {topic} mail goes to {desk:email}",
+)
+_COUNTING = (
+    "Order {number} has shipped.",
+    "Invoice no. {number}",
+    "ISBN {number}",
+    "It cost {number} in all.",
+    "Since {year} it has grown.",
+    "Updated on {date}.",
+)
 # Sentences that say nothing about what stands in them. Only a skip edge can tell.
-_NEUTRAL = ("Then {} came up again.", "It was {} after all.", "We asked about {} twice.", "{} is on the list.",
-            "Nothing from {} so far.", "See {} above.", "Again: {}")
+_NEUTRAL = (
+    "Then {} came up again.",
+    "It was {} after all.",
+    "We asked about {} twice.",
+    "{} is on the list.",
+    "Nothing from {} so far.",
+    "See {} above.",
+    "Again: {}",
+)
+# Capitalised words that stand where a name could, and name nobody.
+_ROLES = ("All", "Colleagues", "Customer", "Editor", "Friends", "Madam", "Members", "Reader", "Sales", "Sir", "User")
+_UNITS = ("Committee", "Department", "Office", "Service", "Team")
 _PHONE_LAYOUTS = ("({}) {}-{}", "{}-{}-{}", "{}.{}.{}", "{} {} {}", "{}{}{}")
 
 
@@ -65,16 +114,19 @@ def _write_into(text: str, draw: random.Random) -> Example:
 
 def _story(draw: random.Random) -> list[str]:
     """One telling mention, neutral ones of the same thing, and sentences about nobody."""
-    telling = draw.choice(draw.choice([_NAMING, _CALLING, _PAYING]))
+    telling = draw.choice(draw.choice([_NAMING, _CALLING, _PAYING, _ADDRESSING_NOBODY]))
     if telling in _NAMING:
         echoes = [slot for slot in ("{first:name}", "{last:name}") if slot in telling or "{email" in telling]
         echoes.append(" ".join(echoes))
+    elif telling in _ADDRESSING_NOBODY:
+        echoes = [slot for slot in ("{role}", "{unit}", "{thing}", "{model}") if slot in telling] or ["{thing}"]
+        echoes.append(" ".join(echoes))
     elif telling in _CALLING:
         echoes = ["{relaid:phone}", "{bare:phone}"]
     else:
         echoes = ["{ending:card}" if "{card" in telling else "{mistyped:card}"]
-    mentions = [*draw.choices(echoes, k=draw.randint(0, 2)), draw.choice(["{other}", "{year}"])]
-    return [telling, draw.choice(_IMPERSONAL), *(draw.choice(_NEUTRAL).format(mention) for mention in mentions)]
+    mentions = [*draw.choices(echoes, k=draw.randint(0, 2)), *[draw.choice(["{other}", "{year}"])] * draw.randint(1, 3)]
+    return [telling, draw.choice(_COUNTING), *(draw.choice(_NEUTRAL).format(mention) for mention in mentions)]
 
 
 def _made_up_values(draw: random.Random) -> dict[str, str]:
@@ -85,11 +137,18 @@ def _made_up_values(draw: random.Random) -> dict[str, str]:
         return "".join(draw.choice("bdfgklmnprstv") + draw.choice("aeiou") for _ in range(draw.randint(2, 4)))
 
     first, last, phone, account = name(), name(), [digits(3), digits(3), digits(4)], "4" + digits(14)
+    topic = name()
     check = next(digit for digit in range(10) if passes_luhn(f"{account}{digit}"))
     return {
         "title": draw.choice(TITLES) + draw.choice(["", "."]),
         "first": first.title(),
         "last": last.title(),
+        "role": draw.choice(_ROLES),
+        "unit": draw.choice(_UNITS),
+        "thing": topic.title(),
+        "model": name().title(),
+        "topic": topic,
+        "desk": f"{topic}@example.org",
         "email": f"{first}{draw.choice('._')}{last}@example.org",
         "phone": "+1 " + draw.choice(_PHONE_LAYOUTS).format(*phone),
         "local": draw.choice(_PHONE_LAYOUTS).format(*phone),

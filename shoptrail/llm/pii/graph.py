@@ -30,7 +30,7 @@ ANY_NODE = rf"[0-9@]|(?:{'|'.join(INTRODUCTIONS)})\.? "
 
 _WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 _INTRODUCED = re.compile(rf"(?:{'|'.join(INTRODUCTIONS)})\.?(?=((?: [^\W\d_]+\.?){{1,4}}))")
-_NUMBER = re.compile(r"[(0-9](?<!\w.)[0-9]*(?<=[0-9])(?:(?:\) ?|[ ./-])[0-9]+)*(?!\w)")
+_NUMBER = re.compile(r"(?<!\w)(?:\([0-9]+\) ?)?[0-9]+(?:[ ./-][0-9]+)*(?!\w)")
 _CONTEXT = 40
 # Two numbers are similar if they end in this many equal digits, whatever their prefixes and punctuation.
 _TELLING_DIGITS = 7
@@ -47,7 +47,7 @@ def tokens_of(text: str, matches: list[Span]) -> list[Token]:
     rest, tokens = _blanked(text, matches), [Token(span.start, span.end, span.kind) for span in matches]
     tokens += [Token(*number.span(), "number") for number in _NUMBER.finditer(rest)]
     names = {word for token in tokens if token.form == "email" for word in _mailbox_words(text, token)}
-    names.update(_introduced_words(rest))
+    names = (names and names - _ordinary_words(rest)).union(_introduced_words(rest))
     if names:
         capitalised = (word for word in _WORD.finditer(rest) if word[0][0].isupper())
         tokens += [Token(*word.span(), "word") for word in capitalised if word[0].lower() in names]
@@ -56,7 +56,7 @@ def tokens_of(text: str, matches: list[Span]) -> list[Token]:
 
 def graph_of(text: str, tokens: list[Token]) -> Graph:
     has_words = any(token.form == "word" for token in tokens)
-    ordinary_words = set(filter(str.islower, _WORD.findall(_blanked(text, tokens)))) if has_words else set()
+    ordinary_words = _ordinary_words(_blanked(text, tokens)) if has_words else set()
     features = [
         (node, zlib.crc32(f"{token.form} {feature}".encode()) % FEATURE_SLOTS)
         for node, token in enumerate(tokens)
@@ -81,6 +81,7 @@ def _features(text: str, token: Token, ordinary_words: set[str]) -> Iterator[str
         yield f"digits {min(len(digits_of(own)), 20)}"
         yield f"shape {re.sub('[0-9]', '0', own[:_CONTEXT])}"
     else:
+        yield f"is {own.lower()}"
         yield f"titled {bool(before) and before[-1] in TITLES}"
         yield f"ordinary {own.lower() in ordinary_words}"
         yield f"shouted {own.isupper()}"
@@ -122,6 +123,11 @@ def _mailbox_words(text: str, email: Token) -> list[str]:
     return sorted(set(re.findall("[a-z]{3,}", mailbox.lower())))
 
 
+def _ordinary_words(text: str) -> set[str]:
+    """The words that the text writes in lower case, as it would not write a name."""
+    return set(filter(str.islower, _WORD.findall(text)))
+
+
 def _introduced_words(text: str) -> Iterator[str]:
     """The capitalised words right after a title or the like, up to the end of the sentence."""
     for match in _INTRODUCED.finditer(text):

@@ -25,7 +25,8 @@ def fit_tagger(examples: Iterable[Example]) -> crf.Weights:
         graphs.append(graph_of(text, tokens))
         truth += [LABELS.index(_true_label(token, spans)) for token in tokens]
     blank = crf.Weights(np.zeros((FEATURE_SLOTS, len(LABELS))), np.zeros((len(EDGE_KINDS), len(LABELS), len(LABELS))))
-    return crf.fit(crf.merged(graphs), np.array(truth, np.int64), blank)
+    agreeing = [EDGE_KINDS.index(kind) for kind in ("same_word", "same_number")]
+    return crf.fit(crf.merged(graphs), np.array(truth, np.int64), blank, agreeing)
 
 
 def find_personal_data(docs: DataFrame, weights: crf.Weights, *, confidence: float = 0.7) -> DataFrame:
