@@ -93,3 +93,18 @@ def token_export(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        personal_data,
+        document_languages,
+        document_quality,
+        exact_duplicates,
+        near_duplicates,
+        benchmark_contamination,
+        source_mix,
+        token_export,
+    )
+}
