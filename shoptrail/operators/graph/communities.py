@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.scratch import materialize, materialize_and_measure
+from shoptrail.sources.scratch import materialize, materialize_and_measure, release
 
 
 def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -28,12 +28,15 @@ def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
         mergers, promised = _choose_mergers(graph, volumes, total)
         if promised <= min_gain * max(modularity, 0):
             break
-        graph = materialize(_sum_parallel_edges(_rename(_rename(graph, mergers, "source"), mergers, "target")))
+        contracted = materialize(_sum_parallel_edges(_rename(_rename(graph, mergers, "source"), mergers, "target")))
+        release(graph)
+        graph = contracted
         volumes, merged_modularity = _volumes(graph, total)
         if merged_modularity <= modularity:
             break
         members, modularity = _rename(members, mergers, "community"), merged_modularity
 
+    release(graph)
     members = materialize(members)
     names = members.groupBy("community").agg(F.min("node").alias("name"))
     return lookup(members, names, "community").selectExpr("node", "degree", "name as community")

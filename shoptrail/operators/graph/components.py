@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, release
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -18,7 +18,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("greatest(source, target) as node", "least(source, target) as root")
     links = materialize(links.where("node <> root").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        previous, moved = links, materialize(_large_star(links))
+        links = materialize(_small_star(moved))
+        release(previous, moved)
     return links
 
 

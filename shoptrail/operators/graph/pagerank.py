@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup, repeated_lookup
-from shoptrail.sources.scratch import materialize, materialize_and_measure
+from shoptrail.sources.scratch import materialize, materialize_and_measure, release
 
 _STEPS_PER_CHECK = 4
 
@@ -44,6 +44,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
     # A change echoes through later steps, but adds up to no more than this many times its size.
     echo = math.log((1 - damping) / graph["nodes"], damping) + 2 / (1 - damping)
 
+    checked = scores
     with repeated_lookup(links, "source") as follow_links:
         while True:
             for _ in range(_STEPS_PER_CHECK):
@@ -51,6 +52,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -
             scores, last = materialize_and_measure(
                 scores, total=F.sum("score"), before=F.sum("previous"), change=F.expr("max(abs(1 - previous / score))")
             )
+            release(checked)
+            checked = scores
             if last["change"] * echo <= tolerance:
                 return nodes.join(scores.select("node", (F.col("score") / last["total"]).alias("score")), "node")
             # Jump to the total at which what a step adds equals what it loses.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
-from shoptrail.sources.scratch import materialize_and_measure
+from shoptrail.sources.scratch import materialize_and_measure, release
 
 
 def breadth_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -14,8 +14,11 @@ def breadth_first(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     parent are null for a node that cannot be reached.
     """
     tree = nodes.selectExpr("node", "if(is_root, 0, null) as depth", "bigint(null) as parent", "is_root as is_new")
+    previous = tree
     while True:
         tree, level = materialize_and_measure(tree, found=F.count_if("is_new"), missing=F.count_if(F.isnull("depth")))
+        release(previous)
+        previous = tree
         if not (level["found"] and level["missing"]):
             return tree.drop("is_new")
         frontier = tree.where("is_new").selectExpr("node as source", "depth + 1 as offered")

@@ -7,13 +7,15 @@ key, which is the usual case here (actions joined to their sessions), so hot key
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.frames import cached, input_bytes
-from shoptrail.runtime import broadcast_limit, overridden, shuffle_partitions
+from shoptrail.operators.bloom import thin
+from shoptrail.runtime import broadcast_limit, shuffle_partitions
 from shoptrail.sources.scratch import rereadable
 
 # Share of the facts that is counted to find hot keys. It decides the balance, never the result.
@@ -23,13 +25,33 @@ _PIECES_PER_PARTITION = 4
 _BYTES_PER_CACHED_PARTITION = 32 * 2**20
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+class Spread(NamedTuple):
+    """How to salt facts that are costly to compute without storing them first.
+
+    `by` is a column of theirs with hardly a repeated value. `keys` is a cheap frame, with the key's
+    column, in which every key that is hot among the facts is hot too.
+    """
+
+    by: str
+    keys: DataFrame
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread: Spread | None = None,
+    selective: bool = False,
+) -> DataFrame:
     """Join facts, in which a key may be hot, to a dimension with few rows per key.
 
     `how` is inner, left, left_semi or left_anti. The dimension is broadcast if the files it is
     computed from, or else its own written files, are within the session's broadcast limit.
     Beyond that both sides are shuffled, with the hot keys of the facts salted. A dimension that
     can outgrow its inputs must be materialized first, so that its own size is what is checked.
+    An inner or semi join that drops most facts is `selective`, and thins them before the shuffle.
     """
     limit, size = broadcast_limit(facts.sparkSession), input_bytes(dimension)
     if 0 < limit < size:
@@ -37,8 +59,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
         size = input_bytes(dimension)
     if size <= limit:
         return facts.join(F.broadcast(dimension), key, how)
-    salted = _SaltedFacts(facts, key)
-    return salted.facts.join(salted.spread(dimension), salted.keys, how).drop("_salt")
+    salted = _SaltedFacts(facts, key, spread)
+    if selective:
+        dimension = rereadable(dimension)
+    facts = thin(salted.facts, dimension, key) if selective else salted.facts
+    return facts.join(salted.spread(dimension), salted.keys, how).drop("_salt")
 
 
 @contextmanager
@@ -46,31 +71,40 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     """A function that inner-joins facts to one dimension after another, as iterations do.
 
     The facts are salted, shuffled, sorted and cached once, so that each join moves only its dimension.
-    Spark cannot merge the partitions of a cached table, so within the block shuffles are sized to it.
+    Spark cannot merge the partitions of a cached table, so both sides get as many as its size calls for.
     """
     spark, facts = facts.sparkSession, rereadable(facts)
     needed = max(spark.sparkContext.defaultParallelism, input_bytes(facts) // _BYTES_PER_CACHED_PARTITION)
-    with overridden(spark, {"spark.sql.shuffle.partitions": str(min(needed, shuffle_partitions(spark)))}):
-        salted = _SaltedFacts(facts, key)
-        with cached(salted.facts.repartition(*salted.keys).sortWithinPartitions(*salted.keys)) as placed:
-            yield lambda dimension: placed.join(salted.spread(dimension).hint("merge"), salted.keys).drop("_salt")
+    salted = _SaltedFacts(facts, key)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.repartition(min(needed, shuffle_partitions(spark)), *salted.keys)
+
+    def join(dimension: DataFrame) -> DataFrame:
+        # With the session's own number, Spark shuffles the dimension only if it is not in place already.
+        spread = dealt(salted.spread(dimension)) if needed < shuffle_partitions(spark) else salted.spread(dimension)
+        return placed.join(spread.hint("merge"), salted.keys).drop("_salt")
+
+    with cached(dealt(salted.facts).sortWithinPartitions(*salted.keys)) as placed:
+        yield join
 
 
 class _SaltedFacts:
     """Facts whose hot keys are cut into pieces, and the `keys` on which to join them."""
 
-    def __init__(self, facts: DataFrame, key: str):
-        facts = rereadable(facts)
+    def __init__(self, facts: DataFrame, key: str, spread: Spread | None = None):
+        facts = facts if spread else rereadable(facts)
         self.facts, self.keys, self._hot = facts, [key], None
-        pieces = _pieces_of_hot_keys(facts, key)
+        pieces = _pieces_of_hot_keys(spread.keys if spread else facts, key)
         if pieces:
             schema = f"{key} {facts.schema[key].dataType.simpleString()}, _pieces int"
             table = pa.table({key: list(pieces), "_pieces": list(pieces.values())})
             self._hot = F.broadcast(facts.sparkSession.createDataFrame(table, schema))
-            # A row's place in its file spreads even exact copies, and is the same when a task is
-            # retried. Null keys match nothing, so they may go anywhere.
-            salt = F.expr(f"if({key} is null, _place, _place % coalesce(_pieces, 1))")
-            placed = facts.withColumn("_place", F.monotonically_increasing_id()).join(self._hot, key, "left")
+            # A row's place in its file spreads even exact copies. Like a hash of one of its values, it
+            # is the same when a task is retried. Null keys match nothing, so they may go anywhere.
+            place = F.xxhash64(spread.by) if spread else F.monotonically_increasing_id()
+            salt = F.expr(f"if({key} is null, _place, pmod(_place, coalesce(_pieces, 1)))")
+            placed = facts.withColumn("_place", place).join(self._hot, key, "left")
             self.facts, self.keys = placed.withColumn("_salt", salt).drop("_place", "_pieces"), [key, "_salt"]
 
     def spread(self, dimension: DataFrame) -> DataFrame:

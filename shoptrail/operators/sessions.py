@@ -13,6 +13,7 @@ from shoptrail.functions.actions import account, action_second, has_session, key
 from shoptrail.functions.buckets import BUCKETS
 from shoptrail.functions.numbers import comma_list
 from shoptrail.functions.times import time_text
+from shoptrail.operators.joins import Spread
 
 
 def session_actions(actions: DataFrame) -> DataFrame:
@@ -68,6 +69,11 @@ def roll_up_sessions(
     return parts.repartition(*keys).groupBy(*keys).agg(*part_measures(), *arrays)
 
 
+def spread_of_sessions(actions: DataFrame) -> Spread:
+    """How to join these actions' sessions on `user_id`: a user with many sessions has many actions too."""
+    return Spread("session_id", actions.selectExpr("coalesce(user_id, 0) as user_id"))
+
+
 def session_report_columns() -> list[Column]:
     """A rolled-up session as analysts see it: times as text, and sorted comma lists."""
     return [

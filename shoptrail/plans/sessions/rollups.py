@@ -7,7 +7,12 @@ from shoptrail.functions.actions import has_session, is_click
 from shoptrail.functions.times import exact_seconds, time_text
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.sequences import fill_as_of
-from shoptrail.operators.sessions import roll_up_sessions, session_report_columns, summarize_sessions
+from shoptrail.operators.sessions import (
+    roll_up_sessions,
+    session_report_columns,
+    spread_of_sessions,
+    summarize_sessions,
+)
 from shoptrail.sources.schemas import DEMOGRAPHICS
 from shoptrail.sources.tables import read_actions, read_table, read_users
 
@@ -21,7 +26,8 @@ def session_with_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session with its user's age, profession, city and sex. Sessions of unlisted users drop out."""
     sessions = session_rollup(spark, data_dir)
     users = read_users(spark, data_dir, *DEMOGRAPHICS)
-    return lookup(sessions, users, "user_id").select(*sessions.columns, *DEMOGRAPHICS)
+    spread = spread_of_sessions(read_actions(spark, data_dir))
+    return lookup(sessions, users, "user_id", spread=spread).select(*sessions.columns, *DEMOGRAPHICS)
 
 
 def session_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +36,17 @@ def session_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     The user's latest change up to then decides, or else the stored profile. Sessions without a
     valid time, and those of users who were deleted or unknown at the time, drop out.
     """
-    sessions = summarize_sessions(read_actions(spark, data_dir)).where("start_second is not null")
+    actions = read_actions(spark, data_dir)
+    sessions = summarize_sessions(actions).where("start_second is not null")
     changes = read_table(spark, data_dir, "user_info_change").distinct().select(
         "user_id",
         F.ceil(exact_seconds(F.col("changed_at"))).cast("bigint").alias("second"),
         F.struct("changed_at", "change_id", "op", *DEMOGRAPHICS).alias("change"),
     )
     starts = sessions.selectExpr("session_id", "user_id", "start_second as second")
+    # Guests and other unknown users have most sessions and no profile, so they are not ordered at all.
+    known = read_users(spark, data_dir).union(changes.select("user_id")).distinct()
+    starts = lookup(starts, known, "user_id", "left_semi", spread=spread_of_sessions(actions))
     events = starts.unionByName(changes, allowMissingColumns=True)
     changed = fill_as_of(events, ["user_id"], "change").where(has_session())
     profiles = read_users(spark, data_dir, *DEMOGRAPHICS).withColumn("listed", F.lit(True))

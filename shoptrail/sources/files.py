@@ -1,4 +1,4 @@
-"""Folder listings through Hadoop's file system API, so that any path Spark can write will do."""
+"""Small file operations through Hadoop's file system API, so that any path Spark can write will do."""
 
 import uuid
 from contextlib import closing
@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Writer options that leave a marker once all of a job's files are in place.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# The folders that this process has created. No other path is ever removed.
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
@@ -33,26 +36,54 @@ def names_in(spark: SparkSession, path: str) -> set[str]:
 
 
 def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
     file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    return file_system.getContentSummary(location).getLength()
 
 
-def write_new(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file that must not exist yet."""
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """A file's size and time of modification, which change when it does."""
     file_system, location = _locate(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    status = file_system.getFileStatus(location)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_new(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small file that does not exist yet. It appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(content)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(path)
 
 
-def make_transient_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name under `parent`. That folder alone goes when the application ends."""
+def make_folder(spark: SparkSession, parent: str, *, transient: bool = False) -> str:
+    """Create a folder with a new name under `parent`. A transient one goes when the application ends."""
     path = f"{parent}/shoptrail-{uuid.uuid4().hex}"
     file_system, created = _locate(spark, path)
     file_system.mkdirs(created)
-    file_system.deleteOnExit(created)
+    if transient:
+        file_system.deleteOnExit(created)
+    _own_folders.add(path)
     return path
 
 
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if `make_folder` created it in this process, and leave any other path alone."""
+    if path in _own_folders:
+        _own_folders.remove(path)
+        file_system, location = _locate(spark, path)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

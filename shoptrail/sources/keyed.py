@@ -7,28 +7,35 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from shoptrail.frames import input_bytes
+from shoptrail.operators.bloom import thin
+from shoptrail.runtime import broadcast_limit
 from shoptrail.sources import files
 
-_LOAD_FOLDER = re.compile(r"(\d+)-(delta|full)-([\w.-]+)")
+_LOAD_NAME = re.compile(r"[\w.-]+")
+_LOG_ENTRY = re.compile(rf"(\d+)-(\d+)-(shoptrail-[0-9a-f]+)-({_LOAD_NAME.pattern})")
 
 
-class _Load(NamedTuple):
-    version: int
-    kind: str
-    name: str
+class _Run(NamedTuple):
+    """A folder with the latest rows of the loads numbered `first` to `last`, and the name of the last."""
 
-    @property
-    def folder(self) -> str:
-        return f"{self.version:08d}-{self.kind}-{self.name}"
+    first: int
+    last: int
+    folder: str
+    name: str
 
 
 class KeyedTable:
     """One current row per key, for a single writer.
 
-    A load writes only its own rows, to a folder of its own, and counts once that folder is
-    complete. Storing a load and recording it are therefore one step, and a stop at any point
-    leaves the table as it was before or after the load. Readers take each key's latest row.
-    After `max_deltas` loads the table is written out in full, which keeps reads short.
+    A load writes only its own rows, to a folder of its own, and counts once an entry in `_log` names
+    that folder. A stop at any point therefore leaves the table as it was before or after the load.
+    Readers take each key's latest row.
+
+    Beyond `max_deltas` folders the newest are merged, and an older one joins them only if it is not
+    much larger than they are. So small loads leave the bulk of the table alone. A superseded folder
+    is removed at the start of the next load if this application wrote it, which means that a frame
+    from `read` outlives one further load, but not two.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType, max_deltas: int = 16):
@@ -37,61 +44,84 @@ class KeyedTable:
         self._keys = keys
         self._schema = schema
         self._max_deltas = max_deltas
-        found = filter(None, map(_LOAD_FOLDER.fullmatch, files.names_in(spark, path)))
-        self._loads = sorted(
-            _Load(int(match[1]), match[2], match[3])
-            for match in found
-            if files.is_complete(spark, f"{path}/{match[0]}")
-        )
+        self._names: dict[str, None] = {}
+        self._live: list[_Run] = []
+        self._superseded: list[_Run] = []
+        entries = filter(None, map(_LOG_ENTRY.fullmatch, files.names_in(spark, f"{path}/_log")))
+        runs = [_Run(int(entry[1]), int(entry[2]), entry[3], entry[4]) for entry in entries]
+        for run in sorted(runs, key=lambda run: (run.last, -run.first)):
+            self._admit(run)
 
     @property
     def loads(self) -> list[str]:
         """The names of the stored loads, oldest first."""
-        return list(dict.fromkeys(load.name for load in self._loads))
+        return list(self._names)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, only those that agree with it in its key columns."""
-        return self._rows_after(self._loads, matching)
+        return self._rows_of(self._live, matching)
 
     def changes(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that the upsert of this name wrote, and the rows that they took the place of."""
-        place = [load.name for load in self._loads].index(name)
-        written = self._rows_after([self._loads[place]])
-        return written, self._rows_after(self._loads[:place], written.select(*self._keys))
+        """The rows that the latest upsert, of this name, wrote, and the rows that they took the place of."""
+        if self.loads[-1:] != [name]:
+            raise ValueError(f"{name!r} is not the latest load")
+        written = self._rows_of(self._live[-1:])
+        return written, self._rows_of(self._live[:-1], written.select(*self._keys))
 
     def upsert(self, name: str, rows: DataFrame) -> None:
         """Insert or update `rows`, one per key, unless a load of this name is already stored."""
-        if len(_since_last_full(self._loads)) > self._max_deltas:
-            self._write(self._loads[-1]._replace(kind="full"), self.read())
-        self._add(name, "delta", rows)
+        if self._begin(name):
+            if len(self._live) > self._max_deltas:
+                self._merge_newest()
+            self._write(len(self._names), len(self._names), name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless a load of this name is already stored."""
-        self._add(name, "full", rows)
+        if self._begin(name):
+            self._write(0, len(self._names), name, rows)
 
-    def _add(self, name: str, kind: str, rows: DataFrame) -> None:
-        load = _Load(self._loads[-1].version + 1 if self._loads else 0, kind, name)
-        if not _LOAD_FOLDER.fullmatch(load.folder):
+    def _begin(self, name: str) -> bool:
+        """Whether a load is new. If so, the folders that were superseded before it are given up."""
+        if not _LOAD_NAME.fullmatch(name):
             raise ValueError(f"a load's name takes letters, digits, '_', '.' and '-' only: {name!r}")
-        if name not in self.loads:
-            self._write(load, rows)
-
-    def _write(self, load: _Load, rows: DataFrame) -> None:
-        versioned = rows.select(*self._schema.names, F.lit(load.version).alias("_version"))
-        versioned.write.mode("overwrite").options(**files.MARK_COMPLETE).parquet(f"{self._path}/{load.folder}")
-        self._loads.append(load)
-
-    def _rows_after(self, loads: list[_Load], matching: DataFrame | None = None) -> DataFrame:
-        folders = [f"{self._path}/{load.folder}" for load in _since_last_full(loads)]
+        if name in self._names:
+            return False
+        while self._superseded:
+            files.remove_if_own(self._spark, self._folder(self._superseded.pop()))
+        return True
+
+    def _merge_newest(self) -> None:
+        sizes = [files.file_size(self._spark, self._folder(run)) for run in self._live]
+        count = 2
+        while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+            count += 1
+        runs = self._live[-count:]
+        self._write(runs[0].first, runs[-1].last, runs[-1].name, self._rows_of(runs))
+
+    def _write(self, first: int, last: int, name: str, rows: DataFrame) -> None:
+        folder = files.make_folder(self._spark, self._path)
+        rows.select(*self._schema.names, F.lit(last).alias("_version")).write.mode("append").parquet(folder)
+        run = _Run(first, last, folder.rpartition("/")[2], name)
+        files.write_new(self._spark, f"{self._path}/_log/{first:08d}-{last:08d}-{run.folder}-{name}")
+        self._admit(run)
+
+    def _admit(self, run: _Run) -> None:
+        while self._live and self._live[-1].first >= run.first:
+            self._superseded.append(self._live.pop())
+        self._live.append(run)
+        self._names[run.name] = None
+
+    def _folder(self, run: _Run) -> str:
+        return f"{self._path}/{run.folder}"
+
+    def _rows_of(self, runs: list[_Run], matching: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self._schema, StructField("_version", IntegerType())])
-        rows = self._spark.read.schema(schema).parquet(*folders)
+        rows = self._spark.read.schema(schema).parquet(*map(self._folder, runs))
         if matching is not None:
+            if input_bytes(rows) > broadcast_limit(self._spark):
+                rows = thin(rows, matching, matching.columns[0])
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(folders) > 1:
+        if len(runs) > 1:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.select(*self._schema.names)
-
-
-def _since_last_full(loads: list[_Load]) -> list[_Load]:
-    return loads[max((place for place, load in enumerate(loads) if load.kind == "full"), default=0) :]

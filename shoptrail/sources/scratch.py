@@ -1,16 +1,19 @@
 """Intermediate tables in the shared folder that `spark.checkpoint.dir` names.
 
 A written table outlives any executor, cuts the lineage behind it and gives the optimizer
-its true size. Every folder here is new, and is removed when the application ends.
+its true size. Every folder here is new, and is removed on `release` or when the application ends.
 """
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shoptrail.frames import is_plain_scan
 from shoptrail.runtime import runs_on_one_machine
-from shoptrail.sources.files import make_transient_folder
+from shoptrail.sources.files import make_folder, remove_if_own
+
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="shoptrail-")
+        folder = make_folder(spark, tempfile.gettempdir(), transient=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -28,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that every executor can reach."""
-    return make_transient_folder(spark, shared_folder(spark))
+    return make_folder(spark, shared_folder(spark), transient=True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -41,7 +44,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of frames that `materialize` returned, once nothing will read them again."""
+    for stored in frames:
+        if stored in _folder_of:
+            remove_if_own(stored.sparkSession, _folder_of.pop(stored))
 
 
 def rereadable(rows: DataFrame) -> DataFrame:

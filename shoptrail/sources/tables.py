@@ -4,13 +4,16 @@ A table is `<data_dir>/<name>.parquet`: one file, or a folder that may be partit
 jobs, a `data_dir` of `catalog:<database>` names tables in Spark's catalog instead.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sources import files
 from shoptrail.sources.schemas import INPUT_TABLES, ddl
 
 _CATALOG = "catalog:"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _DAY_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -18,6 +21,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table's files lie, also if it is in the catalog."""
+    if not str(data_dir).startswith(_CATALOG):
+        return table_path(data_dir, name)
+    table = f"{data_dir.removeprefix(_CATALOG)}.{name}"
+    location = spark.sql(f"describe table extended {table}").where("col_name = 'Location'").first()
+    if location is None:
+        raise ValueError(f"{table} has no files to keep track of")
+    return location.data_type
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which spares Spark a pass over the file footers."""
     columns = INPUT_TABLES[name]
@@ -52,8 +66,8 @@ def read_stored(path: str, like: DataFrame) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make `rows` the whole content of the table at `path`, and return the stored table."""
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_COMPLETE)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer = _gathered(rows, partition_by).write.mode("overwrite")
+    writer.options(partitionOverwriteMode="static", **files.MARK_COMPLETE).partitionBy(*partition_by).parquet(path)
     return read_stored(path, rows)
 
 
@@ -62,10 +76,27 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
+def rewrite_partitions(rows: DataFrame, path: str, column: str, days: Collection[str | None]) -> None:
+    """Make the folders of these days hold their part of `rows`, even if that is nothing. Others stay untouched."""
+    spark = rows.sparkSession
+    folders = [f"{path}/{column}={day or _NULL_PARTITION}" for day in days]
+    before = {folder: files.names_in(spark, folder) for folder in folders}
+    replace_partitions(_gathered(rows.where(is_one_of(column, days)), [column]), path, column)
+    # A dynamic overwrite passes over a day that had rows before and has none now.
+    for folder, names in before.items():
+        if names and files.names_in(spark, folder) == names:
+            rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+
+
+def is_one_of(column: str, values: Collection) -> Column:
+    """`isin`, for values among which null may be."""
+    return F.col(column).isin(list(values)) | (F.isnull(column) & F.lit(None in values))
+
+
 def append_new_rows(rows: DataFrame, path: str, key: list[str], *partition_by: str) -> DataFrame:
     """Append the rows whose unique `key` the table at `path` lacks, and return the stored table."""
     new = rows.join(read_stored(path, rows), key, "left_anti") if files.exists(rows.sparkSession, path) else rows
-    new.write.mode("append").partitionBy(*partition_by).parquet(path)
+    _gathered(new, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
     return read_stored(path, rows)
 
 
@@ -82,3 +113,8 @@ def file_by_date(actions: DataFrame) -> DataFrame:
 def restore_dates(stored: DataFrame) -> DataFrame:
     """Undo `file_by_date`."""
     return stored.withColumn("date", F.coalesce("date", "odd_date")).drop("odd_date")
+
+
+def _gathered(rows: DataFrame, partition_by: Collection[str]) -> DataFrame:
+    """Give each folder as few writing tasks as its size allows, instead of one file from every task."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows

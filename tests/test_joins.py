@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup, repeated_lookup
+from shoptrail.operators.bloom import thin, without_keys
+from shoptrail.operators.joins import Spread, lookup, repeated_lookup
 from shoptrail.runtime import overridden
 from shoptrail.sources.scratch import materialize, rereadable
 from tests.support import rows
@@ -49,3 +50,24 @@ def test_repeated_lookup_equals_a_plain_join_each_time(facts, dimension, no_broa
     with repeated_lookup(facts, "key") as join:
         for part in (dimension.where("key < 10"), dimension.where("key > 500")):
             assert rows(join(part)) == rows(facts.join(part, "key"))
+
+
+def test_computed_facts_are_spread_by_their_own_values_without_a_stored_copy(spark, dimension, no_broadcast):
+    source = materialize(spark.range(30_000).selectExpr("id", "if(id % 2 = 0, 7, id % 700) as key"))
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(source.distinct(), dimension, "key", "left_semi", spread=Spread("id", source))
+        sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
+    assert set(joined.inputFiles()) == {*source.inputFiles(), *dimension.inputFiles()}
+    assert sum(sizes) == 30_000 and max(sizes) < 0.25 * sum(sizes)
+
+
+def test_a_selective_join_equals_a_plain_join(facts, dimension, no_broadcast):
+    few = dimension.where("key < 10")
+    assert rows(lookup(facts, few, "key", selective=True)) == rows(facts.join(few, "key"))
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_others(spark):
+    numbers, wanted = spark.range(400_000), spark.range(0, 4_000_000, 4)
+    passed = thin(numbers, wanted, "id")
+    assert passed.where("id % 4 = 0").count() == 100_000 < passed.count() < 102_000
+    assert rows(without_keys(numbers, wanted, "id").groupBy(F.col("id") % 4 == 0).count()) == [(False, 300_000)]
