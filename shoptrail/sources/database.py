@@ -18,6 +18,7 @@ from shoptrail.sources.schemas import TASK, ddl
 _PREFIX = "spark.shoptrail.jdbc."
 _TABLES = {**RESULT_TABLES, "analysis_task": TASK}
 # The only table without a fixed number of rows per task, and so the only one that needs many connections.
+# Its rows keep their `row_id`, which splits a read evenly whatever they hold.
 _LARGE_TABLE = "session_detail"
 
 # Without a URL: the Derby that ships with Spark, in memory and visible to this process alone.
@@ -59,7 +60,7 @@ class Database:
             return self._spark.createDataFrame([], ddl(_TABLES[table]))
         parts = [self._of_tasks(task_ids)]
         if table == _LARGE_TABLE:
-            part = f"COALESCE(ABS(MOD({self._quote('page_id')}, {self._connections})), 0)"
+            part = f"MOD({self._quote('row_id')}, {self._connections})"
             parts = [f"{parts[0]} AND {part} = {number}" for number in range(self._connections)]
         rows = self._spark.read.jdbc(self._url, table, predicates=parts, properties=self._properties)
         return rows.select(*_TABLES[table])
@@ -74,7 +75,7 @@ class Database:
         connections = self._connections if table == _LARGE_TABLE else 1
         numbered = rows.repartition(connections).withColumn("row_id", F.monotonically_increasing_id())
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        self._write(rows.limit(0), table, "ignore")
+        self._write(numbered.select(*_stored_columns(table)).limit(0), table, "ignore")
         self._write(numbered.limit(0), staging, "error")
         try:
             self._write(numbered, staging, "append")
@@ -95,7 +96,7 @@ class Database:
             return result.next() and result.getLong(1) > 0
 
     def _swap(self, table: str, staging: str, outdated: str) -> None:
-        columns = ", ".join(map(self._quote, _TABLES[table]))
+        columns = ", ".join(map(self._quote, _stored_columns(table)))
         with self._transaction() as cursor:
             cursor.executeUpdate(f"DELETE FROM {table} WHERE {outdated}")
             cursor.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
@@ -117,6 +118,10 @@ class Database:
                 raise
 
 
+def _stored_columns(table: str) -> list[str]:
+    return [*_TABLES[table], *(["row_id"] if table == _LARGE_TABLE else [])]
+
+
 def _embedded_url(spark: SparkSession) -> str:
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {_PREFIX}url to a database that every executor can reach")

@@ -3,14 +3,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shoptrail.runtime import overridden
-from shoptrail.sources import scratch
+from shoptrail.sources import files, scratch
 from shoptrail.sources.database import Database
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.results import RESULT_TABLES, FolderResults
 from shoptrail.sources.schemas import ddl
-from tests.support import rows
+from tests.support import file_names, rows
 
 TABLE = "session_random_extract"
 
@@ -101,3 +102,33 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_small_loads_leave_the_bulk_alone_and_storage_stays_bounded(spark, output_dir):
+    def load(first, last, label):
+        return spark.range(first, last, numPartitions=1).selectExpr("id", f"{label} as label")
+
+    table = KeyedTable(spark, output_dir, ["id"], load(0, 0, 0).schema, max_deltas=6)
+    table.replace("bulk", load(0, 50_000, -1))
+    bulk = file_names(output_dir)
+    for number in range(40):
+        table.upsert(f"load-{number}", load(number, number + 2, number))
+        assert bulk <= file_names(output_dir) and len(file_names(output_dir)) <= 10
+    assert rows(table.read().where("label >= 0")) == [(number, min(number, 39)) for number in range(41)]
+
+
+def test_only_folders_made_here_are_ever_removed(spark, tmp_path):
+    stored = scratch.materialize(spark.range(3))
+    folder = stored.inputFiles()[0].rpartition("/")[0]
+    scratch.release(stored.select("id"))
+    assert files.exists(spark, folder)
+    scratch.release(stored)
+    files.remove_if_own(spark, str(tmp_path))
+    assert not files.exists(spark, folder) and tmp_path.exists()
+
+
+def test_detail_of_a_single_page_is_read_back_evenly(spark, database):
+    columns = [f"cast(1 as {kind}) as {name}" for name, kind in RESULT_TABLES["session_detail"].items()]
+    database.replace("session_detail", [1], spark.range(640).selectExpr(*columns))
+    sizes = [size for _, size in rows(database.read("session_detail", [1]).groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and sum(sizes) == 640 and max(sizes) < 100
