@@ -1,25 +1,45 @@
 """JSON parsing that takes a text whole or not at all."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_document(text: Column, data_type: str, *, single_quotes: bool = False) -> Column:
-    """Parse a text as one JSON value of the given type; `document_value` takes the value out.
+def parse_object(text: Column, fields: Iterable[str], *, single_quotes: bool = False) -> Column:
+    """A struct with the given fields as text; null unless the text is exactly one well-formed object."""
+    return _parse_sealed(text, fields, in_array=False, single_quotes=single_quotes)
+
+
+def parse_objects(text: Column, fields: Iterable[str]) -> Column:
+    """An array of such structs; null unless the text is exactly one well-formed array of objects."""
+    return _parse_sealed(text, fields, in_array=True, single_quotes=False)
+
+
+def _parse_sealed(text: Column, fields: Iterable[str], in_array: bool, single_quotes: bool) -> Column:
+    """Parse the text inside an envelope, between two seals that hold its digest.
 
-    On its own `from_json` stops after the first value, keeps what it read before an error and
-    takes a lone object for an array. Parsing the text inside an envelope exposes all three.
+    On its own `from_json` stops after the first value, keeps what it read before an error and takes
+    a lone object for an array. A text cannot contain its own digest, so one that closes the envelope
+    early loses the second seal, and one that opens it anew loses the first.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    digest = F.sha2(text, 256)
+    seal = F.format_string('[{"_seal":"%s"}]' if in_array else '{"_seal":"%s"}', digest)
+    envelope = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    element = f"struct<{', '.join(f'{name}: string' for name in [*fields, '_seal'])}>"
     options = {
         "allowSingleQuotes": str(single_quotes).lower(),
         "allowNonNumericNumbers": "false",
         "columnNameOfCorruptRecord": "corrupt",
     }
-    return F.from_json(envelope, f"values array<{data_type}>, closed boolean, corrupt string", options)
+    schema = f"values array<{f'array<{element}>' if in_array else element}>, corrupt string"
 
+    def unsealed(parsed: Column) -> Column:
+        first, value, last = (F.get(parsed["values"], place) for place in range(3))
+        whole = parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 3)
+        if in_array:
+            first, last, whole = F.get(first, 0), F.get(last, 0), whole & F.forall(value, F.isnotnull)
+        return F.when(whole & (first["_seal"] == digest) & (last["_seal"] == first["_seal"]), value)
 
-def document_value(document: Column) -> Column:
-    """The value of a parsed document; null unless the text was exactly one well-formed value."""
-    whole = document["closed"] & document["corrupt"].isNull() & (F.size(document["values"]) == 1)
-    return F.when(whole, F.get(document["values"], 0))
+    # As the argument of a function, the envelope is parsed once however often it is looked at.
+    return F.transform(F.array(F.from_json(envelope, schema, options)), unsealed)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.frames import with_column_once
-from shoptrail.functions.json_text import document_value, parse_document
+from shoptrail.functions.json_text import parse_objects
 from shoptrail.functions.numbers import parse_integer
 from shoptrail.functions.times import parse_time
 from shoptrail.sources.schemas import ACTION
@@ -16,10 +16,7 @@ _ID_FIELDS = [name for name, data_type in ACTION.items() if data_type == "bigint
 
 def with_elements(uploads: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Add `elements`: the payload's objects with `fields` as text, or null if it is no array of objects."""
-    data_type = f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>"
-    parsed = with_column_once(uploads, "document", parse_document(F.col("payload"), data_type))
-    elements = document_value(F.col("document"))
-    return parsed.withColumn("elements", F.when(F.forall(elements, F.isnotnull), elements)).drop("document")
+    return with_column_once(uploads, "elements", parse_objects(F.col("payload"), fields))
 
 
 def unpack_uploads(uploads: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json_text import document_value, parse_document
+from shoptrail.functions.json_text import parse_object
 from shoptrail.functions.numbers import parse_integer
 from shoptrail.sources.tables import read_table
 
@@ -84,9 +84,7 @@ def parse_id(text: str | int | None) -> int | None:
 
 def parse_tasks(tasks: DataFrame) -> DataFrame:
     """Each task's parameters as typed columns, with the `reason` why it cannot run, or null."""
-    data_type = f"struct<{', '.join(f'{key}: string' for key in PARAMETERS)}>"
-    parsed = tasks.withColumn("document", parse_document(F.col("task_param"), data_type, single_quotes=True))
-    texts = parsed.withColumn("object", document_value(F.col("document"))).selectExpr(
+    texts = tasks.withColumn("object", parse_object(F.col("task_param"), PARAMETERS, single_quotes=True)).selectExpr(
         "task_id",
         "task_name",
         "case when task_param is null then 'no parameters' when object is null then 'not a JSON object' end as reason",

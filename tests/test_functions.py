@@ -5,7 +5,7 @@ from math import floor
 
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json_text import document_value, parse_document
+from shoptrail.functions.json_text import parse_object, parse_objects
 from shoptrail.functions.numbers import (
     has_bad_entry,
     id_count,
@@ -82,7 +82,17 @@ def test_building_a_record(spark):
     check(spark, lambda text: build_record({"a": text, "n": F.lit(3)}), cases)
 
 
-def test_json_is_taken_whole_or_not_at_all(spark):
-    broken = ["[1, 2", "[1] x", "[1]]", "[1],[2]", "[1,]", '[1, "two"]', "1", "null", "", None]
-    cases = {"[1, 2]": [1, 2], " [] ": [], **dict.fromkeys(broken)}
-    check(spark, lambda text: document_value(parse_document(text, "array<int>")), cases)
+def test_a_json_array_is_taken_whole_or_not_at_all(spark):
+    # The broken and the crafted texts are made up for this test. @ stands for an object.
+    broken = ["[@, @", "[@] x", "[@]]", "[@],[@]", "[@,]", '[@, "two"]', "[@, null]", "@", "1", "null", ""]
+    crafted = ['[@]],"x":[1', '[@]],"closed":true} junk', "[@],[@]]} junk", '[@]],"values":[[@],[@]']
+    cases = {"[@, {}]": ["1", None], " [] ": [], **dict.fromkeys(broken + crafted)}
+    cases = {None: None, **{text.replace("@", '{"a": 1}'): value for text, value in cases.items()}}
+    check(spark, lambda text: parse_objects(text, ["a"])["a"], cases)
+
+
+def test_a_json_object_is_taken_whole_or_not_at_all(spark):
+    # The broken and the crafted texts are made up for this test.
+    refused = ["{", "{} x", "{},{}", "[{}]", "null", "", None, '{}],"x":[1', '{}],"x":[', '{}],"values":[{},{}']
+    cases = {"{}": True, "{'a': 'b'}": True, **dict.fromkeys(refused, False)}
+    check(spark, lambda text: parse_object(text, ["a"], single_quotes=True).isNotNull(), cases)
