@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.categories import COUNTS, daily_category_counts
+from shoptrail.operators.categories import COUNTS, daily_category_counts, sum_counts
 from shoptrail.operators.uploads import accepted_rows, unpack_uploads
-from shoptrail.plans.loading.uploads import read_payloads
+from shoptrail.plans.loading.uploads import unseen_payloads
 from shoptrail.runtime import in_parallel
-from shoptrail.sources import files
+from shoptrail.sources.keyed import KeyedTable
+from shoptrail.sources.progress import unread_actions
 from shoptrail.sources.scratch import materialize, output_folder
-from shoptrail.sources.tables import append_new_rows, read_actions, read_stored, replace_partitions, replace_table
+from shoptrail.sources.tables import append_new_rows, read_actions, read_stored, rewrite_partitions
 
 _KEY = ["action_day", "category_id"]
 
@@ -17,37 +18,32 @@ _KEY = ["action_day", "category_id"]
 def daily_category_backfill(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Correct the stored table `daily_category`, one folder per day, with the app's uploads.
 
-    The log's counts are stored once, and what each upload adds is kept by upload id. The days that
-    uploads touch are rewritten from those two tables, so no upload can count twice.
+    Each file of the log is counted once, and what each upload adds is kept by upload id, so no
+    upload can count twice. Only the days whose sums differ from the stored ones are rewritten.
     """
     path = f"{output_folder(spark, output_dir)}/daily_category"
 
-    def store_logged() -> DataFrame:
-        counts = _daily_counts(read_actions(spark, data_dir)).withColumn("uploaded_count", F.expr("0L"))
-        stored = _store_once(counts, f"{path}_logged")
-        _store_once(stored, path, "action_day")
-        return stored
+    def count_logged() -> DataFrame:
+        table = KeyedTable(spark, f"{path}_logged", _KEY, _daily_counts(read_actions(spark, data_dir)).schema)
+        for load in unread_actions(spark, data_dir, table, f"{path}_logged/_input"):
+            counts = _daily_counts(load.actions)
+            table.replace(load.name, counts if load.starts_over else sum_counts(counts.unionByName(table.read()), *_KEY))
+        return table.read().withColumn("uploaded_count", F.expr("0L"))
 
-    def count_offered() -> DataFrame:
-        return materialize(_daily_counts(accepted_rows(unpack_uploads(read_payloads(spark, data_dir))), "upload_id"))
+    def count_uploaded() -> DataFrame:
+        with unseen_payloads(spark, data_dir, f"{path}_seen_upload") as payloads:
+            offered = _daily_counts(accepted_rows(unpack_uploads(payloads)), "upload_id")
+            counts = append_new_rows(offered, f"{path}_uploaded", ["upload_id", *_KEY])
+        return counts.drop("upload_id").withColumn("uploaded_count", F.expr(" + ".join(COUNTS)))
 
-    logged, offered = in_parallel(spark, store_logged, count_offered)
-    uploaded = append_new_rows(offered, f"{path}_uploaded", ["upload_id", *_KEY]).drop("upload_id")
-    corrected = (
-        logged.unionByName(uploaded.withColumn("uploaded_count", F.expr(" + ".join(COUNTS))))
-        .groupBy(*_KEY)
-        .agg(*[F.sum(name).alias(name) for name in (*COUNTS, "uploaded_count")])
-        .join(offered.select("action_day").distinct(), "action_day", "left_semi")
-    )
-    replace_partitions(corrected.hint("rebalance", "action_day"), path, "action_day")
-    return read_stored(path, logged)
+    logged, uploaded = in_parallel(spark, count_logged, count_uploaded)
+    sums = [F.sum(name).alias(name) for name in (*COUNTS, "uploaded_count")]
+    corrected = materialize(logged.unionByName(uploaded).groupBy(*_KEY).agg(*sums))
+    on_one_side = corrected.unionByName(read_stored(path, corrected)).groupBy(*corrected.columns).count().where("count = 1")
+    days = [row.action_day for row in on_one_side.select("action_day").distinct().collect()]
+    rewrite_partitions(corrected, path, "action_day", days)
+    return read_stored(path, corrected)
 
 
 def _daily_counts(actions: DataFrame, *keys: str) -> DataFrame:
     return daily_category_counts(actions, *keys).withColumn("action_day", F.col("action_day").cast("string"))
-
-
-def _store_once(counts: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    if files.is_complete(counts.sparkSession, path):
-        return read_stored(path, counts)
-    return replace_table(counts.hint("rebalance", "action_day"), path, *partition_by)

@@ -1,19 +1,18 @@
 """Stored tables that are kept current load by load. Any of these jobs may be stopped and rerun."""
 
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ranking import top_per_group, with_position
+from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sessions import roll_up_sessions, session_report_columns
 from shoptrail.sources.keyed import KeyedTable
+from shoptrail.sources.progress import Load, fingerprint, unread_actions
 from shoptrail.sources.schemas import PROFILE
-from shoptrail.sources.scratch import materialize, output_folder
+from shoptrail.sources.scratch import materialize, output_folder, release
 from shoptrail.sources.tables import read_actions, read_table, read_users
 
-_MAX_DAYS_PER_LOAD = 1000
-
 _MERGED_SESSION = {
     "user_id": "coalesce(least(nullif(new.user_id, 0), nullif(old.user_id, 0)), 0)",
     "start_second": "least(new.start_second, old.start_second)",
@@ -25,33 +24,61 @@ _MERGED_SESSION = {
 }
 
 
+def deciding_changes(changes: DataFrame, *tie_breaks: str) -> DataFrame:
+    """Each user's latest change, ties going to the largest id. An exported profile has no time and loses."""
+    latest_first = [F.desc_nulls_last("changed_at"), F.desc("change_id"), *tie_breaks]
+    return top_per_group(changes, ["user_id"], latest_first, 1, "rank").drop("rank")
+
+
+def exported_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts of `user_info` with the columns of the change log, as changes before all others."""
+    no_changes = read_table(spark, data_dir, "user_info_change").limit(0)
+    return no_changes.unionByName(read_users(spark, data_dir, *PROFILE), allowMissingColumns=True)
+
+
+def export_load_name(spark: SparkSession, data_dir: str, table: KeyedTable) -> str | None:
+    """The name under which to load `user_info` into a table; none if that is the export it took last."""
+    suffix = f"-export-{fingerprint(spark, data_dir, 'user_info')}"
+    exports = [name for name in table.loads if "-export-" in name]
+    return None if exports and exports[-1].endswith(suffix) else f"{len(table.loads)}{suffix}"
+
+
+def change_loads(changes: DataFrame, loads: int) -> Iterator[DataFrame]:
+    """The change log in up to `loads` ranges of `change_id`."""
+    first, last = changes.agg(F.min("change_id"), F.max("change_id")).first()
+    if first is not None:
+        width = (last - first) // loads + 1
+        for start in range(first, last + 1, width):
+            yield changes.where(F.col("change_id").between(start, min(start + width - 1, last)))
+
+
 def merge_user_changes(table: KeyedTable, name: str, changes: DataFrame) -> None:
-    """Merge one load of changes into a stored user table; each user's latest change decides.
+    """Merge one load of changes into a stored user table, writing only the users whom it decides anew.
 
     A deleted user stays as a row with the `op` delete, so that an older change that arrives
     afterwards loses against it.
     """
-    candidates = changes.unionByName(table.read(matching=changes.select("user_id").distinct()))
-    latest_first = [F.desc_nulls_last("changed_at"), F.desc("change_id")]
-    table.upsert(name, top_per_group(candidates, ["user_id"], latest_first, 1, "rank"))
+    stored = table.read(matching=changes.select("user_id").distinct()).withColumn("is_new", F.lit(False))
+    candidates = stored.unionByName(changes.withColumn("is_new", F.lit(True)))
+    decided = materialize(deciding_changes(candidates, "is_new").where("is_new"))
+    if not decided.isEmpty():
+        table.upsert(name, decided)
+    release(decided)
 
 
 def user_info_merge(spark: SparkSession, data_dir: str, *, loads: int = 2, output_dir: str | None = None) -> DataFrame:
     """Bring the stored table `current_user` up to date with the change log, in several loads.
 
-    Neither the order of the changes, nor their split into loads, nor a repeated load affects the result.
+    Neither the order of the changes, nor their split into loads, nor a repeated load affects the
+    result. A new export of `user_info` takes the old one's place under the changes merged so far.
     """
     changes = read_table(spark, data_dir, "user_info_change")
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/current_user", ["user_id"], changes.schema)
-    exported = read_users(spark, data_dir, *PROFILE)
-    table.replace("export", exported.unionByName(changes.limit(0), allowMissingColumns=True))
-
-    first, last = changes.agg(F.min("change_id"), F.max("change_id")).first()
-    if first is not None:
-        width = (last - first) // loads + 1
-        for start in range(first, last + 1, width):
-            load = changes.where(F.col("change_id").between(start, min(start + width - 1, last)))
-            merge_user_changes(table, f"changes-{len(table.loads)}", load)
+    if name := export_load_name(spark, data_dir, table):
+        changed = table.read().where("change_id is not null")
+        table.replace(name, deciding_changes(changed.unionByName(exported_profiles(spark, data_dir))))
+    for load in change_loads(changes, loads):
+        merge_user_changes(table, f"{len(table.loads)}-changes", load)
     users = table.read().where("op is distinct from 'delete'")
     return users.selectExpr("user_id", *PROFILE, "change_id as last_change_id")
 
@@ -61,51 +88,30 @@ def session_states(actions: DataFrame) -> DataFrame:
     return roll_up_sessions(actions, sets={"dates": "date"})
 
 
-def merge_sessions(table: KeyedTable, name: str, actions: DataFrame) -> None:
+def merge_sessions(table: KeyedTable, load: Load) -> None:
     """Merge one load of actions into a stored table of `session_states`, unless its name is known."""
-    if not table.loads:
-        table.replace(name, session_states(actions))
-    elif name not in table.loads:
-        arrived = materialize(session_states(actions))
+    if load.starts_over:
+        table.replace(load.name, session_states(load.actions))
+    elif load.name not in table.loads:
+        arrived = materialize(session_states(load.actions))
         known = table.read(matching=arrived.select("session_id"))
         both = arrived.alias("new").join(known.alias("old"), "session_id", "left")
         merged = [F.expr(sql).alias(column) for column, sql in _MERGED_SESSION.items()]
-        table.upsert(name, both.select("session_id", *merged))
+        table.upsert(load.name, both.select("session_id", *merged))
+        release(arrived)
 
 
 def session_incremental_merge(
     spark: SparkSession, data_dir: str, *, loads: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the log's new filing days into the stored table `current_session`, a few days per load.
+    """Merge the log's new files into the stored table `current_session`, a few filing days per load.
 
-    A load reads only its own days, and extends the sessions that earlier loads began. The table
-    `session_load` fixes each day's load before any is merged, so a day is merged exactly once and
-    should be complete by then.
+    A load reads only its own rows, and extends the sessions that earlier loads began. Late rows
+    count under whatever date they are filed. If a merged file has changed or gone, the table is
+    built again from the log as it is.
     """
-    folder = output_folder(spark, output_dir)
-    actions = read_actions(spark, data_dir)
-    table = KeyedTable(spark, f"{folder}/current_session", ["session_id"], session_states(actions).schema)
-    schedule = _schedule_new_days(actions, f"{folder}/session_load", loads)
-    while days := [row.date for row in schedule.where(F.col("load") == len(table.loads)).collect()]:
-        in_load = F.col("date").isin(days) | (F.col("date").isNull() & F.lit(None in days))
-        merge_sessions(table, f"days-{len(table.loads)}", actions.where(in_load))
+    path = f"{output_folder(spark, output_dir)}/current_session"
+    table = KeyedTable(spark, path, ["session_id"], session_states(read_actions(spark, data_dir)).schema)
+    for load in unread_actions(spark, data_dir, table, f"{path}/_input", loads):
+        merge_sessions(table, load)
     return table.read().select(*session_report_columns(), F.size("dates").cast("bigint").alias("filed_days"))
-
-
-def _schedule_new_days(actions: DataFrame, path: str, loads: int) -> DataFrame:
-    """Give each filing day that has none yet a `load` number. Rows without a date go with the last."""
-    dates = actions.select("date").distinct()
-    table = KeyedTable(actions.sparkSession, path, ["date"], dates.withColumn("load", F.expr("0L")).schema)
-    first_load = 0
-    if table.loads:
-        known = table.read().withColumnRenamed("date", "day")
-        dates = dates.join(known, F.expr("date <=> day"), "left_anti")
-        first_load = known.agg(F.max("load")).first()[0] + 1
-
-    new = with_position(dates, [F.asc_nulls_last("date")], "place")
-    values, days = new.agg(F.count("*"), F.greatest(F.count("date"), F.lit(1))).first()
-    if values:
-        loads = max(min(loads, days), math.ceil(days / _MAX_DAYS_PER_LOAD))
-        number = F.expr(f"{first_load} + (least(place, {days}) - 1) * {loads} div {days}")
-        table.upsert(f"from-{first_load}", new.withColumn("load", number))
-    return table.read()

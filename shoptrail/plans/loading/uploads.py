@@ -1,5 +1,8 @@
 """Loading and inspecting the batches that the shop's app sends. An upload delivered twice counts once."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from shoptrail.operators.uploads import accepted_rows, rejected_rows, unpack_upl
 from shoptrail.runtime import in_parallel
 from shoptrail.sources.schemas import ACTION
 from shoptrail.sources.scratch import materialize, output_folder
-from shoptrail.sources.tables import append_new_rows, file_by_date, read_table, restore_dates
+from shoptrail.sources.tables import append_new_rows, file_by_date, read_stored, read_table, restore_dates
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,20 +19,31 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "action_upload").select("upload_id", "payload").distinct()
 
 
+@contextmanager
+def unseen_payloads(spark: SparkSession, data_dir: str, path: str) -> Iterator[DataFrame]:
+    """`read_payloads` without the uploads listed at `path`. If the block succeeds, these are listed too."""
+    uploads = read_table(spark, data_dir, "action_upload")
+    seen = read_stored(path, uploads.select("upload_id"))
+    yield uploads.select("upload_id", "payload").distinct().join(seen, "upload_id", "left_anti")
+    append_new_rows(uploads.select("upload_id").distinct(), path, ["upload_id"])
+
+
 def upload_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the uploads' valid elements into `uploaded_action`, one folder per date.
 
-    The others go to `upload_quarantine` with their status and raw payload. Elements that are
-    already stored are skipped, so a rerun adds nothing. Returns the rows of both tables.
+    The others go to `upload_quarantine` with their status and raw payload. Completed uploads are not
+    parsed again, and of one that a stop cut short only the missing elements are added. Returns the
+    rows of both tables.
     """
     folder = output_folder(spark, output_dir)
     key = ["upload_id", "element_index"]
-    rows = materialize(unpack_uploads(read_payloads(spark, data_dir)))
-    accepted, rejected = in_parallel(
-        spark,
-        lambda: append_new_rows(file_by_date(accepted_rows(rows)), f"{folder}/uploaded_action", key, "date"),
-        lambda: append_new_rows(rejected_rows(rows), f"{folder}/upload_quarantine", key),
-    )
+    with unseen_payloads(spark, data_dir, f"{folder}/completed_upload") as payloads:
+        rows = materialize(unpack_uploads(payloads))
+        accepted, rejected = in_parallel(
+            spark,
+            lambda: append_new_rows(file_by_date(accepted_rows(rows)), f"{folder}/uploaded_action", key, "date"),
+            lambda: append_new_rows(rejected_rows(rows), f"{folder}/upload_quarantine", key),
+        )
     return restore_dates(accepted).unionByName(rejected, allowMissingColumns=True).select(*key, "status", *ACTION)
 
 

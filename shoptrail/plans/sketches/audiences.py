@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import account, is_click, is_signed_in
 from shoptrail.operators.categories import BOARD_SIZE, category_counts, leading_first
 from shoptrail.plans.tasks.groups import TaskGroup, for_every_task
+from shoptrail.sources.keyed import KeyedTable
+from shoptrail.sources.progress import unread_actions
 from shoptrail.sources.scratch import output_folder
-from shoptrail.sources.tables import read_actions, replace_table
+from shoptrail.sources.tables import read_actions
 
 # Sketches keep 2^14 entries, for a standard error of about 0.8%.
 _LOG_ENTRIES = 14
@@ -37,17 +39,27 @@ def approx_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_category_reach(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """For each task and category, the clicks and estimated distinct users within the task's dates.
 
-    One pass stores a sketch per day and category in `category_reach`. All tasks are then answered
-    by merging sketches, without reading the log again.
+    The table `category_reach` holds a sketch per day and category, into which each file of the log
+    is merged once. All tasks are then answered from the sketches, without reading the log again.
     """
-    summaries = (
-        read_actions(spark, data_dir)
-        .where(is_click() & is_signed_in())
+    path, key = f"{output_folder(spark, output_dir)}/category_reach", ["date", "category_id"]
+    table = KeyedTable(spark, path, key, daily_reach(read_actions(spark, data_dir)).schema)
+    for load in unread_actions(spark, data_dir, table, f"{path}/_input"):
+        summaries = daily_reach(load.actions)
+        if not load.starts_over:
+            both = summaries.unionByName(table.read()).groupBy(*key)
+            summaries = both.agg(F.sum("click_count").alias("click_count"), F.hll_union_agg("users").alias("users"))
+        table.replace(load.name, summaries)
+    return for_every_task(spark, data_dir, lambda group: reach_in_range(table.read(), group))
+
+
+def daily_reach(actions: DataFrame) -> DataFrame:
+    """Per `date` and category, the clicks of signed-in users and a sketch of those `users`."""
+    return (
+        actions.where(is_click() & is_signed_in())
         .groupBy("date", F.col("click_category_id").alias("category_id"))
         .agg(F.count("*").alias("click_count"), F.hll_sketch_agg("user_id", _LOG_ENTRIES).alias("users"))
     )
-    stored = replace_table(summaries, f"{output_folder(spark, output_dir)}/category_reach")
-    return for_every_task(spark, data_dir, lambda group: reach_in_range(stored, group))
 
 
 def reach_in_range(summaries: DataFrame, group: TaskGroup) -> DataFrame:

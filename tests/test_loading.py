@@ -1,5 +1,6 @@
 """What the loading jobs store, and that running them again is safe."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,8 +12,10 @@ from shoptrail.plans.loading.quality import action_cleanse, clean_actions
 from shoptrail.plans.loading.uploads import upload_ingest
 from shoptrail.plans.sessions.records import session_archive_import, session_record_export
 from shoptrail.plans.sessions.rollups import session_with_user
+from shoptrail.plans.sketches.audiences import approx_category_reach
+from shoptrail.runtime import overridden
 from shoptrail.sources.tables import read_actions
-from tests.support import NOON, action, assert_as_stated, file_names, rows, upload
+from tests.support import NOON, action, assert_as_stated, file_names, rows, task, upload, write_file
 
 DAY = 86_400
 
@@ -21,6 +24,15 @@ def folders(path):
     return sorted(folder.name for folder in Path(path).iterdir() if folder.is_dir())
 
 
+@pytest.fixture
+def growing_shop(shop):
+    """A data folder whose log is a folder, and a function that puts a file of actions there."""
+    data_dir = shop(analysis_task=[task(2)], action_upload=[upload(1, [action("app", 5 * DAY, click_category_id=5)])])
+    log = Path(data_dir, "user_visit_action.parquet")
+    log.unlink()
+    return data_dir, lambda name, actions: write_file(log / f"{name}.parquet", "user_visit_action", actions)
+
+
 def test_cleansing_loses_no_row_and_is_final(spark, odd_dir, small_dir, output_dir):
     action_cleanse(spark, small_dir, output_dir=output_dir)
     clean = action_cleanse(spark, odd_dir, output_dir=output_dir)
@@ -64,10 +76,10 @@ def test_session_merge_survives_a_stop_and_takes_later_days(spark, shop, output_
 
     merge = merges.merge_sessions
 
-    def stop_after_one_load(table, name, actions):
+    def stop_after_one_load(table, load):
         if table.loads:
             raise InterruptedError
-        merge(table, name, actions)
+        merge(table, load)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(merges, "merge_sessions", stop_after_one_load)
@@ -100,3 +112,52 @@ def test_exported_records_import_as_the_same_sessions(spark, shop):
     archive = [{"record_id": 1, "aggr_info": session_record_export(spark, data_dir).first().aggr_info}]
     imported = session_archive_import(spark, shop(session_archive=archive)).drop("record_id")
     assert rows(imported) == rows(session_with_user(spark, data_dir), *imported.columns)
+
+
+@pytest.mark.parametrize("job", [merges.session_incremental_merge, daily_category_backfill])
+def test_late_undated_and_rewritten_rows_end_as_in_a_fresh_run(spark, growing_shop, output_dir, job):
+    def click(session, day, **columns):
+        return action(session, day * DAY, click_category_id=5, **columns)
+
+    data_dir, land = growing_shop
+    deliveries = [
+        ("first", [click("s", 0), click("s", 1), click("s", 2), click("s", 2, date=None)]),
+        ("second", [click("s", 5), click("s", 0), click("late", 0), click("undated", 1, date=None)]),
+        ("first", [click("corrected", 0)]),
+    ]
+    for name, actions in deliveries:
+        land(name, actions)
+        assert_as_stated(job(spark, data_dir, output_dir=output_dir), data_dir, job.__name__)
+
+
+def test_reach_reads_each_file_once(spark, growing_shop, output_dir):
+    data_dir, land = growing_shop
+    land("first", [action("a", user_id=user, click_category_id=5) for user in (1, 2)])
+    approx_category_reach(spark, data_dir, output_dir=output_dir)
+    # Spoiled on purpose, at the same size and time: the job would fail if it opened this file again.
+    first = Path(data_dir, "user_visit_action.parquet", "first.parquet")
+    status = first.stat()
+    first.write_bytes(b"x" * status.st_size)
+    os.utime(first, ns=(status.st_atime_ns, status.st_mtime_ns))
+    land("second", [action("a", user_id=user, click_category_id=5) for user in (2, 3)])
+    assert rows(approx_category_reach(spark, data_dir, output_dir=output_dir)) == [(2, 5, 4, 3)]
+
+
+def test_merging_the_same_changes_again_writes_nothing(spark, odd_dir, output_dir):
+    merges.user_info_merge(spark, odd_dir, output_dir=output_dir)
+    stored = file_names(output_dir)
+    assert_as_stated(merges.user_info_merge(spark, odd_dir, loads=3, output_dir=output_dir), odd_dir, "user_info_merge")
+    assert file_names(output_dir) == stored
+
+
+def test_a_date_gets_files_by_its_size_and_not_by_the_number_of_tasks(spark, shop, output_dir):
+    log = [action(f"s{n}", n) for n in range(30_000)] + [action(f"s{n}", DAY) for n in range(100)]
+    settings = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
+    }
+    with overridden(spark, settings):
+        action_cleanse(spark, shop(user_visit_action=log), output_dir=output_dir)
+    busy, quiet = (len(file_names(f"{output_dir}/clean_action/date=2024-03-0{day}")) for day in (1, 2))
+    assert 1 < busy < 10 and quiet == 1
