@@ -1,10 +1,18 @@
-"""The chance that a random walk ends in success, by block Jacobi iteration.
+"""The chance that a random walk ends in success, by repeated squaring of the matrix of moves.
 
-Plain iteration takes as many steps as the longest walks do, and a robot's loop can make that
-millions. Here the nodes are cut into blocks, busiest first so that heavy loops stay together.
-Each task solves one block exactly, and Spark carries values across the borders between blocks.
+Stepping one move at a time takes as many rounds as the longest walks do, and a robot's loop can make
+that millions. Squaring doubles the length of the walks in every round, so a loop of any shape that
+is walked a million times costs twenty more rounds. Nothing is subtracted, so a chance that is 0
+stays exactly 0 and a tiny one keeps its precision.
+
+The matrix is a table of square tiles, without the empty ones, and a round is a join and a sum over
+them. Where every node can reach every other, a round's work is cubic in the nodes. That suits a
+graph whose size does not follow the traffic, such as a site's pages.
 """
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -12,77 +20,81 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import with_position
-from shoptrail.sources.scratch import materialize, materialize_and_measure
+from shoptrail.sources.scratch import materialize, materialize_and_measure, release
 
-# A task holds a square matrix of this many nodes: 32 MB.
-BLOCK_NODES = 2048
+# The two ends of a walk are nodes that lead to themselves. The graph's own nodes take the places after them.
+_SUCCESS, _FAILURE, _ENDS = 0, 1, 2
+# The matrix is cut this often along each side, or more often if a tile would be wider than this (2 MB).
+_FEWEST_CUTS = 4
+_WIDEST_TILE = 512
+# `open` is the most that a row leaves among the nodes, and `reached` and `least` describe the positive chances.
+_TILE = "row bigint, col bigint, cells binary, chances array<double>, open double, reached bigint, least double"
 
 
-def success_chances(moves: DataFrame, tolerance: float = 0.001, block_nodes: int = BLOCK_NODES) -> DataFrame:
+def success_chances(moves: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Each `node` with its `weight` of moves and its `chance`, within a relative `tolerance`.
 
     `moves` has `source`, `target` and `weight`. A null target ends the walk, and `success` says how.
     Every walk must be able to end. The chance is exactly 0 where success cannot be reached.
     """
     moves = materialize(moves)
-    nodes = _nodes_in_blocks(moves, block_nodes)
-    cells = lookup(moves, nodes.selectExpr("node as source", "weight as total", "block"), "source")
-    cells = lookup(cells, nodes.selectExpr("node as target", "block as target_block"), "target", "left")
-    cells, graph = materialize_and_measure(
-        cells.withColumn("share", F.expr("weight / total")), borders=F.expr("count_if(target_block <> block)")
+    weights = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
+    nodes, graph = materialize_and_measure(
+        with_position(weights, ["node"], "place").withColumn("place", F.col("place") + (_ENDS - 1)), nodes=F.count("*")
     )
-    inner = cells.where("target_block = block").select("block", "source", "target", "share")
-    crossing = cells.where("target_block <> block")
-    ending = cells.where("target is null").withColumns({"chance": F.expr("double(success)"), "open": F.lit(0.0)})
+    side = min(max(math.ceil((graph["nodes"] + _ENDS) / _FEWEST_CUTS), _ENDS), _WIDEST_TILE)
+    fill, multiply = _tile_builders(side)
+    tiles, reached = materialize(_shares(moves, nodes, side).groupBy("row", "col").applyInPandas(fill, _TILE)), None
 
-    # `chance` only rises towards its true value, and is short of it by at most `open`.
-    values = nodes.selectExpr("node", "0D as chance", "1D as open")
-    reached = None
+    # A chance only rises towards its true value, and is short of it by at most what its row leaves open.
+    tiles_per_row = math.ceil((graph["nodes"] + _ENDS) / side)
     while True:
-        leaving = (
-            ending.unionByName(lookup(crossing, values.withColumnRenamed("node", "target"), "target"))
-            .groupBy("block", "source")
-            .agg(F.expr("sum(share * chance) as chance"), F.expr("sum(share * open) as open"))
-            .toDF("block", "node", "chance", "open")
-        )
-        values, step = materialize_and_measure(
-            _solve_blocks(inner, leaving),
-            reached=F.expr("count_if(chance > 0)"),
-            loose=F.expr(f"count_if(chance > 0 and open > {tolerance} * chance)"),
+        left = tiles.selectExpr("row", "col as via", "cells as left")
+        right = tiles.selectExpr("row as via", "col", "cells as right").hint("merge")
+        squared, walks = materialize_and_measure(
+            left.join(right, "via").groupBy("row", "col").applyInPandas(multiply, _TILE),
+            open=F.max("open"),
+            reached=F.sum("reached"),
+            least=F.min("least"),
         )
-        if not graph["borders"] or (step["reached"] == reached and not step["loose"]):
-            return nodes.join(values, "node").select("node", "weight", "chance")
-        reached = step["reached"]
+        release(tiles)
+        if walks["reached"] == reached and walks["open"] * tiles_per_row <= tolerance * walks["least"]:
+            break
+        tiles, reached = squared, walks["reached"]
 
+    chances = squared.selectExpr("row", "posexplode(chances) as (line, chance)").withColumn("place", F.expr(f"row * {side} + line"))
+    return nodes.join(chances, "place", "left").selectExpr("node", "weight", "least(coalesce(chance, 0D), 1D) as chance")
 
-def _nodes_in_blocks(moves: DataFrame, block_nodes: int) -> DataFrame:
-    weights = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("weight"))
-    nodes, graph = materialize_and_measure(weights, nodes=F.count("*"))
-    if graph["nodes"] <= block_nodes:
-        return nodes.withColumn("block", F.expr("0L"))
-    placed = with_position(nodes, [F.desc("weight"), "node"], "place")
-    return materialize(placed.selectExpr("node", "weight", f"(place - 1) div {block_nodes} as block"))
-
-
-def _solve_blocks(inner: DataFrame, leaving: DataFrame) -> DataFrame:
-    """Solve each block, given the moves within it and what each node gains from moves that leave it."""
-
-    # Nested, so that it is sent to the executors by value and they need not have this package.
-    def solve(moves: pd.DataFrame, gains: pd.DataFrame) -> pd.DataFrame:
-        nodes = np.union1d(moves["source"], gains["node"])
-        shares = np.zeros((len(nodes), len(nodes)))
-        np.add.at(shares, (nodes.searchsorted(moves["source"]), nodes.searchsorted(moves["target"])), moves["share"])
-        direct = np.zeros((len(nodes), 2))
-        direct[nodes.searchsorted(gains["node"])] = gains[["chance", "open"]]
-        # Where no gain can be reached the value is an exact zero, not the solver's near one.
-        live = frontier = direct > 0
-        while frontier.any():
-            frontier = (shares @ frontier > 0) & ~live
-            live = live | frontier
-        values = np.linalg.solve(np.eye(len(nodes)) - shares, direct).clip(0, 1)
-        return pd.DataFrame(np.where(live, values, 0.0), columns=["chance", "open"]).assign(node=nodes)
-
-    # A block is small to move but slow to solve, so Spark must not merge these partitions.
-    tasks = inner.sparkSession.sparkContext.defaultParallelism
-    inner, leaving = (rows.repartition(tasks, "block").groupBy("block") for rows in (inner, leaving))
-    return inner.cogroup(leaving).applyInPandas(solve, "node bigint, chance double, open double")
+
+def _shares(moves: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
+    """Each move's `share` of its source, with its tile's `row` and `col` and its `cell` there."""
+    cells = lookup(moves, nodes.selectExpr("node as source", "weight as total", "place as start"), "source")
+    cells = lookup(cells, nodes.selectExpr("node as target", "place as goal"), "target", "left")
+    ends = moves.sparkSession.range(_ENDS, numPartitions=1).selectExpr("id", "id", "1D")
+    return (
+        cells.selectExpr("start", f"coalesce(goal, if(success, {_SUCCESS}, {_FAILURE})) as goal", "weight / total as share")
+        .union(ends)
+        .selectExpr(f"start div {side} as row", f"goal div {side} as col", f"start % {side} * {side} + goal % {side} as cell", "share")
+    )
+
+
+def _tile_builders(side: int) -> tuple[Callable, Callable]:
+    """Functions that make a tile from shares and from products.
+
+    They are nested, so that they are sent to the executors by value and those need not have this package.
+    """
+
+    def described(key: tuple, cells: np.ndarray) -> pd.DataFrame:
+        chances, among_nodes = (cells[:, _SUCCESS], cells[:, _ENDS:]) if key[1] == 0 else (np.empty(0), cells)
+        positive = chances[chances > 0]
+        tile = (*key, cells.tobytes(), chances.tolist(), among_nodes.sum(axis=1).max(), len(positive), positive.min(initial=1))
+        return pd.DataFrame([tile] if cells.any() else [])
+
+    def fill(key: tuple, shares: pd.DataFrame) -> pd.DataFrame:
+        return described(key, np.bincount(shares["cell"], shares["share"], side * side).reshape(side, side))
+
+    def multiply(key: tuple, factors: pd.DataFrame) -> pd.DataFrame:
+        left, right = ((np.frombuffer(cells).reshape(side, side) for cells in factors[name]) for name in ("left", "right"))
+        return described(key, sum(map(np.matmul, left, right)))
+
+    return fill, multiply

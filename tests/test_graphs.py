@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from shoptrail.operators.graph import absorption
 from shoptrail.operators.graph.absorption import success_chances
 from shoptrail.operators.graph.communities import communities
 from shoptrail.operators.graph.components import component_roots
@@ -102,17 +103,34 @@ def test_order_probability(spark, request, tables):
     assert rows(page_order_probability(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("block_nodes", [2, 100])
-def test_chances_survive_a_robots_loop_and_keep_exact_zeros(spark, block_nodes):
+def test_chances_survive_a_robots_loop_and_keep_exact_zeros(spark):
     loop = [(1, 2, 10**7, False), (2, 1, 10**7, False), (2, 3, 1, False), (1, None, 1, False)]
     rest = [(3, None, 5, True), (3, None, 20, False), (3, 4, 2, False)]
     rest += [(4, 1, 1, False), (4, 5, 9, False), (7, 4, 1, False)]
     hopeless = [(5, 6, 3, False), (6, 5, 1, False), (6, None, 9, False)]
     moves = loop + rest + hopeless
-    chances = success_chances(spark.createDataFrame(moves, MOVE_COLUMNS), block_nodes=block_nodes)
+    chances = success_chances(spark.createDataFrame(moves, MOVE_COLUMNS))
     assert rows(chances) == exact_chances(moves)
 
 
+def heavy_loop(pages, weight):
+    return [(page, (page + 1) % pages, weight, False) for page in range(pages)] + [(2, None, 1, True), (1, None, 3, False)]
+
+
+def large_site(pages):
+    draw = random.Random(0)
+    links = [(page, draw.randrange(pages), draw.randint(1, 9), False) for page in range(pages) for _ in range(3)]
+    return links + [(page, None, 10, page % 50 == 0) for page in range(pages)]
+
+
+@pytest.mark.parametrize("moves, most_rounds", [(heavy_loop(3, 10**5), 21), (heavy_loop(300, 10**4), 24), (large_site(2100), 7)])
+def test_rounds_grow_with_the_logarithm_of_the_longest_walks(spark, monkeypatch, moves, most_rounds):
+    finished = []
+    monkeypatch.setattr(absorption, "release", finished.append)
+    assert rows(success_chances(spark.createDataFrame(moves, MOVE_COLUMNS))) == exact_chances(moves)
+    assert len(finished) <= most_rounds
+
+
 def test_communities_of_loosely_linked_cliques(spark, no_broadcast):
     cliques = [(base + a, base + b, 3) for base in (0, 10, 20) for a in range(5) for b in range(a)]
     edges = [*cliques, (4, 10, 1), (14, 20, 1)]
