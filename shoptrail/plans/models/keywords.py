@@ -15,8 +15,6 @@ from shoptrail.sources.tables import read_actions
 _TOKEN_PATTERNS = (r"([\p{L}\p{M}]+|\p{N}+)", r"([a-z]+)", r"(?=(\p{IsHan}{2}))")
 # A token is trusted as if it had this many further examples that led nowhere.
 _DOUBT = 2
-# A token says nothing about a category that follows it less often than this.
-_TELLING_SHARE = 0.05
 
 
 def labelled_searches(actions: DataFrame) -> DataFrame:
@@ -58,8 +56,7 @@ def keyword_category_classifier(spark: SparkSession, data_dir: str, *, test_from
         .groupBy("token", "label")
         .agg(F.sum("train_examples").alias("seen"))
         .withColumn("share", F.col("seen") / (F.sum("seen").over(Window.partitionBy("token")) + _DOUBT))
-        .where(F.col("share") >= _TELLING_SHARE)
-        .selectExpr("token", "label", "bigint(1e9 * share * share) as vote")
+        .selectExpr("token", "label", "ceil(1e12 * share * share) as vote")
     )
     predictions = (
         lookup(examples.select("text").distinct().withColumn("token", _each_token()), votes, "token")

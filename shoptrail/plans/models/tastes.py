@@ -18,8 +18,6 @@ from shoptrail.sources.tables import read_actions, read_users
 
 # The ridge penalty, in users: a category needs about this many before it moves an estimate.
 _RIDGE_USERS = 2.0
-# The direct solution takes one pass, but its work grows with the cube of the number of categories.
-_MAX_DIRECT_CATEGORIES = 1000
 
 
 def user_tastes(actions: DataFrame) -> DataFrame:
@@ -54,8 +52,7 @@ def user_age_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         vectors = _taste_vectors(users, users.where("data_split = 'train'"))
         # Spark weighs the penalty against the mean error, on a label scaled by its spread.
         penalty = _RIDGE_USERS * known["spread"] / known["users"]
-        solver = "normal" if vectors.first().features.size <= _MAX_DIRECT_CATEGORIES else "l-bfgs"
-        learner = LinearRegression(labelCol="known_age", regParam=penalty, standardization=False, solver=solver)
+        learner = LinearRegression(labelCol="known_age", regParam=penalty, standardization=False, solver="l-bfgs")
         estimates = learner.fit(vectors.where("data_split = 'train'")).transform(vectors)
     else:
         estimates = users.withColumn("prediction", F.lit(known["mean"]))
@@ -100,8 +97,9 @@ def user_category_recommendations(
 
 
 def _taste_vectors(tastes: DataFrame, training: DataFrame) -> DataFrame:
-    """Add `features`: a sparse vector of unit length over the categories seen in `training`."""
-    counter = CountVectorizer(inputCol="terms", outputCol="counts").fit(training)
+    """Add `features`: a sparse vector of unit length over all the categories seen in `training`."""
+    categories = training.select(F.explode("terms")).distinct().count()
+    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=categories).fit(training)
     return Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(tastes))
 
 
