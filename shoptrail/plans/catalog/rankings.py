@@ -67,7 +67,7 @@ def category_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_per_group(products, ["category_id"], leading_first("product_id"), BOARD_SIZE, "product_rank")
 
 
-def category_today_vs_yesterday(spark: SparkSession, data_dir: str, *, day: str | None = "2024-03-01") -> DataFrame:
+def category_today_vs_yesterday(spark: SparkSession, data_dir: str, *, day: str | None = None) -> DataFrame:
     """Each category's clicks on a reporting day against the day before. No `day` means the current one."""
     return compare_with_day_before(read_actions(spark, data_dir), datetime.date.fromisoformat(day) if day else None)
 

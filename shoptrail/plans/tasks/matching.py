@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import has_session
 from shoptrail.functions.times import time_text
 from shoptrail.operators.joins import lookup
-from shoptrail.operators.sessions import action_measures, part_measures, session_actions, visit_length
+from shoptrail.operators.sessions import (
+    action_measures,
+    part_measures,
+    session_actions,
+    spread_of_sessions,
+    visit_length,
+)
 from shoptrail.plans.tasks.groups import TaskGroup, find_task, for_every_task, read_task
 from shoptrail.plans.tasks.params import Task
 from shoptrail.sources.schemas import ACTION
 from shoptrail.sources.tables import read_actions, read_table, register_tables
 
-# The task that single-task jobs run when the caller names none.
-DEFAULT_TASK_ID = 2
-
 _USER_FILTERS = {
     "age": Task.age_filter,
     "professional": Task.professional_filter,
@@ -59,12 +62,14 @@ def passing_users(users: DataFrame, group: TaskGroup) -> DataFrame:
 
 def matching_sessions(spark: SparkSession, data_dir: str, group: TaskGroup) -> DataFrame:
     """One row per task of the group and session of a listed user that passes all of its filters."""
-    sessions = passing_sessions(sessions_in_range(read_actions(spark, data_dir), group))
+    actions = read_actions(spark, data_dir)
+    sessions = passing_sessions(sessions_in_range(actions, group))
     users = passing_users(read_table(spark, data_dir, "user_info"), group)
-    return lookup(sessions, users, "user_id").where("passes_user & task_bit <> 0").drop("passes_user")
+    joined = lookup(sessions, users, "user_id", spread=spread_of_sessions(group.in_range(actions)))
+    return joined.where("passes_user & task_bit <> 0").drop("passes_user")
 
 
-def action_date_range(spark: SparkSession, data_dir: str, *, task_id: str | int | None = DEFAULT_TASK_ID) -> DataFrame:
+def action_date_range(spark: SparkSession, data_dir: str, *, task_id: str | int | None = None) -> DataFrame:
     """The actions filed within one task's date range, unchanged.
 
     Both input tables stay registered by name for follow-up SQL. A task that is missing or cannot
@@ -85,12 +90,12 @@ def filtered_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.select("task_id", "session_id", "user_id", start_time, "visit_length", "step_length")
 
 
-def filtered_actions(spark: SparkSession, data_dir: str, *, task_id: str | int | None = DEFAULT_TASK_ID) -> DataFrame:
+def filtered_actions(spark: SparkSession, data_dir: str, *, task_id: str | int | None = None) -> DataFrame:
     """Every action, within one task's range, of the sessions that match that task."""
     group = read_task(spark, data_dir, task_id)
     actions = group.in_range(read_actions(spark, data_dir)).where(has_session())
     sessions = matching_sessions(spark, data_dir, group).select("session_id")
-    return lookup(actions, sessions, "session_id", "left_semi").select(*ACTION)
+    return lookup(actions, sessions, "session_id", "left_semi", selective=True).select(*ACTION)
 
 
 def task_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +114,12 @@ def task_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         users = read_table(spark, data_dir, "user_info").select(
             "user_id", *[group.mask(test).alias(f"passes_{name}") for name, test in _USER_FILTERS.items()]
         )
-        sessions = sessions_in_range(read_actions(spark, data_dir), group).select(
+        actions = read_actions(spark, data_dir)
+        sessions = sessions_in_range(actions, group).select(
             "task_id", "task_bit", "user_id", "passes_keywords", "passes_categories"
         )
         counts = (
-            lookup(sessions, users.distinct(), "user_id", "left")
+            lookup(sessions, users.distinct(), "user_id", "left", spread=spread_of_sessions(group.in_range(actions)))
             .groupBy("task_id")
             .agg(F.count("*").alias("in_range"), F.count("passes_age").alias("with_user"), *survivors)
         )

@@ -35,7 +35,11 @@ def top_sessions(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def top_session_detail(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Every action in range of each task's leading sessions, once however many categories they lead."""
+    """Every action in range of each task's leading sessions, once however many categories they lead.
+
+    They replace all of a task's rows in `session_detail`, those of its sampled sessions too. To keep
+    both kinds in one folder, use `run_task` or `run_all_tasks`.
+    """
     return _publish(spark, data_dir, output_dir, "session_detail", Analysis.top_session_detail)
 
 
@@ -66,7 +70,11 @@ def session_random_extract(
 def session_detail_extract(
     spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every action of each task's sampled sessions for replay, and count what was stored."""
+    """Store every action of each task's sampled sessions for replay, and count what was stored.
+
+    They replace all of a task's rows in `session_detail`, those of its leading sessions too. To keep
+    both kinds in one folder, use `run_task` or `run_all_tasks`.
+    """
     store = FolderResults(spark, output_folder(spark, output_dir))
 
     def extract(group: TaskGroup) -> DataFrame:

@@ -1,5 +1,8 @@
 """Streams that append each incoming row to a table exactly once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,19 +47,21 @@ def stream_action_dedup(
 ) -> DataFrame:
     """Append each distinct action to `distinct_action` once, however much later the log repeats it.
 
-    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle. It notes the first and
-    last batch that held a row, by the time stamp that a batch keeps when it is replayed, and a row
-    is new while the two are the same.
+    The state holds a SHA-256 of each row instead of the row. Readers merge the copies that they
+    see together before the shuffle, so a flood of copies reaches its state as a trickle.
     """
     job = StreamJob(spark, "stream_action_dedup", output_dir, every)
     actions = job.read(data_dir, "user_visit_action")
-    new = (
-        actions.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*actions.columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) as is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    # Nested, so that it is sent to the executors by value and they need not have this package.
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # JSON names each value and leaves nulls out, so no two rows have the same text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*actions.columns)), 256))
+    merged = actions.mapInArrow(merge_copies, actions.schema)
+    new = merged.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
     path = f"{job.folder}/distinct_action"
     job.run_batches(new, lambda rows, name: rows.write.mode("overwrite").parquet(f"{path}/load={name}"))
     return read_stored(path, actions)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.runtime import overridden, runs_on_one_machine, shuffle_partitions
+from shoptrail.runtime import runs_on_one_machine, separate_session, shuffle_partitions
 from shoptrail.sources import files
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.schemas import INPUT_TABLES, ddl
@@ -17,6 +17,8 @@ BACKLOG_BATCHES = 3
 
 _MAX_FILES_PER_BATCH = 10_000
 _MAX_ROWS_PER_PIECE = 250_000
+# By default Spark ignores a file that is a week older than the newest, as a restored backfill is.
+_MAX_FILE_AGE = "36500d"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -26,19 +28,23 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, name: str, output_dir: str | None, every: str | None = None):
         self._spark = spark
+        self._streaming = separate_session(spark, _state_settings(spark))
         self._every = every
         self._tables: list[KeyedTable] = []
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
 
     def read(self, data_dir: str, table: str) -> DataFrame:
-        """An input table as a stream. A folder is watched in place; a lone file is replayed in pieces."""
+        """An input table as a stream. A folder is watched in place, however old a file that lands is.
+
+        A lone file is replayed in pieces, and must not change afterwards.
+        """
         path, schema = table_path(data_dir, table), ddl(INPUT_TABLES[table])
         reader = self._spark.read.schema(schema)
         if not files.is_folder(self._spark, path):
-            path = self._cut_into_pieces(reader.parquet(path))
+            path = self._cut_into_pieces(path, reader.parquet(path))
         limit = self._files_per_batch(len(reader.parquet(path).inputFiles()))
-        stream = self._spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
-        return stream.selectExpr(*INPUT_TABLES[table])
+        stream = self._streaming.readStream.schema(schema).options(maxFilesPerTrigger=limit, maxFileAge=_MAX_FILE_AGE)
+        return stream.parquet(path).selectExpr(*INPUT_TABLES[table])
 
     def table(self, name: str, keys: list[str], like: DataFrame) -> KeyedTable:
         """A stored table of this job, with the columns of `like`."""
@@ -60,8 +66,7 @@ class StreamJob:
 
         trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        with overridden(self._spark, self._state_settings()):
-            query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
             query.awaitTermination()
         finally:
@@ -74,18 +79,24 @@ class StreamJob:
         leaving_a_last_batch = (backlog - 1) // (BACKLOG_BATCHES - 1)
         return max(1, min(even_share, leaving_a_last_batch, _MAX_FILES_PER_BATCH))
 
-    def _cut_into_pieces(self, rows: DataFrame) -> str:
+    def _cut_into_pieces(self, path: str, rows: DataFrame) -> str:
         """Copy a file's rows, unchanged and in their order, to several files. Done once per job folder."""
-        pieces = f"{self.folder}/replay"
+        stamp = files.file_stamp(self._spark, path)
+        if files.names_in(self._spark, f"{self.folder}/replay") - {stamp}:
+            raise RuntimeError(
+                f"{path} has changed since it was streamed into {self.folder}; "
+                "deliver new rows as further files of a folder, or start over in a new output folder"
+            )
+        pieces = f"{self.folder}/replay/{stamp}"
         if not files.is_complete(self._spark, pieces):
             size = max(1, min(math.ceil(rows.count() / (2 * BACKLOG_BATCHES)), _MAX_ROWS_PER_PIECE))
             rows.write.mode("overwrite").options(maxRecordsPerFile=size, **files.MARK_COMPLETE).parquet(pieces)
         return pieces
 
-    def _state_settings(self) -> dict[str, str]:
-        """State never expires here, so a cluster keeps it on disk. One machine needs one store per core."""
-        spark = self._spark
-        if not runs_on_one_machine(spark):
-            return {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        return {"spark.sql.shuffle.partitions": str(partitions)}
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State never expires here, so a cluster keeps it on disk. One machine needs one store per core."""
+    if not runs_on_one_machine(spark):
+        return {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": str(partitions)}

@@ -15,7 +15,7 @@ from shoptrail.operators.sessions import (
 from shoptrail.plans.journeys.purchases import product_sales
 from shoptrail.plans.tasks.groups import read_task
 from shoptrail.plans.tasks.lengths import length_shares
-from shoptrail.plans.tasks.matching import DEFAULT_TASK_ID, passing_sessions, passing_users, session_parts
+from shoptrail.plans.tasks.matching import passing_sessions, passing_users, session_parts
 from shoptrail.sources.results import FolderResults
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_table
@@ -46,7 +46,7 @@ def stream_session_aggr_stat(
     spark: SparkSession,
     data_dir: str,
     *,
-    task_id: str | int | None = DEFAULT_TASK_ID,
+    task_id: str | int | None = None,
     output_dir: str | None = None,
     every: str | None = None,
 ) -> DataFrame:

@@ -9,12 +9,15 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shoptrail.jobs import JOBS
 from shoptrail.sources.schemas import INPUT_TABLES
 from shoptrail.statements import statement
 
 NOON = datetime(2024, 3, 1, 12)
 PRODUCT_CATEGORIES = "SELECT click_product_id, min(click_category_id) FROM user_visit_action GROUP BY ALL"
 
+# The task and the reporting day that the SQL statements are written for.
+_STATED_OPTIONS = {"task_id": 2, "day": "2024-03-01"}
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -26,6 +29,11 @@ def action(session_id, second=0, **columns):
     return {**usual, "session_id": session_id, **columns}
 
 
+def change(change_id, second, op, **columns):
+    """A change to user 1, `second` seconds after noon on 1 March 2024."""
+    return {"change_id": change_id, "changed_at": NOON + timedelta(seconds=second), "op": op, "user_id": 1, **columns}
+
+
 def task(task_id, **parameters):
     return {"task_id": task_id, "task_param": json.dumps(parameters)}
 
@@ -47,6 +55,12 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def run_job(name, spark, data_dir, **options):
+    """Run a job with those of the statements' options that it takes."""
+    stated = {key: value for key, value in _STATED_OPTIONS.items() if key in (JOBS[name].__kwdefaults__ or {})}
+    return JOBS[name](spark, data_dir, **stated, **options)
+
+
 def rows(frame, *columns):
     """A frame's rows as tuples, in a fixed order with nulls first."""
     collected = map(tuple, (frame.select(*columns) if columns else frame).collect())
@@ -63,7 +77,8 @@ def query(data_dir, sql, **statements):
     """Run SQL over the input tables. A keyword names a stored statement to offer as a table."""
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+            path = Path(data_dir, f"{table}.parquet")
+            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         for alias, name in statements.items():
             connection.execute(f"CREATE TABLE {alias} AS {statement(name)}")
         return connection.sql(sql).fetchall()

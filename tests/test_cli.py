@@ -1,4 +1,5 @@
 import datetime
+import re
 from pathlib import Path
 
 from shoptrail.cli import build_parser, main
@@ -34,3 +35,10 @@ def test_the_reporting_day_is_today_unless_given(spark, shop, output_dir):
     data_dir = shop(user_visit_action=[action("a", date=str(today), click_category_id=5)])
     main(["category_today_vs_yesterday", "--data-dir", data_dir, "--save", output_dir])
     assert spark.read.parquet(output_dir).first().today in {str(today), str(datetime.date.today())}
+
+
+def test_the_first_python_example_of_the_readme_runs(spark, small_dir, output_dir):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    exec(example.replace("/data/shop", small_dir).replace("/data/results", output_dir), {})
+    assert all(Path(output_dir, table, "task_id=2").is_dir() for table in RESULT_TABLES)

@@ -9,7 +9,7 @@ from shoptrail.jobs import JOBS
 from shoptrail.operators.sequences import session_steps, timed, with_next_step
 from shoptrail.plans.tasks.analysis import Analysis
 from shoptrail.plans.tasks.groups import TaskGroup
-from shoptrail.plans.tasks.matching import action_date_range, sessions_in_range
+from shoptrail.plans.tasks.matching import action_date_range, filtered_actions, sessions_in_range
 from shoptrail.plans.tasks.params import Task
 from shoptrail.runtime import overridden
 from shoptrail.sources.tables import read_actions
@@ -63,7 +63,8 @@ def test_a_log_with_one_folder_per_date_is_pruned(spark, tmp_path):
     (log / "date=2024-03-02").mkdir()
     (log / "date=2024-03-02" / "part.parquet").write_text("unreadable")
     write_file(tmp_path / "analysis_task.parquet", "analysis_task", [task(2, endDate="2024-03-01")])
-    assert rows(action_date_range(spark, str(tmp_path)), "date", "session_id") == [("2024-03-01", "in range")]
+    found = action_date_range(spark, str(tmp_path), task_id=2)
+    assert rows(found, "date", "session_id") == [("2024-03-01", "in range")]
 
 
 def test_one_giant_session_is_ordered_by_all_tasks(spark, shop):
@@ -73,3 +74,8 @@ def test_one_giant_session_is_ordered_by_all_tasks(spark, shop):
         sizes = [size for _, size in rows(steps.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == len(log)
     assert max(sizes) < 0.2 * len(log)
+
+
+def test_large_joins_store_no_copy_of_the_sessions_and_thin_the_log(spark, small_dir, plan, no_broadcast):
+    assert all(small_dir in name for name in JOBS["session_with_user"](spark, small_dir).inputFiles())
+    assert "_bloom_bits" in plan(filtered_actions(spark, small_dir, task_id=2))

@@ -1,5 +1,6 @@
 """Streams reach the batch answer although files land in any order and the job is stopped on the way."""
 
+import os
 import threading
 import time
 from pathlib import Path
@@ -8,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.jobs import JOBS
+from shoptrail.streaming import runner
 from shoptrail.streaming.boards import stream_top_categories
 from shoptrail.streaming.runner import BACKLOG_BATCHES, StreamJob
 from shoptrail.streaming.sessions import stream_unpaid_orders
 from tests.odd_tables import odd_tables
-from tests.support import action, assert_as_stated, rows, task, write_file
+from tests.support import action, assert_as_stated, rows, run_job, task, write_file
 
 STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_TABLES = ("user_visit_action", "action_upload")
@@ -56,9 +58,9 @@ def test_a_batch_stored_just_before_a_stop_counts_once(spark, odd_dir, tmp_path,
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(StreamJob, "run_batches", stop_in_second_batch)
-        JOBS[name](spark, data_dir, output_dir=output_dir)
+        run_job(name, spark, data_dir, output_dir=output_dir)
     deliver(2)
-    assert_as_stated(JOBS[name](spark, data_dir, output_dir=output_dir), odd_dir, name)
+    assert_as_stated(run_job(name, spark, data_dir, output_dir=output_dir), odd_dir, name)
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -67,7 +69,7 @@ def test_a_job_can_start_before_any_file_has_landed(spark, empty_dir, tmp_path,
     write_file(tmp_path / "user_info.parquet", "user_info", [])
     for table in STREAMED_TABLES:
         (tmp_path / f"{table}.parquet").mkdir()
-    assert_as_stated(JOBS[name](spark, str(tmp_path)), empty_dir, name, may_be_empty=True)
+    assert_as_stated(run_job(name, spark, str(tmp_path)), empty_dir, name, may_be_empty=True)
 
 
 def test_a_lone_file_is_replayed_in_several_batches_and_only_once(spark, small_dir, output_dir):
@@ -99,3 +101,30 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path, output_dir):
             running.stop()
         job.join()
     assert rows(boards[0], "category_rank", "category_id") == [(1, 2), (2, 1)]
+
+
+def test_a_restored_file_with_an_old_time_is_still_read(spark, tmp_path, output_dir):
+    land(tmp_path, "recent", [action("s", click_category_id=1)])
+    stream_top_categories(spark, str(tmp_path), output_dir=output_dir)
+    land(tmp_path, "restored", [action("s", click_category_id=2)])
+    os.utime(tmp_path / "user_visit_action.parquet" / "restored.parquet", (0, time.time() - 8 * 86_400))
+    assert rows(stream_top_categories(spark, str(tmp_path), output_dir=output_dir), "category_id") == [(1,), (2,)]
+
+
+def test_a_lone_file_that_has_changed_is_refused(spark, tmp_path, output_dir):
+    write_file(tmp_path / "user_visit_action.parquet", "user_visit_action", [action("a")])
+    stream_top_categories(spark, str(tmp_path), output_dir=output_dir)
+    write_file(tmp_path / "user_visit_action.parquet", "user_visit_action", [action("a"), action("b")])
+    with pytest.raises(RuntimeError, match="has changed"):
+        stream_top_categories(spark, str(tmp_path), output_dir=output_dir)
+
+
+def test_a_cluster_keeps_state_in_rocksdb_and_leaves_the_session_alone(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(runner, "runs_on_one_machine", lambda _: False)
+    settings = spark.conf.getAll
+    for name in ("first", "second"):
+        land(tmp_path, name, [action("s", click_category_id=1)])
+        board = stream_top_categories(spark, str(tmp_path), output_dir=output_dir)
+    assert rows(board, "category_id", "click_count") == [(1, 2)]
+    assert "RocksDB" in next(Path(output_dir).glob("*/checkpoint/offsets/1")).read_text()
+    assert spark.conf.getAll == settings

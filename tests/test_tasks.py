@@ -73,7 +73,7 @@ def test_more_tasks_than_one_group_holds(spark, shop):
 
 
 def test_inputs_are_registered_for_sql(spark, shop):
-    action_date_range(spark, shop(user_visit_action=[action("a")], analysis_task=[task(2)]))
+    action_date_range(spark, shop(user_visit_action=[action("a")], analysis_task=[task(2)]), task_id=2)
     assert rows(spark.sql("SELECT session_id FROM user_visit_action")) == [("a",)]
 
 
@@ -134,7 +134,7 @@ def test_a_session_both_sampled_and_leading_is_stored_once_and_a_rerun_clears_it
         ("top10_session", "5:a", 2),
         ("top10_session", "6:a", 1),
     ]
-    emptied = run_task(spark, shop(**tables), output_dir=output_dir)
+    emptied = run_task(spark, shop(**tables), task_id=2, output_dir=output_dir)
     assert rows(emptied.drop("task_id")) == [("session_aggr_stat", "all", 0), ("session_random_extract", "all", 0)]
 
 
@@ -178,4 +178,4 @@ def test_a_task_filed_in_the_database_needs_no_task_table(spark, shop):
 def test_inputs_can_be_tables_of_a_catalog(spark, small_dir, no_broadcast):
     for name in ("analysis_task", "user_visit_action", "user_info"):
         read_table(spark, small_dir, name).createOrReplaceGlobalTempView(name)
-    assert_as_stated(filtered_actions(spark, "catalog:global_temp"), small_dir, "filtered_actions")
+    assert_as_stated(filtered_actions(spark, "catalog:global_temp", task_id=2), small_dir, "filtered_actions")
