@@ -8,11 +8,11 @@ from shoptrail.plans.catalog import affinity, rankings
 from shoptrail.plans.graphs import accounts, navigation, products
 from shoptrail.plans.journeys import pages, purchases, searches
 from shoptrail.plans.loading import backfill, merges, quality, uploads, values
-from shoptrail.plans.models import behaviour, embeddings, keywords, propensity, tastes
+from shoptrail.plans.models import behaviour, embeddings, forecast, keywords, lookalikes, propensity, tastes
 from shoptrail.plans.sessions import records, robots, rollups, traffic
 from shoptrail.plans.sketches import audiences, distributions
-from shoptrail.plans.tasks import matching, params, reports, runs
-from shoptrail.plans.users import activity, directory, retention
+from shoptrail.plans.tasks import lift, matching, nightly, params, reports, runs
+from shoptrail.plans.users import activity, directory, erasure, history, retention
 from shoptrail.streaming import boards, ingest, sessions
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -33,6 +33,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         runs.run_task,
         runs.run_all_tasks,
         runs.task_results_to_database,
+        lift.task_category_lift,
+        nightly.raw_to_task_reports,
         records.session_archive_import,
         records.session_archive_set_field,
         records.session_record_export,
@@ -64,11 +66,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         searches.search_term_report,
         searches.order_keyword_attribution,
         searches.search_refinements,
+        searches.search_spelling_corrections,
         activity.user_activity_summary,
         activity.user_visits_by_gap,
         directory.user_info_page,
         retention.user_retention_cohorts,
         retention.rolling_active_users,
+        history.user_profile_history,
+        erasure.deleted_user_erasure,
         backfill.daily_category_backfill,
         merges.user_info_merge,
         merges.session_incremental_merge,
@@ -98,6 +103,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         propensity.user_return_prediction,
         tastes.user_age_estimate,
         tastes.user_category_recommendations,
+        lookalikes.lookalike_users,
+        forecast.category_click_forecast,
         boards.stream_top_categories,
         boards.stream_trending_keywords,
         boards.stream_hourly_city_traffic,

@@ -1,6 +1,6 @@
 """What visitors search for, and which searches lead to orders."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.frames import with_column_once
@@ -11,6 +11,8 @@ from shoptrail.operators.categories import BOARD_SIZE
 from shoptrail.operators.joins import lookup
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.sequences import fill_as_of, session_steps, timed, with_next_step
+from shoptrail.operators.spelling import close_spellings
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_actions
 
 
@@ -20,11 +22,10 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A term is a keyword in lower case, with runs of spaces and tabs reduced to one space and trimmed.
     """
     actions = read_actions(spark, data_dir)
-    term = F.lower(F.trim(F.regexp_replace("search_keyword", r"[ \t]+", " ")))
     ordering = actions.where(has_session() & is_order()).select("session_id", F.lit(True).alias("ordered")).distinct()
     searches = lookup(actions.where(is_search()).select("session_id", "search_keyword"), ordering, "session_id", "left")
     return (
-        with_column_once(searches, "term", term)
+        with_column_once(searches, "term", _term())
         .where("term <> ''")
         .groupBy("term", "session_id", "ordered")
         .count()
@@ -37,6 +38,28 @@ def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def search_spelling_corrections(
+    spark: SparkSession, data_dir: str, *, max_edits: int = 2, commoner: int = 5
+) -> DataFrame:
+    """A "did you mean" table from each search term to a much more common one that is spelled almost alike.
+
+    A correction is at most `max_edits` edits away, fewer than half the term's length, and is searched
+    in `commoner` times as many sessions, and in that many at least. The nearest wins, then the commonest.
+    """
+    searches = with_column_once(read_actions(spark, data_dir).where(is_search()), "term", _term()).where("term <> ''")
+    terms = materialize(searches.groupBy("term").agg(F.count_distinct("session_id").alias("sessions")))
+    texts = terms.selectExpr("term as text", "sessions", f"least({max_edits:d}, (char_length(term) - 1) div 2) as edits")
+    common = terms.where(F.col("sessions") >= commoner).toDF("candidate", "candidate_sessions")
+    return (
+        close_spellings(texts.where("edits > 0"), common, max_edits)
+        .where(f"distance > 0 and candidate_sessions >= {commoner:d} * sessions")
+        .groupBy("text", "sessions")
+        .agg(F.expr("min(struct(distance, -candidate_sessions as rarity, candidate)) as best"))
+        .selectExpr("text", "best.candidate", "best.distance", "sessions", "-best.rarity")
+        .toDF("term", "correction", "edit_distance", "term_sessions", "correction_sessions")
+    )
+
+
 def order_keyword_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per keyword, each credited to its session's last search up to then, or else to ''.
 
@@ -77,3 +100,7 @@ def search_refinements(spark: SparkSession, data_dir: str, *, within_seconds: in
     )
     commonest_first = [F.desc("session_count"), "next_keyword"]
     return top_per_group(refinements, ["search_keyword"], commonest_first, BOARD_SIZE, "refinement_rank")
+
+
+def _term() -> Column:
+    return F.lower(F.trim(F.regexp_replace("search_keyword", r"[ \t]+", " ")))

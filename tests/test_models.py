@@ -10,7 +10,9 @@ import pytest
 
 from shoptrail.plans.models.behaviour import session_anomaly_scores, session_behaviour_clusters
 from shoptrail.plans.models.embeddings import product_embeddings
+from shoptrail.plans.models.forecast import category_click_forecast
 from shoptrail.plans.models.keywords import keyword_category_classifier
+from shoptrail.plans.models.lookalikes import lookalike_users
 from shoptrail.plans.models.propensity import session_order_propensity, user_return_prediction
 from shoptrail.plans.models.tastes import user_age_estimate, user_category_recommendations
 from tests.support import PRODUCT_CATEGORIES, action, query, rows
@@ -207,3 +209,44 @@ def test_one_session_is_enough_to_run(spark, shop, model):
     found = model(spark, shop(user_visit_action=log, user_info=[{"user_id": 1, "age": 30}])).collect()
     assert len(found) == {product_embeddings: 2, user_category_recommendations: 0}.get(model, 1)
     assert all(value is not None for row in found for value in row)
+
+
+def test_ages_are_learned_for_every_one_of_many_categories(spark, shop):
+    users = [{"user_id": user, "age": 20 + 40 * (user // 10 % 2)} for user in range(10, 12_010)]
+    log = [action("s", user_id=user["user_id"], click_category_id=user["user_id"] // 10) for user in users]
+    estimates = rows(user_age_estimate(spark, shop(user_visit_action=log, user_info=users)), "known_age", "estimated_age")
+    assert len(estimates) == len(users) and all(abs(known - estimated) < 6 for known, estimated in estimates)
+
+
+def test_a_token_with_many_categories_still_votes(spark, shop):
+    examples = [("gift", category) for category in [*range(60), 7]] + [("tea", 99)] * 5
+    log = [action(f"s{n}", search_keyword=word, click_category_id=label) for n, (word, label) in enumerate(examples)]
+    found = keyword_category_classifier(spark, shop(user_visit_action=log))
+    assert rows(found, "search_keyword", "predicted_category_id") == [("gift", 7), ("tea", 99)]
+
+
+def test_lookalikes_are_nearly_the_closest_users(spark, medium_dir):
+    clicks = query(medium_dir, "SELECT user_id, click_category_id FROM user_visit_action WHERE user_id <> 0 AND click_category_id IS NOT NULL")
+    tastes = pd.crosstab(*map(list, zip(*clicks)))
+    units = tastes.div(np.linalg.norm(tastes, axis=1), axis=0)
+    cosines = units @ units.T
+    found = rows(lookalike_users(spark, medium_dir))
+    assert [row[:2] for row in found] == [(user, slot) for user in tastes.index for slot in range(1, 11)]
+    assert len({(user, other) for user, _, other, _ in found if user != other}) == len(found)
+    assert [row[3] for row in found] == pytest.approx([cosines.at[user, other] for user, _, other, _ in found])
+    assert sum(row[3] for row in found) >= 0.97 * np.sort(cosines, axis=1)[:, -11:-1].sum()
+
+
+def test_few_users_are_all_each_others_lookalikes(spark, shop):
+    log = [action("s", user_id=user, click_category_id=category) for user, category in [(1, 5), (2, 5), (3, 6), (0, 5)]]
+    expected = [(1, 1, 2, 1), (1, 2, 3, 0), (2, 1, 1, 1), (2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)]
+    assert rows(lookalike_users(spark, shop(user_visit_action=log))) == expected
+
+
+def test_the_forecast_follows_the_hours_and_ignores_a_sale_and_the_future(spark, shop):
+    clicks_by_day = {**dict.fromkeys(range(-4, 6), 2), 0: 50, 6: 9}
+    log = [action("s", day * 86_400, click_category_id=5) for day, clicks in clicks_by_day.items() for _ in range(clicks)]
+    found = rows(category_click_forecast(spark, shop(user_visit_action=[*log, action("s", 10**6, click_category_id=6)])))
+    assert len(found) == 96
+    busy = [(5, f"2024-03-{day:02d}_12", 9 * (day == 7), pytest.approx(2)) for day in range(7, 11)]
+    assert [row for row in found if row[2] or row[3]] == busy
