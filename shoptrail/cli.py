@@ -5,16 +5,16 @@ Every keyword parameter of a job is an option of its command.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from shoptrail.jobs import JOBS
 from shoptrail.runtime import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shoptrail", description="Session analytics for a web shop's clickstream.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shoptrail", description="Run a job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -27,11 +27,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     spark = build_session(options.pop("master"), dict(options.pop("conf")))
-    rows = job(spark, **options)
+    rows = job(spark, options.pop("data_dir"), **options)
     if save:
         rows.write.parquet(save)
     else:
