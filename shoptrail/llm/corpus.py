@@ -39,3 +39,12 @@ def one_row_per_id(docs: DataFrame, *columns: Column | str) -> DataFrame:
         return rows
     greatest = rows.groupBy("doc_id").agg(F.max(F.struct(*rows.columns[1:])).alias("row"))
     return materialize(greatest.select("doc_id", "row.*"))
+
+
+def bounded_sample(rows: DataFrame, count: int, keys: list[str], seed: int, eligible: str = "true") -> DataFrame:
+    """At most `count` of the eligible rows, chosen by a hash of the seed and their keys.
+
+    Only a few times as many pass a first filter, so the task that picks from them is small at any size.
+    """
+    lot = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(max(rows.count(), 1)))
+    return rows.where(lot < 3 * count).where(eligible).orderBy(lot, *rows.columns).limit(count)

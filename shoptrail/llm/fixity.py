@@ -39,8 +39,9 @@ def build_trees(index: DataFrame, replicas: Mapping[str, str], *, fanout: int =
     if fanout < 2:
         raise ValueError("fanout must be at least 2")
     records = index.select("file", F.col("ordinal").alias("position"), "offset", "length").dropna()
-    ends = records.groupBy("file").agg(F.expr("max(position) + 1 as position"), F.expr("max(offset + length) as offset"))
-    ranges = records.unionByName(ends, allowMissingColumns=True).withColumn("run", F.expr(f"position div {_RECORDS_PER_READ}"))
+    beyond = [F.expr("max(position) + 1 as position"), F.expr("max(offset + length) as offset")]
+    ranges = records.unionByName(records.groupBy("file").agg(*beyond), allowMissingColumns=True)
+    ranges = ranges.withColumn("run", F.expr(f"position div {_RECORDS_PER_READ}"))
     levels = [materialize(map_groups(ranges, ["file", "run"], lambda run: _hash_leaves(run, replicas), _LEAVES))]
     last_position = levels[0].agg(F.max("position")).first()[0]
     while last_position:
@@ -64,8 +65,9 @@ def locate_damage(trees: DataFrame) -> DataFrame:
         children = trees.where(F.col("level") == level).withColumn("branch", F.struct("file", "parent"))
         nodes = thin(children, disputed, "branch").join(disputed, "branch", "left_semi")
 
-    versions = nodes.groupBy(*_NODE, "offset", "length").agg(F.expr("collect_set(struct(replica, present, digest)) as all"))
-    outvoted = "filter(all, own -> 2 * size(filter(all, other -> other.digest = own.digest)) <= size(all))"
+    votes = F.collect_set(F.struct("replica", "present", "digest")).alias("votes")
+    versions = nodes.groupBy(*_NODE, "offset", "length").agg(votes)
+    outvoted = "filter(votes, own -> 2 * size(filter(votes, other -> other.digest = own.digest)) <= size(votes))"
     finding = (
         F.when(F.expr("present > length"), "appended")
         .when(F.expr("present = length"), "changed")

@@ -33,7 +33,9 @@ _FEWEST_FRAGMENTS = 64
 _USUAL_BYTES_PER_WORD = 6
 
 
-def near_duplicate_groups(docs: DataFrame, *, words: int = 5, similarity: float = 0.8, rare_limit: int = 8) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, *, words: int = 5, similarity: float = 0.8, rare_limit: int = 8
+) -> DataFrame:
     """Each `doc_id` with its `n_shingles` and its `component_id`, the smallest id that links lead to.
 
     A document is the set of its runs of `words` words, parted by ASCII white space and with A-Z in

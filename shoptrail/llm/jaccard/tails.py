@@ -17,7 +17,8 @@ _TILE_ROWS = 512
 
 def with_tails(sets: DataFrame, common: DataFrame) -> DataFrame:
     """Each set's `doc_id`, `size`, `parity` and `tail`: its common shingles, the least frequent first."""
-    held = thin(sets.select("doc_id", F.explode("shingles").alias("shingle")), common, "shingle").join(common, "shingle")
+    postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    held = thin(postings, common, "shingle").join(common, "shingle")
     tails = held.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(frequency, shingle))).shingle as tail"))
     return materialize(
         sets.join(tails, "doc_id", "left").selectExpr("doc_id", "size", "parity", "coalesce(tail, array()) as tail")

@@ -30,10 +30,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return found.select(
+    return found.withColumn("matches", F.filter("spans", lambda span: span.by_rule)).select(
         "doc_id",
-        *[F.expr(f"bigint(size(filter(spans, s -> s.by_rule and s.kind = '{kind}'))) as n_{kind}") for kind in RULE_KINDS],
-        F.sha2(listed(F.filter("spans", lambda span: span.by_rule)), 256).alias("base_sha256"),
+        *[F.expr(f"bigint(size(filter(matches, span -> span.kind = '{kind}'))) as n_{kind}") for kind in RULE_KINDS],
+        F.sha2(listed(F.col("matches")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 

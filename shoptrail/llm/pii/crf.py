@@ -9,8 +9,8 @@ from shoptrail.llm.arrays import bounds_of
 
 OPEN = -1
 
-# The rounds are fixed, so that a text's labels do not depend on the texts that are tagged with it.
-_ROUNDS = 10
+# The number of sweeps is fixed, so that a text's labels do not depend on the texts tagged with it.
+_SWEEPS = 10
 _DAMPING = 0.25
 _IMPOSSIBLE = -1e4
 
@@ -48,7 +48,7 @@ def beliefs(graph: Graph, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
     first, second, kind = graph.edges.T
     potentials = np.exp(weights.pairwise)[kind]
     to_first, to_second = np.zeros((2, len(kind), labels))
-    for _ in range(_ROUNDS + 1):
+    for _ in range(_SWEEPS + 1):
         gathered = unary + _sum_by(first, to_first, nodes) + _sum_by(second, to_second, nodes)
         from_first, from_second = _softmax(gathered[first] - to_first), _softmax(gathered[second] - to_second)
         to_second += (1 - _DAMPING) * (np.log(np.einsum("ea,eab->eb", from_first, potentials)) - to_second)

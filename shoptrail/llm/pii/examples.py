@@ -9,9 +9,8 @@ import string
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import text_bytes
+from shoptrail.llm.corpus import bounded_sample, text_bytes
 from shoptrail.llm.pii.graph import TITLES
 from shoptrail.llm.pii.rules import Span, passes_luhn
 from shoptrail.llm.tasks import decoded
@@ -93,9 +92,8 @@ def bootstrap_examples(docs: DataFrame, *, count: int = 1000, max_bytes: int = 2
 
     If the corpus has fewer, the other examples consist of made-up sentences alone.
     """
-    texts = docs.select("doc_id", text_bytes()).where(F.octet_length("text") <= max_bytes)
-    sample = decoded(texts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "text").limit(count).toArrow()["text"])
-    draw = random.Random(seed)
+    texts = bounded_sample(docs.select("doc_id", text_bytes()), count, ["doc_id"], seed, f"len(text) <= {max_bytes:d}")
+    sample, draw = decoded(texts.toArrow()["text"]), random.Random(seed)
     return [_write_into(text, draw) for text in sample + [""] * (count - len(sample))]
 
 

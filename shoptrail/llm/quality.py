@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import list_array, run_bounds, unpack
-from shoptrail.llm.corpus import doc_id, text_bytes
+from shoptrail.llm.corpus import bounded_sample, doc_id, text_bytes
 from shoptrail.llm.tasks import Columns, map_slices
 from shoptrail.llm.words import WHITE_SPACE, ngram_hashes, split_words
 from shoptrail.sources.scratch import materialize
@@ -34,7 +34,7 @@ _CHARACTER_CLASSES = {
 _WORD_TRAITS = ("repeated_words", "doubled_words", "commonest_word", "repeated_phrases", "short_words", "long_words")
 TRAITS = (*_CHARACTER_CLASSES, *_WORD_TRAITS, "brevity")
 
-_MEMBERSHIP = np.array([[chr(code) in members for members in _CHARACTER_CLASSES.values()] for code in range(256)], float)
+_MEMBERSHIP = np.array([[chr(code) in own for own in _CHARACTER_CLASSES.values()] for code in range(256)], float)
 _NEWTON_STEPS = 50
 # Quantiles come from a histogram with this many cells per unit of asinh(strength), so a few thousand in all.
 _CELLS_PER_UNIT = 1024
@@ -58,8 +58,8 @@ def preferences_from_labels(labels: DataFrame, *, draws: int = 8, seed: int = 0)
     labels = labels.where("doc_id is not null")
     good, bad = labels.agg(F.expr("count_if(label = 1)"), F.expr("count_if(label = 0)")).first()
     seat = F.pmod(F.xxhash64(F.lit(seed), "draw", "doc_id"), F.lit(max(min(good, bad), 1)))
-    seated = labels.select(doc_id(), "label", F.explode(F.lit(list(range(draws)))).alias("draw")).withColumn("seat", seat)
-    rarer = int(good < bad)
+    entries = labels.select(doc_id(), "label", F.explode(F.lit(list(range(draws)))).alias("draw"))
+    seated, rarer = entries.withColumn("seat", seat), int(good < bad)
     holder = F.min_by("doc_id", F.xxhash64("doc_id", "draw")).alias("holder")
     holders = seated.where(F.col("label") == rarer).groupBy("draw", "seat").agg(holder)
     pairs = seated.where(F.col("label") == 1 - rarer).join(materialize(holders), ["draw", "seat"])
@@ -73,8 +73,8 @@ def fit_ranking(
 
     Repeated pairs count once, and pairs that name an unknown document not at all. No pairs give weights of 0.
     """
-    sample = preferences.select("winner", "loser").distinct()
-    sample = sample.orderBy(F.xxhash64(F.lit(seed), "winner", "loser"), "winner", "loser").limit(max_pairs)
+    pairs = materialize(preferences.select("winner", "loser").distinct())
+    sample = materialize(bounded_sample(pairs, max_pairs, pairs.columns, seed))
     for side in ("winner", "loser"):
         sample = sample.join(described.selectExpr(f"doc_id as {side}", f"features as of_{side}"), side)
     difference = F.max(F.zip_with("of_winner", "of_loser", lambda won, lost: won - lost)).alias("difference")

@@ -51,19 +51,19 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: SharedTokenizer,
     A null or empty text is the end id alone, and long texts are encoded whole. Rows without a
     `doc_id` are left out. Rows that share one are all stored, in order of their texts, since a mix
     repeats documents on purpose. Other columns are ignored, and no rows give an empty manifest.
-    A folder that has a complete manifest is refused.
+    A folder that has a manifest is refused.
     """
     spark = docs.sparkSession
-    if files.is_complete(spark, f"{folder}/manifest"):
+    if any(name.endswith(".parquet") for name in files.names_in(spark, f"{folder}/manifest")):
         raise FileExistsError(f"{folder} holds token files already")
     id_bytes = 2 if max(tokenizer.largest_id, end_id) < 2**16 else 4
     rows = docs.select(doc_id(), text_bytes()).where("doc_id is not null")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = map_partitions(ordered, lambda parts: _write_shard(parts, folder, tokenizer, end_id, id_bytes), _SHARDS)
-    # The prefix sum runs over one row per shard.
+    # The prefix sum runs over one row per shard, and leaves them in one file that appears whole or not at all.
     base = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
     manifest = materialize(shards).withColumn("base", base)
-    manifest.write.mode("append").options(**files.MARK_COMPLETE).parquet(f"{folder}/manifest")
+    manifest.write.mode("append").parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 

@@ -6,7 +6,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -39,7 +39,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime) -> Data
         first = next(parts, None)
         if first is None:
             return
-        name, (store, path) = f"pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.warc.gz", locate(folder)
+        name = f"pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.warc.gz"
+        store, path = locate(folder)
         store.create_dir(path)
         written = 0
         with store.open_output_stream(f"{path}/{name}", compression=None) as archive:
@@ -72,7 +73,7 @@ def index_archives(spark: SparkSession, folder: str) -> DataFrame:
             store, path = locate(f"{folder}/{name}")
             with store.open_input_stream(path, compression=None) as archive:
                 entries = ((name, ordinal, *member) for ordinal, member in enumerate(_members(archive)))
-                while batch := [entry for _, entry in zip(range(_RECORDS_PER_BATCH), entries)]:
+                while batch := list(islice(entries, _RECORDS_PER_BATCH)):
                     yield dict(zip(("file", "ordinal", "offset", "length", "url"), zip(*batch)))
 
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)

@@ -42,7 +42,8 @@ def test_records_hold_their_pages_and_the_index_can_be_rebuilt(spark, archive):
     for entry in index.collect():
         record = gzip.decompress((folder / entry.file).read_bytes()[entry.offset : entry.offset + entry.length])
         header, _, block = record.partition(b"\r\n\r\n")
-        assert header.startswith(b"WARC/1.1\r\n") and header.endswith(b"Content-Length: %d" % len(bodies[entry.page_id]))
+        assert header.startswith(b"WARC/1.1\r\n")
+        assert header.endswith(b"Content-Length: %d" % len(bodies[entry.page_id]))
         assert block == bodies[entry.page_id] + b"\r\n\r\n"
     assert rows(index_archives(spark, str(folder))) == rows(index.drop("page_id"))
 
@@ -59,7 +60,8 @@ def test_each_kind_of_damage_is_traced_to_its_replica_and_record(archive, replic
 
     beyond = (second[0][0], len(second), second[-1][2] + second[-1][3], 0)
     expected = [("a", *first[0], "changed"), ("a", *beyond, "appended"), ("b", *first[11], "changed")]
-    expected += [*[("b", *own, "missing") for own in third], ("c", *second[-2], "truncated"), ("c", *second[-1], "missing")]
+    expected += [("b", *own, "missing") for own in third]
+    expected += [("c", *second[-2], "truncated"), ("c", *second[-1], "missing")]
     odd_index = archive[1].union(archive[1]).union(archive[1].withColumn("file", F.lit(None)))
     assert rows(locate_damage(build_trees(odd_index, replicas, fanout=4))) == expected
 

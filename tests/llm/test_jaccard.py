@@ -42,8 +42,8 @@ def test_families_that_drift_apart_around_the_threshold(spark, length, percent,
     texts = [" ".join(words) for words in draw.sample(family, len(family))]
     expected = brute_force(texts, length, percent)
     assert 8 <= len({component for *_, component in expected}) < 300
-    found = near_duplicate_groups(documents(spark, texts), words=length, similarity=percent / 100, rare_limit=rare_limit)
-    assert rows(found) == expected
+    docs = documents(spark, texts)
+    assert rows(near_duplicate_groups(docs, words=length, similarity=percent / 100, rare_limit=rare_limit)) == expected
 
 
 def test_odd_texts_and_the_exact_threshold(spark, no_broadcast):

@@ -20,7 +20,7 @@ from tests.llm.support import read_rows, table
 from tests.support import rows
 
 FILLER = " and so the story goes on for a while." * 50 + "\n"
-PIECES = ["a", "Z", "é", "@", ".", "-", "+", " ", "(", ")", "1", "255", "256", "4111111111111111", "@b.c", "Dr ", "1.2.3"]
+PIECES = [*"aZé@.-+ ()1", "255", "256", "4111111111111111", "@b.c", "Dr ", "1.2.3"]
 
 
 def by_the_patterns(text):
@@ -55,9 +55,9 @@ def test_rules_match_the_plain_patterns_and_the_field_keeps_their_spans(weights,
     assert rule_spans(text) == kept == by_the_patterns(text)
 
 
-@pytest.mark.parametrize("edges, tolerance", [([(0, 1), (1, 2), (1, 3)], 1e-3), ([(0, 1), (1, 2), (2, 3), (1, 3)], 0.03)])
-def test_beliefs_are_exact_on_a_tree_and_near_on_a_loop(edges, tolerance):
-    draw = np.random.default_rng(0)
+@pytest.mark.parametrize("closing_edges, tolerance", [([], 1e-3), ([(2, 3)], 0.03)])
+def test_beliefs_are_exact_on_a_tree_and_near_on_a_loop(closing_edges, tolerance):
+    draw, edges = np.random.default_rng(0), [(0, 1), (1, 2), (1, 3), *closing_edges]
     weights = crf.Weights(draw.normal(size=(4, 3)), draw.normal(size=(1, 3, 3)) / 2)
     fixed = np.array([2, crf.OPEN, crf.OPEN, crf.OPEN])
     graph = crf.Graph(fixed, np.array([(node, node) for node in range(4)]), np.array([(*edge, 0) for edge in edges]))

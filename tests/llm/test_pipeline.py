@@ -10,7 +10,8 @@ from tests.support import rows
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output_dir, encode):
-    texts, passage = [" ".join(prose(number, 100, "abcdefg")) for number in range(60)], " ".join(prose(99, 12, "abcdefg"))
+    texts = [" ".join(prose(number, 100, "abcdefg")) for number in range(60)]
+    passage = " ".join(prose(99, 12, "abcdefg"))
     clean = [(number, text, "made-up", f"source {number % 3}") for number, text in enumerate(texts)]
     unreadable = [(100, None), (101, "12345"), (102, "совсем другой язык " * 20), (None, texts[3]), clean[0]]
     copies = [(200, texts[1].upper(), "made-up"), (201, texts[2] + " fade", "made-up")]

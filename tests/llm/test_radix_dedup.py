@@ -11,7 +11,8 @@ def brute_force(texts):
     groups = defaultdict(list)
     for number, text in enumerate(texts):
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), number))
-    return sorted((number, min(group)[1], len(group), number == min(group)[1]) for group in groups.values() for _, number in group)
+    placed = sorted((number, min(group)[1], len(group)) for group in groups.values() for _, number in group)
+    return [(number, keep_id, size, number == keep_id) for number, keep_id, size in placed]
 
 
 def test_odd_texts(spark):

@@ -7,7 +7,8 @@ from tests.support import rows
 
 
 def changes(spark, *entries):
-    return spark.createDataFrame(entries, "doc_id bigint, tokenizer string, source string, lang string, n_tokens bigint")
+    schema = "doc_id bigint, tokenizer string, source string, lang string, n_tokens bigint"
+    return spark.createDataFrame(entries, schema)
 
 
 def test_counts_of_odd_rows(spark, tokenizer, encode):
@@ -28,7 +29,7 @@ def test_inserts_revisions_and_deletes_move_the_totals_once(spark, output_dir):
     revised = changes(spark, (1, "v1", "web", "en", 12), (2, "v1", "web", "de", 5), (3, "v1", "web", "de", 7))
     withdrawn = deletions(table(spark, "documents", [(3,), (404,)]), "v1")
     expected = [("web", "de", "v1", 1, 5), ("web", "en", "v1", 1, 12), ("web", "en", "v2", 1, 8)]
-    assert commit("review", revised.unionByName(withdrawn)) == expected
+    assert commit("cleanup", revised.unionByName(withdrawn)) == expected
     assert commit("crawl", crawl) == commit("nothing", changes(spark)) == expected
 
 
