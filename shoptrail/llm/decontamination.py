@@ -2,14 +2,15 @@
 
 Of the k-grams in each window of words, the one with the smallest hash is the window's fingerprint.
 Equal windows choose the same k-gram, so a join on fingerprints misses no shared window. Each
-fingerprint carries the words around it, and a match is extended over them word by word. That makes
-hits exact, and no text is ever shuffled.
+fingerprint carries the words around it, so no text is ever shuffled. A match is extended both ways
+to the windows over its k-gram, which are looked up by their words. That makes hits exact, and a
+stock phrase of many items pairs a document only with those that it really shares a window with.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import bounds_of, list_array, opens_run, ranges
@@ -18,8 +19,8 @@ from shoptrail.llm.tasks import Columns, map_slices
 from shoptrail.llm.words import NOT_ALPHANUMERIC, Words, ngram_hashes, split_words
 from shoptrail.sources.scratch import materialize
 
-# `before` holds the words ahead of the k-gram, nearest first; `onward` holds the k-gram and what follows.
-_MARKS = "array<struct<window: int, fingerprint: bigint, place: bigint, before: array<binary>, onward: array<binary>>>"
+# A mark is a fingerprint for windows of one length, with the `words` around its k-gram and where they `start`.
+_MARKS = "array<struct<window: int, fingerprint: bigint, start: bigint, words: array<binary>>>"
 # The benchmark's fingerprints reach every task as a Bloom filter of this many 64-bit words (8 MiB).
 _FILTER_WORDS = 2**20
 _LOW_HALF = np.uint64(2**32 - 1)
@@ -38,13 +39,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
     marked_items = map_slices(items, lambda part: _mark_items(part, window, gram), f"item_id string, marks {_MARKS}")
-    item_marks = materialize(
-        marked_items.selectExpr("item_id", "inline(marks)")
-        .selectExpr("window", "fingerprint", "item_id", "before as item_before", "onward as item_onward")
-        .distinct()
-    )
-    windows = [row.window for row in item_marks.select("window").distinct().collect()]
-    known = _fingerprint_filter(item_marks)
+    item_marks = materialize(marked_items.selectExpr("item_id", "inline(marks)"))
+    fingerprints = materialize(item_marks.select("window", "fingerprint").distinct())
+    windows = [row.window for row in fingerprints.select("window").distinct().collect()]
+    known = _fingerprint_filter(fingerprints)
     marked = materialize(
         map_slices(
             one_row_per_id(docs, text_bytes()),
@@ -53,15 +51,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 1
         )
     )
 
+    matches = marked.selectExpr("doc_id", "inline(marks)").join(fingerprints, fingerprints.columns, "left_semi")
+    item_windows = materialize(_extended(item_marks).select("passage", "item_id").distinct())
+    covered = "flatten(transform(runs, run -> sequence(run.start, run.start + run.window - 1)))"
     hits = (
-        marked.selectExpr("doc_id", "inline(marks)")
-        .join(item_marks, ["window", "fingerprint"])
-        .withColumn("start", F.col("place") - _equal_words("before", "item_before"))
-        .withColumn("end", F.col("place") + _equal_words("onward", "item_onward"))
-        .where("end - start >= window")
+        _extended(matches)
+        .join(item_windows, "passage")
         .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("start", "end")).alias("runs"), F.collect_set("item_id").alias("item_ids"))
-        .withColumn("hit", F.expr("sort_array(array_distinct(flatten(transform(runs, r -> sequence(r.start, r.end - 1)))))"))
+        .agg(F.collect_set(F.struct("start", "window")).alias("runs"), F.collect_set("item_id").alias("item_ids"))
+        .withColumn("hit", F.expr(f"sort_array(array_distinct({covered}))"))
         .withColumn("start", F.expr("filter(hit, (word, i) -> not get(hit, i - 1) <=> word - 1)"))
         .withColumn("last", F.expr("filter(hit, (word, i) -> not get(hit, i + 1) <=> word + 1)"))
         .selectExpr(
@@ -124,14 +122,13 @@ def _marks(words: Words, found: dict[int, tuple[np.ndarray, np.ndarray]], gram:
     order = np.argsort(places)
     places, prints, windows = places[order], prints[order], windows[order]
     texts = np.searchsorted(words.bounds, places, "right") - 1
-    before = np.minimum(places - words.bounds[texts], np.maximum(windows - gram, 0))
-    onward = np.minimum(words.bounds[texts + 1] - places, windows)
+    starts = np.maximum(places - np.maximum(windows - gram, 0), words.bounds[texts])
+    counts = np.minimum(places + windows, words.bounds[texts + 1]) - starts
     fields = {
         "window": pa.array(windows, pa.int32()),
         "fingerprint": pa.array(prints.view(np.int64)),
-        "place": pa.array(places - words.bounds[texts]),
-        "before": list_array(words.take(-ranges(1 - places, before)), bounds_of(before)),
-        "onward": list_array(words.take(ranges(places, onward)), bounds_of(onward)),
+        "start": pa.array(starts - words.bounds[texts]),
+        "words": list_array(words.take(ranges(starts, counts)), bounds_of(counts)),
     }
     marks = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return list_array(marks, np.searchsorted(places, words.bounds))
@@ -147,7 +144,8 @@ def _fingerprint_filter(marks: DataFrame) -> Broadcast:
     return marks.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
 
-def _equal_words(own: str, other: str) -> Column:
-    """How many leading words two lists have in common."""
-    equal = F.zip_with(own, other, lambda left, right: F.coalesce(left == right, F.lit(False)))
-    return F.array_position(F.array_append(equal, False), False) - 1
+def _extended(marks: DataFrame) -> DataFrame:
+    """One row for each window over a mark's k-gram, with its `start` and its words as `passage`."""
+    shifted = marks.withColumn("shift", F.expr("explode(sequence(0, size(words) - window))"))
+    window = {"start": F.expr("start + shift"), "passage": F.expr("slice(words, shift + 1, window)")}
+    return shifted.withColumns(window).drop("words", "shift")
