@@ -1,4 +1,4 @@
-"""From raw documents to token files for training.
+"""From raw documents to token files for training: `python corpus_pipeline.py run --data-dir FOLDER`.
 
 Each stage takes what the stage before it kept. All but the last return rows of `documents`.
 """
@@ -6,6 +6,7 @@ Each stage takes what the stage before it kept. All but the last return rows of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.cli import main
 from shoptrail.llm import mixing
 from shoptrail.llm.corpus import CORPUS_TABLES, one_row_per_id, read_corpus
 from shoptrail.llm.decontamination import find_contamination
@@ -14,7 +15,7 @@ from shoptrail.llm.language import fit_languages, identify_languages
 from shoptrail.llm.token_files import read_checksums, write_token_files
 from shoptrail.llm.tokenizing import SharedTokenizer
 from shoptrail.operators.bloom import without_keys
-from shoptrail.sources.scratch import materialize, output_folder
+from shoptrail.sources.scratch import materialize, materialize_alone, output_folder, release
 
 # The Spark setting that names a new folder for the token files. Without it, a run is a trial in scratch space.
 TOKEN_FOLDER = "spark.shoptrail.corpus.tokenDir"
@@ -45,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = _documents(docs)
     sizes = mixing.measure(docs)
     taken = mixing.mix(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS)).where("copies > 0")
-    repeated = docs.join(taken.select("doc_id", "copies"), "doc_id").withColumn("copy", F.expr("explode(sequence(1, copies))"))
-    return repeated.select(*docs.columns)
+    counted = docs.join(taken.select("doc_id", "copies"), "doc_id")
+    return counted.withColumn("copy", F.expr("explode(sequence(1, copies))")).select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, materialize_alone(stage, spark, docs, sf_dir)
+        release(previous)
     return docs
 
 
@@ -80,3 +82,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return without_keys(docs, materialize(dropped.select("doc_id")), "doc_id")
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

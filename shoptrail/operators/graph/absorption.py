@@ -1,12 +1,12 @@
 """The chance that a random walk ends in success, by repeated squaring of the matrix of moves.
 
-Stepping one move at a time takes as many rounds as the longest walks do, and a robot's loop can make
-that millions. Squaring doubles the length of the walks in every round, so a loop of any shape that
-is walked a million times costs twenty more rounds. Nothing is subtracted, so a chance that is 0
+Stepping one move at a time takes as many passes as the longest walks do, and a robot's loop can make
+that millions. Squaring doubles the length of the walks in every pass, so a loop of any shape that
+is walked a million times costs twenty more passes. Nothing is subtracted, so a chance that is 0
 stays exactly 0 and a tiny one keeps its precision.
 
-The matrix is a table of square tiles, without the empty ones, and a round is a join and a sum over
-them. Where every node can reach every other, a round's work is cubic in the nodes. That suits a
+The matrix is a table of square tiles, without the empty ones, and a pass is a join and a sum over
+them. Where every node can reach every other, a pass's work is cubic in the nodes. That suits a
 graph whose size does not follow the traffic, such as a site's pages.
 """
 
@@ -62,20 +62,19 @@ def success_chances(moves: DataFrame, tolerance: float = 0.001) -> DataFrame:
             break
         tiles, reached = squared, walks["reached"]
 
-    chances = squared.selectExpr("row", "posexplode(chances) as (line, chance)").withColumn("place", F.expr(f"row * {side} + line"))
-    return nodes.join(chances, "place", "left").selectExpr("node", "weight", "least(coalesce(chance, 0D), 1D) as chance")
+    lines = squared.selectExpr("row", "posexplode(chances) as (line, chance)")
+    chances = lines.selectExpr(f"row * {side} + line as place", "least(chance, 1D) as chance")
+    return nodes.join(chances, "place", "left").fillna(0.0, "chance").select("node", "weight", "chance")
 
 
 def _shares(moves: DataFrame, nodes: DataFrame, side: int) -> DataFrame:
     """Each move's `share` of its source, with its tile's `row` and `col` and its `cell` there."""
     cells = lookup(moves, nodes.selectExpr("node as source", "weight as total", "place as start"), "source")
     cells = lookup(cells, nodes.selectExpr("node as target", "place as goal"), "target", "left")
+    goal = f"coalesce(goal, if(success, {_SUCCESS}, {_FAILURE})) as goal"
     ends = moves.sparkSession.range(_ENDS, numPartitions=1).selectExpr("id", "id", "1D")
-    return (
-        cells.selectExpr("start", f"coalesce(goal, if(success, {_SUCCESS}, {_FAILURE})) as goal", "weight / total as share")
-        .union(ends)
-        .selectExpr(f"start div {side} as row", f"goal div {side} as col", f"start % {side} * {side} + goal % {side} as cell", "share")
-    )
+    place = [f"start div {side} as row", f"goal div {side} as col", f"start % {side} * {side} + goal % {side} as cell"]
+    return cells.selectExpr("start", goal, "weight / total as share").union(ends).selectExpr(*place, "share")
 
 
 def _tile_builders(side: int) -> tuple[Callable, Callable]:
@@ -84,17 +83,20 @@ def _tile_builders(side: int) -> tuple[Callable, Callable]:
     They are nested, so that they are sent to the executors by value and those need not have this package.
     """
 
+    def matrix(cells: bytes) -> np.ndarray:
+        return np.frombuffer(cells).reshape(side, side)
+
     def described(key: tuple, cells: np.ndarray) -> pd.DataFrame:
         chances, among_nodes = (cells[:, _SUCCESS], cells[:, _ENDS:]) if key[1] == 0 else (np.empty(0), cells)
-        positive = chances[chances > 0]
-        tile = (*key, cells.tobytes(), chances.tolist(), among_nodes.sum(axis=1).max(), len(positive), positive.min(initial=1))
+        positive, still_open = chances[chances > 0], among_nodes.sum(axis=1).max()
+        tile = (*key, cells.tobytes(), chances.tolist(), still_open, len(positive), positive.min(initial=1))
         return pd.DataFrame([tile] if cells.any() else [])
 
     def fill(key: tuple, shares: pd.DataFrame) -> pd.DataFrame:
         return described(key, np.bincount(shares["cell"], shares["share"], side * side).reshape(side, side))
 
     def multiply(key: tuple, factors: pd.DataFrame) -> pd.DataFrame:
-        left, right = ((np.frombuffer(cells).reshape(side, side) for cells in factors[name]) for name in ("left", "right"))
-        return described(key, sum(map(np.matmul, left, right)))
+        pairs = factors.sort_values("via")[["left", "right"]].itertuples(index=False)
+        return described(key, sum(matrix(left) @ matrix(right) for left, right in pairs))
 
     return fill, multiply

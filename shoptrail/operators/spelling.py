@@ -40,7 +40,8 @@ def close_spellings(texts: DataFrame, candidates: DataFrame, max_edits: int) ->
         .select(*texts.columns, _segment("text", f"{_START} + shift"))
     )
     pairs = lookup(probes, materialize(segments), "segment").drop("segment")
-    return pairs.withColumn("distance", F.levenshtein("text", "candidate", max_edits)).where("distance between 0 and edits")
+    measured = pairs.withColumn("distance", F.levenshtein("text", "candidate", max_edits))
+    return measured.where("distance between 0 and edits")
 
 
 def _segment(column: str, start: str) -> Column:

@@ -48,7 +48,7 @@ def search_spelling_corrections(
     """
     searches = with_column_once(read_actions(spark, data_dir).where(is_search()), "term", _term()).where("term <> ''")
     terms = materialize(searches.groupBy("term").agg(F.count_distinct("session_id").alias("sessions")))
-    texts = terms.selectExpr("term as text", "sessions", f"least({max_edits:d}, (char_length(term) - 1) div 2) as edits")
+    texts = terms.selectExpr("term as text", "sessions", f"least({max_edits:d}, (length(term) - 1) div 2) as edits")
     common = terms.where(F.col("sessions") >= commoner).toDF("candidate", "candidate_sessions")
     return (
         close_spellings(texts.where("edits > 0"), common, max_edits)

@@ -27,7 +27,9 @@ def daily_category_backfill(spark: SparkSession, data_dir: str, *, output_dir: s
         table = KeyedTable(spark, f"{path}_logged", _KEY, _daily_counts(read_actions(spark, data_dir)).schema)
         for load in unread_actions(spark, data_dir, table, f"{path}_logged/_input"):
             counts = _daily_counts(load.actions)
-            table.replace(load.name, counts if load.starts_over else sum_counts(counts.unionByName(table.read()), *_KEY))
+            if not load.starts_over:
+                counts = sum_counts(counts.unionByName(table.read()), *_KEY)
+            table.replace(load.name, counts)
         return table.read().withColumn("uploaded_count", F.expr("0L"))
 
     def count_uploaded() -> DataFrame:
@@ -39,8 +41,8 @@ def daily_category_backfill(spark: SparkSession, data_dir: str, *, output_dir: s
     logged, uploaded = in_parallel(spark, count_logged, count_uploaded)
     sums = [F.sum(name).alias(name) for name in (*COUNTS, "uploaded_count")]
     corrected = materialize(logged.unionByName(uploaded).groupBy(*_KEY).agg(*sums))
-    on_one_side = corrected.unionByName(read_stored(path, corrected)).groupBy(*corrected.columns).count().where("count = 1")
-    days = [row.action_day for row in on_one_side.select("action_day").distinct().collect()]
+    sides = corrected.unionByName(read_stored(path, corrected)).groupBy(*corrected.columns).count()
+    days = [row.action_day for row in sides.where("count = 1").select("action_day").distinct().collect()]
     rewrite_partitions(corrected, path, "action_day", days)
     return read_stored(path, corrected)
 

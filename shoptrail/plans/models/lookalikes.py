@@ -34,17 +34,19 @@ def lookalike_users(
     )
     # Categories race with exponential times, each as fast as its part of the squared length of the taste.
     time = "-ln((shiftrightunsigned(xxhash64(pass, t.category), 11) + 1) / pow(2, 53)) / pow(t.count, 2)"
-    drawn = f"slice(sort_array(transform(taste, t -> struct({time} as time, t.category))).category, 1, {_DRAWN_CATEGORIES})"
-    entries = tastes.withColumn("pass", F.explode(F.lit(list(range(passes))))).withColumn("drawn", F.expr(drawn))
+    finishers = F.expr(f"sort_array(transform(taste, t -> struct({time} as time, t.category))).category")
+    entries = tastes.withColumn("pass", F.explode(F.lit(list(range(passes)))))
+    entries = entries.withColumn("drawn", F.slice(finishers, 1, _DRAWN_CATEGORIES))
 
     # Blocks are even, so that none has fewer than `slots` other users to offer.
     users = max(found["users"], 1)
     blocks = max(users // max(block_users, slots + 1), 1)
     placed = with_position(entries, ["pass", "drawn", F.xxhash64("pass", "user_id"), "user_id"], "place").selectExpr(
-        f"(place - 1) * {blocks} div {users} as block", "user_id", "taste.category as categories", "taste.count as counts"
+        f"(place - 1) * {blocks} div {users} as block", "user_id", "taste.category", "taste.count"
     )
-    offers = placed.groupBy("block").applyInPandas(_nearest(slots), "user_id bigint, neighbour_id bigint, similarity double")
-    pairs = offers.repartition("user_id").groupBy("user_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
+    schema = "user_id bigint, neighbour_id bigint, similarity double"
+    offers = placed.groupBy("block").applyInPandas(_nearest(slots), schema).repartition("user_id")
+    pairs = offers.groupBy("user_id", "neighbour_id").agg(F.max("similarity").alias("similarity"))
     best = top_per_group(pairs, ["user_id"], [F.desc("similarity"), "neighbour_id"], slots, "slot")
     return best.select("user_id", "slot", "neighbour_id", "similarity")
 
@@ -53,9 +55,10 @@ def _nearest(slots: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     # Nested, so that it is sent to the executors by value and they need not have this package.
     def within(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("user_id")
-        categories, columns = np.unique(np.concatenate(block["categories"].tolist()), return_inverse=True)
+        categories, columns = np.unique(np.concatenate(block["category"].tolist()), return_inverse=True)
         tastes = np.zeros((len(block), len(categories)))
-        tastes[np.repeat(np.arange(len(block)), block["counts"].map(len)), columns] = np.concatenate(block["counts"].tolist())
+        owners = np.repeat(np.arange(len(block)), block["count"].map(len))
+        tastes[owners, columns] = np.concatenate(block["count"].tolist())
         products = tastes @ tastes.T
         cosines = np.minimum(products / np.sqrt(np.outer(products.diagonal(), products.diagonal())), 1)
         np.fill_diagonal(cosines, -1)

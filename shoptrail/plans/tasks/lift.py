@@ -19,8 +19,8 @@ def task_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def lift(group: TaskGroup) -> DataFrame:
         counts = materialize(_sessions_by_side(spark, data_dir, group))
-        # One row per task of the group.
-        sides = counts.where("category_id is null").selectExpr("task_id", "audience_sessions as n", "rest_sessions as m")
+        # One row per task of the group: the n sessions of its audience and the m others.
+        sides = counts.where("category_id is null").drop("category_id").toDF("task_id", "n", "m")
         return (
             counts.where("category_id is not null")
             .join(F.broadcast(sides.where("n > 0 and m > 0")), "task_id")
@@ -38,7 +38,8 @@ def task_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sessions_by_side(spark: SparkSession, data_dir: str, group: TaskGroup) -> DataFrame:
     """Each task's matching and other sessions that click a category. The null category counts all of them."""
-    audience = matching_sessions(spark, data_dir, group).groupBy("session_id").agg(F.bit_or("task_bit").alias("matches"))
+    matches = F.bit_or("task_bit").alias("matches")
+    audience = matching_sessions(spark, data_dir, group).groupBy("session_id").agg(matches)
     # A session brings one row per category to the join, however many clicks it made.
     clicked = (
         group.in_range(read_actions(spark, data_dir).where(has_session()))

@@ -31,12 +31,12 @@ def raw_to_task_reports(
     """
     folder = output_folder(spark, output_dir)
     clean_dir, store = f"{folder}/clean", FolderResults(spark, folder)
-    rejected = parse_tasks(read_table(spark, data_dir, "analysis_task")).where("not runnable").select("task_id", "reason")
+    rejected = parse_tasks(read_table(spark, data_dir, "analysis_task")).where("not runnable")
     in_parallel(
         spark,
         lambda: _store_actions(spark, data_dir, table_path(clean_dir, "user_visit_action"), f"{folder}/quarantine"),
         lambda: replace_table(_current_users(spark, data_dir), table_path(clean_dir, "user_info")),
-        lambda: replace_table(rejected, f"{folder}/rejected_task"),
+        lambda: replace_table(rejected.select("task_id", "reason"), f"{folder}/rejected_task"),
     )
 
     def report(group: TaskGroup) -> DataFrame:
@@ -52,7 +52,8 @@ def _store_actions(spark: SparkSession, data_dir: str, clean_path: str, quaranti
     logged, uploaded = read_actions(spark, data_dir), materialize(unpack_uploads(read_payloads(spark, data_dir)))
     usable = clean_actions(logged.unionByName(accepted_rows(uploaded).select(*ACTION)))
     bad_uploads = rejected_rows(uploaded).withColumnRenamed("status", "reason").withColumn("source", F.lit("upload"))
-    unusable = unusable_actions(logged).withColumn("source", F.lit("log")).unionByName(bad_uploads, allowMissingColumns=True)
+    bad_logged = unusable_actions(logged).withColumn("source", F.lit("log"))
+    unusable = bad_logged.unionByName(bad_uploads, allowMissingColumns=True)
     kept, set_aside, arrived = in_parallel(
         spark,
         lambda: replace_table(usable, clean_path, "date").agg(F.sum("copies")).first()[0] or 0,

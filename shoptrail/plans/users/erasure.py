@@ -68,7 +68,8 @@ class _Erasure:
         deleted = deciding_changes(self.stored(_CHANGES)).where("op = 'delete' and user_id <> 0")
         users = materialize(deleted.select("user_id"))
         signed_in = self.stored(_LOG).where(has_session()).select("user_id", "session_id")
-        sessions = materialize(lookup(signed_in, users, "user_id", "left_semi", selective=True).drop("user_id").distinct())
+        theirs = lookup(signed_in, users, "user_id", "left_semi", selective=True)
+        sessions = materialize(theirs.select("session_id").distinct())
 
         def split(name: str, rows: DataFrame, how: str) -> DataFrame:
             if name != _LOG:
@@ -76,11 +77,11 @@ class _Erasure:
             guests = lookup(rows.where("coalesce(user_id, 0) = 0"), sessions, "session_id", how)
             return guests.unionByName(lookup(rows.where("user_id <> 0"), users, "user_id", how))
 
-        erased = union_all(
-            split(name, self.stored(name), "left_semi").selectExpr(f"'{name}' as table_name", "date" if name == _LOG else "string(null) as date")
-            for name in _TABLES
-        )
-        replace_table(erased.groupBy("table_name", "date").count(), f"{self._stage}/losses")
+        def losses(name: str) -> DataFrame:
+            date = F.expr("date" if name == _LOG else "string(null) as date")
+            return split(name, self.stored(name), "left_semi").groupBy(F.lit(name).alias("table_name"), date).count()
+
+        replace_table(union_all(map(losses, _TABLES)), f"{self._stage}/losses")
         touched = {name: self.stored(name) for name in _TABLES}
         touched[_LOG] = touched[_LOG].where(is_one_of("date", self._touched_dates()))
         self._store_all({name: split(name, rows, "left_anti") for name, rows in touched.items()}, self._stage)

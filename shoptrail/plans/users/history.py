@@ -40,12 +40,13 @@ def user_profile_history(
 
 def merge_into_history(table: KeyedTable, name: str, changes: DataFrame) -> None:
     """Merge one load of changes, and renumber the periods of the users for whom it holds something new."""
-    stored = table.read(matching=changes.select("user_id").distinct()).select(*changes.columns, F.lit(False).alias("is_new"))
-    both = stored.unionByName(changes.withColumn("is_new", F.lit(True)))
+    stored = table.read(matching=changes.select("user_id").distinct()).select(*changes.columns)
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(changes.withColumn("is_new", F.lit(True)))
     events = materialize(top_per_group(both, _KEY, [F.desc("change_id"), "is_new"], 1, "rank"))
     news = events.where("is_new").select("user_id")
     if not news.isEmpty():
-        table.upsert(name, with_periods(lookup(events, news.distinct(), "user_id", "left_semi").select(*changes.columns)))
+        affected = lookup(events, news.distinct(), "user_id", "left_semi")
+        table.upsert(name, with_periods(affected.select(*changes.columns)))
     release(events)
 
 

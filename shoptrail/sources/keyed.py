@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shoptrail.frames import input_bytes
 from shoptrail.operators.bloom import thin
+from shoptrail.operators.joins import lookup
 from shoptrail.runtime import broadcast_limit
 from shoptrail.sources import files
 
@@ -117,7 +118,10 @@ class KeyedTable:
     def _rows_of(self, runs: list[_Run], matching: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self._schema, StructField("_version", IntegerType())])
         rows = self._spark.read.schema(schema).parquet(*map(self._folder, runs))
-        if matching is not None:
+        if matching is not None and len(matching.columns) == 1 < len(self._keys):
+            # One value of a part of the key may hold any share of the rows.
+            rows = lookup(rows, matching, matching.columns[0], "left_semi", selective=True)
+        elif matching is not None:
             if input_bytes(rows) > broadcast_limit(self._spark):
                 rows = thin(rows, matching, matching.columns[0])
             rows = rows.join(matching, matching.columns, "left_semi")

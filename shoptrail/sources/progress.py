@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import uuid
 from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.ranking import with_position
 from shoptrail.sources import files
 from shoptrail.sources.keyed import KeyedTable
-from shoptrail.sources.tables import read_table, table_location
+from shoptrail.sources.tables import is_catalog, read_actions, table_path
 
 # One number for a file's path, size and time of modification. A filter on it prunes whole files.
 _FILE_VERSION = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
@@ -45,8 +46,13 @@ class Load(NamedTuple):
 
 
 def file_versions(spark: SparkSession, data_dir: str, table: str) -> set[int]:
-    """The version of each file of an input table, from a listing that opens none of them."""
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_location(spark, data_dir, table))
+    """The version of each file of an input table, from a listing that opens none of them.
+
+    A table of the catalog need not have files, so it counts as one that has changed whenever it is asked for.
+    """
+    if is_catalog(data_dir):
+        return {uuid.uuid4().int}
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, table))
     return {row[0] for row in listed.selectExpr(_FILE_VERSION).collect()}
 
 
@@ -86,8 +92,8 @@ def unread_actions(spark: SparkSession, data_dir: str, table: KeyedTable, notes:
 
 
 def _actions_in(spark: SparkSession, data_dir: str, versions: Collection[int]) -> DataFrame:
-    listed = ", ".join(f"{version}L" for version in versions)
-    return read_table(spark, data_dir, "user_visit_action").where(f"{_FILE_VERSION} in ({listed})" if listed else "false")
+    actions, listed = read_actions(spark, data_dir), ", ".join(f"{version}L" for version in versions)
+    return actions if is_catalog(data_dir) else actions.where(f"{_FILE_VERSION} in ({listed})" if listed else "false")
 
 
 def _date_cuts(actions: DataFrame, loads: int) -> list[str]:

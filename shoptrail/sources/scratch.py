@@ -5,6 +5,8 @@ its true size. Every folder here is new, and is removed on `release` or when the
 """
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +16,7 @@ from shoptrail.runtime import runs_on_one_machine
 from shoptrail.sources.files import make_folder, remove_if_own
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +49,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folder_of[stored] = path
+    _made_on_the_way.get([]).append(stored)
+    return stored
+
+
+def materialize_alone(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """`materialize` what a function returns, and release every table that it materialized on the way."""
+    intermediate: list[DataFrame] = []
+    token = _made_on_the_way.set(intermediate)
+    try:
+        rows = compute(*arguments)
+    finally:
+        _made_on_the_way.reset(token)
+    stored = materialize(rows)
+    release(*intermediate)
     return stored
 
 

@@ -21,21 +21,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where an input table's files lie, also if it is in the catalog."""
-    if not str(data_dir).startswith(_CATALOG):
-        return table_path(data_dir, name)
-    table = f"{data_dir.removeprefix(_CATALOG)}.{name}"
-    location = spark.sql(f"describe table extended {table}").where("col_name = 'Location'").first()
-    if location is None:
-        raise ValueError(f"{table} has no files to keep track of")
-    return location.data_type
+def is_catalog(data_dir: str) -> bool:
+    return str(data_dir).startswith(_CATALOG)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which spares Spark a pass over the file footers."""
     columns = INPUT_TABLES[name]
-    if str(data_dir).startswith(_CATALOG):
+    if is_catalog(data_dir):
         table = spark.table(f"{data_dir.removeprefix(_CATALOG)}.{name}")
         return table.selectExpr(*[f"cast({column} as {kind}) as {column}" for column, kind in columns.items()])
     return spark.read.schema(ddl(columns)).parquet(table_path(data_dir, name)).selectExpr(*columns)

@@ -31,7 +31,8 @@ def test_erasure_survives_a_stop_and_leaves_no_trace(spark, shop, output_dir, mo
     erased = [action("shared", user_id=7), action("shared", DAY, user_id=None), action(None, user_id=7, date="odd")]
     kept = [action("shared", user_id=8), action("guest", user_id=0), *[action("quiet", 2 * DAY, user_id=9)] * 2]
     changes = [change(1, 0, "delete", user_id=7), change(2, 0, "delete", user_id=9), change(3, 0, "insert", user_id=9)]
-    tables = {"user_info": [{"user_id": 7}, {"user_id": 8}], "user_info_change": [*changes, change(4, 0, "delete", user_id=0)]}
+    changes.append(change(4, 0, "delete", user_id=0))
+    tables = {"user_info": [{"user_id": 7}, {"user_id": 8}], "user_info_change": changes}
     data_dir = shop(user_visit_action=erased + kept, **tables)
     rewrite = erasure.rewrite_partitions
 
@@ -50,8 +51,8 @@ def test_erasure_survives_a_stop_and_leaves_no_trace(spark, shop, output_dir, mo
     receipt = [("user_info", 1), ("user_info_change", 1), ("user_visit_action", 3)]
     assert rows(spark.read.parquet(f"{output_dir}/erasure_receipt")) == receipt
     assert file_names(f"{output_dir}/user_visit_action/date=2024-03-03") == quiet_day
-    left_behind = [row for name in file_names(output_dir) for row in pq.ParquetFile(f"{output_dir}/{name}").read().to_pylist()]
-    assert {row["user_id"] for row in left_behind if "user_id" in row} == {0, 8, 9}
+    left_behind = [pq.ParquetFile(f"{output_dir}/{name}").read().to_pylist() for name in file_names(output_dir)]
+    assert {row["user_id"] for content in left_behind for row in content if "user_id" in row} == {0, 8, 9}
 
     grown = shop(user_visit_action=[*erased, *kept, action("new")], **tables)
     assert_as_stated(deleted_user_erasure(spark, grown, output_dir=output_dir), grown, "deleted_user_erasure")

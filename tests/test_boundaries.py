@@ -10,11 +10,12 @@ from tests.support import action, change, rows, task
 
 @pytest.fixture
 def run(spark, shop):
-    return lambda name, log=(), options=None, **tables: JOBS[name](spark, shop(user_visit_action=log, **tables), **options or {})
+    return lambda name, log=(), **tables: JOBS[name](spark, shop(user_visit_action=log, **tables))
 
 
 def test_funnel_stages_may_tie_but_not_run_backwards(run):
-    stages = [{"search_keyword": "tea"}, {"click_category_id": 1}, {"order_category_ids": "1"}, {"pay_category_ids": "2"}]
+    marks = {"search_keyword": "tea", "click_category_id": 1, "order_category_ids": "1", "pay_category_ids": "2"}
+    stages = [{column: value} for column, value in marks.items()]
     times = {"tied": [0, 0, 0, 0], "early click": [1, 0, 2, 3], "early order": [0, 2, 1, 3], "early pay": [0, 1, 3, 2]}
     log = [action(name, second, **stage) for name, seconds in times.items() for second, stage in zip(seconds, stages)]
     log.append(action("empty search", search_keyword="", click_category_id=1))
@@ -70,7 +71,8 @@ def test_which_parameters_make_a_task_runnable(run):
         None,
     ]
     found = run("task_params", analysis_task=[{"task_id": n, "task_param": text} for n, text in enumerate(texts)])
-    expected = [(0, True, 40, 20, None), (1, True, None, None, "male"), *[(n, False, None, None, None) for n in (2, 3, 4)]]
+    expected = [(0, True, 40, 20, None), (1, True, None, None, "male")]
+    expected += [(number, False, None, None, None) for number in (2, 3, 4)]
     assert rows(found, "task_id", "runnable", "start_age", "end_age", "sex") == expected
 
 

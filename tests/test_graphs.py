@@ -114,7 +114,8 @@ def test_chances_survive_a_robots_loop_and_keep_exact_zeros(spark):
 
 
 def heavy_loop(pages, weight):
-    return [(page, (page + 1) % pages, weight, False) for page in range(pages)] + [(2, None, 1, True), (1, None, 3, False)]
+    ends = [(2, None, 1, True), (1, None, 3, False)]
+    return [(page, (page + 1) % pages, weight, False) for page in range(pages)] + ends
 
 
 def large_site(pages):
@@ -123,12 +124,14 @@ def large_site(pages):
     return links + [(page, None, 10, page % 50 == 0) for page in range(pages)]
 
 
-@pytest.mark.parametrize("moves, most_rounds", [(heavy_loop(3, 10**5), 21), (heavy_loop(300, 10**4), 24), (large_site(2100), 7)])
-def test_rounds_grow_with_the_logarithm_of_the_longest_walks(spark, monkeypatch, moves, most_rounds):
+@pytest.mark.parametrize(
+    "moves, most_passes", [(heavy_loop(3, 10**5), 21), (heavy_loop(300, 10**4), 24), (large_site(2100), 7)]
+)
+def test_passes_grow_with_the_logarithm_of_the_longest_walks(spark, monkeypatch, moves, most_passes):
     finished = []
     monkeypatch.setattr(absorption, "release", finished.append)
     assert rows(success_chances(spark.createDataFrame(moves, MOVE_COLUMNS))) == exact_chances(moves)
-    assert len(finished) <= most_rounds
+    assert len(finished) <= most_passes
 
 
 def test_communities_of_loosely_linked_cliques(spark, no_broadcast):

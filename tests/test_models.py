@@ -214,7 +214,8 @@ def test_one_session_is_enough_to_run(spark, shop, model):
 def test_ages_are_learned_for_every_one_of_many_categories(spark, shop):
     users = [{"user_id": user, "age": 20 + 40 * (user // 10 % 2)} for user in range(10, 12_010)]
     log = [action("s", user_id=user["user_id"], click_category_id=user["user_id"] // 10) for user in users]
-    estimates = rows(user_age_estimate(spark, shop(user_visit_action=log, user_info=users)), "known_age", "estimated_age")
+    data_dir = shop(user_visit_action=log, user_info=users)
+    estimates = rows(user_age_estimate(spark, data_dir), "known_age", "estimated_age")
     assert len(estimates) == len(users) and all(abs(known - estimated) < 6 for known, estimated in estimates)
 
 
@@ -226,8 +227,8 @@ def test_a_token_with_many_categories_still_votes(spark, shop):
 
 
 def test_lookalikes_are_nearly_the_closest_users(spark, medium_dir):
-    clicks = query(medium_dir, "SELECT user_id, click_category_id FROM user_visit_action WHERE user_id <> 0 AND click_category_id IS NOT NULL")
-    tastes = pd.crosstab(*map(list, zip(*clicks)))
+    clicks = "SELECT user_id, click_category_id AS id FROM user_visit_action WHERE user_id <> 0 AND id IS NOT NULL"
+    tastes = pd.crosstab(*map(list, zip(*query(medium_dir, clicks))))
     units = tastes.div(np.linalg.norm(tastes, axis=1), axis=0)
     cosines = units @ units.T
     found = rows(lookalike_users(spark, medium_dir))
@@ -245,8 +246,9 @@ def test_few_users_are_all_each_others_lookalikes(spark, shop):
 
 def test_the_forecast_follows_the_hours_and_ignores_a_sale_and_the_future(spark, shop):
     clicks_by_day = {**dict.fromkeys(range(-4, 6), 2), 0: 50, 6: 9}
-    log = [action("s", day * 86_400, click_category_id=5) for day, clicks in clicks_by_day.items() for _ in range(clicks)]
-    found = rows(category_click_forecast(spark, shop(user_visit_action=[*log, action("s", 10**6, click_category_id=6)])))
+    log = [action("s", day * 86_400, click_category_id=5) for day, n in clicks_by_day.items() for _ in range(n)]
+    log.append(action("only later", 7 * 86_400, click_category_id=6))
+    found = rows(category_click_forecast(spark, shop(user_visit_action=log)))
     assert len(found) == 96
     busy = [(5, f"2024-03-{day:02d}_12", 9 * (day == 7), pytest.approx(2)) for day in range(7, 11)]
     assert [row for row in found if row[2] or row[3]] == busy

@@ -27,7 +27,8 @@ def test_corrections_equal_a_comparison_of_all_terms(spark, shop, no_broadcast,
 
     expected = []
     for term, own in sorted(sessions.items()):
-        ranked = [(edit_distance(term, other), -count, other) for other, count in sessions.items() if count >= 5 * max(own, 1)]
+        commoner = [other for other, count in sessions.items() if count >= 5 * max(own, 1)]
+        ranked = [(edit_distance(term, other), -sessions[other], other) for other in commoner]
         distance, count, correction = min(ranked, default=(99, 0, ""))
         if distance <= max_edits and 2 * distance < len(term):
             expected.append((term, correction, distance, own, -count))
