@@ -3,9 +3,9 @@ from itertools import count
 
 import pytest
 
-from shoptrail.runtime import build_session, overridden
+from shoptrail.runtime import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import overridden, write_tables
 
 
 @pytest.fixture(scope="session")

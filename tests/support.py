@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -55,6 +56,22 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+@contextmanager
+def overridden(spark, settings):
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_job(name, spark, data_dir, **options):
     """Run a job with those of the statements' options that it takes."""
     stated = {key: value for key, value in _STATED_OPTIONS.items() if key in (JOBS[name].__kwdefaults__ or {})}

@@ -3,9 +3,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.bloom import thin, without_keys
 from shoptrail.operators.joins import Spread, lookup, repeated_lookup
-from shoptrail.runtime import overridden
 from shoptrail.sources.scratch import materialize, rereadable
-from tests.support import rows
+from tests.support import overridden, rows
 
 
 @pytest.fixture(scope="module")

@@ -13,9 +13,8 @@ from shoptrail.plans.loading.uploads import upload_ingest
 from shoptrail.plans.sessions.records import session_archive_import, session_record_export
 from shoptrail.plans.sessions.rollups import session_with_user
 from shoptrail.plans.sketches.audiences import approx_category_reach
-from shoptrail.runtime import overridden
 from shoptrail.sources.tables import read_actions
-from tests.support import NOON, action, assert_as_stated, file_names, rows, task, upload, write_file
+from tests.support import NOON, action, assert_as_stated, file_names, overridden, rows, task, upload, write_file
 
 DAY = 86_400
 
@@ -161,3 +160,10 @@ def test_a_date_gets_files_by_its_size_and_not_by_the_number_of_tasks(spark, sho
         action_cleanse(spark, shop(user_visit_action=log), output_dir=output_dir)
     busy, quiet = (len(file_names(f"{output_dir}/clean_action/date=2024-03-0{day}")) for day in (1, 2))
     assert 1 < busy < 10 and quiet == 1
+
+
+def test_a_log_in_the_catalog_is_merged_afresh(spark, shop, output_dir):
+    for log in ([action("a")], [action("a"), action("a", DAY)]):
+        read_actions(spark, shop(user_visit_action=log)).createOrReplaceGlobalTempView("user_visit_action")
+        merged = merges.session_incremental_merge(spark, "catalog:global_temp", output_dir=output_dir)
+        assert rows(merged, "step_length") == [(len(log),)]

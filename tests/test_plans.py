@@ -11,9 +11,8 @@ from shoptrail.plans.tasks.analysis import Analysis
 from shoptrail.plans.tasks.groups import TaskGroup
 from shoptrail.plans.tasks.matching import action_date_range, filtered_actions, sessions_in_range
 from shoptrail.plans.tasks.params import Task
-from shoptrail.runtime import overridden
 from shoptrail.sources.tables import read_actions
-from tests.support import action, rows, task, write_file
+from tests.support import action, overridden, rows, task, write_file
 
 WEEKEND = Task(1, "2024-03-02", "2024-03-03", keywords="tea")
 MARCH = Task(2, "2024-03-01", "2024-03-31", sex="male")

@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import page, with_position
-from shoptrail.runtime import overridden
-from tests.support import rows
+from tests.support import overridden, rows
 
 
 def test_positions_run_on_across_partitions(spark):

@@ -5,13 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shoptrail.runtime import overridden
 from shoptrail.sources import files, scratch
 from shoptrail.sources.database import Database
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.results import RESULT_TABLES, FolderResults
 from shoptrail.sources.schemas import ddl
-from tests.support import file_names, rows
+from tests.support import file_names, overridden, rows
 
 TABLE = "session_random_extract"
 
@@ -132,3 +131,15 @@ def test_detail_of_a_single_page_is_read_back_evenly(spark, database):
     database.replace("session_detail", [1], spark.range(640).selectExpr(*columns))
     sizes = [size for _, size in rows(database.read("session_detail", [1]).groupBy(F.spark_partition_id()).count())]
     assert len(sizes) == 8 and sum(sizes) == 640 and max(sizes) < 100
+
+
+def test_a_computation_leaves_only_its_result_in_scratch_space(spark):
+    given, on_the_way = scratch.materialize(spark.range(3)), []
+
+    def compute(numbers):
+        doubled = scratch.materialize(numbers.selectExpr("2 * id as id"))
+        on_the_way.extend(doubled.inputFiles())
+        return doubled.union(numbers)
+
+    assert scratch.materialize_alone(compute, given).count() == 2 * given.count()
+    assert not any(files.exists(spark, name) for name in on_the_way)
