@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoptrail.llm.tokenizing import DEFAULT_TOKENIZER, SharedTokenizer
-from shoptrail.runtime import overridden
+from tests.support import overridden
 
 
 @pytest.fixture(scope="session")
