@@ -1,14 +1,35 @@
 """Partial overlaps of pairs, counted separately in each fragment of the rare shingles."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoptrail.llm.arrays import opens_run, pack, run_bounds, unpack
-from shoptrail.llm.tasks import Columns, map_groups, map_slices
+from shoptrail.llm.arrays import opens_run, pack, row_sums, run_bounds, unpack
+from shoptrail.llm.tasks import Columns, map_group_chunks, map_slices
 from shoptrail.sources.scratch import materialize
 
 
+class _Postings(NamedTuple):
+    """Shingles with their holders. A holder weighs 1, unless it stands for all holders of a common shingle."""
+
+    shingles: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
+
+    def condensed(self, rare_limit: int) -> "_Postings":
+        """Sorted by shingle, with one entry left of each shingle that has more than `rare_limit` holders."""
+        order = np.argsort(self.shingles)
+        shingles = self.shingles[order]
+        runs = run_bounds(shingles)
+        frequency = row_sums(self.weights[order], runs)
+        weights = np.repeat(np.where(frequency > rare_limit, frequency, 1), np.diff(runs))
+        kept = (weights == 1) | opens_run(shingles)
+        return _Postings(shingles[kept], self.holders[order[kept]], weights[kept])
+
+
 def count_in_fragments(sets: DataFrame, fragments: int, rare_limit: int) -> tuple[DataFrame, DataFrame]:
     """The partial overlaps of rare shingles, and the common shingles, which are left to the last fragment.
 
@@ -22,7 +43,7 @@ def count_in_fragments(sets: DataFrame, fragments: int, rare_limit: int) -> tupl
         by="shingles",
     )
     schema = "low bigint, high bigint, shingle bigint, count bigint"
-    counted = materialize(map_groups(blocks, ["fragment"], lambda own: _count(own, rare_limit), schema))
+    counted = materialize(map_group_chunks(blocks, ["fragment"], lambda own: _count(own, rare_limit), schema))
     return (
         counted.where("shingle is null").selectExpr("low", "high", "count as overlap"),
         counted.where("shingle is not null").selectExpr("shingle", "count as frequency"),
@@ -30,43 +51,31 @@ def count_in_fragments(sets: DataFrame, fragments: int, rare_limit: int) -> tupl
 
 
 def _cut(sets: pa.RecordBatch, fragments: int, rare_limit: int) -> Columns:
-    """One block per fragment. A shingle that is common within the slice travels as one weighted entry."""
-    shingles = sets["shingles"].flatten().to_numpy().view(np.uint64)
+    """A slice's postings, as one block for each range of hashes."""
+    shingles = sets["shingles"].flatten().to_numpy()
     holders = np.repeat(sets["doc_id"].to_numpy(), sets["shingles"].value_lengths().to_numpy())
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], holders[order]
-    counts = np.diff(run_bounds(shingles))
-    weights = np.repeat(np.where(counts > rare_limit, counts, 1), counts).astype(np.uint16)
-    sent = (weights == 1) | opens_run(shingles)
-    shingles, holders, weights = shingles[sent], holders[sent], weights[sent]
-
-    fragment = ((shingles >> 32) * np.uint64(fragments) >> 32).astype(np.int64)
+    postings = _Postings(shingles, holders, np.ones_like(holders)).condensed(rare_limit)
+    fragment = ((postings.shingles >> 32) + 2**31) * fragments >> 32
     blocks = run_bounds(fragment)
-    return {
-        "fragment": fragment[blocks[:-1]],
-        "shingles": pack(shingles, blocks),
-        "holders": pack(holders, blocks),
-        "weights": pack(weights, blocks),
-    }
-
-
-def _count(blocks: pa.Table, rare_limit: int) -> Columns:
-    """A row for each pair that meets in this fragment, and one for each of its common shingles."""
-    shingles, _ = unpack(blocks["shingles"], np.int64)
-    order = np.argsort(shingles)
-    shingles, holders = shingles[order], unpack(blocks["holders"], np.int64)[0][order]
-    postings = run_bounds(shingles)
-    frequency = np.add.reduceat(unpack(blocks["weights"], np.uint16)[0][order], postings[:-1], dtype=np.int64)
-    common = frequency > rare_limit
-    paired = np.repeat((frequency > 1) & ~common, np.diff(postings))
-    pairs = pa.table(_pair_counts(shingles[paired], holders[paired], rare_limit))
-    left_over = pa.table({"shingle": shingles[postings[:-1][common]], "count": frequency[common]})
-    both = pa.concat_tables([pairs, left_over], promote_options="default")
-    return dict(zip(both.column_names, both.columns))
-
-
-def _pair_counts(shingles: np.ndarray, holders: np.ndarray, rare_limit: int) -> Columns:
-    """How many shingles each two holders share, for sorted postings of at most `rare_limit` entries."""
+    return {"fragment": fragment[blocks[:-1]], **{name: pack(own, blocks) for name, own in postings._asdict().items()}}
+
+
+def _count(chunks: Iterator[pa.Table], rare_limit: int) -> Iterator[Columns]:
+    """A row for each of a fragment's common shingles, and one for each pair that meets in its rare ones."""
+    postings = _Postings(*np.empty((3, 0), np.int64))
+    for blocks in chunks:
+        grown = (np.append(own, unpack(blocks[name], np.int64)[0]) for name, own in postings._asdict().items())
+        postings = _Postings(*grown).condensed(rare_limit)
+    shingles, holders, weights = postings
+    common = weights > 1
+    no_pair = pa.nulls(common.sum())
+    yield {"low": no_pair, "high": no_pair, "shingle": shingles[common], "count": weights[common]}
+    low, high, overlaps = _pair_counts(shingles[~common], holders[~common], rare_limit)
+    yield {"low": low, "high": high, "shingle": pa.nulls(len(low)), "count": overlaps}
+
+
+def _pair_counts(shingles: np.ndarray, holders: np.ndarray, rare_limit: int) -> tuple[np.ndarray, ...]:
+    """Each two holders that share shingles, and how many, for sorted postings of at most `rare_limit` entries."""
     ids, numbers = np.unique(holders, return_inverse=True)
     meetings = [np.empty(0, np.int64)]
     for distance in range(1, rare_limit):
@@ -76,4 +85,4 @@ def _pair_counts(shingles: np.ndarray, holders: np.ndarray, rare_limit: int) ->
     meetings = np.sort(np.concatenate(meetings))
     runs = run_bounds(meetings)
     low, high = np.divmod(meetings[runs[:-1]], max(len(ids), 1))
-    return {"low": ids[low], "high": ids[high], "count": np.diff(runs)}
+    return ids[low], ids[high], np.diff(runs)

@@ -6,16 +6,18 @@ and names a shingle in it once, however many of its documents hold it. Shortened
 overstate what is shared.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shoptrail.llm.arrays import opens_run, pack, run_bounds, unpack
 from shoptrail.llm.jaccard.shingles import shingle_sets
-from shoptrail.llm.tasks import SLICE_ROWS, Columns, map_groups, map_slices
+from shoptrail.llm.tasks import SLICE_ROWS, Columns, map_group_chunks, map_groups, map_slices
 
-# Stands for the holder of a shingle that several documents of one slice have.
-_SEVERAL = SLICE_ROWS
+# Takes the place of the holder in an entry whose holders have all been counted already.
+_COUNTED = SLICE_ROWS
 
 
 def shared_shingle_counts(docs: DataFrame, length: int, fragments: int) -> DataFrame:
@@ -28,7 +30,7 @@ def shared_shingle_counts(docs: DataFrame, length: int, fragments: int) -> DataF
         lambda part: _cut(part, length, fragments),
         "slice bigint, fragment bigint, hashes binary, holders binary, roster binary",
     )
-    replies = map_groups(blocks, ["fragment"], _find_shared, "slice bigint, holders binary, roster binary")
+    replies = map_group_chunks(blocks, ["fragment"], _find_shared, "slice bigint, holders binary, roster binary")
     useful = replies.where("octet_length(holders) > 0 or roster is not null")
     return map_groups(useful, ["slice"], _sum_fragments, "doc_id bigint, size bigint, shared bigint")
 
@@ -41,7 +43,7 @@ def _cut(docs: pa.RecordBatch, length: int, fragments: int) -> Columns:
     hashes, holders = entries >> 16, entries.astype(np.uint16)
     repeated = _has_equal_neighbour(hashes)
     roster = np.stack([ids, sizes, np.bincount(holders[repeated], minlength=len(ids))])
-    holders[repeated] = _SEVERAL
+    holders[repeated] = _COUNTED
     first = opens_run(hashes)
     hashes, holders = hashes[first], holders[first]
 
@@ -57,14 +59,29 @@ def _cut(docs: pa.RecordBatch, length: int, fragments: int) -> Columns:
     }
 
 
-def _find_shared(blocks: pa.Table) -> Columns:
-    """Each block of a fragment, cut down to the holders of shingles that other blocks have too."""
-    hashes, bounds = unpack(blocks["hashes"], np.uint32)
-    holders, _ = unpack(blocks["holders"], np.uint16)
-    entries = np.sort(hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64))
-    shared = np.sort(entries[_has_equal_neighbour(entries >> 32)].astype(np.uint32))
-    shared_holders = pack(holders[shared], np.searchsorted(shared, bounds))
-    return {"slice": blocks["slice"], "holders": shared_holders, "roster": blocks["roster"]}
+def _find_shared(chunks: Iterator[pa.Table]) -> Iterator[Columns]:
+    """For each slice, the holders of those of a fragment's shingles that other slices have too.
+
+    Between chunks one entry per shingle is kept, so a shingle of every slice takes no more room than any other.
+    """
+    hashes, holders, slices = np.empty(0, np.uint32), np.empty(0, np.uint16), np.empty(0, np.int64)
+    for blocks in chunks:
+        rosters = blocks.filter(blocks["roster"].is_valid())
+        yield {name: rosters[name] for name in ("slice", "holders", "roster")}
+
+        arrived, bounds = unpack(blocks["hashes"], np.uint32)
+        hashes, holders = np.append(hashes, arrived), np.append(holders, unpack(blocks["holders"], np.uint16)[0])
+        slices = np.append(slices, np.repeat(blocks["slice"].to_numpy(), np.diff(bounds)))
+        entries = np.sort(hashes.astype(np.uint64) << 32 | np.arange(len(hashes), dtype=np.uint64))
+        ordered, places = (entries >> 32).astype(np.uint32), entries.astype(np.uint32)
+        shared = np.sort(places[_has_equal_neighbour(ordered)])
+        runs = run_bounds(slices[shared])
+        addressed = slices[shared[runs[:-1]]]
+        yield {"slice": addressed, "holders": pack(holders[shared], runs), "roster": pa.nulls(len(addressed))}
+
+        holders[shared] = _COUNTED
+        kept = np.sort(places[opens_run(ordered)])
+        hashes, holders, slices = hashes[kept], holders[kept], slices[kept]
 
 
 def _sum_fragments(replies: pa.Table) -> Columns:

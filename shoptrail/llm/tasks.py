@@ -25,6 +25,8 @@ Columns = Mapping[str, object]
 _SLICE_BYTES = 2 * 2**20
 # It also holds at most this many rows, however short they are.
 SLICE_ROWS = 2**15
+# A group that is read in chunks comes in pieces of about this many bytes.
+_CHUNK_BYTES = 32 * 2**20
 
 _shipping = Lock()
 _applications_with_code: set[str] = set()
@@ -54,6 +56,19 @@ def map_groups(rows: DataFrame, keys: list[str], step: Callable[[pa.Table], Colu
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(step(group), layout), schema)
 
 
+def map_group_chunks(
+    rows: DataFrame, keys: list[str], step: Callable[[Iterator[pa.Table]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """`map_groups` for a step that takes its group chunk by chunk, so that the group need not fit in memory."""
+    layout, chunk_bytes = _prepare(rows.sparkSession, schema), _CHUNK_BYTES
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in step(_chunks(batches, chunk_bytes)):
+            yield from pa.table(columns, layout).to_batches()
+
+    return rows.groupBy(*keys).applyInArrow(run, schema)
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """A binary column as strings. Bytes that are no UTF-8 become the replacement character."""
     return [text.decode("utf-8", "replace") for text in texts.to_pylist()]
@@ -75,6 +90,17 @@ def _slices(batch: pa.RecordBatch, by: str) -> Iterator[pa.RecordBatch]:
         yield batch.slice(first, last - first)
 
 
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
+    gathered, size = [], 0
+    for batch in batches:
+        if size >= chunk_bytes:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+        gathered.append(batch)
+        size += batch.nbytes
+    yield pa.Table.from_batches(gathered)
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _ship_code(spark)
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -1,14 +1,20 @@
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.llm import tasks
+from shoptrail.llm.corpus import text_bytes
 from shoptrail.llm.jaccard import join
+from shoptrail.llm.jaccard.fragments import count_in_fragments
 from shoptrail.llm.jaccard.join import near_duplicate_groups
+from shoptrail.llm.jaccard.sharing import shared_shingle_counts
+from shoptrail.llm.jaccard.shingles import as_sets
 from tests.llm.support import documents, prose, table
-from tests.support import rows
+from tests.support import overridden, rows
 
 
 def brute_force(texts, length, percent):
@@ -70,3 +76,20 @@ def test_a_crowd_of_near_copies_is_not_paired_out(spark, monkeypatch):
     groups = near_duplicate_groups(documents(spark, texts), words=4, similarity=Fraction(17, 20))
     assert groups.where(F.col("doc_id") % 4 < 3).where("component_id <> 0").isEmpty()
     assert sum(compared) < 10 * len(texts)
+
+
+def test_fragments_that_arrive_block_by_block_give_exact_sums(spark, monkeypatch):
+    draw, vocabulary = random.Random(6), prose(6, 400)
+    sets = [{"everywhere", *draw.choices(vocabulary, k=20)} for _ in range(50)]
+    frequency = Counter(word for own in sets for word in own)
+    rare = {word for word, count in frequency.items() if count <= 3}
+    docs = documents(spark, map(" ".join, sets)).select("doc_id", text_bytes())
+    monkeypatch.setattr(tasks, "_CHUNK_BYTES", 1)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        counts = rows(shared_shingle_counts(docs, 1, fragments=5))
+        partial_overlaps, common = count_in_fragments(as_sets(docs, 1), fragments=5, rare_limit=3)
+
+    assert counts == [(n, len(own), sum(frequency[word] > 1 for word in own)) for n, own in enumerate(sets)]
+    overlaps = [(a, b, len(sets[a] & sets[b] & rare)) for a, b in itertools.combinations(range(len(sets)), 2)]
+    assert rows(partial_overlaps.groupBy("low", "high").sum("overlap")) == [pair for pair in overlaps if pair[2]]
+    assert rows(common, "frequency") == sorted((count,) for count in frequency.values() if count > 3)
