@@ -116,7 +116,7 @@ def task_filter_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         actions = read_actions(spark, data_dir)
         sessions = sessions_in_range(actions, group).select(
-            "task_id", "task_bit", "user_id", "passes_keywords", "passes_categories"
+            "task_id", "task_bit", "session_id", "user_id", "passes_keywords", "passes_categories"
         )
         counts = (
             lookup(sessions, users.distinct(), "user_id", "left", spread=spread_of_sessions(group.in_range(actions)))

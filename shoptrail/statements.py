@@ -2,13 +2,15 @@
 
 A `.sql` file lies beside each job whose result is exact. It states the result in the simplest way,
 with no regard for scale, and the tests hold the job to it. A first line `-- uses: a, b` makes the
-statements `a` and `b` available as tables.
+statements `a` and `b` available as tables. `(<a>)` stands for the whole text of `a`, so that it
+can be run over other tables of the inputs' names.
 """
 
 import re
 from functools import cache
 from pathlib import Path
 
+_INLINED = re.compile(r"\(<(\w+)>\)")
 _USES = re.compile(r"-- uses: (.+)\n")
 
 
@@ -20,7 +22,8 @@ def stated_names() -> set[str]:
 def statement(name: str) -> str:
     """One self-contained query over the input tables."""
     helpers = [f"{helper} AS (\n{_texts()[helper]})" for helper in _with_helpers(name)]
-    return "WITH " + ",\n".join(helpers) + f"\nSELECT * FROM {name}"
+    text = "WITH " + ",\n".join(helpers) + f"\nSELECT * FROM {name}"
+    return _INLINED.sub(lambda inlined: f"({statement(inlined[1])})", text)
 
 
 def _with_helpers(name: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""The nightly job gives the tasks' results over tables that SQL has cleaned."""
+"""What the nightly job stores, and that it stops if rows go missing."""
 
 from pathlib import Path
 
@@ -6,24 +6,13 @@ import pytest
 
 from shoptrail.plans.tasks import nightly
 from shoptrail.plans.tasks.nightly import raw_to_task_reports
-from shoptrail.sources.schemas import ACTION, INPUT_TABLES
-from tests.support import action, assert_as_stated, query, rows, task
+from tests.support import action, assert_as_stated, rows, task
 
 
-def test_a_rerun_on_other_input_equals_the_tasks_over_its_clean_tables(spark, shop, odd_dir, output_dir):
-    def records(table, data_dir, sql, **statements):
-        return [dict(zip(INPUT_TABLES[table], row)) for row in query(data_dir, sql, **statements)]
-
-    both = f"FROM user_visit_action UNION ALL SELECT {', '.join(ACTION)} FROM uploaded WHERE status = 'ok'"
-    arrived = shop(user_visit_action=records("user_visit_action", odd_dir, both, uploaded="upload_ingest"))
-    clean_dir = shop(
-        user_visit_action=records("user_visit_action", arrived, "FROM clean", clean="action_cleanse"),
-        user_info=records("user_info", odd_dir, "FROM users", users="user_info_merge"),
-        analysis_task=records("analysis_task", odd_dir, "FROM analysis_task"),
-    )
-    earlier = shop(user_visit_action=[action("gone", -10**7)], user_info=[{"user_id": 1}], analysis_task=[task(2)])
+def test_a_rerun_on_other_input_ends_like_a_fresh_run(spark, shop, odd_dir, output_dir):
+    earlier = shop(user_visit_action=[action("gone", -(10**7))], user_info=[{"user_id": 1}], analysis_task=[task(2)])
     raw_to_task_reports(spark, earlier, output_dir=output_dir)
-    assert_as_stated(raw_to_task_reports(spark, odd_dir, output_dir=output_dir), clean_dir, "task_digest")
+    assert_as_stated(raw_to_task_reports(spark, odd_dir, output_dir=output_dir), odd_dir, "raw_to_task_reports")
     assert rows(spark.read.parquet(f"{output_dir}/quarantine").select("source").distinct()) == [("log",), ("upload",)]
     assert not spark.read.parquet(f"{output_dir}/rejected_task").dropna().isEmpty()
 
