@@ -6,6 +6,7 @@ import os
 from array import array
 from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,10 @@ class PieceEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _treats_words_apart(json.loads(definition))
+        settings = json.loads(definition)
+        self._cuts_words = _treats_words_apart(settings)
+        within_tokens = "".join(token["content"] for token in settings.get("added_tokens", []))
+        self._is_free_mark = np.isin(np.arange(256), [ord(mark) for mark in punctuation if mark not in within_tokens])
         self._known: dict[bytes, bytes] = {}
 
     def largest_id(self) -> int:
@@ -58,6 +62,8 @@ class PieceEncoder:
             # printable ASCII, or two bytes from U+00C0 on.
             ends_word = ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F)) | ((data[:-2] >= 0xC3) & (data[:-2] <= 0xDF))
             is_cut[2:-1] = ends_word & ((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+            # Cutting punctuation off a letter too keeps "tea", "tea," and "tea." from being three pieces.
+            is_cut[1:-1] |= ((data[:-1] | 0x20) - ord("a") < 26) & self._is_free_mark[data[1:]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pack(data, cuts).dictionary_encode()

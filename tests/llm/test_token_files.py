@@ -15,7 +15,7 @@ from shoptrail.llm.tokenizing import SharedTokenizer
 from tests.llm.support import binary, documents, prose, table
 from tests.support import rows
 
-PIECES = ["a", "It", "'s", "'", " ", " ", "\n", "\r", "\t", " ", "\u0085", " ", "é", "茶", "7", "!", "<|endoftext|>"]
+PIECES = [*"a'  \n\r\t \u0085 é茶7!.<|", "It", "'s", "<|endoftext|>"]
 
 
 @given(st.lists(st.lists(st.sampled_from(PIECES) | st.text(max_size=2), max_size=20).map("".join), min_size=1))
