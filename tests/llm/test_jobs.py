@@ -1,10 +1,13 @@
 """The exact reports return what their SQL statements say, and every report takes empty tables."""
 
+import re
 from functools import reduce
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.cli import main
 from shoptrail.llm import jobs
 from shoptrail.runtime import in_parallel
 from shoptrail.statements import statement
@@ -31,3 +34,12 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     reports = in_parallel(spark, *[lambda job=job: job(spark, data_dir).collect() for job in jobs.JOBS.values()])
     assert reports == [[]] * len(jobs.JOBS)
+
+
+def test_the_command_line_and_the_readme_example(spark, small_dir, tmp_path, capsys):
+    main(["token_export", "--data-dir", small_dir, "--output-dir", str(tmp_path)], jobs.JOBS)
+    assert any(tmp_path.glob("tokens/*.tokens"))
+    readme = Path(jobs.__file__).with_name("README.md").read_text(encoding="utf-8")
+    example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]
+    exec(example.replace("/data/corpus", small_dir).replace("/data/ledger", str(tmp_path / "ledger")), {})
+    assert "n_documents" in capsys.readouterr().out
