@@ -3,7 +3,7 @@
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -14,14 +14,19 @@ from shoptrail.runtime import broadcast_limit
 from shoptrail.sources import files
 
 _LOAD_NAME = re.compile(r"[\w.-]+")
-_LOG_ENTRY = re.compile(rf"(\d+)-(\d+)-(shoptrail-[0-9a-f]+)-({_LOAD_NAME.pattern})")
+_LOG_ENTRY = re.compile(rf"(\d+)-(\d+)-(\d+)-(shoptrail-[0-9a-f]+)-({_LOAD_NAME.pattern})")
+_MOST_HASH_BITS = 16
 
 
 class _Run(NamedTuple):
-    """A folder with the latest rows of the loads numbered `first` to `last`, and the name of the last."""
+    """A folder with the latest rows of the loads numbered `first` to `last`, and the name of the last.
+
+    It is partitioned by the leading `hash_bits` of a hash of the first key column, if by any.
+    """
 
     first: int
     last: int
+    hash_bits: int
     folder: str
     name: str
 
@@ -34,23 +39,34 @@ class KeyedTable:
     Readers take each key's latest row.
 
     Beyond `max_deltas` folders the newest are merged, and an older one joins them only if it is not
-    much larger than they are. So small loads leave the bulk of the table alone. A superseded folder
-    is removed at the start of the next load if this application wrote it, which means that a frame
-    from `read` outlives one further load, but not two.
+    much larger than they are, so small loads leave the bulk of the table alone. A folder of more than
+    `partition_bytes` is partitioned by a hash of the key, so looking up a few keys reads little of it.
+
+    A superseded folder is removed at the start of the next load if this application wrote it. A
+    frame from `read` therefore outlives one further load, but not two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType, max_deltas: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        schema: StructType,
+        max_deltas: int = 16,
+        partition_bytes: int = 2**29,
+    ):
         self._spark = spark
         self._path = path
         self._keys = keys
         self._schema = schema
         self._max_deltas = max_deltas
+        self._partition_bytes = partition_bytes
         self._names: dict[str, None] = {}
         self._live: list[_Run] = []
         self._superseded: list[_Run] = []
         entries = filter(None, map(_LOG_ENTRY.fullmatch, files.names_in(spark, f"{path}/_log")))
-        runs = [_Run(int(entry[1]), int(entry[2]), entry[3], entry[4]) for entry in entries]
-        for run in sorted(runs, key=lambda run: (run.last, -run.first)):
+        runs = [_Run(*map(int, entry.group(1, 2, 3)), *entry.group(4, 5)) for entry in entries]
+        for run in sorted(runs, key=lambda run: (run.last, -run.first, run.hash_bits)):
             self._admit(run)
 
     @property
@@ -59,7 +75,7 @@ class KeyedTable:
         return list(self._names)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that agree with it in its key columns."""
+        """The current rows; with `matching`, only those that agree with it in the leading key columns it has."""
         return self._rows_of(self._live, matching)
 
     def changes(self, name: str) -> tuple[DataFrame, DataFrame]:
@@ -73,13 +89,13 @@ class KeyedTable:
         """Insert or update `rows`, one per key, unless a load of this name is already stored."""
         if self._begin(name):
             if len(self._live) > self._max_deltas:
-                self._merge_newest()
-            self._write(len(self._names), len(self._names), name, rows)
+                self._rewrite(self._newest_of_like_size())
+            self._add(len(self._names), name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless a load of this name is already stored."""
         if self._begin(name):
-            self._write(0, len(self._names), name, rows)
+            self._add(0, name, rows)
 
     def _begin(self, name: str) -> bool:
         """Whether a load is new. If so, the folders that were superseded before it are given up."""
@@ -91,19 +107,30 @@ class KeyedTable:
             files.remove_if_own(self._spark, self._folder(self._superseded.pop()))
         return True
 
-    def _merge_newest(self) -> None:
-        sizes = [files.file_size(self._spark, self._folder(run)) for run in self._live]
-        count = 2
+    def _add(self, first: int, name: str, rows: DataFrame) -> None:
+        """Store a load as it comes, and partition it once its size is known to call for that."""
+        self._write(first, len(self._names), 0, name, rows)
+        if self._size(self._live[-1]) >= self._partition_bytes:
+            self._rewrite(self._live[-1:])
+
+    def _newest_of_like_size(self) -> list[_Run]:
+        sizes, count = list(map(self._size, self._live)), 2
         while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
             count += 1
-        runs = self._live[-count:]
-        self._write(runs[0].first, runs[-1].last, runs[-1].name, self._rows_of(runs))
+        return self._live[-count:]
 
-    def _write(self, first: int, last: int, name: str, rows: DataFrame) -> None:
+    def _rewrite(self, runs: list[_Run]) -> None:
+        hash_bits = min((sum(map(self._size, runs)) // self._partition_bytes).bit_length(), _MOST_HASH_BITS)
+        self._write(runs[0].first, runs[-1].last, hash_bits, runs[-1].name, self._rows_of(runs))
+
+    def _write(self, first: int, last: int, hash_bits: int, name: str, rows: DataFrame) -> None:
         folder = files.make_folder(self._spark, self._path)
-        rows.select(*self._schema.names, F.lit(last).alias("_version")).write.mode("append").parquet(folder)
-        run = _Run(first, last, folder.rpartition("/")[2], name)
-        files.write_new(self._spark, f"{self._path}/_log/{first:08d}-{last:08d}-{run.folder}-{name}")
+        rows = rows.select(*self._schema.names, F.lit(last).alias("_version"))
+        if hash_bits:
+            rows = rows.withColumn("key_hash", self._key_hash(hash_bits)).hint("rebalance", "key_hash")
+        rows.write.parquet(folder, "append", ["key_hash"] if hash_bits else None)
+        run = _Run(first, last, hash_bits, folder.rpartition("/")[2], name)
+        files.write_new(self._spark, f"{self._path}/_log/{first:08d}-{last:08d}-{hash_bits}-{run.folder}-{name}")
         self._admit(run)
 
     def _admit(self, run: _Run) -> None:
@@ -112,20 +139,39 @@ class KeyedTable:
         self._live.append(run)
         self._names[run.name] = None
 
-    def _folder(self, run: _Run) -> str:
-        return f"{self._path}/{run.folder}"
-
     def _rows_of(self, runs: list[_Run], matching: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self._schema, StructField("_version", IntegerType())])
-        rows = self._spark.read.schema(schema).parquet(*map(self._folder, runs))
+        rows = self._spark.read.schema(schema).parquet(*self._folders_for(runs, matching), recursiveFileLookup=True)
         if matching is not None and len(matching.columns) == 1 < len(self._keys):
             # One value of a part of the key may hold any share of the rows.
-            rows = lookup(rows, matching, matching.columns[0], "left_semi", selective=True)
+            rows = lookup(rows, matching, self._keys[0], "left_semi", selective=True)
         elif matching is not None:
             if input_bytes(rows) > broadcast_limit(self._spark):
-                rows = thin(rows, matching, matching.columns[0])
+                rows = thin(rows, matching, self._keys[0])
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(runs) > 1:
             age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.select(*self._schema.names)
+
+    def _folders_for(self, runs: list[_Run], matching: DataFrame | None) -> list[str]:
+        """The runs' folders, or of a partitioned one only the partitions in which a matching key can lie."""
+        if matching is None or not any(run.hash_bits for run in runs):
+            return list(map(self._folder, runs))
+        hashes = [row[0] for row in matching.select(self._key_hash(_MOST_HASH_BITS)).distinct().collect()]
+        folders = [self._folder(run) for run in runs if not run.hash_bits]
+        for run in (run for run in runs if run.hash_bits):
+            wanted = {f"key_hash={value >> _MOST_HASH_BITS - run.hash_bits}" for value in hashes}
+            present = files.names_in(self._spark, self._folder(run))
+            folders += [f"{self._folder(run)}/{name}" for name in sorted(wanted & present)]
+        return folders
+
+    def _key_hash(self, bits: int) -> Column:
+        key = F.col(self._keys[0]).cast(self._schema[self._keys[0]].dataType)
+        return F.shiftrightunsigned(F.xxhash64(key), 64 - bits)
+
+    def _folder(self, run: _Run) -> str:
+        return f"{self._path}/{run.folder}"
+
+    def _size(self, run: _Run) -> int:
+        return files.file_size(self._spark, self._folder(run))

@@ -143,3 +143,17 @@ def test_a_computation_leaves_only_its_result_in_scratch_space(spark):
 
     assert scratch.materialize_alone(compute, given).count() == 2 * given.count()
     assert not any(files.exists(spark, name) for name in on_the_way)
+
+
+def test_a_large_table_is_partitioned_and_a_few_keys_read_a_few_files(spark, output_dir):
+    def reopened():
+        return KeyedTable(spark, output_dir, ["id"], bulk.schema, partition_bytes=10_000)
+
+    bulk = spark.range(30_000).selectExpr("id", "'old' as text")
+    reopened().replace("bulk", bulk)
+    reopened().upsert("small", spark.range(2, numPartitions=1).selectExpr("id", "'new' as text"))
+    found = reopened().read(matching=spark.range(1, 3))
+    assert rows(found) == [(1, "new"), (2, "old")]
+    assert len(found.inputFiles()) <= 3 and len(reopened().read().inputFiles()) > 12
+    assert reopened().read().count() == 30_000
+    assert rows(reopened().changes("small")[1]) == [(0, "old"), (1, "old")]
