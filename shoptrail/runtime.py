@@ -38,8 +38,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A copy of the session with further settings, which leaves jobs that run beside it alone."""
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """The session if it has these settings, or else a copy with them, which leaves jobs that run beside it alone."""
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
+        return spark
     copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     for key, value in settings.items():
         copy.conf.set(key, value)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.runtime import runs_on_one_machine, separate_session, shuffle_partitions
+from shoptrail.runtime import runs_on_one_machine, session_with, shuffle_partitions
 from shoptrail.sources import files
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.schemas import INPUT_TABLES, ddl
@@ -28,7 +28,7 @@ class StreamJob:
 
     def __init__(self, spark: SparkSession, name: str, output_dir: str | None, every: str | None = None):
         self._spark = spark
-        self._streaming = separate_session(spark, _state_settings(spark))
+        self._streaming = session_with(spark, _state_settings(spark, every))
         self._every = every
         self._tables: list[KeyedTable] = []
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
@@ -94,9 +94,12 @@ class StreamJob:
         return pieces
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State never expires here, so a cluster keeps it on disk. One machine needs one store per core."""
+def _state_settings(spark: SparkSession, every: str | None) -> dict[str, str]:
+    """State never expires here, so a cluster keeps it on disk. One machine needs one store per core.
+
+    A job that keeps running there takes the session as it is, so that `spark.streams` can stop it.
+    """
     if not runs_on_one_machine(spark):
         return {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
     partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    return {} if every else {"spark.sql.shuffle.partitions": str(partitions)}
