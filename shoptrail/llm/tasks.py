@@ -44,8 +44,7 @@ def map_partitions(
     layout = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(part for batch in batches for part in _slices(batch, by)):
-            yield from pa.table(columns, layout).to_batches()
+        return _as_batches(step(part for batch in batches for part in _slices(batch, by)), layout)
 
     return rows.mapInArrow(run, schema)
 
@@ -63,8 +62,7 @@ def map_group_chunks(
     layout, chunk_bytes = _prepare(rows.sparkSession, schema), _CHUNK_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(_chunks(batches, chunk_bytes)):
-            yield from pa.table(columns, layout).to_batches()
+        return _as_batches(step(_chunks(batches, chunk_bytes)), layout)
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -81,6 +79,14 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), str(Path(path.removeprefix("file://").removeprefix("file:")).absolute())
 
 
+def _as_batches(results: Iterable[Columns], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A step's rows. Workers outlive their tasks, so what the step has freed then goes back to the system."""
+    for columns in results:
+        yield from pa.table(columns, layout).to_batches()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _slices(batch: pa.RecordBatch, by: str) -> Iterator[pa.RecordBatch]:
     column = batch[by]
     is_list = pa.types.is_list(column.type)

@@ -10,6 +10,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -30,7 +31,7 @@ class SharedTokenizer:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         definition = file.read_text(encoding="utf-8")
         self.version = f"{file.stem}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
-        self.largest_id = _encoder(definition).largest_id()
+        self.largest_id = _largest_id(json.loads(definition))
         self._definition = spark.sparkContext.broadcast(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,10 +50,7 @@ class PieceEncoder:
         self._cuts_words = _treats_words_apart(settings)
         within_tokens = "".join(token["content"] for token in settings.get("added_tokens", []))
         self._is_free_mark = np.isin(np.arange(256), [ord(mark) for mark in punctuation if mark not in within_tokens])
-        self._known: dict[bytes, bytes] = {}
-
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
+        self._known = _KnownPieces()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = unpack(texts, np.uint8)
@@ -67,26 +65,60 @@ class PieceEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pack(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_pieces(pieces.dictionary.to_numpy(False).tolist()), pa.large_binary())
-        ids, piece_bounds = unpack(encoded.take(pieces.indices), np.uint32)
+        ids, piece_bounds = unpack(self._encode_pieces(pieces.dictionary).take(pieces.indices), np.uint32)
         return ids, piece_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Each distinct piece's ids, packed."""
         if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        encoded = list(map(self._known.get, pieces))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            piece = pieces[place]
-            ids = self._tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
-            encoded[place] = array("I", ids).tobytes()
-            if len(piece) <= _LONGEST_REMEMBERED:
-                self._known[piece] = encoded[place]
-        return encoded
+            self._known = _KnownPieces()
+        plain = pieces.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, plain), np.int64, len(plain))
+        encoded = self._known.get(pieces, hashes)
+        is_new = encoded.is_null()
+        new = np.flatnonzero(is_new)
+        fresh = pa.array(map(self._encode_piece, plain[new]), pa.large_binary())
+        short = np.flatnonzero(pc.binary_length(pieces).to_numpy()[new] <= _LONGEST_REMEMBERED)
+        self._known.add(pieces.take(new[short]), hashes[new[short]], fresh.take(short))
+        return pc.replace_with_mask(encoded, is_new, fresh)
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        ids = self._tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+
+class _KnownPieces:
+    """Pieces and their packed ids in flat arrays, which take a third of a dictionary's memory."""
+
+    def __init__(self):
+        self._pieces = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.array([hash(b"")]), np.zeros(1, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._pieces)
+
+    def get(self, pieces: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """Each piece's ids, or null. The hash only says where to look; the bytes decide."""
+        places = self._places[np.minimum(np.searchsorted(self._hashes, hashes), len(self) - 1)]
+        return self._ids.take(pc.if_else(pc.equal(self._pieces.take(places), pieces), places, None))
+
+    def add(self, pieces: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        order = np.argsort(hashes)
+        at = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, at, hashes[order])
+        self._places = np.insert(self._places, at, len(self) + order)
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, ids])
 
 
 _encoder = lru_cache(maxsize=2)(PieceEncoder)
 
 
+def _largest_id(definition: dict) -> int:
+    vocabulary = definition["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max([*ids, *(token["id"] for token in definition.get("added_tokens", []))])
+
+
 def _treats_words_apart(definition: dict) -> bool:
     """Whether no token and no rule reaches from the end of a word into the white space after it."""
     splitter = definition.get("pre_tokenizer") or {}
