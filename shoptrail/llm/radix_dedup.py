@@ -28,13 +28,14 @@ def without_white_space(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def find_copies(docs: DataFrame, *, first_digit: int = 32, growth: int = 16) -> DataFrame:
+def find_copies(docs: DataFrame, *, first_digit: int = 256, growth: int = 16) -> DataFrame:
     """For each `doc_id`: the `keep_id` and `group_size` of its equal texts, and whether it is `kept`.
 
     Texts are equal if they differ in white space only. The one with the most code points stays,
     then the smallest id. Null, empty and blank texts form one group, and long texts are compared to
     their ends. Ids are read as in `one_row_per_id`, other columns are ignored, and no rows give no rows.
-    The first digit has `first_digit` bytes and each further one `growth` times as many.
+    The first digit has `first_digit` bytes, enough to see past a common opening line, and each further
+    one `growth` times as many. Both affect the cost only.
     """
     docs = one_row_per_id(docs, "text")
     contents = docs.select("doc_id", without_white_space(F.col("text")).alias("content"))

@@ -19,6 +19,7 @@ def test_odd_texts(spark):
     long = "tea " * 60_000
     texts = [None, "", " \t\v\f\r\n", "ab", "a b", "a\nb", "a\u00a0b", "AB", "é" * 16 + "x", "é" * 16 + "y", "a\0", "a"]
     texts += ["x" * 32, "x" * 32, long + "a", long + "b", long + " a", long]
+    texts += ["é" * 128 + "x", "é" * 128 + "y", "x" * 256, "x" * 256]
     assert rows(find_copies(documents(spark, texts))) == brute_force(texts)
 
 
