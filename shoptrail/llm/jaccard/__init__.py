@@ -1,4 +1,4 @@
 """An exact Jaccard self-join on word n-grams by vertical partitioning (after Rong et al., 2017).
 
-`join.near_duplicate_groups` is the entry point, and its module tells how the steps fit together.
+`near_duplicate_groups` and `similar_pairs` are the entry points. Their module, `join`, tells how the steps fit.
 """

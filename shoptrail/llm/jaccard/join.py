@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents, from a vertically partitioned Jaccard join.
+"""Pairs and groups of near-duplicate documents, from a vertically partitioned Jaccard join.
 
 All shingles stand in one global order: the rare ones by hash, then the common ones by frequency.
 The order is cut into fragments, each fragment counts partial overlaps on its own, and their sum
@@ -8,12 +8,13 @@ for a pair is its exact intersection.
 2. Documents that share too few shingles with the whole corpus to link are set aside (`sharing`).
 3. Each fragment of rare shingles pairs their holders through its own inverted index (`fragments`).
 4. The fragment of common shingles adds its overlap to those pairs, and finds the pairs that meet
-   nowhere else (`tails`). It skips pairs that are connected already, so that a crowd of near
-   copies does not cost its square.
+   nowhere else (`tails`). Where only groups are wanted, it skips pairs that are connected already,
+   so that a crowd of near copies does not cost its square.
 """
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ _FEWEST_FRAGMENTS = 64
 _USUAL_BYTES_PER_WORD = 6
 
 
+class SimilarPairs(NamedTuple):
+    """Every link of a corpus, with equal texts represented by their `original`, the smallest of their ids."""
+
+    links: DataFrame  # the originals `low` and `high`, with their `overlap` and `similarity`
+    members: DataFrame  # each `doc_id`, with its `original`, `n_shingles` and `n_links`
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, words: int = 5, similarity: float = 0.8, rare_limit: int = 8
 ) -> DataFrame:
@@ -44,37 +52,69 @@ def near_duplicate_groups(
     are read as in `one_row_per_id`, other columns are ignored, and no rows give no rows.
     A shingle is rare in at most `rare_limit` documents, which affects the cost only.
     """
-    if not 0 < similarity <= 1 or words < 1 or rare_limit < 1:
-        raise ValueError("similarity must be above 0 and at most 1, and words and rare_limit at least 1")
-    threshold = Threshold(Fraction(similarity).limit_denominator(10**6))
-    docs = one_row_per_id(docs, text_bytes())
-    digests = materialize(docs.selectExpr("doc_id", "unhex(sha2(text, 256)) as digest", "octet_length(text) as bytes"))
-    originals = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("original")))
-
-    fragments = _fragments_for(digests, F.col("bytes") / _USUAL_BYTES_PER_WORD)
-    counts = materialize(shared_shingle_counts(docs, words, fragments))
-    hopeful = counts.where((F.col("size") > 0) & threshold.may_link(F.col("shared"), F.col("size")))
-    hopeful = materialize(hopeful.join(originals, F.col("doc_id") == F.col("original"), "left_semi"))
-    sets = materialize(as_sets(thin(docs, hopeful, "doc_id").join(hopeful, "doc_id", "left_semi"), words))
-    roots = _components(sets, _fragments_for(hopeful, F.col("size")), threshold, rare_limit)
-
-    grouped = digests.join(originals, "digest").join(roots, F.col("original") == F.col("node"), "left")
-    return counts.join(grouped, "doc_id").selectExpr(
+    corpus = _FragmentedCorpus(docs, words, similarity, rare_limit)
+    grouped = corpus.copies.join(_components(corpus), F.col("original") == F.col("node"), "left")
+    return corpus.sizes.join(grouped, "doc_id").selectExpr(
         "doc_id", "size as n_shingles", "if(size = 0, doc_id, coalesce(root, original)) as component_id"
     )
 
 
-def _components(sets: DataFrame, fragments: int, threshold: Threshold, rare_limit: int) -> DataFrame:
+def similar_pairs(docs: DataFrame, *, words: int = 5, similarity: float = 0.8, rare_limit: int = 8) -> SimilarPairs:
+    """The links behind `near_duplicate_groups`, which treats its arguments and odd rows in the same way.
+
+    `n_links` counts the other documents that one links to, copies included. A text without words is
+    its own original and has none. A crowd of n different near copies has up to n² / 2 links and all are
+    returned, so ask for the groups where those suffice.
+    """
+    corpus = _FragmentedCorpus(docs, words, similarity, rare_limit)
+    each_alone = corpus.tails.withColumn("component", F.col("doc_id"))
+    links = materialize(corpus.links(bridging_pairs(each_alone, corpus.threshold)))
+
+    members = corpus.sizes.join(corpus.copies, "doc_id")
+    members = materialize(members.selectExpr("doc_id", "if(size = 0, doc_id, original) as original", "size"))
+    classes = materialize(members.groupBy(F.col("original").alias("partner")).count())
+    partners = links.selectExpr("stack(2, low, high, high, low) as (original, partner)").join(classes, "partner")
+    reached = partners.select("original", "count").union(classes.selectExpr("partner", "count - 1"))
+    degrees = materialize(reached.groupBy("original").agg(F.sum("count").alias("n_links")))
+    counted = members.join(degrees, "original").selectExpr("doc_id", "original", "size as n_shingles", "n_links")
+    return SimilarPairs(links, counted)
+
+
+class _FragmentedCorpus:
+    """A corpus with its rare fragments counted. `sizes` has each id's `size`, and `copies` its `original`."""
+
+    def __init__(self, docs: DataFrame, words: int, similarity: float, rare_limit: int):
+        if not 0 < similarity <= 1 or words < 1 or rare_limit < 1:
+            raise ValueError("similarity must be above 0 and at most 1, and words and rare_limit at least 1")
+        self.threshold = Threshold(Fraction(similarity).limit_denominator(10**6))
+        docs = one_row_per_id(docs, text_bytes())
+        digest = "unhex(sha2(text, 256)) as digest"
+        digests = materialize(docs.selectExpr("doc_id", digest, "octet_length(text) as bytes"))
+        originals = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("original")))
+        self.copies = digests.join(originals, "digest")
+
+        fragments = _fragments_for(digests, F.col("bytes") / _USUAL_BYTES_PER_WORD)
+        self.sizes = materialize(shared_shingle_counts(docs, words, fragments))
+        hopeful = self.sizes.where((F.col("size") > 0) & self.threshold.may_link(F.col("shared"), F.col("size")))
+        hopeful = materialize(hopeful.join(originals, F.col("doc_id") == F.col("original"), "left_semi"))
+        sets = materialize(as_sets(thin(docs, hopeful, "doc_id").join(hopeful, "doc_id", "left_semi"), words))
+        self._partial_overlaps, common = count_in_fragments(sets, _fragments_for(hopeful, F.col("size")), rare_limit)
+        self.tails = with_tails(sets, common)
+
+    def links(self, tail_pairs: DataFrame) -> DataFrame:
+        """The links among the pairs that meet in a rare fragment and the given ones."""
+        pairs = self._partial_overlaps.unionByName(tail_pairs)
+        return linked(pairs.groupBy("low", "high").agg(F.sum("overlap").alias("overlap")), self.tails, self.threshold)
+
+
+def _components(corpus: _FragmentedCorpus) -> DataFrame:
     """Each linked document as `node`, with the smallest id of its component as `root`; roots get no row."""
-    partial_overlaps, common = count_in_fragments(sets, fragments, rare_limit)
-    tails = with_tails(sets, common)
-    pairs = partial_overlaps.unionByName(anchor_pairs(tails, threshold))
-    summed = pairs.groupBy("low", "high").agg(F.sum("overlap").alias("overlap"))
-    roots = component_roots(linked(summed, tails, threshold).toDF("source", "target"))
+    tails, threshold = corpus.tails, corpus.threshold
+    roots = component_roots(corpus.links(anchor_pairs(tails, threshold)).selectExpr("low as source", "high as target"))
 
     placed = tails.join(roots, F.col("doc_id") == F.col("node"), "left")
     placed = placed.select(*tails.columns, F.coalesce("root", "doc_id").alias("component"))
-    bridges = materialize(linked(bridging_pairs(placed, threshold), tails, threshold))
+    bridges = materialize(linked(bridging_pairs(placed, threshold), tails, threshold).select("low", "high"))
     return roots if bridges.isEmpty() else component_roots(roots.union(bridges).toDF("source", "target"))
 
 

@@ -26,13 +26,20 @@ def with_tails(sets: DataFrame, common: DataFrame) -> DataFrame:
 
 
 def linked(pairs: DataFrame, tails: DataFrame, threshold: Threshold) -> DataFrame:
-    """Those pairs `low` and `high` whose `overlap` so far, plus that of their tails, reaches the threshold."""
+    """Those pairs `low` and `high` whose `overlap` so far, plus that of their tails, reaches the threshold.
+
+    Each comes with its whole `overlap` and its `similarity`.
+    """
     for end in ("low", "high"):
         own = tails.selectExpr(f"doc_id as {end}", f"size as {end}_size", f"tail as {end}_tail")
         at_most = F.col("overlap") + F.size(f"{end}_tail")
         pairs = pairs.join(own, end).where(threshold.may_link(at_most, F.col(f"{end}_size")))
     overlap = F.col("overlap") + F.size(F.array_intersect("low_tail", "high_tail"))
-    return pairs.where(threshold.links(overlap, F.col("low_size"), F.col("high_size"))).select("low", "high")
+    return (
+        pairs.withColumn("overlap", overlap)
+        .where(threshold.links(F.col("overlap"), F.col("low_size"), F.col("high_size")))
+        .selectExpr("low", "high", "overlap", "overlap / (low_size + high_size - overlap) as similarity")
+    )
 
 
 def anchor_pairs(tails: DataFrame, threshold: Threshold) -> DataFrame:

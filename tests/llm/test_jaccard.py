@@ -10,19 +10,20 @@ from shoptrail.llm import tasks
 from shoptrail.llm.corpus import text_bytes
 from shoptrail.llm.jaccard import join
 from shoptrail.llm.jaccard.fragments import count_in_fragments
-from shoptrail.llm.jaccard.join import near_duplicate_groups
+from shoptrail.llm.jaccard.join import near_duplicate_groups, similar_pairs
 from shoptrail.llm.jaccard.sharing import shared_shingle_counts
 from shoptrail.llm.jaccard.shingles import as_sets
 from tests.llm.support import documents, prose, table
 from tests.support import overridden, rows
 
 
-def brute_force(texts, length, percent):
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} if words else set()
+def shingles(text, length):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1))} if words else set()
+
 
-    sets, component = list(map(shingles, texts)), list(range(len(texts)))
+def brute_force(texts, length, percent):
+    sets, component = [shingles(text, length) for text in texts], list(range(len(texts)))
     for one, other in itertools.combinations(range(len(texts)), 2):
         shared = len(sets[one] & sets[other])
         if shared and 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
@@ -63,6 +64,33 @@ def test_odd_texts_and_the_exact_threshold(spark, no_broadcast):
     assert rows(near_duplicate_groups(docs, words=4, similarity=0.85)) == expected
 
 
+def test_pairs_and_link_counts_equal_a_comparison_of_all_texts(spark, no_broadcast):
+    draw, vocabulary = random.Random(7), prose(7, 60)
+    family = [draw.choices(vocabulary, k=length) for length in (30, 60, 90)]
+    for _ in range(400):
+        family.append(edited(draw.choice(family), draw, draw.randint(0, 2), vocabulary))
+    texts = [None, None, "", " ", "A b", "a\tB", *map(" ".join, family)]
+    sets = [shingles(text, 5) for text in texts]
+    originals = [texts.index(text) if sets[number] else number for number, text in enumerate(texts)]
+    links = [
+        (low, high, len(one & other), len(one & other) / len(one | other))
+        for (low, one), (high, other) in itertools.combinations(enumerate(sets), 2)
+        if one & other and 5 * len(one & other) >= 4 * len(one | other)
+    ]
+    degrees = Counter(end for link in links for end in link[:2])
+    between_originals = [link for link in links if {*link[:2]} <= {*originals}]
+    assert 100 < len(between_originals) < len(links)
+
+    docs = table(spark, "documents", [*enumerate(texts), (4, "A b"), (None, "a b")])
+    found = similar_pairs(docs, rare_limit=2)
+    assert rows(found.links) == between_originals
+    assert rows(found.members) == [(n, originals[n], len(own), degrees[n]) for n, own in enumerate(sets)]
+
+
+def test_no_documents_have_no_pairs(spark):
+    assert [frame.collect() for frame in similar_pairs(documents(spark, []))] == [[], []]
+
+
 def test_a_crowd_of_near_copies_is_not_paired_out(spark, monkeypatch):
     draw, original = random.Random(5), prose(5, 150)
     texts = [" ".join(edited(original, draw, number % 4, prose(-number, 2))) for number in range(1500)]
