@@ -21,6 +21,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A worker remembers the ids of this many pieces, of at most this many bytes each.
 _REMEMBERED_PIECES = 2**20
 _LONGEST_REMEMBERED = 48
+# The pieces together take at most this many bytes, and so do their ids. A full memory starts afresh.
+_SHELF_BYTES = 16 * 2**20
+_SLOTS_PER_PIECE = 4
 
 
 class SharedTokenizer:
@@ -70,7 +73,7 @@ class PieceEncoder:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """Each distinct piece's ids, packed."""
-        if len(self._known) > _REMEMBERED_PIECES:
+        if self._known.is_full:
             self._known = _KnownPieces()
         plain = pieces.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(hash, plain), np.int64, len(plain))
@@ -88,26 +91,52 @@ class PieceEncoder:
 
 
 class _KnownPieces:
-    """Pieces and their packed ids in flat arrays, which take a third of a dictionary's memory."""
+    """Pieces and their packed ids in a hash table of fixed size. Of two pieces in one slot, the later stays."""
 
     def __init__(self):
-        self._pieces = self._ids = pa.array([b""], pa.large_binary())
-        self._hashes, self._places = np.array([hash(b"")]), np.zeros(1, np.int32)
-
-    def __len__(self) -> int:
-        return len(self._pieces)
+        self._pieces, self._ids = _Shelf(), _Shelf()
+        self._places = np.zeros(_SLOTS_PER_PIECE * _REMEMBERED_PIECES, np.int32)
+        self.is_full = False
 
     def get(self, pieces: pa.Array, hashes: np.ndarray) -> pa.Array:
         """Each piece's ids, or null. The hash only says where to look; the bytes decide."""
-        places = self._places[np.minimum(np.searchsorted(self._hashes, hashes), len(self) - 1)]
+        places = self._places[hashes % len(self._places)]
         return self._ids.take(pc.if_else(pc.equal(self._pieces.take(places), pieces), places, None))
 
     def add(self, pieces: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
-        order = np.argsort(hashes)
-        at = np.searchsorted(self._hashes, hashes[order])
-        self._hashes = np.insert(self._hashes, at, hashes[order])
-        self._places = np.insert(self._places, at, len(self) + order)
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays([self._ids, ids])
+        """Remember as many of the pieces as there is room for."""
+        count = min(self._pieces.room_for(pieces), self._ids.room_for(ids))
+        places = self._pieces.extend(pieces[:count])
+        self._ids.extend(ids[:count])
+        self._places[hashes[:count] % len(self._places)] = places
+        self.is_full = count < len(pieces)
+
+
+class _Shelf:
+    """Binary values in buffers that are allocated once, so that adding some copies no others. The first is empty."""
+
+    def __init__(self):
+        self._data = np.empty(_SHELF_BYTES, np.uint8)
+        self._bounds = np.zeros(_REMEMBERED_PIECES + 1, np.int32)
+        self._count = 1
+
+    def room_for(self, values: pa.Array) -> int:
+        """How many of the values fit, from the first on."""
+        ends = unpack(values, np.uint8)[1][1:] + self._bounds[self._count]
+        return min(np.count_nonzero(ends <= len(self._data)), len(self._bounds) - 1 - self._count)
+
+    def extend(self, values: pa.Array) -> np.ndarray:
+        """Add values that fit, and return their places."""
+        data, bounds = unpack(values, np.uint8)
+        first, start = self._count, self._bounds[self._count]
+        self._data[start : start + len(data)] = data
+        self._bounds[first : first + len(bounds)] = start + bounds
+        self._count += len(values)
+        return np.arange(first, self._count)
+
+    def take(self, places: np.ndarray | pa.Array) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers).take(places).cast(pa.large_binary())
 
 
 _encoder = lru_cache(maxsize=2)(PieceEncoder)

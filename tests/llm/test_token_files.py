@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from shoptrail.llm import tokenizing
 from shoptrail.llm.token_files import open_shard, read_checksums, read_tokens, write_token_files
-from shoptrail.llm.tokenizing import SharedTokenizer
+from shoptrail.llm.tokenizing import DEFAULT_TOKENIZER, PieceEncoder, SharedTokenizer
 from tests.llm.support import binary, documents, prose, table
 from tests.support import rows
 
@@ -25,6 +26,17 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(tokenizer, encode, texts
     assert [ids[first:last].tolist() for first, last in pairwise(bounds)] == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("pieces, shelf_bytes", [(1, 0), (4, 4096), (60, 4096), (4096, 50), (4096, 1000)])
+def test_pieces_that_collide_or_overflow_the_memory_keep_their_ids(encode, monkeypatch, pieces, shelf_bytes):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", pieces)
+    monkeypatch.setattr(tokenizing, "_SHELF_BYTES", shelf_bytes)
+    encoder = PieceEncoder(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER).read_text(encoding="utf-8"))
+    words = prose(0, 200)
+    for first in range(0, len(words), 3):
+        text = " ".join([*words[first : first + 20], "é" * 40])
+        assert encoder.encode(binary([text, ""]))[0].tolist() == encode(text)
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts(spark):
     path, text = str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), "Two  Words,\nand more"
     ids, _ = SharedTokenizer(spark, path).encode(binary([text]))
