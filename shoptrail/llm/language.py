@@ -72,11 +72,29 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
     schema = "doc_id bigint, lang_pred string, score double, cross_entropy double, rejected boolean"
-    return map_slices(docs.select(doc_id(), text_bytes()), lambda part: _identify(part, shared.value), schema)
+
+    def step(part: pa.RecordBatch) -> Columns:
+        return {"doc_id": part["doc_id"], **_identify(part["text"], shared.value)}
+
+    return map_slices(docs.select(doc_id(), text_bytes()), step, schema)
+
+
+def without_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """The rows that `identify_languages` does not reject, unchanged and with all their columns.
+
+    Each row is judged in the task that reads it, so nothing is joined or shuffled however many go.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+
+    def step(part: pa.RecordBatch) -> Columns:
+        kept = part.filter(~_identify(part["text"].cast(pa.binary()), shared.value)["rejected"])
+        return dict(zip(kept.column_names, kept.columns))
+
+    return map_slices(docs.where("text is not null"), step, docs.schema.toDDL())
 
 
-def _identify(docs: pa.RecordBatch, identifier: LanguageIdentifier) -> Columns:
-    texts, languages = decoded(docs["text"]), np.array(list(identifier.models), object)
+def _identify(encoded: pa.Array, identifier: LanguageIdentifier) -> Columns:
+    texts, languages = decoded(encoded), np.array(list(identifier.models), object)
     known = np.flatnonzero([len(languages) > 0 and _has_letter(text) for text in texts])
     predicted, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     entropies, rejected = np.full(len(texts), np.nan), np.ones(len(texts), bool)
@@ -86,7 +104,6 @@ def _identify(docs: pa.RecordBatch, identifier: LanguageIdentifier) -> Columns:
         scores[known] = np.exp(_log_posteriors(bits, lengths, identifier.sharpness).max(axis=1))
         rejected[known] = _excess(bits, lengths) > [identifier.limits[lang] for lang in predicted[known]]
     return {
-        "doc_id": docs["doc_id"],
         "lang_pred": predicted,
         "score": scores,
         "cross_entropy": pa.array(entropies, from_pandas=True),

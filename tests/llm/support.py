@@ -43,6 +43,11 @@ def query(data_dir, sql):
         return connection.sql(sql).fetchall()
 
 
+def shuffles(frame):
+    """Whether a frame's plan moves rows between tasks other than by a broadcast."""
+    return " Exchange " in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def prose(seed, count, letters="abcdefghijklmnopqrstuvwxyz"):
     """Random words, which are nearly all different."""
     draw = random.Random(seed)

@@ -7,8 +7,8 @@ import pytest
 from shoptrail.llm import kneser_ney
 from shoptrail.llm.corpus import text_bytes
 from shoptrail.llm.jobs import document_languages
-from shoptrail.llm.language import fit_languages, identify_languages
-from tests.llm.support import prose, read_rows, table
+from shoptrail.llm.language import fit_languages, identify_languages, without_rejected
+from tests.llm.support import prose, read_rows, shuffles, table
 from tests.support import rows
 
 # Invented languages, each with letters of its own.
@@ -61,17 +61,23 @@ def test_known_languages_are_named_and_others_rejected(spark):
         (4, text_in("front", -4, 100) + " " + text_in("back", -4, 40_000)),
         (5, "это совсем другой язык и другие буквы"),
     ]
-    found = identify_languages(table(spark, "documents", unseen), identifier)
+    docs = table(spark, "documents", unseen)
+    found = identify_languages(docs, identifier)
     verdicts = rows(found, "doc_id", "lang_pred", "rejected")
     assert verdicts[:3] == [(None, "front", False), (0, "und", True), (1, "und", True)]
     assert verdicts[3:6] == [(2, "back", False), (3, "greek", False), (4, "back", False)]
     assert verdicts[6][1] in ALPHABETS and verdicts[6][2]
     assert all(0 <= score <= 1 for (score,) in rows(found, "score"))
 
+    kept = without_rejected(docs, identifier)
+    assert not shuffles(kept)
+    assert rows(kept) == rows(docs.where("doc_id is null or doc_id in (2, 3, 4)"))
+
 
 def test_without_labels_everything_is_undetermined(spark):
     docs = table(spark, "documents", [(0, "some text")])
     assert rows(identify_languages(docs, fit_languages(docs))) == [(0, "und", 0.0, None, True)]
+    assert without_rejected(docs, fit_languages(docs)).isEmpty()
 
 
 def test_held_out_accuracy_and_calibration(spark, medium_dir):
