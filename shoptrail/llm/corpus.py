@@ -41,6 +41,11 @@ def one_row_per_id(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return materialize(greatest.select("doc_id", "row.*"))
 
 
+def whole_documents(docs: DataFrame) -> DataFrame:
+    """`one_row_per_id` with all the columns of `documents`, and no others."""
+    return one_row_per_id(docs, *[name for name in CORPUS_TABLES["documents"] if name != "doc_id"])
+
+
 def bounded_sample(rows: DataFrame, count: int, keys: list[str], seed: int, eligible: str = "true") -> DataFrame:
     """At most `count` of the eligible rows, chosen by a hash of the seed and their keys.
 

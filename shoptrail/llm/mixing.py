@@ -2,7 +2,10 @@
 
 A source is taken whole as often as its target allows. For the rest of the target its documents are
 counted by exact size, a bounded knapsack decides how many of each size to take, and a seeded draw
-picks them. Only ids and sizes are shuffled, and the knapsack sees counts, never documents.
+picks them. Only ids and sizes are shuffled for that, and the knapsack sees counts, never documents.
+
+The outcome is a plan with one row per stratum, the documents of one source and size. It names the
+last ticket that is drawn there, so each document can tell from its own ticket whether it is taken.
 """
 
 import math
@@ -13,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import doc_id, one_row_per_id
+from shoptrail.llm.corpus import doc_id, one_row_per_id, whole_documents
 from shoptrail.llm.tasks import Columns, map_groups
+from shoptrail.operators.joins import Spread, lookup
 from shoptrail.operators.ranking import with_position
 from shoptrail.sources.scratch import materialize
 
@@ -32,9 +36,7 @@ def measure(docs: DataFrame, size: Column | None = None) -> DataFrame:
 
     Ids are read as in `one_row_per_id`, and other columns are ignored.
     """
-    size = F.greatest(word_count(F.col("text")) if size is None else size, F.lit(0)).cast("bigint")
-    sizes = materialize(docs.select(doc_id(), F.col("source").cast("string"), size.alias("size")))
-    return one_row_per_id(sizes, "source", "size")
+    return one_row_per_id(materialize(docs.select(*_measures(size))), "source", "size")
 
 
 def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -52,28 +54,22 @@ def mix(sizes: DataFrame, weights: DataFrame, *, share: float = 1.5, max_repeats
     other; one without a weight gets nothing. Documents of size 0 are taken only with whole passes.
     Equal sizes are drawn by a hash of seed and id, so reruns agree. No rows give no rows.
     """
-    # As a struct, the null source equals itself in joins.
-    sizes = sizes.withColumn("source", F.struct("source"))
-    weights = weights.groupBy(F.struct("source").alias("source")).agg(F.max("weight").alias("weight"))
-    histogram = materialize(sizes.groupBy("source", "size").agg(F.count("*").alias("documents")))
-    targets = _targets(histogram, weights, share, max_repeats)
-    fitted = map_groups(
-        histogram.join(targets, "source"),
-        ["source"],
-        lambda source: _fit_source(source, seed),
-        "source struct<source: string>, size bigint, documents bigint, source_size bigint, target double, "
-        "passes bigint, quota bigint",
-    )
-    copies = F.col("passes") + F.col("drawn").cast("bigint")
-    return _draw(sizes.join(materialize(fitted), ["source", "size"]), seed).select(
-        "doc_id",
-        "size",
-        "source_size",
-        "target",
-        (copies * F.col("size")).alias("taken"),
-        copies.alias("copies"),
-        "source.source",
-    )
+    counted = _with_copies(sizes, sizes, _plan(sizes, weights, share, max_repeats, seed), seed)
+    return counted.selectExpr("doc_id", "size", "source_size", "target", "copies * size as taken", "copies", "source")
+
+
+def mix_documents(
+    docs: DataFrame, weights: DataFrame, *, share: float = 1.5, max_repeats: int = 2, seed: int = 0
+) -> DataFrame:
+    """The rows of `whole_documents`, each as often as `mix` takes it by its words, under the same id.
+
+    No text is shuffled while the plan is within the session's broadcast limit. Beyond it the join is salted.
+    """
+    docs = whole_documents(docs)
+    sizes = measure(docs)
+    plan = _plan(sizes, weights, share, max_repeats, seed)
+    counted = _with_copies(docs.select(*_measures(), F.struct("*").alias("document")), sizes, plan, seed)
+    return counted.select("document", F.expr("explode(array_repeat(true, int(copies)))")).select("document.*")
 
 
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:
@@ -121,6 +117,28 @@ def _bounded_knapsack(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.
     return taken
 
 
+def _measures(size: Column | None = None) -> list[Column]:
+    size = F.greatest(word_count(F.col("text")) if size is None else size, F.lit(0)).cast("bigint")
+    return [doc_id(), F.col("source").cast("string"), size.alias("size")]
+
+
+def _plan(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: int, seed: int) -> DataFrame:
+    """Each `stratum` with its source's `source_size`, `target` and whole `passes`, and its `last_drawn` ticket."""
+    # As a struct, the null source equals itself in joins.
+    source = F.struct("source").alias("source")
+    weights = weights.groupBy(source).agg(F.max("weight").alias("weight"))
+    histogram = materialize(sizes.groupBy(source, "size", _stratum()).agg(F.count("*").alias("documents")))
+    fitted = map_groups(
+        histogram.join(_targets(histogram, weights, share, max_repeats), "source"),
+        ["source"],
+        lambda strata: _fit_source(strata, seed),
+        "source struct<source: string>, size bigint, stratum string, documents bigint, source_size bigint, "
+        "target double, passes bigint, quota bigint",
+    )
+    fitted = materialize(fitted.drop("source", "size"))
+    return materialize(fitted.join(_draw(sizes, fitted, seed), "stratum", "left").drop("documents", "quota"))
+
+
 def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
     """Raise the size per unit of weight until no further source reaches its limit."""
     totals = histogram.groupBy("source").agg(F.expr("sum(size * documents) as source_size"))
@@ -147,15 +165,39 @@ def _fit_source(histogram: pa.Table, seed: int) -> Columns:
     return {**columns, "passes": np.full(len(quotas), passes), "quota": quotas}
 
 
-def _draw(docs: DataFrame, seed: int) -> DataFrame:
-    """Mark `quota` of the `documents` of each source and size as `drawn`.
+def _draw(sizes: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
+    """For each `stratum` with a `quota`, the ticket at that place among its `documents`, as `last_drawn`.
 
-    Those n documents are dealt to about √n lanes, so that neither one lane nor the list of lanes is long.
+    The tickets of n documents are cut into about √n lanes. All lanes are counted, and only the one
+    in which the quota ends is sorted, so neither a sorted group nor the list of lanes is long.
     """
-    lottery = F.xxhash64(F.lit(seed), "doc_id")
-    docs = docs.withColumn("lane", F.pmod(lottery, F.ceil(F.sqrt("documents"))))
-    lane = ["source", "size", "lane"]
-    before = F.sum("count").over(Window.partitionBy("source", "size").orderBy("lane")) - F.col("count")
-    lanes = docs.groupBy(*lane).count().select(*lane, before.alias("before"))
-    place = F.col("before") + F.row_number().over(Window.partitionBy(*lane).orderBy(lottery, "doc_id"))
-    return docs.join(lanes, lane).withColumn("drawn", place <= F.col("quota"))
+    quotas = strata.where("quota > 0").select("stratum", "quota", F.ceil(F.sqrt("documents")).alias("lanes"))
+    tickets = _join_strata(sizes, sizes, quotas).withColumn("ticket", _ticket(seed))
+    lane = ["stratum", "lane", "quota"]
+    tickets = materialize(tickets.withColumn("lane", F.expr("ticket.lot * lanes >> 32")).select(*lane, "ticket"))
+    before = F.sum("count").over(Window.partitionBy("stratum").orderBy("lane")) - F.col("count")
+    lanes = tickets.groupBy(*lane).count().withColumn("wanted", F.col("quota") - before)
+    last_lanes = tickets.join(lanes.where("wanted between 1 and count"), lane)
+    placed = last_lanes.withColumn("place", F.row_number().over(Window.partitionBy(*lane).orderBy("ticket")))
+    return placed.where("place = wanted").selectExpr("stratum", "ticket as last_drawn")
+
+
+def _with_copies(rows: DataFrame, sizes: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    copies = F.col("passes") + F.when(_ticket(seed) <= F.col("last_drawn"), 1).otherwise(0)
+    return _join_strata(rows, sizes, plan, "left").withColumn("copies", copies)
+
+
+def _join_strata(rows: DataFrame, sizes: DataFrame, strata: DataFrame, how: str = "inner") -> DataFrame:
+    """Measured rows with the columns of their stratum. The hot strata are found in `sizes`, which has no text."""
+    spread = Spread("doc_id", sizes.select(_stratum()))
+    return lookup(rows.select("*", _stratum()), strata, "stratum", how, spread=spread)
+
+
+def _stratum() -> Column:
+    """Size and source as one key. The null source has no colon, so it differs from the empty one."""
+    return F.concat_ws(":", F.col("size").cast("string"), "source").alias("stratum")
+
+
+def _ticket(seed: int) -> Column:
+    """A document's place in the draw: a lot of 32 bits, then its id."""
+    return F.struct(F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32).alias("lot"), "doc_id")

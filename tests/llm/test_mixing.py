@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoptrail.llm.mixing import fit_budget, measure, mix, repeating_weights
-from tests.llm.support import table
-from tests.support import rows
+from shoptrail.llm.mixing import fit_budget, measure, mix, mix_documents, repeating_weights
+from tests.llm.support import shuffles, table
+from tests.support import overridden, rows
 
 
 @given(st.dictionaries(st.integers(0, 40), st.integers(1, 6), min_size=1, max_size=4), st.floats(0, 1))
@@ -58,3 +58,21 @@ def test_the_draw_meets_the_target_follows_the_seed_and_ignores_the_layout(spark
     assert sum(words for *_, words in first) == int(1.25 * sum(lengths) + 0.5)
     assert set(Counter(copies for _, copies, _ in first)) == {1, 2}
     assert first == taken(sizes.repartition(5), 0) != taken(sizes, 1)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_documents_come_as_often_as_the_mix_takes_them(spark, broadcast_limit):
+    draw = random.Random(5)
+    lengths = [draw.randint(0, 12) for _ in range(300)] + [30_000]
+    docs = [(n, "w " * words, "en", [None, "", "a:b"][n % 3], n) for n, words in enumerate(lengths)]
+    docs += [(n, "one hot stratum", None, "web", None) for n in range(1000, 1700)] + [(2000, None, None, "web", None)]
+    stored = table(spark, "documents", [*docs, docs[0], (None, "no id")])
+    weights = repeating_weights(stored, (3, 1, 2))
+    copies = dict(rows(mix(measure(stored), weights, share=0.1), "doc_id", "copies"))
+
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        mixed = mix_documents(stored, weights, share=0.1)
+        assert shuffles(mixed) == (broadcast_limit == "-1")
+        assert rows(mixed) == [doc for doc in docs for _ in range(copies[doc[0]])]
+    assert set(copies.values()) == {0, 1, 2}
+    assert {copies[n] for n in range(1000, 1700)} == {0, 1}
