@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.cli import main
 from shoptrail.llm import mixing
-from shoptrail.llm.corpus import CORPUS_TABLES, one_row_per_id, read_corpus
+from shoptrail.llm.corpus import read_corpus, whole_documents
 from shoptrail.llm.decontamination import find_contamination
 from shoptrail.llm.jaccard.join import near_duplicate_groups
-from shoptrail.llm.language import fit_languages, identify_languages
+from shoptrail.llm.language import fit_languages, without_rejected
 from shoptrail.llm.token_files import read_checksums, write_token_files
 from shoptrail.llm.tokenizing import SharedTokenizer
 from shoptrail.operators.bloom import without_keys
@@ -25,29 +25,26 @@ SOURCE_WEIGHTS = (3, 1, 2)
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or fit none of the languages that `lang` names."""
-    docs = _documents(docs)
-    return _without(docs, identify_languages(docs, fit_languages(docs)).where("rejected"))
+    docs = whole_documents(docs)
+    return without_rejected(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that a similarity of 0.8 on five-word shingles links."""
-    docs = _documents(docs)
+    docs = whole_documents(docs)
     return _without(docs, near_duplicate_groups(docs, words=5, similarity=0.8).where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that share ten consecutive words with an item of `benchmark`, or hold a shorter item."""
-    docs = _documents(docs)
+    docs = whole_documents(docs)
     return _without(docs, find_contamination(docs, read_corpus(spark, sf_dir, "benchmark")).where("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once, or twice under the same id."""
-    docs = _documents(docs)
-    sizes = mixing.measure(docs)
-    taken = mixing.mix(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS)).where("copies > 0")
-    counted = docs.join(taken.select("doc_id", "copies"), "doc_id")
-    return counted.withColumn("copy", F.expr("explode(sequence(1, copies))")).select(*docs.columns)
+    docs = whole_documents(docs)
+    return mixing.mix_documents(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,11 +72,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _documents(docs: DataFrame) -> DataFrame:
-    """The columns of `documents` only. Rows without an id go, and rows that share one count once."""
-    return one_row_per_id(docs, *[name for name in CORPUS_TABLES["documents"] if name != "doc_id"])
-
-
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return without_keys(docs, materialize(dropped.select("doc_id")), "doc_id")
 
