@@ -3,11 +3,12 @@
     P(c | context) = (count(context c) - D) / count(context *) + backoff(context) * P(c | shorter context)
 
 The longest n-grams count their occurrences, and shorter ones the distinct characters seen before them.
+Every n-gram is kept. Small models are broadcast, and larger ones are joined to the n-grams that the texts hold.
 """
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -16,10 +17,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shoptrail.llm.arrays import bounds_of, ranges, row_sums
-from shoptrail.llm.tasks import Columns, decoded, map_partitions
-from shoptrail.sources.scratch import materialize
+from shoptrail.llm.tasks import Columns, decoded, map_groups, map_partitions, map_slices
+from shoptrail.sources.scratch import materialize, release
 
 ORDER = 4
 CODE_POINTS = sys.maxunicode + 1
@@ -28,8 +31,10 @@ _DISCOUNT = 0.75
 _SPACE = ord(" ")
 # The odd multiplier of the rolling hash: 2**64 divided by the golden ratio.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-# All models together may have this many n-grams, at 24 bytes or less each, since every executor holds them.
-_MOST_ENTRIES = 20_000_000
+# Models with up to this many entries in all are broadcast. At 12 bytes each, a worker then holds 48 MB at most.
+_BROADCAST_ENTRIES = 4_000_000
+_ENTRIES = "lang string, is_context boolean, key bigint, value float"
+_PIECE_BYTES = 4096
 
 
 class SortedTable(NamedTuple):
@@ -50,6 +55,17 @@ class CharacterModel(NamedTuple):
     backoff: SortedTable
 
 
+class Models(NamedTuple):
+    """The models of `languages`: a table with a row for each n-gram and context, and as arrays if they are small."""
+
+    languages: list[str]
+    entries: DataFrame
+    arrays: list[CharacterModel] | None
+
+
+ModelStep = Callable[[pa.RecordBatch, list[CharacterModel]], Columns]
+
+
 class Ngrams(NamedTuple):
     """Texts as n-grams: `distinct` has rows of code points, and `sequence` a row number for each character."""
 
@@ -58,28 +74,37 @@ class Ngrams(NamedTuple):
     bounds: np.ndarray
 
 
-def train(labelled: DataFrame, max_ngrams: int) -> dict[str, CharacterModel]:
-    """A model for each `lang` whose UTF-8 `text` has letters, from counts over all its texts.
-
-    An n-gram is stored if it has at least 1 / `max_ngrams` of the counts of its language and length,
-    which bounds the model. The probability of the others passes to the shorter context.
-    """
+def train(labelled: DataFrame) -> Models:
+    """A model for each `lang` whose UTF-8 `text` has letters, with every n-gram of all its texts."""
     counted = map_partitions(labelled.select("lang", "text"), _count, "lang string, gram string, count bigint")
     longest = materialize(counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     endings = longest.select("lang", F.explode(F.array(*[F.expr(f"right(gram, {n})") for n in range(2, ORDER + 1)])))
     continuations = endings.distinct().groupBy("lang", F.expr("substring(col, 2) as gram")).count()
+    counts = longest.unionByName(continuations).withColumn("context", F.expr("left(gram, length(gram) - 1)"))
     # A context has at most one row for each character of the alphabet.
-    context = Window.partitionBy("lang", F.expr("left(gram, length(gram) - 1)"))
-    counts = materialize(
-        longest.unionByName(continuations).withColumns({"total": F.sum("count").over(context), "n": F.length("gram")})
-    )
-    masses = materialize(counts.groupBy("lang", "n").agg(F.sum("count").alias("mass")))
-    stored = counts.join(masses, ["lang", "n"]).where(F.col("count") >= F.col("mass") / max_ngrams)
-    if stored.count() > _MOST_ENTRIES:
-        raise ValueError(f"the models would have over {_MOST_ENTRIES} n-grams; lower max_ngrams")
-    table = stored.select("lang", "gram", ((F.col("count") - _DISCOUNT) / F.col("total")).alias("share")).toArrow()
-    languages = sorted(table["lang"].unique().to_pylist())
-    return {lang: _model(table.filter(pc.equal(table["lang"], lang)).sort_by("gram")) for lang in languages}
+    counts = materialize(counts.withColumn("total", F.sum("count").over(Window.partitionBy("lang", "context"))))
+    shares = counts.select("lang", F.lit(False), "gram", (F.col("count") - _DISCOUNT) / F.col("total"))
+    followers = counts.groupBy("lang", "context", "total").count()
+    backoffs = followers.select("lang", F.lit(True), "context", F.col("count") * _DISCOUNT / F.col("total"))
+    weights = shares.union(backoffs).toDF("lang", "is_context", "gram", "value")
+    entries = materialize(map_slices(weights, _hashed, _ENTRIES, by="gram"))
+    release(longest, counts)
+
+    sizes = dict(entries.groupBy("lang").count().collect())
+    languages, is_small = sorted(sizes), sum(sizes.values()) <= _BROADCAST_ENTRIES
+    return Models(languages, entries, _as_arrays(entries.toArrow(), languages) if is_small else None)
+
+
+def map_with_models(rows: DataFrame, models: Models, step: ModelStep, schema: str) -> DataFrame:
+    """Apply a step to slices of rows, each with the models by which to score its `text`.
+
+    Small models come whole, and nothing is shuffled. Otherwise a slice gets the entries that its distinct
+    n-grams look up, so no process holds a whole model and the results are the same. No text may be null.
+    """
+    if models.arrays is None:
+        return _map_joined(rows, models, step, schema)
+    shared = rows.sparkSession.sparkContext.broadcast(models.arrays)
+    return map_slices(rows, lambda part: step(part, shared.value), schema)
 
 
 def cross_entropies(texts: list[str], models: list[CharacterModel]) -> tuple[np.ndarray, np.ndarray]:
@@ -132,17 +157,58 @@ def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": np.bincount(ngrams.sequence)}
 
 
-def _model(entries: pa.Table) -> CharacterModel:
+def _hashed(weights: pa.RecordBatch) -> Columns:
     # Leading zeros leave a hash as it is, so n-grams of all lengths fit one matrix.
-    padded = "".join(gram.rjust(ORDER, "\0") for gram in entries["gram"].to_pylist())
-    grams = np.frombuffer(padded.encode("utf-32-le"), "<u4").reshape(-1, ORDER)
-    keys, shares = _hash_rows(grams), entries["share"].to_numpy()
-    order = np.argsort(keys)
-    contexts, context_of = np.unique(_hash_rows(grams[:, :-1]), return_inverse=True)
-    left_over = np.maximum(1 - np.bincount(context_of, shares), np.finfo(float).eps)
-    return CharacterModel(
-        SortedTable(keys[order], shares[order].astype(np.float32)), SortedTable(contexts, left_over.astype(np.float32))
-    )
+    padded = "".join(gram.rjust(ORDER, "\0") for gram in weights["gram"].to_pylist())
+    keys = _hash_rows(np.frombuffer(padded.encode("utf-32-le"), "<u4").reshape(-1, ORDER))
+    values = weights["value"].to_numpy().astype(np.float32)
+    return {"lang": weights["lang"], "is_context": weights["is_context"], "key": keys.view(np.int64), "value": values}
+
+
+def _as_arrays(entries: pa.Table, languages: list[str]) -> list[CharacterModel]:
+    def table(lang: str, is_context: bool) -> SortedTable:
+        own = entries.filter(pc.and_(pc.equal(entries["lang"], lang), pc.equal(entries["is_context"], is_context)))
+        keys = own["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return SortedTable(keys[order], own["value"].to_numpy()[order])
+
+    return [CharacterModel(table(lang, False), table(lang, True)) for lang in languages]
+
+
+def _map_joined(rows: DataFrame, models: Models, step: ModelStep, schema: str) -> DataFrame:
+    languages, layout = models.languages, to_arrow_schema(StructType.fromDDL(schema))
+    slices = map_slices(rows, _packed, "pieces array<binary>").withColumn("slice", F.monotonically_increasing_id())
+    # Stored, so that both readings see the same slices under the same numbers.
+    slices = materialize(slices.select("slice", F.posexplode("pieces").alias("place", "piece")))
+    # A slice asks for a key once, so even the commonest key has only one row for each slice.
+    wanted = map_groups(slices, ["slice"], _wanted_keys, "slice bigint, key bigint")
+    found = wanted.join(models.entries.hint("merge"), "key")
+
+    def run(pieces: pa.Table, entries: pa.Table) -> pa.Table:
+        return pa.table(step(_unpacked(pieces), _as_arrays(entries, languages)), layout)
+
+    return slices.toDF(*slices.columns).groupBy("slice").cogroup(found.groupBy("slice")).applyInArrow(run, schema)
+
+
+def _packed(part: pa.RecordBatch) -> Columns:
+    """A slice as pieces that are small enough for Spark to read thousands at a time."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, part.schema) as writer:
+        writer.write_batch(part)
+    content = sink.getvalue().to_pybytes()
+    return {"pieces": [[content[start : start + _PIECE_BYTES] for start in range(0, len(content), _PIECE_BYTES)]]}
+
+
+def _unpacked(pieces: pa.Table) -> pa.RecordBatch:
+    return pa.ipc.open_stream(b"".join(pieces.sort_by("place")["piece"].to_pylist())).read_next_batch()
+
+
+def _wanted_keys(pieces: pa.Table) -> Columns:
+    """The hashes of all n-grams and contexts that `probabilities` looks up for a slice."""
+    grams = as_ngrams(decoded(_unpacked(pieces)["text"].cast(pa.binary()))).distinct
+    hashes = [np.unique(_hash_rows(grams[:, start:end])) for start in range(ORDER) for end in (ORDER - 1, ORDER)]
+    keys = np.unique(np.concatenate(hashes))
+    return {"slice": pa.repeat(pieces["slice"][0], len(keys)), "key": keys.view(np.int64)}
 
 
 def _hash_rows(code_points: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Language identification: the character model with the lowest cross-entropy wins, unless none fits."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import kneser_ney
 from shoptrail.llm.arrays import list_array
 from shoptrail.llm.corpus import doc_id, text_bytes
-from shoptrail.llm.tasks import Columns, decoded, map_slices
+from shoptrail.llm.tasks import Columns, decoded
 from shoptrail.sources.scratch import materialize, rereadable
 
 UNDETERMINED = "und"
@@ -29,37 +31,34 @@ _IGNORANT_BITS = math.log2(kneser_ney.CODE_POINTS)
 class LanguageIdentifier:
     """Each language's model and the most bits per character it accepts, and the factor from bits to log-odds."""
 
-    models: dict[str, kneser_ney.CharacterModel]
+    models: kneser_ney.Models
     limits: dict[str, float]
     sharpness: float
 
 
-def fit_languages(
-    docs: DataFrame, *, max_ngrams: int = 250_000, false_rejections: float = 0.001, margin_bits: float = 1.0
-) -> LanguageIdentifier:
+def fit_languages(docs: DataFrame, *, false_rejections: float = 0.001, margin_bits: float = 1.0) -> LanguageIdentifier:
     """Learn from the `text` of every row that has a `lang`. Repeated rows count each time.
 
     A tenth of the rows, chosen by `doc_id`, is kept from the models to calibrate them. A language's
     limit lies `margin_bits` above the cross-entropy that all but `false_rejections` of those rows
     stay under, and the sharpness is the one under which their labels are likeliest.
-    `max_ngrams` bounds the stored n-grams of each language and length.
     """
     labelled = docs.select(doc_id(), F.col("lang").cast("string"), text_bytes()).where("lang is not null")
     labelled = rereadable(labelled).withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)))
     # A language whose few rows all fell into the calibration fold trains on them.
     spare = labelled.where("fold > 0").select("lang").distinct()
     calibrates = (F.col("fold") == 0) & F.col("lang").isin(spare.toArrow()["lang"].to_pylist())
-    models = kneser_ney.train(labelled.where(~calibrates), max_ngrams)
-    if not models:
-        return LanguageIdentifier({}, {}, 1.0)
+    models = kneser_ney.train(labelled.where(~calibrates))
+    if not models.languages:
+        return LanguageIdentifier(models, {}, 1.0)
 
-    trials = materialize(_try_out(labelled.where(calibrates & F.col("lang").isin(list(models))), models))
+    trials = materialize(_try_out(labelled.where(calibrates & F.col("lang").isin(models.languages)), models))
     usual = trials.groupBy("best").agg(F.percentile(F.round("excess", 2), 1 - false_rejections)).collect()
     limits = {lang: bits + margin_bits for lang, bits in usual}
     fallback = max(limits.values(), default=_IGNORANT_BITS / 2)
     losses = trials.agg(*[F.sum(F.col("losses")[place]) for place in range(len(_SHARPNESS_CHOICES))]).first()
     sharpness = _SHARPNESS_CHOICES[np.argmin(np.round(losses, 6))] if usual else 1.0
-    return LanguageIdentifier(models, {lang: limits.get(lang, fallback) for lang in models}, sharpness)
+    return LanguageIdentifier(models, {lang: limits.get(lang, fallback) for lang in models.languages}, sharpness)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -70,39 +69,51 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     language was learned. Long texts count in full, ties go to the first language by code point,
     null and repeated ids pass through, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    identify = _identifying(identifier)
     schema = "doc_id bigint, lang_pred string, score double, cross_entropy double, rejected boolean"
 
-    def step(part: pa.RecordBatch) -> Columns:
-        return {"doc_id": part["doc_id"], **_identify(part["text"], shared.value)}
+    def step(part: pa.RecordBatch, models: list[kneser_ney.CharacterModel]) -> Columns:
+        return {"doc_id": part["doc_id"], **identify(part["text"], models)}
 
-    return map_slices(docs.select(doc_id(), text_bytes()), step, schema)
+    return kneser_ney.map_with_models(docs.select(doc_id(), text_bytes()), identifier.models, step, schema)
 
 
 def without_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows that `identify_languages` does not reject, unchanged and with all their columns.
 
-    Each row is judged in the task that reads it, so nothing is joined or shuffled however many go.
+    While the models are small enough to broadcast, each row is judged in the task that reads it, so
+    nothing is joined or shuffled however many go.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    identify = _identifying(identifier)
 
-    def step(part: pa.RecordBatch) -> Columns:
-        kept = part.filter(~_identify(part["text"].cast(pa.binary()), shared.value)["rejected"])
+    def step(part: pa.RecordBatch, models: list[kneser_ney.CharacterModel]) -> Columns:
+        kept = part.filter(~identify(part["text"].cast(pa.binary()), models)["rejected"])
         return dict(zip(kept.column_names, kept.columns))
 
-    return map_slices(docs.where("text is not null"), step, docs.schema.toDDL())
+    return kneser_ney.map_with_models(docs.where("text is not null"), identifier.models, step, docs.schema.toDDL())
 
 
-def _identify(encoded: pa.Array, identifier: LanguageIdentifier) -> Columns:
-    texts, languages = decoded(encoded), np.array(list(identifier.models), object)
+def _identifying(identifier: LanguageIdentifier) -> Callable[[pa.Array, list[kneser_ney.CharacterModel]], Columns]:
+    """`_identify` with all of an identifier but its models, which reach the tasks on their own."""
+    return partial(_identify, np.array(identifier.models.languages, object), identifier.limits, identifier.sharpness)
+
+
+def _identify(
+    languages: np.ndarray,
+    limits: dict[str, float],
+    sharpness: float,
+    encoded: pa.Array,
+    models: list[kneser_ney.CharacterModel],
+) -> Columns:
+    texts = decoded(encoded)
     known = np.flatnonzero([len(languages) > 0 and _has_letter(text) for text in texts])
     predicted, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     entropies, rejected = np.full(len(texts), np.nan), np.ones(len(texts), bool)
     if len(known):
-        bits, lengths = kneser_ney.cross_entropies([texts[place] for place in known], list(identifier.models.values()))
+        bits, lengths = kneser_ney.cross_entropies([texts[place] for place in known], models)
         predicted[known], entropies[known] = languages[bits.argmin(axis=1)], bits.min(axis=1)
-        scores[known] = np.exp(_log_posteriors(bits, lengths, identifier.sharpness).max(axis=1))
-        rejected[known] = _excess(bits, lengths) > [identifier.limits[lang] for lang in predicted[known]]
+        scores[known] = np.exp(_log_posteriors(bits, lengths, sharpness).max(axis=1))
+        rejected[known] = _excess(bits, lengths) > [limits[lang] for lang in predicted[known]]
     return {
         "lang_pred": predicted,
         "score": scores,
@@ -111,13 +122,13 @@ def _identify(encoded: pa.Array, identifier: LanguageIdentifier) -> Columns:
     }
 
 
-def _try_out(held_back: DataFrame, models: dict[str, kneser_ney.CharacterModel]) -> DataFrame:
+def _try_out(held_back: DataFrame, models: kneser_ney.Models) -> DataFrame:
     """For each text with a letter: its `best` language, its `excess` and its label's `losses` at each sharpness."""
-    shared, languages = held_back.sparkSession.sparkContext.broadcast(list(models.values())), list(models)
+    languages = models.languages
 
-    def step(part: pa.RecordBatch) -> Columns:
+    def step(part: pa.RecordBatch, arrays: list[kneser_ney.CharacterModel]) -> Columns:
         part = part.filter(pa.array([_has_letter(text) for text in decoded(part["text"])]))
-        bits, lengths = kneser_ney.cross_entropies(decoded(part["text"]), shared.value)
+        bits, lengths = kneser_ney.cross_entropies(decoded(part["text"]), arrays)
         labels = np.arange(len(part)), np.array([languages.index(lang) for lang in part["lang"].to_pylist()], int)
         losses = np.stack([-_log_posteriors(bits, lengths, choice)[labels] for choice in _SHARPNESS_CHOICES], axis=1)
         return {
@@ -126,7 +137,8 @@ def _try_out(held_back: DataFrame, models: dict[str, kneser_ney.CharacterModel])
             "losses": list_array(losses.ravel(), np.arange(len(part) + 1) * len(_SHARPNESS_CHOICES)),
         }
 
-    return map_slices(held_back.select("lang", "text"), step, "best string, excess double, losses array<double>")
+    schema = "best string, excess double, losses array<double>"
+    return kneser_ney.map_with_models(held_back.select("lang", "text"), models, step, schema)
 
 
 def _log_posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

@@ -1,5 +1,5 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from shoptrail.llm import kneser_ney
 from shoptrail.llm.corpus import text_bytes
 from shoptrail.llm.jobs import document_languages
 from shoptrail.llm.language import fit_languages, identify_languages, without_rejected
-from tests.llm.support import prose, read_rows, shuffles, table
+from tests.llm.support import documents, prose, read_rows, shuffles, table
 from tests.support import rows
 
 # Invented languages, each with letters of its own.
@@ -28,26 +28,75 @@ def textbook_probability(gram):
     return (max(counts[gram] - 0.75, 0) + 0.75 * len(followers) * shorter) / sum(followers) if followers else shorter
 
 
-def trained(spark, max_ngrams):
+def textbook_entropy(training_texts, text):
+    def grams_of(own):
+        padded = f"   {own} "
+        return [padded[at : at + 4] for at in range(len(own) + 1)]
+
+    counts, followers = Counter(gram for own in training_texts for gram in grams_of(own)), defaultdict(Counter)
+    for _ in range(4):
+        for gram, count in counts.items():
+            followers[gram[:-1]][gram[-1]] = count
+        counts = Counter(gram[1:] for gram in counts)
+    bits = []
+    for gram in grams_of(text):
+        chance = 1 / kneser_ney.CODE_POINTS
+        for seen in filter(None, (followers[gram[start:3]] for start in (3, 2, 1, 0))):
+            chance = (max(seen[gram[-1]] - 0.75, 0) + 0.75 * len(seen) * chance) / seen.total()
+        bits.append(-math.log2(chance))
+    return np.mean(bits)
+
+
+def trained(spark):
     docs = table(spark, "documents", [(0, text, "en") for text in TRAINING_TEXTS])
-    return kneser_ney.train(docs.select("lang", text_bytes()), max_ngrams)["en"]
+    (model,) = kneser_ney.train(docs.select("lang", text_bytes())).arrays
+    return model
 
 
 def test_cross_entropy_follows_the_textbook_formula(spark):
     folded = "   the hat sat ß "
     bits = [-math.log2(textbook_probability(folded[at : at + 4])) for at in range(len(folded) - 3)]
-    entropies, lengths = kneser_ney.cross_entropies(["cat", "1. The HAT, sat\n\nß!"], [trained(spark, 1000)])
+    entropies, lengths = kneser_ney.cross_entropies(["cat", "1. The HAT, sat\n\nß!"], [trained(spark)])
     assert (entropies[1, 0], lengths[1]) == (pytest.approx(np.mean(bits), rel=1e-5), len(bits))
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    model = trained(spark, 15)
-    assert len(model.discounted.keys) <= 15 * kneser_ney.ORDER
+def test_a_model_has_every_ngram_and_sums_to_one(spark):
+    model = trained(spark)
+    longest = {f"   {text} "[at : at + 4] for text in TRAINING_TEXTS for at in range(len(text) + 1)}
+    assert len(model.discounted.keys) == len({gram[start:] for gram in longest for start in range(4)})
     grams = np.array([[*map(ord, "he "), code] for code in range(1, 200)], np.uint32)
     (chances,) = kneser_ney.probabilities(grams, [model])
     assert chances.sum() + chances[-1] * (kneser_ney.CODE_POINTS - len(grams)) == pytest.approx(1)
 
 
+def test_rare_ngrams_count_beside_a_large_group_of_copies(spark):
+    rare = text_in("back", 1)
+    texts = [text_in("front", 0, 1000)] * 70 + [rare]
+    assert sum(map(len, texts)) > 500_000
+    # Rows with one id share a fold, so all of them train.
+    identifier = fit_languages(table(spark, "documents", [(0, text, "front") for text in texts]))
+    asked = [rare, text_in("back", 2), text_in("front", 3)]
+    found = rows(identify_languages(documents(spark, asked), identifier), "doc_id", "cross_entropy")
+    assert [bits for _, bits in found] == pytest.approx([textbook_entropy(texts, text) for text in asked], rel=1e-5)
+
+
+def test_models_too_large_to_broadcast_give_the_same_results(spark, monkeypatch):
+    languages = [*ALPHABETS] * 45
+    labelled = table(spark, "documents", [(n, text_in(lang, n, 1000), lang) for n, lang in enumerate(languages)])
+    unseen = [(n, text_in(lang, -n)) for n, lang in enumerate([*ALPHABETS] * 3)]
+    unseen += [unseen[0], (None, "Fade!"), (20, None), (21, "12"), (22, "другой язык " * 9), (23, "sty " * 600_000)]
+    docs, no_letters = table(spark, "documents", unseen), documents(spark, ["1 + 2"])
+    broadcast = fit_languages(labelled)
+    monkeypatch.setattr(kneser_ney, "_BROADCAST_ENTRIES", 100)
+    joined = fit_languages(labelled)
+
+    assert broadcast.models.arrays and joined.models.arrays is None
+    assert (joined.limits, joined.sharpness) == (broadcast.limits, broadcast.sharpness)
+    assert rows(identify_languages(docs, joined)) == rows(identify_languages(docs, broadcast))
+    assert rows(without_rejected(docs, joined)) == rows(without_rejected(docs, broadcast))
+    assert rows(identify_languages(no_letters, joined)) == [(0, "und", 0.0, None, True)]
+
+
 def test_known_languages_are_named_and_others_rejected(spark):
     labelled = [(n, text_in(lang, n), lang) for n, lang in enumerate(["front", "back"] * 60 + ["greek"])]
     labelled += [(200, None, "front"), (201, "hijk", None), (202, "123", "digits"), labelled[0], (None, "abc", "front")]
