@@ -11,7 +11,7 @@ from shoptrail.llm import mixing
 from shoptrail.llm.corpus import read_corpus, whole_documents
 from shoptrail.llm.decontamination import find_contamination
 from shoptrail.llm.jaccard.join import near_duplicate_groups
-from shoptrail.llm.language import fit_languages, without_rejected
+from shoptrail.llm.language import in_known_languages
 from shoptrail.llm.token_files import read_checksums, write_token_files
 from shoptrail.llm.tokenizing import SharedTokenizer
 from shoptrail.operators.bloom import without_keys
@@ -25,8 +25,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or fit none of the languages that `lang` names."""
-    docs = whole_documents(docs)
-    return without_rejected(docs, fit_languages(docs))
+    return in_known_languages(whole_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

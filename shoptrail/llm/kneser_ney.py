@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,32 +31,33 @@ _DISCOUNT = 0.75
 _SPACE = ord(" ")
 # The odd multiplier of the rolling hash: 2**64 divided by the golden ratio.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-# Models with up to this many entries in all are broadcast. At 12 bytes each, a worker then holds 48 MB at most.
+# Models with up to this many entries in all are broadcast. At 16 bytes each, a worker then holds 64 MB at most.
 _BROADCAST_ENTRIES = 4_000_000
-_ENTRIES = "lang string, is_context boolean, key bigint, value float"
+_ENTRIES = "lang string, kind tinyint, key bigint, value bigint"
 _PIECE_BYTES = 4096
 
 
 class SortedTable(NamedTuple):
-    """Values by 64-bit hash, found by binary search."""
+    """Values by 64-bit hash, found by binary search. A hash that is missing has the value 0."""
 
     keys: np.ndarray
     values: np.ndarray
 
-    def get(self, keys: np.ndarray, default: float) -> np.ndarray:
+    def get(self, keys: np.ndarray) -> np.ndarray:
         places = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, self.values[places], default)
+        return np.where(self.keys[places] == keys, self.values[places], 0)
 
 
 class CharacterModel(NamedTuple):
-    """The discounted probability of each n-gram, and the weight that each context leaves to the shorter one."""
+    """The count of each n-gram, and for each context the sum and the number of the counts that follow it."""
 
-    discounted: SortedTable
-    backoff: SortedTable
+    counts: SortedTable
+    totals: SortedTable
+    followers: SortedTable
 
 
 class Models(NamedTuple):
-    """The models of `languages`: a table with a row for each n-gram and context, and as arrays if they are small."""
+    """The models of `languages`: as `entries`, whose `kind` numbers a model's tables, and as arrays if small."""
 
     languages: list[str]
     entries: DataFrame
@@ -81,13 +82,11 @@ def train(labelled: DataFrame) -> Models:
     endings = longest.select("lang", F.explode(F.array(*[F.expr(f"right(gram, {n})") for n in range(2, ORDER + 1)])))
     continuations = endings.distinct().groupBy("lang", F.expr("substring(col, 2) as gram")).count()
     counts = longest.unionByName(continuations).withColumn("context", F.expr("left(gram, length(gram) - 1)"))
-    # A context has at most one row for each character of the alphabet.
-    counts = materialize(counts.withColumn("total", F.sum("count").over(Window.partitionBy("lang", "context"))))
-    shares = counts.select("lang", F.lit(False), "gram", (F.col("count") - _DISCOUNT) / F.col("total"))
-    followers = counts.groupBy("lang", "context", "total").count()
-    backoffs = followers.select("lang", F.lit(True), "context", F.col("count") * _DISCOUNT / F.col("total"))
-    weights = shares.union(backoffs).toDF("lang", "is_context", "gram", "value")
-    entries = materialize(map_slices(weights, _hashed, _ENTRIES, by="gram"))
+    counts = materialize(counts)
+    contexts = counts.groupBy("lang", "context").agg(F.sum("count").alias("total"), F.count("*").alias("followers"))
+    values = counts.selectExpr("lang", "gram", "0Y as kind", "count as value")
+    values = values.union(contexts.selectExpr("lang", "context", "stack(2, 1Y, total, 2Y, followers)"))
+    entries = materialize(map_slices(values, _hashed, _ENTRIES, by="gram"))
     release(longest, counts)
 
     sizes = dict(entries.groupBy("lang").count().collect())
@@ -116,6 +115,16 @@ def cross_entropies(texts: list[str], models: list[CharacterModel]) -> tuple[np.
     return (bits.reshape(len(models), len(texts)) / np.maximum(lengths, 1)).T, lengths
 
 
+def unseen_cross_entropies(texts: list[str], model: CharacterModel, copies: np.ndarray) -> np.ndarray:
+    """Each text's bits per character had the model never seen it, though it learned from this many copies of it."""
+    ngrams = as_ngrams(texts)
+    lengths, size = np.diff(ngrams.bounds), len(ngrams.distinct)
+    pairs, repeats = np.unique(np.repeat(np.arange(len(texts)) * size, lengths) + ngrams.sequence, return_counts=True)
+    text, row = np.divmod(pairs, size)
+    chances = _probabilities_without(model, ngrams.distinct, text, row, repeats * copies[text])
+    return np.bincount(text, -np.log2(chances) * repeats, len(texts)) / np.maximum(lengths, 1)
+
+
 def probabilities(ngrams: np.ndarray, models: list[CharacterModel]) -> np.ndarray:
     """For each model (row), the probability of each n-gram's last code point after its others."""
     found = np.full((len(models), len(ngrams)), 1 / CODE_POINTS)
@@ -123,8 +132,8 @@ def probabilities(ngrams: np.ndarray, models: list[CharacterModel]) -> np.ndarra
         grams, gram_of = np.unique(_hash_rows(ngrams[:, -length:]), return_inverse=True)
         contexts, context_of = np.unique(_hash_rows(ngrams[:, -length:-1]), return_inverse=True)
         for own, model in zip(found, models):
-            own *= model.backoff.get(contexts, 1.0)[context_of]
-            own += model.discounted.get(grams, 0.0)[gram_of]
+            totals, followers = model.totals.get(contexts)[context_of], model.followers.get(contexts)[context_of]
+            own[:] = _interpolated(model.counts.get(grams)[gram_of], totals, followers, own)
     return found
 
 
@@ -149,6 +158,41 @@ def as_ngrams(texts: list[str]) -> Ngrams:
     return Ngrams(windows[example], sequence, text_bounds - lead * np.arange(len(text_bounds)))
 
 
+def _interpolated(counts: np.ndarray, totals: np.ndarray, followers: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    mass = np.maximum(counts - _DISCOUNT, 0) + _DISCOUNT * followers * shorter
+    return np.where(totals > 0, mass / np.maximum(totals, 1), shorter)
+
+
+def _probabilities_without(
+    model: CharacterModel, ngrams: np.ndarray, text: np.ndarray, row: np.ndarray, own: np.ndarray
+) -> np.ndarray:
+    """For distinct pairs of a text and a row of `ngrams`, the probability without what that text added to the model.
+
+    `own` is the text's part of the n-gram's count. An n-gram that no other text has no longer continues its ending.
+    """
+    if not ngrams.size:
+        return np.full(len(row), 1 / CODE_POINTS)
+    counts = model.counts.get(_hash_rows(ngrams))[row] - own
+    gone = counts == 0
+
+    contexts, context_of = np.unique(_hash_rows(ngrams[:, :-1]), return_inverse=True)
+    context = context_of[row]
+    _, group = _numbered(text * len(contexts) + context)
+    totals = model.totals.get(contexts)[context] - np.bincount(group, own)[group]
+    followers = model.followers.get(contexts)[context] - np.bincount(group, gone)[group]
+
+    _, first, ending_of = np.unique(_hash_rows(ngrams[:, 1:]), return_index=True, return_inverse=True)
+    pairs, pair = _numbered(text * len(first) + ending_of[row])
+    shorter = _probabilities_without(model, ngrams[first, 1:], *np.divmod(pairs, len(first)), np.bincount(pair, gone))
+    return _interpolated(counts, totals, followers, shorter[pair])
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and each value's place among them."""
+    numbered = pa.array(values).dictionary_encode()
+    return numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
+
+
 def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for part in parts:
         for lang in part["lang"].unique():
@@ -157,22 +201,21 @@ def _count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": np.bincount(ngrams.sequence)}
 
 
-def _hashed(weights: pa.RecordBatch) -> Columns:
+def _hashed(part: pa.RecordBatch) -> Columns:
     # Leading zeros leave a hash as it is, so n-grams of all lengths fit one matrix.
-    padded = "".join(gram.rjust(ORDER, "\0") for gram in weights["gram"].to_pylist())
+    padded = "".join(gram.rjust(ORDER, "\0") for gram in part["gram"].to_pylist())
     keys = _hash_rows(np.frombuffer(padded.encode("utf-32-le"), "<u4").reshape(-1, ORDER))
-    values = weights["value"].to_numpy().astype(np.float32)
-    return {"lang": weights["lang"], "is_context": weights["is_context"], "key": keys.view(np.int64), "value": values}
+    return {"lang": part["lang"], "kind": part["kind"], "key": keys.view(np.int64), "value": part["value"]}
 
 
 def _as_arrays(entries: pa.Table, languages: list[str]) -> list[CharacterModel]:
-    def table(lang: str, is_context: bool) -> SortedTable:
-        own = entries.filter(pc.and_(pc.equal(entries["lang"], lang), pc.equal(entries["is_context"], is_context)))
+    def table(lang: str, kind: int) -> SortedTable:
+        own = entries.filter(pc.and_(pc.equal(entries["lang"], lang), pc.equal(entries["kind"], kind)))
         keys = own["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         return SortedTable(keys[order], own["value"].to_numpy()[order])
 
-    return [CharacterModel(table(lang, False), table(lang, True)) for lang in languages]
+    return [CharacterModel(*[table(lang, kind) for kind in range(len(CharacterModel._fields))]) for lang in languages]
 
 
 def _map_joined(rows: DataFrame, models: Models, step: ModelStep, schema: str) -> DataFrame:

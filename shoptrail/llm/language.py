@@ -4,16 +4,20 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import kneser_ney
 from shoptrail.llm.arrays import list_array
 from shoptrail.llm.corpus import doc_id, text_bytes
 from shoptrail.llm.tasks import Columns, decoded
+from shoptrail.operators.bloom import thin, without_keys
+from shoptrail.operators.joins import lookup
 from shoptrail.sources.scratch import materialize, rereadable
 
 UNDETERMINED = "und"
@@ -40,8 +44,9 @@ def fit_languages(docs: DataFrame, *, false_rejections: float = 0.001, margin_bi
     """Learn from the `text` of every row that has a `lang`. Repeated rows count each time.
 
     A tenth of the rows, chosen by `doc_id`, is kept from the models to calibrate them. A language's
-    limit lies `margin_bits` above the cross-entropy that all but `false_rejections` of those rows
-    stay under, and the sharpness is the one under which their labels are likeliest.
+    limit lies `margin_bits` above the cross-entropy that all but `false_rejections` of its texts
+    should stay under, going by their median and median deviation, which a minority of junk hardly
+    moves. The sharpness is the one under which their labels are likeliest.
     """
     labelled = docs.select(doc_id(), F.col("lang").cast("string"), text_bytes()).where("lang is not null")
     labelled = rereadable(labelled).withColumn("fold", F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS)))
@@ -53,12 +58,11 @@ def fit_languages(docs: DataFrame, *, false_rejections: float = 0.001, margin_bi
         return LanguageIdentifier(models, {}, 1.0)
 
     trials = materialize(_try_out(labelled.where(calibrates & F.col("lang").isin(models.languages)), models))
-    usual = trials.groupBy("best").agg(F.percentile(F.round("excess", 2), 1 - false_rejections)).collect()
-    limits = {lang: bits + margin_bits for lang, bits in usual}
-    fallback = max(limits.values(), default=_IGNORANT_BITS / 2)
+    recognised = trials.where("best = lang").select("lang", "digest", "excess").distinct()
+    limits = _limits(recognised, models.languages, false_rejections, margin_bits)
     losses = trials.agg(*[F.sum(F.col("losses")[place]) for place in range(len(_SHARPNESS_CHOICES))]).first()
-    sharpness = _SHARPNESS_CHOICES[np.argmin(np.round(losses, 6))] if usual else 1.0
-    return LanguageIdentifier(models, {lang: limits.get(lang, fallback) for lang in models.languages}, sharpness)
+    sharpness = _SHARPNESS_CHOICES[np.argmin(np.round(losses, 6))] if losses[0] is not None else 1.0
+    return LanguageIdentifier(models, limits, sharpness)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -82,7 +86,8 @@ def without_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFra
     """The rows that `identify_languages` does not reject, unchanged and with all their columns.
 
     While the models are small enough to broadcast, each row is judged in the task that reads it, so
-    nothing is joined or shuffled however many go.
+    nothing is joined or shuffled however many go. For the rows that the models learned from, use
+    `in_known_languages`.
     """
     identify = _identifying(identifier)
 
@@ -93,6 +98,80 @@ def without_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFra
     return kneser_ney.map_with_models(docs.where("text is not null"), identifier.models, step, docs.schema.toDDL())
 
 
+def in_known_languages(docs: DataFrame, *, false_rejections: float = 0.001, margin_bits: float = 1.0) -> DataFrame:
+    """The rows that fit a language learned from all other rows with a `lang`. Ids must be distinct and not null.
+
+    A model remembers the junk that it learned from, so each text is scored without its own counts and
+    those of its exact copies. Limits are set as in `fit_languages`, but from all distinct texts. A text
+    also stays if its score is usual for its label, which keeps languages too small to be learned.
+    Texts without a letter go, and so do all if no language was learned. Rows keep all their columns.
+    """
+    docs = rereadable(docs)
+    texts = docs.select(doc_id(), F.col("lang").cast("string"), text_bytes())
+    models = kneser_ney.train(texts.where("lang is not null"))
+    if not models.languages:
+        return docs.limit(0)
+    scores = materialize(_score_unseen(_with_copies(texts, models.languages), models))
+
+    def within(lang: str, calibrating: str) -> Column:
+        limits = _limits(scores.where("is_first").where(calibrating), models.languages, false_rejections, margin_bits)
+        limit = F.try_element_at(F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values()))), F.col(lang))
+        return F.coalesce(F.col("excess") <= limit, F.lit(False))
+
+    fits = F.col("has_letter") & (within("best", "has_letter and best = lang") | within("lang", "has_letter"))
+    dropped = scores.where(~fits).select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    return without_keys(docs, materialize(dropped), "doc_id")
+
+
+def _limits(scores: DataFrame, languages: list[str], false_rejections: float, margin_bits: float) -> dict[str, float]:
+    """Each language's limit from the `excess` of the rows with that `lang`, or the widest limit if there are none."""
+    # Hundredths of a bit make a histogram of a few thousand bins at most, however many rows there are.
+    bins = scores.groupBy("lang", F.round("excess", 2).alias("bits")).count().toArrow()
+    deviations, limits = NormalDist().inv_cdf(1 - false_rejections) / NormalDist().inv_cdf(0.75), {}
+    for lang in set(languages).intersection(bins["lang"].to_pylist()):
+        own = bins.filter(pc.equal(bins["lang"], lang))
+        median = partial(np.quantile, q=0.5, weights=own["count"].to_numpy(), method="inverted_cdf")
+        bits = own["bits"].to_numpy()
+        limits[lang] = float(median(bits) + deviations * median(np.abs(bits - median(bits))) + margin_bits)
+    fallback = max(limits.values(), default=_IGNORANT_BITS / 2)
+    return {lang: limits.get(lang, fallback) for lang in languages}
+
+
+def _with_copies(texts: DataFrame, languages: list[str]) -> DataFrame:
+    """Adds the number of `copies` of each row's text in each language, and whether the row `is_first` with it."""
+    labels = [F.col("lang").eqNullSafe(lang).cast("bigint") for lang in languages]
+    digests = materialize(texts.select("doc_id", "lang", F.sha2("text", 256).alias("digest")))
+    groups = digests.groupBy("digest").agg(
+        F.array(*map(F.sum, labels)).alias("copies"), F.min("doc_id").alias("first"), F.count("*").alias("size")
+    )
+    repeated = lookup(digests, materialize(groups.where("size > 1")), "digest")
+    repeated = materialize(repeated.selectExpr("doc_id", "copies", "doc_id = first as is_first"))
+    single = without_keys(texts, repeated, "doc_id").withColumns({"copies": F.array(*labels), "is_first": F.lit(True)})
+    return single.unionByName(thin(texts, repeated, "doc_id").join(repeated, "doc_id"))
+
+
+def _score_unseen(texts: DataFrame, models: kneser_ney.Models) -> DataFrame:
+    """Each text's `best` language and `excess`, under the models as they would be without its `copies`."""
+    languages = models.languages
+
+    def step(part: pa.RecordBatch, arrays: list[kneser_ney.CharacterModel]) -> Columns:
+        strings, copies = decoded(part["text"]), part["copies"].flatten().to_numpy().reshape(len(part), -1)
+        bits, lengths = kneser_ney.cross_entropies(strings, arrays)
+        for column in np.flatnonzero(copies.any(axis=0)):
+            seen = np.flatnonzero(copies[:, column])
+            own = [strings[place] for place in seen]
+            bits[seen, column] = kneser_ney.unseen_cross_entropies(own, arrays[column], copies[seen, column])
+        return {
+            **{name: part[name] for name in ("doc_id", "lang", "is_first")},
+            "has_letter": list(map(_has_letter, strings)),
+            "best": [languages[place] for place in bits.argmin(axis=1)],
+            "excess": _excess(bits, np.maximum(lengths, 1)),
+        }
+
+    schema = "doc_id bigint, lang string, is_first boolean, has_letter boolean, best string, excess double"
+    return kneser_ney.map_with_models(texts, models, step, schema)
+
+
 def _identifying(identifier: LanguageIdentifier) -> Callable[[pa.Array, list[kneser_ney.CharacterModel]], Columns]:
     """`_identify` with all of an identifier but its models, which reach the tasks on their own."""
     return partial(_identify, np.array(identifier.models.languages, object), identifier.limits, identifier.sharpness)
@@ -132,13 +211,16 @@ def _try_out(held_back: DataFrame, models: kneser_ney.Models) -> DataFrame:
         labels = np.arange(len(part)), np.array([languages.index(lang) for lang in part["lang"].to_pylist()], int)
         losses = np.stack([-_log_posteriors(bits, lengths, choice)[labels] for choice in _SHARPNESS_CHOICES], axis=1)
         return {
+            "lang": part["lang"],
+            "digest": part["digest"],
             "best": [languages[place] for place in bits.argmin(axis=1)],
             "excess": _excess(bits, lengths),
             "losses": list_array(losses.ravel(), np.arange(len(part) + 1) * len(_SHARPNESS_CHOICES)),
         }
 
-    schema = "best string, excess double, losses array<double>"
-    return kneser_ney.map_with_models(held_back.select("lang", "text"), models, step, schema)
+    schema = "lang string, digest bigint, best string, excess double, losses array<double>"
+    texts = held_back.select("lang", "text", F.xxhash64("text").alias("digest"))
+    return kneser_ney.map_with_models(texts, models, step, schema)
 
 
 def _log_posteriors(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

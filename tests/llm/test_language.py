@@ -7,7 +7,7 @@ import pytest
 from shoptrail.llm import kneser_ney
 from shoptrail.llm.corpus import text_bytes
 from shoptrail.llm.jobs import document_languages
-from shoptrail.llm.language import fit_languages, identify_languages, without_rejected
+from shoptrail.llm.language import fit_languages, identify_languages, in_known_languages, without_rejected
 from tests.llm.support import documents, prose, read_rows, shuffles, table
 from tests.support import rows
 
@@ -63,7 +63,7 @@ def test_cross_entropy_follows_the_textbook_formula(spark):
 def test_a_model_has_every_ngram_and_sums_to_one(spark):
     model = trained(spark)
     longest = {f"   {text} "[at : at + 4] for text in TRAINING_TEXTS for at in range(len(text) + 1)}
-    assert len(model.discounted.keys) == len({gram[start:] for gram in longest for start in range(4)})
+    assert len(model.counts.keys) == len({gram[start:] for gram in longest for start in range(4)})
     grams = np.array([[*map(ord, "he "), code] for code in range(1, 200)], np.uint32)
     (chances,) = kneser_ney.probabilities(grams, [model])
     assert chances.sum() + chances[-1] * (kneser_ney.CODE_POINTS - len(grams)) == pytest.approx(1)
@@ -123,10 +123,27 @@ def test_known_languages_are_named_and_others_rejected(spark):
     assert rows(kept) == rows(docs.where("doc_id is null or doc_id in (2, 3, 4)"))
 
 
+def test_a_text_is_scored_as_if_the_model_had_never_seen_it(spark):
+    texts = sorted(set(TRAINING_TEXTS))
+    found = kneser_ney.unseen_cross_entropies(texts, trained(spark), np.array([*map(TRAINING_TEXTS.count, texts)]))
+    expected = [textbook_entropy([other for other in TRAINING_TEXTS if other != text], text) for text in texts]
+    assert found == pytest.approx(expected)
+
+
+def test_labelled_junk_does_not_set_the_limit(spark):
+    clean = [(n, text_in("front", n), "front") for n in range(1000)]
+    # Random letters, made up for the test.
+    junk = [(n, " ".join(prose(n, 200)), "front") for n in range(1000, 1030)]
+    identifier = fit_languages(table(spark, "documents", clean + junk))
+    unseen = documents(spark, [text_in("front", -1), " ".join(prose(2000, 200))])
+    assert rows(identify_languages(unseen, identifier), "doc_id", "rejected") == [(0, False), (1, True)]
+
+
 def test_without_labels_everything_is_undetermined(spark):
     docs = table(spark, "documents", [(0, "some text")])
     assert rows(identify_languages(docs, fit_languages(docs))) == [(0, "und", 0.0, None, True)]
     assert without_rejected(docs, fit_languages(docs)).isEmpty()
+    assert in_known_languages(docs).isEmpty()
 
 
 def test_held_out_accuracy_and_calibration(spark, medium_dir):

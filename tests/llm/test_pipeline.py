@@ -1,10 +1,13 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from shoptrail.llm import kneser_ney
 from shoptrail.llm.corpus import CORPUS_TABLES
 from shoptrail.llm.token_files import read_tokens
 from shoptrail.sources.scratch import materialize
-from tests.llm.support import prose, table, write_corpus
+from tests.llm.support import prose, read_rows, table, write_corpus
 from tests.support import overridden, rows
 
 
@@ -30,5 +33,19 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, output_dir
     assert rows(read_tokens(spark, output_dir), "doc_id", "ids") == [(n, [*encode(texts[n]), 0]) for n in kept[3]]
 
 
+@pytest.mark.parametrize("junk_rows, broadcast", [(10, True), (30, True), (30, False)])
+def test_junk_goes_although_it_has_a_language(spark, medium_dir, monkeypatch, junk_rows, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(kneser_ney, "_BROADCAST_ENTRIES", 0)
+    clean = [(row["doc_id"], row["text"], row["lang"]) for row in read_rows(medium_dir)]
+    # Made up for the test: the only text of a language, and random letters in two scripts, some of them copied.
+    clean.append((10**6, " ".join(prose(0, 200, "αβγδεζ")), "rare"))
+    scripts = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшщыэюя"]
+    junk = [(-1 - n, " ".join(prose(n, 200, scripts[n % 5 == 0])), clean[n][2]) for n in range(junk_rows)]
+    junk += [(-100 - n, junk[n % 2][1], clean[n][2]) for n in range(4)]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, "documents", clean + junk), medium_dir)
+    assert rows(kept, "doc_id") == sorted((number,) for number, *_ in clean)
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
