@@ -1,7 +1,7 @@
 """A text as a skip-chain graph.
 
 Nodes are the tokens that can be personal: matches of the rules, whose labels are given, numbers,
-and words that a title or an e-mail address suggests to be names. All other tokens are known to be
+and capitalised words, for which a title or an e-mail address is evidence. All other tokens count as
 plain and act only as features of their neighbours. Chain edges join adjacent nodes. Skip edges join
 repeated or similar tokens, however far apart, so evidence at one mention labels the others too.
 """
@@ -25,10 +25,9 @@ FEATURE_SLOTS = 2**14
 # Titles and phrases that may introduce a name, in English, German, French and Spanish.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora")
 INTRODUCTIONS = (*TITLES, "Dear", "name is", "Name:")
-# A text without a match of this pattern has no node.
-ANY_NODE = rf"[0-9@]|(?:{'|'.join(INTRODUCTIONS)})\.? "
 
 _WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
+_NOT_LOWER = re.compile(r"[^\W\d_a-z](?<!\w.)[^\W\d_]*(?!\w)")
 _INTRODUCED = re.compile(rf"(?:{'|'.join(INTRODUCTIONS)})\.?(?=((?: [^\W\d_]+\.?){{1,4}}))")
 _NUMBER = re.compile(r"(?<!\w)(?:\([0-9]+\) ?)?[0-9]+(?:[ ./-][0-9]+)*(?!\w)")
 _CONTEXT = 40
@@ -46,19 +45,19 @@ def tokens_of(text: str, matches: list[Span]) -> list[Token]:
     """The nodes of a text, in order. No number or word overlaps a match of the rules."""
     rest, tokens = _blanked(text, matches), [Token(span.start, span.end, span.kind) for span in matches]
     tokens += [Token(*number.span(), "number") for number in _NUMBER.finditer(rest)]
-    names = {word for token in tokens if token.form == "email" for word in _mailbox_words(text, token)}
-    names = (names and names - _ordinary_words(rest)).union(_introduced_words(rest))
-    if names:
-        capitalised = (word for word in _WORD.finditer(rest) if word[0][0].isupper())
-        tokens += [Token(*word.span(), "word") for word in capitalised if word[0].lower() in names]
+    tokens += [Token(*word.span(), "word") for word in _NOT_LOWER.finditer(rest) if word[0][0].isupper()]
     return sorted(tokens)
 
 
 def graph_of(text: str, tokens: list[Token]) -> Graph:
-    has_words = any(token.form == "word" for token in tokens)
-    ordinary_words = _ordinary_words(_blanked(text, tokens)) if has_words else set()
+    rest = _blanked(text, [token for token in tokens if token.form in RULE_KINDS])
+    ordinary_words = _ordinary_words(rest)
+    mailbox_words = {word for token in tokens if token.form == "email" for word in _mailbox_words(text, token)}
+    cued_words = (mailbox_words - ordinary_words).union(_introduced_words(rest))
+    # A word that a title or a mailbox points to has weights of its own for every feature.
+    forms = ["cued" if text[token.start : token.end].lower() in cued_words else token.form for token in tokens]
     features = [
-        (node, zlib.crc32(f"{token.form} {feature}".encode()) % FEATURE_SLOTS)
+        (node, zlib.crc32(f"{forms[node]} {feature}".encode()) % FEATURE_SLOTS)
         for node, token in enumerate(tokens)
         if token.form not in RULE_KINDS
         for feature in _features(text, token, ordinary_words)

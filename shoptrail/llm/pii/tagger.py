@@ -4,13 +4,12 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shoptrail.llm.corpus import doc_id, text_bytes
 from shoptrail.llm.pii import crf
 from shoptrail.llm.pii.examples import Example
-from shoptrail.llm.pii.graph import ANY_NODE, EDGE_KINDS, FEATURE_SLOTS, LABELS, Token, graph_of, tokens_of
+from shoptrail.llm.pii.graph import EDGE_KINDS, FEATURE_SLOTS, LABELS, Token, graph_of, tokens_of
 from shoptrail.llm.pii.rules import RULE_KINDS, Span, rule_spans
 from shoptrail.llm.tasks import Columns, decoded, map_slices
 
@@ -41,8 +40,7 @@ def find_personal_data(docs: DataFrame, weights: crf.Weights, *, confidence: flo
     def step(part: pa.RecordBatch) -> Columns:
         spans, redacted = [[]] * len(part), [None] * len(part)
         texts = decoded(part["text"])
-        places = np.flatnonzero(pc.match_substring_regex(pa.array(texts, pa.large_string()), ANY_NODE)).tolist()
-        for place, found in zip(places, tag([texts[place] for place in places], shared.value, confidence)):
+        for place, found in enumerate(tag(texts, shared.value, confidence)):
             if found:
                 spans[place] = [(*span, by_rule) for span, by_rule in found.items()]
                 redacted[place] = redact(texts[place], found)

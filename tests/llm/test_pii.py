@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 from shoptrail.llm.corpus import read_corpus
 from shoptrail.llm.jobs import personal_data
 from shoptrail.llm.pii import crf
-from shoptrail.llm.pii.examples import bootstrap_examples
+from shoptrail.llm.pii.examples import Example, bootstrap_examples
 from shoptrail.llm.pii.graph import EDGE_KINDS
-from shoptrail.llm.pii.rules import rule_spans
+from shoptrail.llm.pii.rules import Span, rule_spans
 from shoptrail.llm.pii.tagger import find_personal_data, fit_tagger, redact, tag
 from tests.llm.support import read_rows, table
 from tests.support import rows
@@ -88,6 +88,18 @@ def test_impersonal_numbers_and_words_stay(weights):
     assert redacted(text, weights) == text
 
 
+def test_annotated_names_are_learned_without_a_title_or_mailbox(spark):
+    examples = []
+    for first, last in itertools.product(["Ilse", "Orla", "Tomas", "Wen"], ["Quandt", "Finch", "Berg", "Okoro"]):
+        text = f"{first} {last} signed. {last} left. It rained."
+        again = text.rindex(last)
+        spans = [Span("name", 0, text.index(" signed")), Span("name", again, again + len(last))]
+        examples.append(Example(text, spans))
+    docs = table(spark, "documents", [(0, "Maria Lopez signed. Lopez left. It rained.")])
+    found = find_personal_data(docs, fit_tagger(examples))
+    assert rows(found, "redacted") == [("[NAME] signed. [NAME] left. It rained.",)]
+
+
 def test_odd_rows(spark, weights):
     long = "x" * 300_000 + " " + "1" * 300_000 + " a@b.example"
     docs = table(spark, "documents", [(None, "\U0001f375 10.0.0.1"), (0, None), (1, ""), (1, ""), (2, long)])
