@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail.jobs import JOBS
@@ -27,6 +28,23 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def job_plans(spark, small_dir, plan, monkeypatch):
+    """The plans of all that a job writes, and then that of its result."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    def explain(name):
+        result = JOBS[name](spark, small_dir)
+        return [plan(frame) for frame in (*written, result)]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return explain
+
+
 def count(operator, text):
     return len(re.findall(rf"^\(\d+\) {operator}", text, re.MULTILINE))
 
@@ -43,6 +61,17 @@ def test_many_tasks_share_one_scan(spark, small_dir, plan):
     assert (count("Scan parquet", text), count("Exchange", text)) == (1, 2)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "filtered_sessions",
+    ],
+)
+def test_no_aggregation_holds_a_copy_of_every_session_for_each_task(job_plans, name):
+    keys = re.findall(r"^Keys .*session_id.*", "".join(job_plans(name)), re.MULTILINE)
+    assert keys and not [line for line in keys if "task_bit" in line]
+
+
 def test_detail_is_picked_without_shuffling_the_log(spark, small_dir, plan, no_broadcast):
     chosen = spark.range(1, numPartitions=1).selectExpr("1L as task_id", "'a' as session_id")
     assert count("Exchange", plan(Analysis.of(spark, small_dir, TaskGroup((WEEKEND, MARCH))).detail(chosen))) == 0

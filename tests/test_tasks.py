@@ -52,6 +52,22 @@ def test_each_filter(spark, shop):
     assert rows(found, "task_id", "session_id") == expected
 
 
+def test_a_session_of_many_days_is_rolled_up_over_each_tasks_own_range(spark, shop):
+    days = [f"2024-03-0{day}" for day in range(1, 6)]
+    actions = [
+        action("a", 50, date=days[0], user_id=0, search_keyword="tea"),
+        action("a", 10, date=days[1], user_id=2),
+        action("a", date=days[2], user_id=3, action_time=None, click_category_id=12),
+        action("a", 90, date=days[3], user_id=None),
+        action("a", 70, date=days[4], user_id=1),
+    ]
+    ranges = [{"startDate": start, "endDate": end} for start in days for end in days if start <= end]
+    cases = [{**dates, **more} for dates in ranges for more in ({}, {"keywords": "tea"}, {"categoryIds": "12"})]
+    tasks = [task(number, **parameters) for number, parameters in enumerate(cases)]
+    data_dir = shop(user_visit_action=actions * 2, user_info=USERS, analysis_task=tasks)
+    assert_as_stated(filtered_sessions(spark, data_dir), data_dir, "filtered_sessions")
+
+
 def test_both_edges_of_every_bucket(spark, shop):
     seconds = [0, 1, 3, 4, 6, 7, 9, 10, 30, 31, 60, 61, 180, 181, 600, 601, 1800, 1801, 10**6]
     steps = [1, 3, 4, 6, 7, 9, 10, 30, 31, 60, 61, 200]
