@@ -65,6 +65,7 @@ def test_many_tasks_share_one_scan(spark, small_dir, plan):
     "name",
     [
         "filtered_sessions",
+        "session_detail_extract",
     ],
 )
 def test_no_aggregation_holds_a_copy_of_every_session_for_each_task(job_plans, name):
