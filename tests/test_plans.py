@@ -68,6 +68,7 @@ def test_many_tasks_share_one_scan(spark, small_dir, plan):
         "session_detail_extract",
         "session_random_extract",
         "session_aggr_stat",
+        "run_all_tasks",
     ],
 )
 def test_no_aggregation_holds_a_copy_of_every_session_for_each_task(job_plans, name):
