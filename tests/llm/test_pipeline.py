@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from shoptrail.llm import kneser_ney
+from shoptrail.llm import kneser_ney, tasks
 from shoptrail.llm.corpus import CORPUS_TABLES
 from shoptrail.llm.token_files import read_tokens
 from shoptrail.sources.scratch import materialize
@@ -47,5 +47,23 @@ def test_junk_goes_although_it_has_a_language(spark, medium_dir, monkeypatch, ju
     assert rows(kept, "doc_id") == sorted((number,) for number, *_ in clean)
 
 
+@pytest.mark.parametrize("own_limit, large_batches", [(None, 0), ("64m", 1)])
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(
+    spark, tmp_path, monkeypatch, own_limit, large_batches
+):
+    large, limit = spark.sparkContext.accumulator(0), "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def unsliced(batch, by):
+        large.add(int(batch.nbytes > 2 * 2**20))
+        yield batch
+
+    monkeypatch.setattr(tasks, "_slices", unsliced)
+    docs = table(spark, "documents", [(number, "tea " * 2500) for number in range(400)])
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1", **({limit: own_limit} if own_limit else {})}):
+        assert corpus_pipeline.write_tokens(spark, docs, str(tmp_path)).count() == 400
+        assert spark.conf.get(limit, None) == own_limit
+    assert large.value == large_batches
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
