@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import has_session, is_order
 from shoptrail.operators.graph.absorption import success_chances
 from shoptrail.operators.graph.search import breadth_first
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import Spread, lookup
 from shoptrail.operators.sequences import session_steps, timed
 from shoptrail.plans.journeys.pages import page_moves
 from shoptrail.sources.scratch import materialize
@@ -35,13 +35,15 @@ def page_order_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     Sessions, cut at their first order, give the odds of each move. The chance is that of a walk
     which follows those odds from the page until it ends in an order or an exit.
     """
-    actions = timed(read_actions(spark, data_dir).where(has_session()))
-    first_orders = actions.where(is_order()).groupBy("session_id").agg(F.min("second").alias("first_order"))
-    views = (
-        lookup(actions.select("session_id", "second", "page_id"), first_orders, "session_id", "left")
+    actions = read_actions(spark, data_dir).where(has_session())
+    first_orders = timed(actions.where(is_order())).groupBy("session_id").agg(F.min("second").alias("first_order"))
+    # Views are counted before they meet the orders, so no task sorts them for the join and counts them as well.
+    steps = session_steps(timed(actions), "page_id")
+    before_order = (
+        lookup(steps, first_orders, "session_id", "left", spread=Spread("second", actions))
         .where("first_order is null or second < first_order")
         .withColumn("success", F.col("first_order").isNotNull())
     )
-    moves = page_moves(session_steps(views, "page_id", "success"), "success")
+    moves = page_moves(before_order.drop("first_order"), "success")
     edges = moves.selectExpr("from_page as source", "to_page as target", "move_count as weight", "success")
     return success_chances(edges).toDF("page_id", "move_count", "order_probability")

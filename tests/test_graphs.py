@@ -103,6 +103,17 @@ def test_order_probability(spark, request, tables):
     assert rows(page_order_probability(spark, data_dir)) == expected
 
 
+def test_views_are_counted_before_they_meet_the_orders(spark, small_dir, no_broadcast, monkeypatch, capsys):
+    def explained(moves):
+        moves.explain()
+        return moves.select("source", "target", "weight")
+
+    monkeypatch.setattr("shoptrail.plans.graphs.navigation.success_chances", explained)
+    page_order_probability(spark, small_dir)
+    after_join, before_join = capsys.readouterr().out.split("SortMergeJoin", 1)
+    assert "partial_count" in before_join and "partial_count" not in after_join
+
+
 def test_chances_survive_a_robots_loop_and_keep_exact_zeros(spark):
     loop = [(1, 2, 10**7, False), (2, 1, 10**7, False), (2, 3, 1, False), (1, None, 1, False)]
     rest = [(3, None, 5, True), (3, None, 20, False), (3, 4, 2, False)]

@@ -65,3 +65,12 @@ def test_fill_as_of(spark, events, look_ahead):
     frame = spark.createDataFrame(marked, "session_id string, second bigint, mark bigint")
     filled = rows(fill_as_of(frame, ["session_id"], "mark", look_ahead=look_ahead))
     assert filled == [(session, second, known(session, second)) for session, second, _ in sorted(events)]
+
+
+@pytest.mark.parametrize("order", [with_next_step, lambda steps: walks(steps, 2)])
+def test_more_input_is_sorted_by_more_tasks_however_small_its_shuffle(spark, monkeypatch, order):
+    monkeypatch.setattr("shoptrail.operators.sequences._INPUT_BYTES_PER_SORT", 1, raising=False)
+    events = spark.range(4000).selectExpr("string(id div 20) as session_id", "id % 20 as second", "id % 7 as page")
+    ordered = order(session_steps(events, "page")).selectExpr("spark_partition_id() as task")
+    sizes = [size for _, size in rows(ordered.groupBy("task").count())]
+    assert max(sizes) < 0.25 * sum(sizes)
