@@ -49,6 +49,11 @@ def count(operator, text):
     return len(re.findall(rf"^\(\d+\) {operator}", text, re.MULTILINE))
 
 
+def sorted_for_the_user_join(plans):
+    """The columns of each sort that readies sessions for a join to their users."""
+    return re.findall(r"^\(\d+\) Sort\nInput (.*task.*)\nArguments: \[user_id", "".join(plans), re.MULTILINE)
+
+
 def test_one_task_takes_one_shuffle_and_its_dates_reach_the_scan(spark, small_dir, plan):
     text = plan(sessions_in_range(read_actions(spark, small_dir), TaskGroup((WEEKEND,))))
     assert "GreaterThanOrEqual(date,2024-03-02), LessThanOrEqual(date,2024-03-03)" in text
@@ -76,6 +81,19 @@ def test_no_aggregation_holds_a_copy_of_every_session_for_each_task(job_plans, n
     assert keys and not [line for line in keys if "task_bit" in line]
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "filtered_sessions",
+        "task_filter_attrition",
+        "session_detail_extract",
+    ],
+)
+def test_sessions_meet_their_users_before_they_are_copied_per_task(job_plans, no_broadcast, name):
+    sorts = sorted_for_the_user_join(job_plans(name))
+    assert sorts and not [columns for columns in sorts if "task_bit" in columns]
+
+
 def test_detail_is_picked_without_shuffling_the_log(spark, small_dir, plan, no_broadcast):
     chosen = spark.range(1, numPartitions=1).selectExpr("1L as task_id", "'a' as session_id")
     assert count("Exchange", plan(Analysis.of(spark, small_dir, TaskGroup((WEEKEND, MARCH))).detail(chosen))) == 0

@@ -6,15 +6,16 @@ from pathlib import Path
 import pytest
 
 from shoptrail.plans.sessions.traffic import session_length_histogram
-from shoptrail.plans.tasks.groups import GROUP_SIZE
-from shoptrail.plans.tasks.matching import action_date_range, filtered_actions, filtered_sessions
+from shoptrail.plans.tasks.groups import GROUP_SIZE, TaskGroup
+from shoptrail.plans.tasks.matching import action_date_range, filtered_actions, filtered_sessions, sessions_in_range
+from shoptrail.plans.tasks.params import Task
 from shoptrail.plans.tasks.reports import session_aggr_stat, session_detail_extract, session_random_extract
 from shoptrail.plans.tasks.runs import run_all_tasks, run_task, task_results_to_database
 from shoptrail.plans.tasks.sampling import draw_sessions, hour_quotas
 from shoptrail.sources.database import Database
 from shoptrail.sources.keyed import KeyedTable
 from shoptrail.sources.results import FolderResults
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import read_actions, read_table
 from tests.support import action, assert_as_stated, file_names, query, rows, task
 
 # Made up for the tests. The second city holds characters that would be syntax in SQL text.
@@ -68,6 +69,20 @@ def test_a_session_of_many_days_is_rolled_up_over_each_tasks_own_range(spark, sh
     assert_as_stated(filtered_sessions(spark, data_dir), data_dir, "filtered_sessions")
 
 
+def test_tasks_that_see_the_same_actions_of_a_session_share_one_row(spark, shop):
+    first, second = "2024-03-01", "2024-03-02"
+    actions = [action("short", date=first), action("long", date=first), action("long", date=second, user_id=2)]
+    ranges = [(None, None), (first, second), (None, first), (first, first), (second, None), ("2025", None)]
+    group = TaskGroup(tuple(Task(number, *dates) for number, dates in enumerate(ranges)))
+    sessions = sessions_in_range(read_actions(spark, shop(user_visit_action=actions)), group)
+    assert rows(sessions, "session_id", "tasks", "user_id", "step_length") == [
+        ("long", 0b00011, 1, 2),
+        ("long", 0b01100, 1, 1),
+        ("long", 0b10000, 2, 1),
+        ("short", 0b01111, 1, 1),
+    ]
+
+
 def test_both_edges_of_every_bucket(spark, shop):
     seconds = [0, 1, 3, 4, 6, 7, 9, 10, 30, 31, 60, 61, 180, 181, 600, 601, 1800, 1801, 10**6]
     steps = [1, 3, 4, 6, 7, 9, 10, 30, 31, 60, 61, 200]
