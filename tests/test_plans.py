@@ -89,6 +89,7 @@ def test_no_aggregation_holds_a_copy_of_every_session_for_each_task(job_plans, n
         "session_detail_extract",
         "session_random_extract",
         "session_aggr_stat",
+        "run_all_tasks",
     ],
 )
 def test_sessions_meet_their_users_before_they_are_copied_per_task(job_plans, no_broadcast, name):
