@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.jobs import JOBS
-from shoptrail.streaming import runner
+from shoptrail.streaming import ingest, runner
 from shoptrail.streaming.boards import stream_top_categories
 from shoptrail.streaming.runner import BACKLOG_BATCHES, StreamJob
 from shoptrail.streaming.sessions import stream_unpaid_orders
 from tests.odd_tables import odd_tables
-from tests.support import action, assert_as_stated, rows, run_job, task, write_file
+from tests.support import action, assert_as_stated, rows, run_job, task, upload, write_file
 
 STREAM_JOBS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_TABLES = ("user_visit_action", "action_upload")
@@ -72,6 +72,45 @@ def test_a_job_can_start_before_any_file_has_landed(spark, empty_dir, tmp_path,
     assert_as_stated(run_job(name, spark, str(tmp_path)), empty_dir, name, may_be_empty=True)
 
 
+def test_parsed_uploads_are_cached_serialized_and_without_column_encodings(spark, shop, monkeypatch, capsys):
+    setting, encoded = "spark.sql.inMemoryColumnarStorage.compressed", set()
+    replace_partitions = ingest.replace_partitions
+
+    def explain_and_replace(load, *arguments):
+        encoded.add(load.sparkSession.conf.get(setting))
+        load.explain()
+        replace_partitions(load, *arguments)
+        assert spark.conf.get(setting) == "true"
+
+    monkeypatch.setattr(ingest, "replace_partitions", explain_and_replace)
+    ingest.stream_upload_ingest(spark, shop(action_upload=[upload(1, [action("a")])]))
+    caches = [line for line in capsys.readouterr().out.splitlines() if "InMemoryRelation" in line]
+    assert len(caches) == 2 and encoded == {"false"}
+    assert not any("deserialized" in cache or " load#" in cache for cache in caches)
+
+
+def test_odd_and_repeated_uploads_are_stored_once_under_their_batch(spark, tmp_path, output_dir):
+    # The broken payloads are made up for this test.
+    mixed = upload(1, [action("a", user_id=None), action("b", date=""), action(None), action("c", page_id="x")])
+    deliveries = [[mixed, mixed, upload(2, None), upload(3, [])], [mixed], [upload(4, "[{"), upload(5, [action("d")])]]
+    for number, uploads in enumerate(deliveries):
+        write_file(tmp_path / f"action_upload.parquet/{number}.parquet", "action_upload", uploads)
+        ingest.stream_upload_ingest(spark, str(tmp_path), output_dir=output_dir)
+    accepted = spark.read.parquet(f"{output_dir}/stream_upload_ingest/uploaded_action")
+    assert rows(accepted.selectExpr("load", "session_id", "user_id", "string(date)", "odd_date")) == [
+        ("batch-0", "a", None, "2024-03-01", None),
+        ("batch-0", "b", 1, None, ""),
+        ("batch-2", "d", 1, "2024-03-01", None),
+    ]
+    quarantine = spark.read.parquet(f"{output_dir}/stream_upload_ingest/upload_quarantine")
+    assert rows(quarantine, "load", "upload_id", "element_index", "status", "payload") == [
+        ("batch-0", 1, 2, "no_session", mixed["payload"]),
+        ("batch-0", 1, 3, "bad_id", mixed["payload"]),
+        ("batch-0", 2, -1, "bad_payload", None),
+        ("batch-2", 4, -1, "bad_payload", "[{"),
+    ]
+
+
 def test_a_lone_file_is_replayed_in_several_batches_and_only_once(spark, small_dir, output_dir):
     boards = [rows(stream_top_categories(spark, small_dir, output_dir=output_dir)) for _ in range(2)]
     assert boards[0] == boards[1]
