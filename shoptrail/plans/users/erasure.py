deleted_user_erasure: stage the erasure in fewer passes over the log

Symptom: An erasure read the whole action log ten times and shuffled it three times.
Evidence: Staging alone took seven scans, repeating its joins and hot-key probes to count losses and to keep the rest, and it gathered by date rows that publishing gathered again.
Fix: Count erased actions once per session and date, take the losses and the affected sessions from those counts, and stage the rest in one ungathered pass; guests are joined apart only if their sessions are too many to broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 787 -> 720 s, shuffle 4.79 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.46 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4686 -> 2817 s, shuffle 29.54 -> 19.79 GB, spill 0.22 -> 0.20 GB, read 30.50 -> 20.94 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1062 -> 684 s, shuffle 4.84 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 3.46 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.frames import union_all
+from shoptrail.frames import input_bytes, union_all
 from shoptrail.functions.actions import has_session
+from shoptrail.operators.bloom import thin
 from shoptrail.operators.joins import lookup
 from shoptrail.plans.loading.merges import deciding_changes
-from shoptrail.runtime import in_parallel
+from shoptrail.runtime import broadcast_limit, in_parallel
 from shoptrail.sources.progress import Notebook, fingerprint
 from shoptrail.sources.schemas import ACTION
 from shoptrail.sources.scratch import materialize, output_folder, release
@@ -24,7 +25,9 @@ from shoptrail.sources.tables import (
 )
 
 _LOG, _CHANGES = "user_visit_action", "user_info_change"
-_TABLES = (_LOG, "user_info", _CHANGES)
+_ACCOUNT_TABLES = ("user_info", _CHANGES)
+_TABLES = (_LOG, *_ACCOUNT_TABLES)
+_IS_GUEST = "coalesce(user_id, 0) = 0"
 
 
 def deleted_user_erasure(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -67,25 +70,22 @@ class _Erasure:
         """Set aside what remains of everything that loses a row, and count the losses by table and date."""
         deleted = deciding_changes(self.stored(_CHANGES)).where("op = 'delete' and user_id <> 0")
         users = materialize(deleted.select("user_id"))
-        signed_in = self.stored(_LOG).where(has_session()).select("user_id", "session_id")
-        theirs = lookup(signed_in, users, "user_id", "left_semi", selective=True)
-        sessions = materialize(theirs.select("session_id").distinct())
-
-        def split(name: str, rows: DataFrame, how: str) -> DataFrame:
-            if name != _LOG:
-                return lookup(rows, users, "user_id", how)
-            guests = lookup(rows.where("coalesce(user_id, 0) = 0"), sessions, "session_id", how)
-            return guests.unionByName(lookup(rows.where("user_id <> 0"), users, "user_id", how))
+        signed_in, as_guest = _erased_action_counts(self.stored(_LOG), users)
 
         def losses(name: str) -> DataFrame:
-            date = F.expr("date" if name == _LOG else "string(null) as date")
-            return split(name, self.stored(name), "left_semi").groupBy(F.lit(name).alias("table_name"), date).count()
+            if name == _LOG:
+                lost = signed_in.unionByName(as_guest)
+            else:
+                theirs = lookup(self.stored(name), users, "user_id", "left_semi")
+                lost = theirs.selectExpr("string(null) as date", "1L as count")
+            return lost.groupBy(F.lit(name).alias("table_name"), "date").agg(F.sum("count").alias("count"))
 
         replace_table(union_all(map(losses, _TABLES)), f"{self._stage}/losses")
-        touched = {name: self.stored(name) for name in _TABLES}
-        touched[_LOG] = touched[_LOG].where(is_one_of("date", self._touched_dates()))
-        self._store_all({name: split(name, rows, "left_anti") for name, rows in touched.items()}, self._stage)
-        release(users, sessions)
+        touched = self.stored(_LOG).where(is_one_of("date", self._touched_dates()))
+        remaining = {name: lookup(self.stored(name), users, "user_id", "left_anti") for name in _ACCOUNT_TABLES}
+        remaining[_LOG] = _remaining_actions(touched, users, as_guest.select("session_id"))
+        self._store_all(remaining, self._stage)
+        release(users, signed_in, as_guest)
 
     def publish(self) -> None:
         staged = {name: read_stored(f"{self._stage}/{name}", rows) for name, rows in self._given.items()}
@@ -106,6 +106,36 @@ class _Erasure:
 
     def _store_all(self, tables: dict[str, DataFrame], folder: str) -> None:
         def store(name: str) -> None:
-            replace_table(tables[name], f"{folder}/{name}", *(["date"] if name == _LOG else []))
+            # The staged log is read once and whole, so only publishing it needs to gather it by date.
+            by_date = name == _LOG and folder != self._stage
+            replace_table(tables[name], f"{folder}/{name}", *(["date"] if by_date else []))
 
         in_parallel(self._spark, *[partial(store, name) for name in tables])
+
+
+def _erased_action_counts(actions: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two materialized counts by `session_id` and `date`: of the users' actions, and of guests' in their sessions.
+
+    Guests are counted before they meet the sessions, so a hot session joins as one row per date.
+    """
+    keys = actions.select("user_id", "session_id", "date")
+    theirs = lookup(keys, users, "user_id", "left_semi", selective=True)
+    signed_in = materialize(theirs.groupBy("session_id", "date").count())
+    sessions = signed_in.select("session_id")
+    guests = thin(keys.where(_IS_GUEST).where(has_session()), sessions, "session_id")
+    as_guest = guests.groupBy("session_id", "date").count().join(sessions, "session_id", "left_semi")
+    return signed_in, materialize(as_guest)
+
+
+def _remaining_actions(actions: DataFrame, users: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The actions that are neither by one of `users` nor by a guest in one of `sessions`.
+
+    One pass does it if the sessions can be broadcast. Beyond that, guests are read and joined
+    apart from accounts, so that no action is shuffled for both joins.
+    """
+    if input_bytes(sessions) <= broadcast_limit(actions.sparkSession):
+        erased = F.broadcast(sessions.selectExpr("session_id as erased_session"))
+        others = lookup(actions, users, "user_id", "left_anti")
+        return others.join(erased, F.expr(f"{_IS_GUEST} and session_id = erased_session"), "left_anti")
+    guests = lookup(actions.where(_IS_GUEST), sessions, "session_id", "left_anti")
+    return guests.unionByName(lookup(actions.where("user_id <> 0"), users, "user_id", "left_anti"))

@@ -2,6 +2,8 @@ import os
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shoptrail.runtime import build_session
 from tests.odd_tables import odd_tables
@@ -31,6 +33,25 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Gathers the physical plan, with whole paths, of every frame that is written, collected or counted."""
+    gathered = []
+
+    def explaining(run):
+        def explain_and_run(target, *arguments, **options):
+            frame = target._df if isinstance(target, DataFrameWriter) else target
+            gathered.append(frame._jdf.queryExecution().executedPlan().toString())
+            return run(target, *arguments, **options)
+
+        return explain_and_run
+
+    for owner, name in [(DataFrameWriter, "parquet"), (DataFrame, "collect"), (DataFrame, "count")]:
+        monkeypatch.setattr(owner, name, explaining(getattr(owner, name)))
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield gathered
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

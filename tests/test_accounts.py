@@ -6,7 +6,7 @@ import pytest
 from shoptrail.plans.users import erasure
 from shoptrail.plans.users.erasure import deleted_user_erasure
 from shoptrail.plans.users.history import user_profile_history
-from tests.support import action, assert_as_stated, change, file_names, rows
+from tests.support import action, assert_as_stated, change, file_names, overridden, rows
 
 DAY = 86_400
 
@@ -56,3 +56,28 @@ def test_erasure_survives_a_stop_and_leaves_no_trace(spark, shop, output_dir, mo
 
     grown = shop(user_visit_action=[*erased, *kept, action("new")], **tables)
     assert_as_stated(deleted_user_erasure(spark, grown, output_dir=output_dir), grown, "deleted_user_erasure")
+
+
+def test_erasure_scans_the_stored_log_three_times_and_gathers_it_by_date_twice(spark, shop, output_dir, plans):
+    log = [action("a", user_id=7), action("a", user_id=0), action("b")]
+    data_dir = shop(user_visit_action=log, user_info_change=[change(1, 0, "delete", user_id=7)])
+    deleted_user_erasure(spark, data_dir, output_dir=output_dir)
+    assert "".join(plans).count(f"{output_dir}/user_visit_action") == 3
+    assert "".join(plans).count("REBALANCE_PARTITIONS_BY_COL") == 2
+
+
+@pytest.mark.parametrize("limit", ["10m", "4k", "-1"], ids=["all broadcast", "sessions broadcast", "none broadcast"])
+def test_erasure_counts_null_keys_and_repeated_rows_on_every_join_path(spark, shop, output_dir, limit):
+    signed_in = [action("long", user_id=7), action("long", DAY, user_id=7), action("long", user_id=10)]
+    odd = [action(None, user_id=7, date=None), action("", user_id=7, date="")]
+    as_guest = [action("long", user_id=0), action("long", 2 * DAY, user_id=None), action("", user_id=None)]
+    erased = (signed_in + odd + as_guest) * 2
+    kept = [action("long", user_id=8), action(None, user_id=0), *[action("guest", user_id=None, date="odd")] * 500]
+    changes = [change(user_id, 0, "delete", user_id=user_id) for user_id in [7, 7, *range(10, 5000)]]
+    users = [{"user_id": user_id} for user_id in (7, 7, 8)]
+    data_dir = shop(user_visit_action=erased + kept, user_info=users, user_info_change=changes)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        remaining = deleted_user_erasure(spark, data_dir, output_dir=output_dir)
+    assert_as_stated(remaining, data_dir, "deleted_user_erasure")
+    receipt = [("user_info", 2), ("user_info_change", len(changes)), ("user_visit_action", len(erased))]
+    assert rows(spark.read.parquet(f"{output_dir}/erasure_receipt")) == receipt
