@@ -6,7 +6,7 @@ import pytest
 
 from shoptrail.plans.tasks import nightly
 from shoptrail.plans.tasks.nightly import raw_to_task_reports
-from tests.support import action, assert_as_stated, rows, task
+from tests.support import action, assert_as_stated, rows, task, upload, write_file
 
 
 def test_a_rerun_on_other_input_ends_like_a_fresh_run(spark, shop, odd_dir, output_dir):
@@ -24,3 +24,42 @@ def test_no_result_is_written_if_a_row_is_unaccounted_for(spark, shop, output_di
     with pytest.raises(RuntimeError, match="2 actions arrived"):
         raw_to_task_reports(spark, data_dir, output_dir=output_dir)
     assert not Path(output_dir, "session_aggr_stat").exists()
+
+
+def test_stored_tables_are_not_read_back_to_account_for_their_rows(spark, shop, output_dir, plans):
+    data_dir = shop(user_visit_action=[action("a"), action(None)], analysis_task=[task(2)])
+    raw_to_task_reports(spark, data_dir, output_dir=output_dir)
+    # The tasks read the clean actions for their sessions, their categories and their detail.
+    assert "".join(plans).count(f"{output_dir}/clean/user_visit_action") == 3
+    assert f"{output_dir}/quarantine" not in "".join(plans)
+
+
+def test_repeated_and_odd_rows_of_both_sources_are_accounted_for(spark, shop, output_dir, monkeypatch):
+    # The broken time and payloads are made up for this test.
+    actions = [action("a", user_id=None), action("a", user_id=None), action(None), action("b", action_time="never")]
+    uploads = [upload(1, actions), upload(1, actions), upload(2, None), upload(3, [])]
+    data_dir = shop(user_visit_action=[*actions, {}], action_upload=uploads)
+    raw_to_task_reports(spark, data_dir, output_dir=output_dir)
+    assert rows(spark.read.parquet(f"{output_dir}/clean/user_visit_action.parquet"), "copies") == [(4,)]
+    quarantine = spark.read.parquet(f"{output_dir}/quarantine")
+    assert rows(quarantine.where("source = 'upload'"), "reason") == [("bad_payload",), ("bad_time",), ("no_session",)]
+    assert rows(quarantine.where("source = 'log'"), "reason", "user_id", "session_id", "action_time") == [
+        ("bad_time", 1, "b", "never"),
+        ("no_session", None, None, None),
+        ("no_session", 1, None, "2024-03-01 12:00:00"),
+    ]
+
+    unusable_actions = nightly.unusable_actions
+    monkeypatch.setattr(nightly, "unusable_actions", lambda logged: unusable_actions(logged).where("session_id = 'b'"))
+    with pytest.raises(RuntimeError, match="10 actions arrived, but 4 are clean and 4 in quarantine"):
+        raw_to_task_reports(spark, data_dir, output_dir=output_dir)
+
+
+@pytest.mark.parametrize("landed", [False, True], ids=["no files", "no usable row"])
+def test_a_night_without_clean_actions_is_accounted_for(spark, tmp_path, landed):
+    for table in ("user_visit_action", "action_upload", "user_info", "user_info_change"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    write_file(tmp_path / "analysis_task.parquet", "analysis_task", [task(2)])
+    if landed:
+        write_file(tmp_path / "user_visit_action.parquet/0.parquet", "user_visit_action", [action(None)])
+    assert rows(raw_to_task_reports(spark, str(tmp_path)), "item", "amount") == [("all", 0), ("all", 0)]
